@@ -66,6 +66,8 @@ def frequent_pieces(skills: DataFrame, share: float = 0.002, error: float = 0.00
     return (
         pieces.groupBy("merge_group")
         .agg(accumulated.alias("sketch"), F.count("*").alias("pieces"))
+        # Grouping by a constant gives no row for no input, where the sketch could not be built.
+        .groupBy(F.lit(True))
         .agg(combined.alias("sketch"), F.sum("pieces").alias("piece_total"))
         .select(F.inline(leaders), "piece_total")
         .where(F.col("count") >= threshold * F.col("piece_total"))

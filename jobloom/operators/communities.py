@@ -10,9 +10,12 @@ from jobloom.operators.components import with_components
 from jobloom.operators.skew import join_lookup
 from jobloom.workspace import materialize
 
+# However often sweeps fail, at least one node in this many gets to move.
+MAX_THINNING = 8
+
 
 def _best_moves(arcs: DataFrame, nodes: DataFrame, total: int, uphill: bool) -> DataFrame:
-    """Each node's ``best`` community, and its ``contribution`` to the modularity where it is now.
+    """Each node's ``best`` community, its ``contribution`` to the modularity and its ``potential`` gain.
 
     With ``uphill``, only communities at least as strong as the node qualify, so that lone nodes
     gather around hubs instead of trading places.
@@ -35,6 +38,7 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total: int, uphill: bool) ->
         .agg(
             F.max(F.when(stronger, choice) if uphill else choice)["option"].alias("best"),
             F.sum(F.when(stays, (F.col("weight") - strength * volume / total) / total)).alias("contribution"),
+            (2 * (F.max(gain) - F.max(F.when(stays, gain))) / total).alias("potential"),
         )
     )
 
@@ -57,13 +61,13 @@ def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20)
     modularity, one_in = -1.0, 1
     for sweep in range(max_sweeps if total else 0):
         moves = materialize(_best_moves(arcs, trial, total, uphill=sweep == 0))
-        gain = moves.agg(F.sum("contribution")).first()[0] - modularity
-        if gain >= 0:
-            settled, modularity = moves, modularity + gain
+        reached, potential = moves.agg(F.sum("contribution"), F.sum("potential")).first()
+        if reached > modularity:
+            settled, modularity = moves, reached
+            if potential < min_gain:
+                break
         else:
-            one_in *= 2
-        if abs(gain) < min_gain:
-            break
+            one_in = min(2 * one_in, MAX_THINNING)
         moving = F.pmod(F.xxhash64(F.lit(sweep), "node"), one_in) == 0
         community = F.when(moving, F.col("best")).otherwise(F.col("community"))
         trial = settled.select("node", "strength", community.alias("community"))

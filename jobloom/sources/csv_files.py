@@ -48,8 +48,8 @@ def read_csv(
     A schema binds by header name: absent columns and values that do not fit their type are null.
     Naming the ``line_end`` of multiline files keeps the line breaks inside their cells as written.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline)
-    rows = reader.csv(path, inferSchema=schema is None, lineSep=line_end)
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"')
+    rows = reader.csv(path, inferSchema=schema is None, multiLine=multiline, lineSep=line_end)
     if schema is None:
         return rows
     cells = {name: rows[index] for index, name in enumerate(rows.columns)}

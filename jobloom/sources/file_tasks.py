@@ -156,7 +156,9 @@ def _read_header(stream: BinaryIO, multiline: bool) -> bytes:
     return header
 
 
-def read_csv_range(file: dict, range_bytes: int, multiline: bool) -> Iterator[dict]:
+def read_csv_range(
+    file: dict, range_bytes: int, multiline: bool, block_bytes: int = BLOCK_BYTES
+) -> Iterator[dict]:
     """Yield the records of one byte range as small CSV texts, each with the file's header.
 
     A task in the middle of a file cannot know whether it is inside a quoted cell. It starts after
@@ -182,7 +184,7 @@ def read_csv_range(file: dict, range_bytes: int, multiline: bool) -> Iterator[di
             in_quotes = multiline and _ends_in_quotes(line, in_quotes)
             if beyond_range and _is_cut(line, multiline):
                 break
-            if len(block) >= BLOCK_BYTES and not in_quotes:
+            if len(block) >= block_bytes and not in_quotes:
                 yield {"csv_text": (header + block).decode(errors="replace")}
                 block.clear()
         if block:
