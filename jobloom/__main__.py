@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from jobloom.job_list import all_jobs
 from jobloom.session import build_session
 
@@ -42,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("jobloom").setLevel(logging.INFO)
-    result = job(build_session(f"jobloom {job.__name__}"), **options)
+    spark = SparkSession.getActiveSession() or build_session(f"jobloom {job.__name__}")
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import fold, words
 from jobloom.operators.ranking import top_k, top_k_per_group
-from jobloom.plans.links import link_skills, longest_per_link, with_skills
+from jobloom.plans.links import longest_per_link
+from jobloom.plans.skill_sets import SkillSets, link_skills, with_skills
 from jobloom.schemas import LINK
 from jobloom.workspace import materialize
 
@@ -33,21 +34,21 @@ def match_profile(
     The score is the share of the union that both have. Skills are listed only for the winners.
     """
     owned = sorted({skill.strip(" ").lower() for skill in profile})
-    in_profile = F.col("skill").isin(owned)
+    in_profile = F.size(F.filter("skills", lambda skill: skill.isin(owned)))
     matched = F.col("matched_count")
     candidates = (
-        link_skills(skills)
+        SkillSets(skills)
+        .attach(postings.select(*LINK))
         .groupBy(*LINK)
-        .agg(F.count_if(in_profile).cast("int").alias("matched_count"), F.count("*").alias("asked"))
+        .agg(F.sum(in_profile).cast("int").alias("matched_count"), F.sum(F.size("skills")).alias("asked"))
         .where(matched > 0)
-        .join(postings.select(*LINK).distinct().hint("merge"), "job_link")
         .select(*LINK, matched, (matched / (F.col("asked") + len(owned) - matched)).alias("score"))
     )
     best = materialize(top_k(candidates, [F.desc("score"), "job_link"], k))
     missing = (
         link_skills(skills.join(best, "job_link", "left_semi"))
         .groupBy(*LINK)
-        .agg(F.sort_array(F.collect_list(F.when(~in_profile, F.col("skill")))).alias("missing"))
+        .agg(F.sort_array(F.collect_list(F.when(~F.col("skill").isin(owned), F.col("skill")))).alias("missing"))
     )
     return best.join(missing, "job_link").select(
         *LINK, "place", matched, "score", F.array_join("missing", ",").alias("missing_skills")

@@ -13,7 +13,7 @@ from jobloom.dashboard import questions
 from jobloom.functions.text import fold
 from jobloom.operators.edit_distance import close_texts
 from jobloom.operators.ranking import top_k_per_group
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.skew import join_lookup, spread
 from jobloom.operators.text_joins import pattern_join
 from jobloom.plans.wide import copies
 from jobloom.schemas import DETAIL_COLUMNS
@@ -34,26 +34,26 @@ def _inputs(searches: DataFrame) -> DataFrame:
 
 
 def _selections(searches: DataFrame) -> DataFrame:
-    selected = searches.where(F.col("selected_company") != "").dropna(subset=INPUT)
-    return selected.select(INPUT, F.col("selected_company").alias("company")).distinct()
+    return searches.select(*SELECTION).dropna().where(F.col("selected_company") != "").distinct()
 
 
-def matching_rows(rows: DataFrame, asked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each stored row once per ``title_input`` that finds its title and agrees in ``keys``."""
-    titles = rows.select("job_title", *keys).distinct()
-    matches = pattern_join(titles, "job_title", asked, INPUT, keys)
-    return join_lookup(rows, matches.hint("merge"), ["job_title", *keys])
+def matching_rows(rows: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each stored row once per distinct ``title_input`` that finds its title."""
+    matches = pattern_join(rows.select("job_title").distinct(), "job_title", _inputs(searches), INPUT)
+    return join_lookup(rows, matches.hint("merge"), ["job_title"])
+
+
+def _found_per_company(company_counts: DataFrame, searches: DataFrame) -> DataFrame:
+    found = matching_rows(company_counts, searches)
+    return found.groupBy(INPUT, "company").agg(F.sum("job_count").alias("job_count"))
 
 
 def top_skills_per_search(
     title_counts: DataFrame, searches: DataFrame, k: int = questions.TOP_SKILLS
 ) -> DataFrame:
     """The ``k`` most frequent skills of every searched title, from stored counts per title."""
-    counts = (
-        matching_rows(title_counts, _inputs(searches))
-        .groupBy(INPUT, "skill")
-        .agg(F.sum("skill_count").alias("skill_count"))
-    )
+    found = matching_rows(title_counts, searches)
+    counts = found.groupBy(INPUT, "skill").agg(F.sum("skill_count").alias("skill_count"))
     top = top_k_per_group(counts, [INPUT], questions.skill_order(), k)
     return top.select(INPUT, "place", "skill", "skill_count")
 
@@ -62,52 +62,42 @@ def top_companies_per_search(
     company_counts: DataFrame, searches: DataFrame, k: int = questions.TOP_COMPANIES
 ) -> DataFrame:
     """The ``k`` leading companies of every searched title, from stored ``title_company_counts``."""
-    counts = (
-        matching_rows(company_counts, _inputs(searches))
-        .groupBy(INPUT, "company")
-        .agg(F.sum("job_count").alias("job_count"))
-    )
-    top = top_k_per_group(counts, [INPUT], questions.company_order(), k)
+    top = top_k_per_group(_found_per_company(company_counts, searches), [INPUT], questions.company_order(), k)
     return top.select(INPUT, "place", "company", "job_count")
 
 
 def company_totals_per_search(company_counts: DataFrame, searches: DataFrame) -> DataFrame:
     """The number of postings, zero included, of every title and company selected together."""
     selections = _selections(searches)
-    found = matching_rows(company_counts, selections, ["company"]).drop("job_title")
-    return (
-        found.unionByName(selections.withColumn("job_count", F.lit(0)))
-        .groupBy(INPUT, F.col("company").alias("selected_company"))
-        .agg(F.sum("job_count").alias("job_count"))
-    )
+    found = _found_per_company(company_counts, selections).withColumnRenamed("company", "selected_company")
+    return selections.join(found, list(SELECTION), "left").fillna(0)
 
 
-def drilldowns_per_search(
-    wide: DataFrame, searches: DataFrame, limit: int = questions.PAGE_SIZE
-) -> DataFrame:
+def drilldowns_per_search(wide: DataFrame, searches: DataFrame, limit: int = questions.PAGE_SIZE) -> DataFrame:
     """The first page of postings of every title and company selected together.
 
     No page can show more than ``limit`` rows of one full title and company, so the others are set
-    aside before any search is matched.
+    aside first. Searches are matched on those two columns alone, before the details are joined in.
     """
-    order = questions.page_order()
-    named = wide.dropna(subset=["job_title", "company"])
-    shown = materialize(top_k_per_group(named, ["company", "job_title"], order, limit).drop("place"))
-    found = matching_rows(shown, _selections(searches), ["company"])
-    rows = questions.spell_out(found.withColumnRenamed("company", "selected_company"), at_most=limit)
+    order, selections, offer = questions.page_order(), _selections(searches), ["selected_company", "job_title"]
+    named = wide.withColumnRenamed("company", "selected_company").dropna(subset=offer)
+    shown = materialize(top_k_per_group(named, offer, order, limit))
+    offers = shown.where(F.col("place") == 1).select(offer)
+    found = join_lookup(matching_rows(offers, selections), selections, SELECTION)
+    rows = questions.spell_out(shown.drop("place").join(found.hint("merge"), offer), at_most=limit)
     return top_k_per_group(rows, SELECTION, order, limit).select(*SELECTION, "place", *DETAIL_COLUMNS)
 
 
 def answer_searches(company_counts: DataFrame, searches: DataFrame) -> DataFrame:
     """For each search row, the postings it finds and their distinct companies, both 0 if none."""
     asked = searches.select("search_id", *SELECTION).fillna("", subset="selected_company")
-    anywhere = matching_rows(company_counts, _inputs(asked.where(F.col("selected_company") == "")))
-    selected = matching_rows(company_counts, _selections(asked), ["company"])
+    # A company's postings answer the searches that select it and those that select none.
+    selected_by = F.explode(F.array_distinct(F.array(F.lit(""), "company")))
     answers = (
-        anywhere.withColumn("selected_company", F.lit(""))
-        .unionByName(selected.withColumn("selected_company", F.col("company")))
+        _found_per_company(company_counts, asked)
+        .withColumn("selected_company", selected_by)
         .groupBy(*SELECTION)
-        .agg(F.sum("job_count").alias("job_count"), F.count_distinct("company").alias("company_count"))
+        .agg(F.sum("job_count").alias("job_count"), F.count("company").alias("company_count"))
     )
     answered = join_lookup(asked, answers, SELECTION, "left")
     return answered.select("search_id", "job_count", "company_count").fillna(0)
@@ -121,7 +111,7 @@ def suggest_titles(
         postings.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("job_count"))
     )
     inputs = _inputs(searches)
-    answered = pattern_join(titles, "job_title", inputs, INPUT).select(INPUT).distinct()
+    answered = pattern_join(spread(titles), "job_title", inputs, INPUT).select(INPUT).distinct()
     unanswered = materialize(inputs.join(answered, INPUT, "left_anti"))
     close = close_texts(
         unanswered.withColumn("typed", fold(INPUT)),

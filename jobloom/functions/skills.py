@@ -16,3 +16,8 @@ def split_skills(skill_list: Column | str, trim: bool = False) -> Column:
 def clean_skills(skill_list: Column | str) -> Column:
     """The distinct, non-empty skills of a list, trimmed and lower-cased."""
     return F.array_except(split_skills(F.lower(skill_list), trim=True), F.array(F.lit("")))
+
+
+def names_a_skill(skill_list: Column | str) -> Column:
+    """Whether a list holds anything but commas and spaces."""
+    return F.ltrim(skill_list, F.lit(" ,")) != ""

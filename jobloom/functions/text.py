@@ -32,9 +32,7 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]++"), 0)
 
 
-def substrings(text: Column | str, length: Column) -> Column:
-    """Every substring of the given length, from left to right."""
+def substrings(text: Column | str, length: int) -> Column:
+    """Every substring of the given length, from left to right; null if the text is shorter."""
     starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    return F.when(
-        F.length(text) >= length, F.transform(starts, lambda start: F.substr(text, start, length))
-    ).otherwise(F.array())
+    return F.when(F.length(text) >= length, F.transform(starts, lambda start: F.substring(text, start, length)))

@@ -1,79 +1,67 @@
 """Skill vectors, learnt from the company that each skill keeps in the lists.
 
 A skill is described by its positive pointwise mutual information with each of the commonest skills,
-reduced to its principal components. This is what word2vec approximates (Levy and Goldberg, 2014), but
-it takes a few aggregations instead of holding every skill's vector on one machine.
+reduced to the main directions in which those differ. This is what word2vec approximates (Levy and
+Goldberg, 2014), but it takes two aggregations instead of holding every vector on one machine.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.learning.features import commonest_skills
-from jobloom.learning.models import save_model
 from jobloom.operators.neighbours import nearest_neighbours
 from jobloom.operators.ranking import top_k
-from jobloom.operators.skew import join_lookup, spread
-from jobloom.plans.links import link_skills
-from jobloom.schemas import LINK
+from jobloom.operators.skew import join_many
+from jobloom.plans.skill_sets import Baskets
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize
 
 
-def _context_profiles(memberships: DataFrame, contexts: int) -> DataFrame:
-    """Each skill's ``profile``: how much more often than chance it meets each context skill."""
-    numbered = top_k(commonest_skills(memberships, contexts), [F.desc("link_count"), "skill"], contexts)
-    per_link = (
-        memberships.join(F.broadcast(numbered), "skill")
-        .groupBy(*LINK)
-        .agg(F.collect_list("place").alias("contexts"))
-    )
-    meetings = materialize(
-        join_lookup(memberships, per_link.hint("merge"), LINK)
-        .select("skill", F.explode("contexts").alias("context"))
-        .groupBy("skill", "context")
-        .count()
-        .join(F.broadcast(numbered), "skill", "left")
-        .where(~F.col("context").eqNullSafe(F.col("place")))
-        .select("skill", "context", "count")
-    )
-    chance = F.sum("count") / meetings.agg(F.sum("count")).scalar()
-    shares = meetings.groupBy("context").agg(chance.alias("chance"))
-    expected = (
-        meetings.join(F.broadcast(shares), "context")
-        .groupBy("skill")
-        .agg(
-            F.sum("count").alias("meetings"),
-            F.map_from_entries(F.collect_list(F.struct("context", F.col("count") / F.col("chance")))).alias("met"),
-        )
-    )
+def _embedding(context_profiles: pd.DataFrame, contexts: int, dimensions: int) -> Column:
+    """Fit the projection on the context skills' own profiles, and apply it to any profile."""
+
+    def as_matrix(places: pd.Series, counts: pd.Series) -> np.ndarray:
+        matrix = np.zeros((len(places), contexts))
+        for row, met, times in zip(matrix, places, counts):
+            row[np.asarray(met) - 1] = times
+        return matrix
 
-    def information(context):
-        return F.greatest(F.log(F.try_element_at("met", context) / F.col("meetings")), F.lit(0.0))
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
-    return expected.select("skill", F.transform(F.sequence(F.lit(1), F.lit(contexts)), information).alias("profile"))
+    def information(meetings: np.ndarray) -> np.ndarray:
+        return unit(np.log(np.maximum(meetings / meetings.sum(axis=1, keepdims=True) / chance, 1)))
+
+    known = as_matrix(context_profiles.places, context_profiles.counts)
+    chance = (known.sum(axis=0) + 1) / (known.sum() + contexts)
+    profiles = information(known)
+    basis = np.linalg.eigh(profiles.T @ profiles)[1][:, -dimensions:]
+
+    @F.pandas_udf("array<double>")
+    def embed(places: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series(list(unit(information(as_matrix(places, counts)) @ basis)))
+
+    return embed("places", "counts")
 
 
 def skill_vectors(skills: DataFrame, folder: str, dimensions: int = 32, contexts: int = 256) -> DataFrame:
     """Store and return the ``link_count`` and unit ``vector`` of each skill that meets a common one."""
-    memberships = materialize(link_skills(skills))
-    profiles = materialize(_context_profiles(memberships, contexts))
-    vectors = profiles.select("skill", F.col("profile").alias("vector")).limit(0)
-    if profiles.limit(2).count() == 2:
-        pipeline = Pipeline(
-            stages=[
-                Normalizer(inputCol="profile", outputCol="scaled"),
-                PCA(inputCol="scaled", outputCol="reduced", k=min(dimensions, contexts)),
-                Normalizer(inputCol="reduced", outputCol="vector"),
-            ]
-        )
-        inputs = spread(profiles).withColumn("profile", array_to_vector("profile"))
-        model = save_model(pipeline.fit(inputs), folder)
-        vectors = model.transform(inputs).select("skill", vector_to_array("vector").alias("vector"))
-    counts = memberships.groupBy("skill").agg(F.count("*").alias("link_count"))
-    return store(counts.join(vectors, "skill"), f"{folder}/vectors")
+    baskets = Baskets(skills)
+    commonest = F.broadcast(top_k(baskets.vocabulary.select("item"), ["item"], contexts))
+    nearby = baskets.items.join(commonest, "item").withColumnRenamed("item", "context")
+    profiles = materialize(
+        join_many([baskets.items, nearby], ["basket"])
+        .where(F.col("item") != F.col("context"))
+        .groupBy("item", "place")
+        .count()
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("place", "count")).alias("met"))
+        .select("item", F.col("met.place").alias("places"), F.col("met.count").alias("counts"))
+    )
+    vector = _embedding(profiles.join(commonest, "item", "left_semi").toPandas(), contexts, dimensions)
+    named = profiles.join(baskets.vocabulary, "item")
+    return store(named.select("skill", "link_count", vector.alias("vector")), f"{folder}/vectors")
 
 
 def skill_substitutes(vectors: DataFrame, k: int = 10, min_links: int = 5) -> DataFrame:
@@ -81,4 +69,4 @@ def skill_substitutes(vectors: DataFrame, k: int = 10, min_links: int = 5) -> Da
     points = vectors.withColumnRenamed("skill", "id")
     established = points.where(F.col("link_count") >= min_links)
     closest = nearest_neighbours(points.drop("link_count"), established.drop("link_count"), k)
-    return closest.select("id", "place", "neighbour", "similarity").toDF("skill", "place", "substitute", "similarity")
+    return closest.select(F.col("id").alias("skill"), "place", F.col("neighbour").alias("substitute"), "similarity")

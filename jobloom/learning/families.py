@@ -1,95 +1,40 @@
-"""Structure found without labels: job families by skills, and themes of the advert texts."""
+"""Job families: postings grouped by the skills they ask for, whatever their titles say."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import words
-from jobloom.learning.features import commonest_skills, skill_tokens
+from jobloom.learning.features import skill_features
 from jobloom.learning.models import SEED, save_model
-from jobloom.operators.ranking import top_k_per_group
-from jobloom.plans.links import link_skills, longest_per_link
+from jobloom.operators.ranking import top_k_list
+from jobloom.plans.skill_sets import SkillSets
 from jobloom.schemas import LINK
 from jobloom.sources.catalog import store
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
-LEADING_TERMS = 10
+LEADING_SKILLS = 10
 
-# Words in more than this share of the texts are boilerplate and say nothing about a theme.
-MAX_TEXT_SHARE = 0.15
 
-# The topic model learns from this many batches of about this many texts each.
-TOPIC_BATCHES = 20
-TEXTS_PER_BATCH = 1_000
+def _describe_families(clustered: DataFrame) -> DataFrame:
+    counts = clustered.withColumn("skill", F.explode("skills")).groupBy("cluster_id", "skill").count()
+    leading = top_k_list(counts, "cluster_id", "skill", "count", LEADING_SKILLS, "leading_skills")
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("link_count"))
+    return sizes.join(leading, "cluster_id", "left")
 
 
-def cluster_postings(
-    skills: DataFrame, folder: str, families: int = 20, vocabulary_size: int = 2_000
-) -> DataFrame:
+def cluster_postings(skills: DataFrame, folder: str, families: int = 20, vocabulary_size: int = 1_000) -> DataFrame:
     """Each link's job family, by k-means on which of the commonest skills it has.
 
     ``folder`` gets the model and, under ``families``, each family's size and leading skills.
     """
-    memberships = link_skills(skills)
-    links = materialize(skill_tokens(memberships, commonest_skills(memberships, vocabulary_size)))
-    if links.isEmpty():
+    sets = SkillSets(skills)
+    rows, vectorizer = skill_features(sets, sets.rows, vocabulary_size)
+    links, (link_total,) = materialize_with(rows, F.count("*"))
+    if not link_total:
         return links.select(*LINK, "skill_count", F.lit(0).alias("cluster_id"))
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features"),
-            KMeans(k=families, predictionCol="cluster_id", maxIter=12, seed=SEED),
-        ]
-    )
-    clustered = save_model(pipeline.fit(links), folder).transform(links)
-    counts = clustered.select("cluster_id", F.explode("tokens").alias("skill")).groupBy("cluster_id", "skill").count()
-    leading = (
-        top_k_per_group(counts, ["cluster_id"], [F.desc("count"), "skill"], LEADING_TERMS)
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"].alias("leading_skills"))
-    )
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("link_count"))
-    store(sizes.join(leading, "cluster_id", "left"), f"{folder}/families")
+    k_means = KMeans(k=families, predictionCol="cluster_id", maxIter=12, seed=SEED)
+    model = save_model(Pipeline(stages=[vectorizer, k_means]).fit(links), folder)
+    clustered = materialize(model.transform(links).drop("features"))
+    store(_describe_families(clustered), f"{folder}/families")
     return clustered.select(*LINK, "skill_count", "cluster_id")
-
-
-def summary_topics(
-    summaries: DataFrame, folder: str, topics: int = 10, vocabulary_size: int = 2_000
-) -> DataFrame:
-    """Each link's ``weight`` in every theme, by latent Dirichlet allocation on its longest summary.
-
-    A link's weights add up to 1, and each theme comes with its leading words. ``folder`` gets the model.
-    """
-    texts = materialize(
-        longest_per_link(summaries, "job_summary").select(*LINK, words("job_summary").alias("words"))
-    )
-    total = texts.count()
-    remover = StopWordsRemover(inputCol="words", outputCol="tokens", caseSensitive=True, locale="en_US")
-    counter = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, maxDF=max(MAX_TEXT_SHARE * total, 10)
-    ).fit(remover.transform(texts))
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return summaries.sparkSession.createDataFrame(
-            [], "job_link string, topic_id int, topic_words string, weight double"
-        )
-    themes = LDA(
-        k=topics,
-        maxIter=TOPIC_BATCHES,
-        subsamplingRate=min(1.0, TEXTS_PER_BATCH / total),
-        learningOffset=1.0,
-        seed=SEED,
-    ).fit(counter.transform(remover.transform(texts)))
-    model = save_model(PipelineModel([remover, counter, themes]), folder)
-    described = [
-        ",".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(themes.describeTopics(LEADING_TERMS).collect())
-    ]
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "weight")
-    return (
-        model.transform(texts)
-        .select(*LINK, weights)
-        .select(*LINK, "topic_id", F.lit(described)[F.col("topic_id")].alias("topic_words"), "weight")
-    )

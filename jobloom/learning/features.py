@@ -2,10 +2,12 @@
 
 from datetime import date
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_date
+from jobloom.plans.skill_sets import SkillSets, links_per_skill
 from jobloom.schemas import LINK
 
 # Links first seen on or after this day are kept out of training, to judge the models by.
@@ -23,20 +25,18 @@ def longest_title() -> Column:
     return F.max(F.struct(F.length("job_title"), "job_title"))["job_title"].alias("job_title")
 
 
-def commonest_skills(memberships: DataFrame, size: int) -> DataFrame:
-    """The ``size`` skills that most links have, with their ``link_count``."""
-    counts = memberships.groupBy("skill").agg(F.count("*").alias("link_count"))
-    return counts.orderBy(F.desc("link_count"), "skill").limit(size)
+def commonest_skills(sets: DataFrame, size: int) -> DataFrame:
+    """The ``size`` skills that are in most of the ``skills`` arrays."""
+    counts = links_per_skill(sets.select(F.explode("skills").alias("skill")))
+    return counts.orderBy(F.desc("link_count"), "skill").limit(size).select("skill")
 
 
-def skill_tokens(memberships: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each link's ``skill_count`` and, as ``tokens``, its skills among the ``commonest_skills``.
+def skill_features(sets: SkillSets, known_from: DataFrame, size: int) -> tuple[DataFrame, CountVectorizerModel]:
+    """One row of ``skills`` per link, and the stage that turns those into a vector of ``features``.
 
-    The vocabulary bounds the size of every list, even that of a hot link.
+    The features are the ``size`` commonest skills of ``known_from``, which also bound a hot link's row.
     """
-    known = F.broadcast(vocabulary.select("skill", F.col("skill").alias("token")))
-    return (
-        memberships.join(known, "skill", "left")
-        .groupBy(*LINK)
-        .agg(F.count("*").cast("int").alias("skill_count"), F.collect_list("token").alias("tokens"))
-    )
+    vocabulary = [row.skill for row in commonest_skills(known_from, size).collect()]
+    # No skill is empty, so this stands in for an empty vocabulary, which Spark refuses.
+    stage = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="skills", outputCol="features")
+    return sets.gathered(lambda hot: hot.where(F.col("skill").isin(vocabulary))), stage

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.learning import embeddings, families, labels, pay, suggestions
+from jobloom.learning import embeddings, families, labels, pay, suggestions, topics
 from jobloom.learning.features import HELD_OUT_FROM
 from jobloom.sources.raw_tables import RawTables
 from jobloom.workspace import new_folder
@@ -71,4 +71,4 @@ def summary_topics(
 ) -> DataFrame:
     """Discover the themes of the advert texts, with their leading words and each posting's mix."""
     folder = output or new_folder(spark, "topic-model")
-    return families.summary_topics(RawTables(spark, data_dir).summaries, folder, k)
+    return topics.summary_topics(RawTables(spark, data_dir).summaries, folder, k)

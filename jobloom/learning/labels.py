@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import words
-from jobloom.learning.features import commonest_skills, longest_title, skill_tokens, split_links
+from jobloom.learning.features import longest_title, skill_features, split_links
 from jobloom.learning.models import report, save_model
-from jobloom.plans.links import link_skills, longest_per_link, with_skills
+from jobloom.plans.links import longest_per_link
+from jobloom.plans.skill_sets import SkillSets
 from jobloom.schemas import LINK
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 # The model holds a weight per label and hashed token, so these two bound its size.
 MAX_LABELS = 1_000
 TOKEN_BUCKETS = 1 << 13
 
 
-def classify(examples: DataFrame, folder: str) -> DataFrame:
+def classify(examples: DataFrame, vectorizer: Transformer, folder: str) -> DataFrame:
     """The examples that are ``held_out`` or lack an ``actual`` label, with a ``predicted`` one.
 
-    A naive Bayes model learns from the ``tokens`` of the other examples in one pass, and is saved in
+    A naive Bayes model learns from the features of the other examples in one pass, and is saved in
     ``folder`` with its held-out accuracy. Without any training label the prediction is null.
     """
     examples = materialize(examples)
@@ -33,22 +34,18 @@ def classify(examples: DataFrame, folder: str) -> DataFrame:
     labels = [row.actual for row in commonest.collect()]
     if not labels:
         return unseen.withColumn("predicted", F.lit(None).cast("string"))
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True),
-            NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-        ]
-    )
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    pipeline = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1), naming])
     indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col("actual")) - 1)
     model = save_model(pipeline.fit(indexed.where(F.col("label") >= 0)), folder)
-    scored = materialize(model.transform(unseen).select(*LINK, "held_out", "actual", "predicted"))
-    metrics = scored.dropna(subset="actual").agg(
-        F.count("*").alias("held_out_links"),
-        F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("accuracy"),
-        F.avg((F.col("actual") == labels[0]).cast("int")).alias("commonest_label_accuracy"),
-    )
-    report(examples.sparkSession, folder, metrics.first().asDict())
+    metrics = {
+        "held_out_links": F.count("actual"),
+        "accuracy": F.avg((F.col("predicted") == F.col("actual")).cast("int")),
+        "commonest_label_accuracy": F.avg((F.col("actual") == labels[0]).cast("int")),
+    }
+    predictions = model.transform(unseen).select(*LINK, "held_out", "actual", "predicted")
+    scored, values = materialize_with(predictions, *metrics.values())
+    report(examples.sparkSession, folder, dict(zip(metrics, values)))
     return scored
 
 
@@ -64,20 +61,22 @@ def predict_job_level(
         .fillna("", subset=["job_title", "job_summary"])
         .select(*LINK, "held_out", "actual", F.array_distinct(tokens).alias("tokens"))
     )
-    return classify(examples, folder).select(
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
+    return classify(examples, hashing, folder).select(
         *LINK, F.col("actual").alias("actual_level"), F.col("predicted").alias("predicted_level")
     )
 
 
 def classify_position(
-    postings: DataFrame, skills: DataFrame, held_out_from: date, folder: str, vocabulary_size: int = 2_000
+    postings: DataFrame, skills: DataFrame, held_out_from: date, folder: str, vocabulary_size: int = 1_000
 ) -> DataFrame:
     """The position that the skills point to, for each held-out link that has skills."""
     links = split_links(postings, held_out_from, F.min("search_position").alias("actual"))
-    trained_on = with_skills(links.where(~F.col("held_out")).select(*LINK), skills, one_per_link=True)
-    tokens = skill_tokens(link_skills(skills), commonest_skills(trained_on, vocabulary_size))
+    sets = SkillSets(skills)
+    trained_on = sets.attach(links.where(~F.col("held_out")).select(*LINK), one_per_link=True)
+    rows, vectorizer = skill_features(sets, trained_on, vocabulary_size)
     return (
-        classify(links.join(tokens.hint("merge"), "job_link"), folder)
+        classify(links.join(rows.hint("merge"), "job_link"), vectorizer, folder)
         .where("held_out")
         .select(*LINK, F.col("actual").alias("actual_position"), F.col("predicted").alias("predicted_position"))
     )

@@ -15,7 +15,8 @@ from jobloom.learning.models import report
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.skew import join_lookup
 from jobloom.operators.text_joins import phrase_join
-from jobloom.plans.links import longest_per_link, skill_demand, with_skills
+from jobloom.plans.links import longest_per_link
+from jobloom.plans.skill_sets import SkillSets, skill_demand
 from jobloom.schemas import LINK
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize
@@ -29,8 +30,7 @@ PRIOR_LINKS = 5
 
 def _cues(links: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     shown = F.array_union(words(F.coalesce("job_title", F.lit(""))), F.array(F.lit(ANY_POSTING)))
-    texts = longest_per_link(summaries, "job_summary")
-    named = phrase_join(texts, "job_link", "job_summary", vocabulary, "skill")
+    named = phrase_join(longest_per_link(summaries, "job_summary"), vocabulary)
     mentions = named.join(links.hint("merge"), "job_link").select(
         *LINK, "held_out", F.concat(F.lit("names "), "skill")
     )
@@ -68,14 +68,14 @@ def suggest_skills(
     """
     held_out = F.col("held_out")
     links = materialize(split_links(postings, held_out_from, longest_title()))
-    owned = materialize(with_skills(links.drop("job_title"), skills, one_per_link=True))
+    owned = materialize(SkillSets(skills).attach(links.drop("job_title"), one_per_link=True))
     vocabulary = store(commonest_skills(owned.where(~held_out), vocabulary_size), f"{folder}/vocabulary")
     cues = materialize(_cues(links, summaries, vocabulary))
     model = store(train(cues.where(~held_out), skills, k), f"{folder}/model")
 
-    trained_on = owned.where(~held_out).select(*LINK).distinct()
+    trained_on = owned.where(~held_out & F.col("head"))
     suggestions = materialize(score(cues.join(trained_on.hint("merge"), "job_link", "left_anti"), model, k))
-    truth = owned.where(held_out)
+    truth = owned.where(held_out).select(*LINK, F.explode("skills").alias("skill"))
     commonest = F.broadcast(model.where(F.col("cue") == ANY_POSTING))
     metrics = {
         "held_out_hits": truth.join(suggestions.hint("merge"), [*LINK, "skill"]).count(),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import words
 from jobloom.market.skills import MARKET
-from jobloom.operators.ranking import top_k_per_group
+from jobloom.operators.ranking import leader, top_k_list, top_k_per_group
 from jobloom.operators.skew import join_lookup
-from jobloom.plans.links import skill_demand
+from jobloom.plans.skill_sets import skill_demand
 from jobloom.schemas import LINK
 from jobloom.workspace import materialize
 
@@ -15,27 +15,18 @@ from jobloom.workspace import materialize
 LEGAL_FORMS = ("inc", "llc", "ltd")
 
 
-def _largest(name: str, size: str) -> Column:
-    """The ``name`` with the greatest ``size``, ties to the first by code point."""
-    return F.min(F.struct(-F.col(size), name))[name]
-
-
 def company_skill_profiles(postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
     """Each company's distinct links, its number of distinct skills and its ``k`` leading ones."""
     named = postings.select(*LINK, "company").dropna()
     counts = skill_demand(named, skills, ["company"]).per_skill
-    in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
-    leading = (
-        top_k_per_group(counts, ["company"], [F.desc("link_count"), "skill"], k)
-        .groupBy("company")
-        .agg(F.array_join(in_order, ",").alias("top_skills"))
-    )
+    leading = top_k_list(counts, "company", "skill", "link_count", k, "top_skills")
     return (
         named.groupBy("company")
         .agg(F.count_distinct("job_link").alias("link_count"))
         .join(counts.groupBy("company").agg(F.count("*").alias("skill_count")), "company", "left")
         .join(leading, "company", "left")
-        .fillna({"skill_count": 0, "top_skills": ""})
+        .withColumn("top_skills", F.concat_ws(",", "top_skills"))
+        .fillna(0)
     )
 
 
@@ -83,7 +74,7 @@ def employer_concentration(postings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("company_count"),
             F.sum("size").alias("job_count"),
-            _largest("company", "size").alias("top_company"),
+            leader("company", "size").alias("top_company"),
             (F.max(size) / F.sum(size)).alias("top_share"),
             (F.sum(size**2) / F.sum(size) ** 2).alias("concentration"),
         )
@@ -104,7 +95,7 @@ def company_name_groups(postings: DataFrame) -> DataFrame:
         .withColumn("company_key", company_key("company"))
     )
     groups = spellings.groupBy("company_key").agg(
-        _largest("company", "job_count").alias("canonical_name"),
+        leader("company", "job_count").alias("canonical_name"),
         F.sum("job_count").alias("group_job_count"),
     )
     return join_lookup(spellings, groups, ["company_key"]).select(

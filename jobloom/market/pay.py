@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.ordered import order_statistics
 from jobloom.operators.skew import join_lookup
-from jobloom.plans.links import link_pay, with_skills
+from jobloom.plans.links import link_pay
+from jobloom.plans.skill_sets import with_skills
 from jobloom.schemas import LINK
 
 PAY_PERCENTILES = (25, 50, 75, 90)

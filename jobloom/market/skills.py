@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import contains_pattern
 from jobloom.functions.times import week_start
-from jobloom.operators.ranking import number_rows, top_k_per_group
+from jobloom.operators.ranking import leader, number_rows, top_k_per_group
 from jobloom.operators.skew import join_lookup
 from jobloom.operators.text_joins import phrase_join
-from jobloom.plans.links import (
-    SkillDemand,
-    link_dates,
-    link_skills,
-    longest_per_link,
-    skill_demand,
-    with_skill_lists,
-)
+from jobloom.plans.links import link_dates, longest_per_link
+from jobloom.plans.skill_sets import SkillDemand, SkillSets, links_per_skill, skill_demand
 from jobloom.schemas import LINK
 from jobloom.workspace import materialize
 
@@ -35,7 +29,7 @@ def top_skills_cleaned(postings: DataFrame, skills: DataFrame, title: str, k: in
     titled = postings.where(contains_pattern(F.lower("job_title"), F.lower(F.lit(title))))
     spellings = F.array_except(split_skills("job_skills", trim=True), F.array(F.lit("")))
     listed = materialize(
-        with_skill_lists(titled.select(*LINK).distinct(), skills, one_per_link=True)
+        join_lookup(skills, titled.select(*LINK).distinct().hint("merge"), LINK)
         .select(*LINK, F.explode(spellings).alias("label"))
         .distinct()
         .withColumn("skill", F.lower("label"))
@@ -46,12 +40,7 @@ def top_skills_cleaned(postings: DataFrame, skills: DataFrame, title: str, k: in
         .orderBy(F.desc("link_count"), "skill")
         .limit(k)
     )
-    labels = (
-        listed.groupBy("skill", "label")
-        .count()
-        .groupBy("skill")
-        .agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
-    )
+    labels = listed.groupBy("skill", "label").count().groupBy("skill").agg(leader("label", "count").alias("label"))
     return (
         labels.join(top, "skill")
         .withColumn("link_total", listed.agg(F.count_distinct("job_link")).scalar())
@@ -169,11 +158,9 @@ def tag_skills_in_summaries(skills: DataFrame, summaries: DataFrame, min_links:
 
     A skill is known if at least ``min_links`` links have it.
     """
-    listed = link_skills(skills)
-    known = materialize(listed.groupBy("skill").count().where(F.col("count") >= min_links))
-    texts = longest_per_link(summaries, "job_summary")
-    return (
-        phrase_join(texts, "job_link", "job_summary", known, "skill")
-        .join(listed.withColumn("listed", F.lit(True)).hint("merge"), [*LINK, "skill"], "left")
-        .fillna(False)
-    )
+    sets = materialize(SkillSets(skills).rows)
+    counts = links_per_skill(sets.select(F.explode("skills").alias("skill")))
+    known = materialize(counts.where(F.col("link_count") >= min_links).select("skill"))
+    named = phrase_join(longest_per_link(summaries, "job_summary"), known)
+    listed = sets.select(*LINK, F.explode("skills").alias("skill"), F.lit(True).alias("listed"))
+    return named.join(listed.hint("shuffle_hash"), [*LINK, "skill"], "left").fillna(False)

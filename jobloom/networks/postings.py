@@ -9,8 +9,9 @@ from jobloom.operators.components import with_components
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.routes import shortest_routes
 from jobloom.operators.similar_sets import overlapping_sets, similar_sets
-from jobloom.operators.skew import MAX_HOT_KEYS, is_small, join_lookup
-from jobloom.plans.links import link_skills, longest_per_link, with_skills
+from jobloom.operators.skew import join_lookup
+from jobloom.plans.links import longest_per_link
+from jobloom.plans.skill_sets import SkillSets, with_skills
 from jobloom.schemas import LINK
 from jobloom.workspace import materialize
 
@@ -44,12 +45,11 @@ def repost_groups(postings: DataFrame, summaries: DataFrame) -> DataFrame:
     return join_lookup(links, groups, ["component"]).drop("component")
 
 
-def _outsized_links(memberships: DataFrame, threshold: float) -> list[str]:
+def _outsized_links(sets: SkillSets, threshold: float) -> list[str]:
     """The links with so many more skills than any other that they cannot resemble one."""
-    if is_small(memberships):
-        return []
-    largest = memberships.groupBy(*LINK).count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    alone = takewhile(lambda pair: pair[1]["count"] / pair[0]["count"] < threshold, pairwise(largest))
+    sizes = sets.rows.groupBy(*LINK).agg(F.sum(F.size("skills")).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).limit(len(sets.hot) + 1).collect()
+    alone = takewhile(lambda pair: pair[1].size / pair[0].size < threshold, pairwise(largest))
     return [larger.job_link for larger, _ in alone]
 
 
@@ -58,13 +58,10 @@ def similar_postings(skills: DataFrame, threshold: float = 0.8, min_skills: int
 
     Pairs with equal skills are all found; of the others, fewer than one in a hundred is missed.
     """
-    memberships = link_skills(skills)
-    sets = (
-        memberships.where(~F.col("job_link").isin(_outsized_links(memberships, threshold)))
-        .groupBy(F.col("job_link").alias("id"))
-        .agg(F.sort_array(F.collect_list("skill")).alias("members"))
-    )
-    return similar_sets(sets, threshold, min_skills).toDF("link_a", "link_b", "similarity")
+    sets = SkillSets(skills)
+    whole = sets.gathered(lambda hot: hot.where(~F.col("job_link").isin(_outsized_links(sets, threshold))))
+    pairs = similar_sets(whole.select(*LINK, "skills").toDF("id", "members"), threshold, min_skills)
+    return pairs.toDF("link_a", "link_b", "similarity")
 
 
 def career_paths(

@@ -1,8 +1,5 @@
 """The network of skills that are asked for together. Every link counts once and in full."""
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,35 +8,12 @@ from jobloom.operators.communities import communities
 from jobloom.operators.components import with_components
 from jobloom.operators.edit_distance import one_edit_links
 from jobloom.operators.pairs import frequent_pairs, frequent_sets
+from jobloom.operators.ranking import leader
 from jobloom.operators.skew import join_lookup
-from jobloom.plans.links import link_skills
-from jobloom.schemas import LINK
+from jobloom.plans.skill_sets import Baskets, link_skills, links_per_skill
 from jobloom.workspace import materialize
 
 
-def _link_counts(memberships: DataFrame) -> DataFrame:
-    return memberships.groupBy("skill").agg(F.count("*").alias("link_count"))
-
-
-class Baskets:
-    """Links as baskets of skills, both numbered so that pairing and iterating move no text.
-
-    ``vocabulary`` has ``skill``, ``link_count`` and ``item`` for the skills of at least ``min_links``
-    links, numbered commonest first. ``items`` has ``basket`` and ``item``. ``link_total`` counts the
-    links with any skill.
-    """
-
-    def __init__(self, skills: DataFrame, min_links: int = 1):
-        number = F.monotonically_increasing_id()
-        memberships = materialize(link_skills(skills))
-        counts = _link_counts(memberships).where(F.col("link_count") >= min_links)
-        self.vocabulary = materialize(counts.orderBy(F.desc("link_count"), "skill").withColumn("item", number))
-        links = materialize(memberships.select(*LINK).distinct().withColumn("basket", number))
-        self.link_total = links.count()
-        numbered = join_lookup(join_lookup(memberships, self.vocabulary, ["skill"]), links, LINK)
-        self.items = materialize(numbered.select("basket", "item"))
-
-
 def skill_pairs(skills: DataFrame, min_links: int = 5) -> DataFrame:
     """The pairs of skills that enough links have together, with their confidence and lift."""
     baskets = Baskets(skills, min_links)
@@ -62,18 +36,14 @@ def frequent_skill_sets(
     skills: DataFrame, min_links: int = 5, min_support: float = 0.01, max_size: int = 4
 ) -> DataFrame:
     """The bundles of 2 to ``max_size`` skills that enough links, and a large enough share, have."""
-    memberships = materialize(link_skills(skills))
-    link_total = memberships.select(*LINK).distinct().count()
-    needed = max(min_links, math.ceil(Fraction(str(min_support)) * link_total))
-    # At most (mean skills per link) / min_support skills are frequent, which bounds every basket.
-    frequent = materialize(_link_counts(memberships).where(F.col("link_count") >= needed))
-    rarest_first = F.sort_array(F.collect_list(F.struct("link_count", "skill")))["skill"]
-    baskets = join_lookup(memberships, frequent, ["skill"]).groupBy(*LINK).agg(rarest_first.alias("items"))
-    return frequent_sets(baskets, needed, max_size).select(
-        F.array_join("members", ",").alias("skills"),
-        F.size("members").alias("set_size"),
-        F.col("count").alias("link_count"),
-        (F.col("count") / link_total).alias("support"),
+    baskets = Baskets(skills, min_links, min_support)
+    sets = frequent_sets(baskets.items, baskets.threshold, max_size).withColumn("item", F.explode("members"))
+    return (
+        join_lookup(sets, baskets.vocabulary.drop("link_count"), ["item"])
+        .groupBy("members", F.col("count").alias("link_count"))
+        .agg(F.array_join(F.sort_array(F.collect_list("skill")), ",").alias("skills"))
+        .withColumns({"set_size": F.size("members"), "support": F.col("link_count") / baskets.link_total})
+        .select("skills", "set_size", "link_count", "support")
     )
 
 
@@ -98,11 +68,11 @@ def skill_spelling_groups(skills: DataFrame, min_length: int = 6) -> DataFrame:
 
     Skills shorter than ``min_length`` stand alone: one edit turns them into different words.
     """
-    counts = materialize(_link_counts(link_skills(skills)))
+    counts = materialize(links_per_skill(link_skills(skills)))
     edges = one_edit_links(counts.where(F.length("skill") >= min_length), "skill")
     spellings = with_components(counts, "skill", edges)
     groups = spellings.groupBy("component").agg(
-        F.min(F.struct(-F.col("link_count"), "skill"))["skill"].alias("canonical_skill"),
+        leader("skill", "link_count").alias("canonical_skill"),
         F.count("*").alias("group_size"),
     )
     return join_lookup(spellings, groups, ["component"]).drop("component")

@@ -4,11 +4,15 @@ The network's edges are never built: a basket of n items would give n² of them.
 on the ``basket``-``item`` rows instead.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.skew import hot_keys, join_many, salted_join
-from jobloom.workspace import materialize
+from jobloom.operators.skew import hot_keys, is_small, join_lookup, join_many, salted_join
+from jobloom.workspace import materialize, materialize_with
+
+MAX_STEPS = 200
 
 
 def neighbour_counts(items: DataFrame) -> DataFrame:
@@ -28,62 +32,69 @@ def neighbour_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(
-    items: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_steps: int = 100
-) -> DataFrame:
-    """Each item's PageRank ``score``. A walk always jumps from an item without edges.
+class _Weights:
+    """Multiplies a vector by the matrix W of edge weights, by way of the baskets."""
 
-    Up to scale, the scores solve x = 1 + damping · W D⁻¹ x, with W the edge weights and D each item's
-    strength. As W is symmetric, conjugate gradients solve this in a quarter of the steps that power
-    iteration takes. This is the form of Chronopoulos and Gear, with one pass over the data per step.
-    It stops once no item's equation is off by more than ``tolerance`` times its score.
-    """
-    hot_items, hot_baskets = hot_keys(items, ["item"]), hot_keys(items, ["basket"])
+    def __init__(self, items: DataFrame):
+        self.hot_items, self.hot_baskets = hot_keys(items, ["item"]), hot_keys(items, ["basket"])
+        # Kept together by basket, the rows need no shuffle while the vector can be broadcast.
+        self.items = (items if self.hot_baskets else items.repartition("basket")).persist()
 
-    def with_inflow(nodes: DataFrame) -> DataFrame:
-        """Add W · outflow: what the item's baskets hold in all, less its own part in them."""
-        sent = salted_join([(items, hot_items), (nodes.select("item", "outflow"), {})], ["item"])
-        pooled = sent.groupBy("basket").agg(F.sum("outflow").alias("pooled"))
-        received = salted_join([(items, hot_baskets), (pooled, {})], ["basket"])
+    def with_inflow(self, nodes: DataFrame) -> DataFrame:
+        """Add ``inflow`` = W · ``outflow``: what an item's baskets hold in all, less its own part."""
+        hot_items = {} if is_small(nodes) else self.hot_items
+        sent = salted_join([(self.items, hot_items), (nodes.select("item", "outflow"), {})], ["item"])
+        pooled = sent.groupBy("basket").agg(F.sum("outflow").alias("pooled")).hint("shuffle_hash")
+        received = salted_join([(self.items, self.hot_baskets), (pooled, {})], ["basket"])
         totals = received.groupBy("item").agg(F.sum("pooled").alias("pooled"), F.count("*").alias("baskets"))
         inflow = F.col("pooled") - F.col("baskets") * F.col("outflow")
         return nodes.join(totals, "item").withColumn("inflow", inflow)
 
+
+def _solve(weights: _Weights, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve x = 1 + damping · W D⁻¹ x for the ``score`` x, with D each node's ``strength``.
+
+    As W is symmetric, conjugate gradients take a quarter of the steps of power iteration. This is the
+    form of Chronopoulos and Gear, with one pass per step. An ``image`` is a vector times the system.
+    """
     strength, score, residual, image = map(F.col, ("strength", "score", "residual", "image"))
-    everyone = items.select("item").distinct().withColumn("outflow", F.lit(1))
-    strengths = materialize(with_inflow(everyone).select("item", F.col("inflow").alias("strength")))
-    state = strengths.where(strength > 0).withColumns(
-        {"residual": F.lit(1.0), **dict.fromkeys(("score", "direction", "direction_image"), F.lit(0.0))}
+    direction, direction_image = F.col("direction"), F.col("direction_image")
+    product = (residual - damping * F.col("inflow")).alias("image")
+    measures = (
+        F.sum(residual * residual / strength),
+        F.sum(residual * image / strength),
+        F.count_if(F.abs(residual - image) > tolerance * (score + residual)),
     )
-    previous_norm, step = None, None
-    for _ in range(max_steps):
-        flowed = with_inflow(state.withColumn("outflow", residual / strength))
-        state = materialize(flowed.select(*state.columns, (residual - damping * F.col("inflow")).alias("image")))
-        norm, curvature, unsettled = state.agg(
-            F.sum(residual * residual / strength),
-            F.sum(residual * image / strength),
-            F.count_if(F.abs(residual - image) > tolerance * (score + residual)),
-        ).first()
+    zeros = dict.fromkeys(("score", "direction", "direction_image"), F.lit(0.0))
+    state = nodes.withColumns({"residual": F.lit(1.0), **zeros})
+    columns, previous_norm, step = state.columns, math.inf, math.inf
+    for _ in range(MAX_STEPS):
+        flowed = weights.with_inflow(state.withColumn("outflow", residual / strength))
+        state, (norm, curvature, unsettled) = materialize_with(flowed.select(*columns, product), *measures)
         if not unsettled:
-            break
-        keep = norm / previous_norm if previous_norm else 0.0
-        step = norm / (curvature - (keep * norm / step if step else 0.0))
-        previous_norm = norm
-        state = state.withColumns(
-            {
-                "direction": residual + keep * F.col("direction"),
-                "direction_image": image + keep * F.col("direction_image"),
-            }
-        ).withColumns(
-            {
-                "score": score + step * F.col("direction"),
-                "residual": residual - step * F.col("direction_image"),
-            }
-        ).drop("image")
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
-    # The last pass also paid for two plain iterations, which add the residual and its successor.
-    scores = state.select("item", (score + 2 * residual - image).alias("score")).unionByName(
-        strengths.where(strength == 0).select("item", F.lit(1.0).alias("score"))
+            # This pass also pays for two plain iterations, which add the residual and its successor.
+            return state.select("item", (score + 2 * residual - image).alias("score"))
+        keep = norm / previous_norm
+        step, previous_norm = norm / (curvature - keep * norm / step), norm
+        turned = {"direction": residual + keep * direction, "direction_image": image + keep * direction_image}
+        moved = {"score": score + step * direction, "residual": residual - step * direction_image}
+        state = state.withColumns(turned).withColumns(moved)
+    raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
+
+
+def pagerank(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """Each item's PageRank ``score``, until no item's equation is off by a share of ``tolerance``.
+
+    A walk always jumps from an item without edges.
+    """
+    sizes = items.groupBy("basket").agg((F.count("*") - 1).alias("others"))
+    strengths = materialize(
+        join_lookup(items, sizes, ["basket"]).groupBy("item").agg(F.sum("others").alias("strength"))
     )
-    return scores.withColumn("score", score / scores.agg(F.sum(score)).scalar())
+    weights = _Weights(items)
+    try:
+        connected = _solve(weights, strengths.where(F.col("strength") > 0), damping, tolerance)
+    finally:
+        weights.items.unpersist()
+    scores = connected.union(strengths.where(F.col("strength") == 0).select("item", F.lit(1.0)))
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

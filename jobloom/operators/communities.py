@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.components import with_components
 from jobloom.operators.skew import join_lookup
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 # However often sweeps fail, at least one node in this many gets to move.
 MAX_THINNING = 8
@@ -52,16 +52,17 @@ def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20)
     """
     one_way = edges.select("a", "b", "weight").toDF("node", "other", "weight")
     both_ways = one_way.union(one_way.select("other", "node", "weight"))
-    nodes = materialize(both_ways.groupBy("node").agg(F.sum("weight").alias("strength")))
-    total = nodes.agg(F.sum("strength")).first()[0]
+    strengths = both_ways.groupBy("node").agg(F.sum("weight").alias("strength"))
+    nodes, (total,) = materialize_with(strengths, F.sum("strength"))
     # An arc of no weight to itself makes staying put one of every node's options.
     arcs = both_ways.union(nodes.select("node", "node", F.lit(0)))
 
     trial = settled = nodes.withColumn("community", F.col("node"))
     modularity, one_in = -1.0, 1
     for sweep in range(max_sweeps if total else 0):
-        moves = materialize(_best_moves(arcs, trial, total, uphill=sweep == 0))
-        reached, potential = moves.agg(F.sum("contribution"), F.sum("potential")).first()
+        moves, (reached, potential) = materialize_with(
+            _best_moves(arcs, trial, total, uphill=sweep == 0), F.sum("contribution"), F.sum("potential")
+        )
         if reached > modularity:
             settled, modularity = moves, reached
             if potential < min_gain:
@@ -72,9 +73,12 @@ def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20)
         community = F.when(moving, F.col("best")).otherwise(F.col("community"))
         trial = settled.select("node", "strength", community.alias("community"))
 
-    ends = edges
-    for side in ("a", "b"):
-        ends = join_lookup(ends, settled.select("node", "community").toDF(side, f"in_{side}"), [side])
-    parts = materialize(with_components(nodes, "node", ends.where(F.col("in_a") == F.col("in_b"))))
+    inside = edges
+    # Not dividing the network at all scores 0, so a division must do better than that.
+    if modularity > 0:
+        for side in ("a", "b"):
+            inside = join_lookup(inside, settled.select("node", "community").toDF(side, f"in_{side}"), [side])
+        inside = inside.where(F.col("in_a") == F.col("in_b"))
+    parts = with_components(nodes, "node", inside)
     names = parts.groupBy("component").agg(F.min("node").alias("community"))
     return join_lookup(parts, names, ["component"]).select("node", "strength", "community")

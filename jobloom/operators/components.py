@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_lookup
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,8 +59,9 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
+        proper = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+        edges, (remaining,) = materialize_with(proper, F.count("*"))
+        if not remaining:
             break
         passes.append(materialize(_merge_within_tasks(edges, seed)))
         edges = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])

@@ -3,10 +3,12 @@
 A basket is a group of distinct ``item`` rows with the same ``basket`` value.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.skew import join_lookup, spread
 from jobloom.workspace import materialize
 
 # Baskets with more items than this are paired tile by tile.
@@ -71,15 +73,17 @@ def frequent_pairs(items: DataFrame, min_count: int, tile_items: int = TILE_ITEM
     return counts.where(F.col("count") >= min_count)
 
 
-def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """The sets of 2 to ``max_size`` ``members`` that at least ``min_count`` baskets hold in full.
+def frequent_sets(items: DataFrame, min_count: int, max_size: int) -> DataFrame:
+    """The sets of 2 to ``max_size`` ``members`` that at least ``min_count`` baskets hold, with that ``count``.
 
-    ``baskets`` has one array ``items`` per basket, all in one order and best with the rarest first.
-    Equal baskets are merged, and only a frequent set is ever extended by a further item. Unlike
-    FP-growth, this stops at ``max_size`` when many baskets share a long list.
+    ``items`` must be frequent themselves, which bounds a basket by the rows divided by ``min_count``,
+    and are best numbered commonest first. Equal baskets are merged, and only a frequent set is ever
+    extended by a commoner item. Unlike FP-growth, this stops at ``max_size`` when many baskets share a
+    long list.
     """
-    rows = materialize(baskets.groupBy(F.col("items").alias("rest")).count())
-    members, found = [], None
+    baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item"), asc=False).alias("rest"))
+    rows = spread(materialize(baskets.groupBy("rest").count()))
+    members, levels = [], []
     for size in range(1, max_size + 1):
         members.append(f"item_{size}")
         rows = rows.select("*", F.posexplode("rest").alias("index", members[-1])).select(
@@ -89,6 +93,5 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
             counted = rows.groupBy(members).agg(F.sum("count").alias("count"))
             frequent = materialize(counted.where(F.col("count") >= min_count))
             rows = join_lookup(rows, frequent.drop("count"), members, "left_semi")
-            level = frequent.select(F.sort_array(F.array(members)).alias("members"), "count")
-            found = level if found is None else found.unionByName(level)
-    return found
+            levels.append(frequent.select(F.array(members).alias("members"), "count"))
+    return reduce(DataFrame.union, levels)

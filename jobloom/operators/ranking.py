@@ -21,7 +21,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     others = [name for name in df.columns if name not in (*keys, *order)]
     last = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"))
-    return last.select(*keys, "_last.*").select(df.columns)
+    return last.select(*keys, "_last.*")
 
 
 def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
@@ -40,6 +40,17 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_k_list(df: DataFrame, key: str, value: str, amount: str, k: int, name: str) -> DataFrame:
+    """Per key, an array of the ``k`` values with the greatest amounts, ties to the least value."""
+    top = top_k_per_group(df, [key], [F.desc(amount), value], k)
+    return top.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", value)))[value].alias(name))
+
+
+def leader(value: str, amount: str) -> Column:
+    """An aggregate: the value with the greatest amount, ties to the least value."""
+    return F.min(F.struct(-F.col(amount), value))[value]
+
+
 def number_rows(df: DataFrame, order: Order) -> DataFrame:
     """Every row with its ``place`` from 1 in a total order.
 

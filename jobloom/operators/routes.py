@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_many
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 
 def shortest_routes(edges: DataFrame) -> DataFrame:
@@ -24,13 +24,14 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
         onward = levels[-1].select(F.col("origin").alias("first_stop"), "goal")
         # A neighbour's distance differs by one at most, so only two levels can hold the pair.
         known = reduce(DataFrame.unionByName, levels[-2:])
-        level = materialize(
+        level, (reached,) = materialize_with(
             join_many([arcs, onward], ["first_stop"])
             .where(F.col("origin") != F.col("goal"))
             .groupBy("origin", "goal")
             .agg(F.min("first_stop").alias("first_stop"), F.lit(steps).alias("steps"))
-            .join(known, ["origin", "goal"], "left_anti")
+            .join(known, ["origin", "goal"], "left_anti"),
+            F.count("*"),
         )
-        if level.isEmpty():
+        if not reached:
             return reduce(DataFrame.unionByName, levels).select("origin", "goal", "steps", "first_stop")
         levels.append(level)

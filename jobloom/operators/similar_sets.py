@@ -9,8 +9,8 @@ from jobloom.operators.pairs import pairs_within
 from jobloom.operators.skew import join_lookup, join_many, spread
 from jobloom.workspace import materialize
 
-# A signature is made of this many members. More make chance collisions rarer but need more bands.
-SIGNATURE_MEMBERS = 6
+# Longer signatures collide by chance less often. They are as long as lets similar sets agree this often.
+MIN_AGREEMENT = 0.125
 
 
 def _with_overlap(sets: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -35,44 +35,55 @@ def overlapping_sets(sets: DataFrame, min_shared: int) -> DataFrame:
     return _with_overlap(sets, signatures).where(F.col("shared") >= min_shared).select("a", "b")
 
 
-def bands_needed(threshold: float, min_size: int, members: int, miss_rate: float) -> int:
-    """How many signatures per set keep the chance of missing a pair below ``miss_rate``."""
-    agreement = min(
-        math.comb(max(math.ceil(threshold * union - 1e-9), members), members) / math.comb(union, members)
+def _agreement(members: int, threshold: float, min_size: int) -> float:
+    """The least chance that two similar sets begin with the same ``members`` in a random order."""
+    return min(
+        math.comb(math.ceil(threshold * union - 1e-9), members) / math.comb(union, members)
         for union in range(min_size, 4 * min_size + 20)
     )
-    return math.ceil(math.log(miss_rate) / math.log1p(-agreement)) if agreement < 1 else 1
+
+
+def _shared_signatures(sets: DataFrame, threshold: float, min_size: int, miss_rate: float) -> DataFrame:
+    """The signatures that several sets have. Each set gets enough to meet the ``miss_rate``."""
+    usable = [n for n in range(1, min_size + 1) if _agreement(n, threshold, min_size) >= MIN_AGREEMENT]
+    members = max(usable, default=1)
+    disagreement = 1 - _agreement(members, threshold, min_size)
+    bands = math.ceil(math.log(miss_rate, disagreement)) if disagreement else 1
+    shuffled = F.sort_array(F.transform("members", lambda member: F.xxhash64("band", member)))
+    signatures = (
+        spread(sets)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select(F.xxhash64(F.slice(shuffled, 1, members)).alias("basket"), F.col("id").alias("item"))
+    )
+    stored = materialize(signatures)
+    shared = stored.groupBy("basket").count().where(F.col("count") > 1).select("basket")
+    return materialize(join_lookup(stored, materialize(shared), ["basket"], "left_semi"))
 
 
 def similar_sets(
     sets: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01
 ) -> DataFrame:
-    """Sets ``a`` < ``b``, by ``id``, whose sorted ``members`` reach a Jaccard ``similarity``.
+    """Sets ``a`` < ``b``, by ``id``, whose distinct ``members`` reach a Jaccard ``similarity``.
 
     Sets smaller than ``min_size`` are left out. Equal sets are merged first and always reported.
     The others meet when their first few members agree under one of several random orders (bottom-k
     MinHash) and are then compared exactly, so a pair may be missed but is never wrong.
     """
-    fingerprint = F.unhex(F.md5(F.to_json("members")))
-    holders = materialize(sets.where(F.size("members") >= min_size).withColumn("set", fingerprint))
-    distinct = materialize(holders.groupBy(F.col("set").alias("id")).agg(F.first("members").alias("members")))
-
-    size = min(SIGNATURE_MEMBERS, max(1, math.floor(threshold**2 * (min_size + 2))), min_size)
-    bands = F.explode(F.sequence(F.lit(1), F.lit(bands_needed(threshold, min_size, size, miss_rate))))
-    shuffled = F.sort_array(F.transform("members", lambda member: F.xxhash64("band", member)))
-    signatures = materialize(
-        spread(distinct)
-        .withColumn("band", bands)
-        .select(F.xxhash64(F.slice(shuffled, 1, size)).alias("basket"), F.col("id").alias("item"))
+    hashed = F.sort_array(F.transform("members", lambda member: F.xxhash64(member)))
+    holders = materialize(
+        sets.where(F.size("members") >= min_size)
+        .withColumn("members", hashed)
+        .withColumn("digest", F.unhex(F.md5(F.col("members").cast("string"))))
     )
+    distinct = materialize(holders.select(F.col("digest").alias("id"), "members").distinct())
     close = materialize(
-        _with_overlap(distinct, signatures)
+        _with_overlap(distinct, _shared_signatures(distinct, threshold, min_size, miss_rate))
         .select("a", "b", (F.col("shared") / F.col("either")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     for side in ("a", "b"):
-        close = join_many([close, holders.select("set", "id").toDF(side, f"id_{side}")], [side])
-    equal = pairs_within(holders.select("set", "id").toDF("basket", "item"))
+        close = join_many([close, holders.select("digest", "id").toDF(side, f"id_{side}")], [side])
+    equal = pairs_within(holders.select("digest", "id").toDF("basket", "item"))
     return equal.withColumn("similarity", F.lit(1.0)).union(
         close.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "similarity")
     )

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 # Inputs up to this size are not measured: one task gets through them whatever their keys.
 SMALL_INPUT_SETTING = "spark.jobloom.skew.smallInputBytes"
 SMALL_INPUT_BYTES = 4 << 20
-# A hot key is not cut into slices of fewer measured rows than this.
+# A hot key is cut into slices of a quarter of an average shuffle partition, within these limits.
 MIN_SLICE_SETTING = "spark.jobloom.skew.minSliceRows"
 MIN_SLICE_ROWS = 2_000
+MAX_SLICE_ROWS = 100_000
 
-SAMPLE_BYTES = 16 << 20
-MIN_SAMPLE_FRACTION = 1e-4
+# Even the thinnest sample sees about 30 rows of the largest slice.
+SAMPLE_BYTES = 1 << 20
+MIN_SAMPLE_FRACTION = 30 / MAX_SLICE_ROWS
 MAX_HOT_KEYS = 1_024
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -47,24 +49,20 @@ def is_small(df: DataFrame) -> bool:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than a quarter of an average shuffle partition.
+    """The keys with more rows than fit into one slice, up to the ``MAX_HOT_KEYS`` heaviest.
 
     Large inputs are measured on a sample. The answer only steers how work is divided, so it
     never affects a result.
     """
     if is_small(df):
         return {}
-    hashes = df.dropna(subset=list(keys)).select(F.xxhash64(*keys).alias("key"))
     size = input_bytes(df)
-    if SAMPLE_BYTES < size < _UNKNOWN_BYTES:
-        hashes = hashes.sample(max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION), seed=0)
+    fraction = max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION) if SAMPLE_BYTES < size < _UNKNOWN_BYTES else 1.0
+    hashes = df.select(*keys).dropna().sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = dict(heaviest.collect())
-    total = counts.pop(None, 0)
-    slice_rows = max(
-        total / (4 * _setting(df, "spark.sql.shuffle.partitions", 200)),
-        _setting(df, MIN_SLICE_SETTING, MIN_SLICE_ROWS),
-    )
+    counts = {key: sampled / fraction for key, sampled in heaviest.collect()}
+    quarter = counts.pop(None, 0) / (4 * _setting(df, "spark.sql.shuffle.partitions", 200))
+    slice_rows = max(min(quarter, MAX_SLICE_ROWS), _setting(df, MIN_SLICE_SETTING, MIN_SLICE_ROWS))
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
 
 
@@ -109,7 +107,7 @@ def salted_join(
 
 
 def join_many(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Inner-join large frames in each of which a key may repeat. None of them is broadcast."""
+    """Inner-join frames that all grow with the data and may repeat a key. None is broadcast."""
     return salted_join([(frame.hint("merge"), hot_keys(frame, keys)) for frame in frames], keys)
 
 

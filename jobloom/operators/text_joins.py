@@ -1,12 +1,14 @@
-"""Joins on "this text contains that one", run as equi-joins.
+"""Joins on "this text contains that one" that never compare everything with everything.
 
 Each needle names an anchor: a short part of itself that every text containing it must have. Texts
-are taken apart the same way and meet only the needles anchored on their parts. The full test runs
-on those pairs alone, so nothing is compared with everything and no match is lost.
+are taken apart the same way and meet only the needles anchored on their parts, in an equi-join. The
+full test runs on those pairs alone, so no match is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from importlib.util import find_spec
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,16 @@ from jobloom.functions.text import WORD_CHARACTERS, contains_pattern, substrings
 from jobloom.operators.skew import join_lookup
 from jobloom.workspace import materialize
 
-# Anchor lengths, longest first. A pattern uses the longest that fits between its wildcards.
-_ANCHOR_LENGTHS = (8, 3, 1)
+# Anchor lengths, longest first. A pattern uses the longest that fits between its wildcards, so one
+# of nothing but wildcards is anchored on the empty text.
+_ANCHOR_LENGTHS = (8, 3, 1, 0)
 
+# Phrases of up to this many characters in all are sent to every task.
+MAX_DICTIONARY_CHARACTERS = 4_000_000
 
-def _anchor_join(
-    texts: DataFrame, parts: Column, needles: DataFrame, anchors: Column, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Pair each needle with the texts that have its least shared anchor among their parts."""
+
+def _anchor_join(parts: DataFrame, needles: DataFrame, anchors: Column) -> DataFrame:
+    """Pair each needle with the ``_anchor`` rows of the anchor that fewest other needles share."""
     options = needles.withColumn("_anchor", F.explode(F.array_distinct(anchors)))
     sharers = options.groupBy("_anchor").agg(F.count("*").alias("_sharers"))
     anchored = materialize(
@@ -29,32 +33,76 @@ def _anchor_join(
         .groupBy(needles.columns)
         .agg(F.min(F.struct("_sharers", "_anchor"))["_anchor"].alias("_anchor"))
     )
-    offered = texts.withColumn("_anchor", F.explode(F.array_distinct(parts)))
-    offered = offered.drop(*[name for name in texts.columns if name.startswith("_")])
-    return join_lookup(offered, anchored, [*keys, "_anchor"]).drop("_anchor")
+    return join_lookup(parts, anchored, ["_anchor"])
 
 
-def pattern_join(
-    texts: DataFrame, text: str, patterns: DataFrame, pattern: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The pairs in which ``text`` contains ``pattern``, wildcards allowed, and ``keys`` are equal.
+def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
+    """The pairs of rows in which ``text`` contains ``pattern``, wildcards allowed.
 
     ``patterns`` must be distinct rows. Nulls match nothing.
     """
 
     def literal_parts(length: int) -> Column:
-        parts = F.filter(substrings(pattern, F.lit(length)), lambda part: ~part.rlike("[%_]"))
-        return F.when(F.col(pattern).rlike(f"[^%_]{{{length}}}") & (F.size(parts) > 0), parts)
+        parts = F.filter(substrings(pattern, length), lambda part: ~part.rlike("[%_]"))
+        return F.when(F.size(parts) > 0, parts)
+
+    length = F.col("_length")
+    last_start = F.when(length > 0, F.length(text) - length + 1).otherwise(1)
+    parts = (
+        texts.withColumn("_length", F.explode(F.lit(list(_ANCHOR_LENGTHS))))
+        .where(F.length(text) >= length)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("_anchor", F.substr(text, "_start", length))
+        .where(F.position("_anchor", text) == F.col("_start"))
+    )
+    pairs = _anchor_join(parts, patterns, F.coalesce(*map(literal_parts, _ANCHOR_LENGTHS)))
+    return pairs.where(contains_pattern(text, pattern)).select(*texts.columns, *patterns.columns)
+
+
+def phrase_join(
+    texts: DataFrame, phrases: DataFrame, max_characters: int = MAX_DICTIONARY_CHARACTERS
+) -> DataFrame:
+    """A text's key with each phrase that has no letter or digit next to it in the lower-cased text.
+
+    ``texts`` has a unique key and a text. ``phrases`` is a stored column of distinct, non-empty phrases
+    in lower case. While they are few enough, each task scans its texts with an Aho-Corasick automaton
+    and nothing is shuffled. Beyond that, or without pyahocorasick, they are joined by anchors.
+    """
+    (key, text), (phrase,) = texts.columns, phrases.columns
+    lowered = texts.dropna().select(key, F.lower(text).alias(text))
+    characters = phrases.agg(F.sum(F.length(phrase))).first()[0]
+    if characters and characters <= max_characters and find_spec("ahocorasick"):
+        return _scan_for_phrases(lowered, phrases)
+    return _join_on_word_pairs(lowered, phrases)
 
-    # A pattern of nothing but wildcards is anchored on the empty text, which every text has.
-    nothing = F.array(F.lit(""))
-    anchors = F.coalesce(*map(literal_parts, _ANCHOR_LENGTHS), nothing)
-    parts = F.concat(*[substrings(text, F.lit(length)) for length in _ANCHOR_LENGTHS], nothing)
-    pairs = _anchor_join(texts.dropna(subset=text), parts, patterns.dropna(subset=pattern), anchors, keys)
-    return pairs.where(contains_pattern(text, pattern))
 
+def _scan_for_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    names = [texts.columns[0], *phrases.columns]
+    dictionary = texts.sparkSession.sparkContext.broadcast([phrase for (phrase,) in phrases.collect()])
 
-def _mark_edges(lower_case: Column) -> Column:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for phrase in dictionary.value:
+            automaton.add_word(phrase, phrase)
+        automaton.make_automaton()
+
+        def standing_free(padded: str) -> Iterator[str]:
+            for end, phrase in automaton.iter(padded, 1, len(padded) - 1):
+                before, after = padded[end - len(phrase)], padded[end + 1]
+                if not (before.isalpha() or after.isalpha() or before.isdecimal() or after.isdecimal()):
+                    yield phrase
+
+        for batch in batches:
+            found = [list(set(standing_free(f" {text} "))) for text in batch[1].to_pylist()]
+            lists = pa.array(found, pa.list_(pa.string()))
+            yield pa.record_batch([batch[0].take(lists.value_parent_indices()), lists.flatten()], names)
+
+    return texts.mapInArrow(scan, texts.schema[:1].add(phrases.schema[0]))
+
+
+def _mark_edges(lower_case: str) -> Column:
     """Put ``B`` wherever a phrase may begin and ``E`` wherever it may end.
 
     A marked text then contains a marked phrase exactly if the phrase occurs with no letter or digit
@@ -64,8 +112,8 @@ def _mark_edges(lower_case: Column) -> Column:
     return F.concat(F.lit("B"), marked, F.lit("E"))
 
 
-def _word_hashes(word_list: Column) -> Column:
-    return F.transform(word_list, lambda word: F.xxhash64(word))
+def _word_hashes(text: str) -> Column:
+    return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
 def _pair_hashes(hashes: Column) -> Column:
@@ -74,23 +122,16 @@ def _pair_hashes(hashes: Column) -> Column:
     return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
 
-def phrase_join(texts: DataFrame, key: str, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
-    """``key`` and ``phrase`` for each phrase that stands free in a lower-cased text.
-
-    A phrase stands free if no letter or digit comes directly before or after it. ``key`` must
-    identify a text, and the phrases must be distinct and in lower case. Anchors are pairs of
-    neighbouring words, and only the key travels with them, never the text.
-    """
-    wordless = F.array(F.lit(0).cast("long"))
-    own = _word_hashes(words(phrase))
+def _join_on_word_pairs(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Anchor phrases on two neighbouring words. Only a text's key travels with its anchors."""
+    (key, text), (phrase,) = texts.columns, phrases.columns
+    wordless, own = F.array(F.lit(0).cast("long")), _word_hashes(phrase)
     anchors = F.when(F.size(own) > 1, _pair_hashes(own)).when(F.size(own) == 1, own).otherwise(wordless)
-    hashed = texts.select(key, _word_hashes(words(text)).alias("_words"))
-    parts = F.concat("_words", _pair_hashes(F.col("_words")), wordless)
-    needles = phrases.select(phrase, _mark_edges(F.col(phrase)).alias("marked_phrase"))
-    marked = texts.select(key, _mark_edges(F.lower(text)).alias("marked_text"))
+    offered = F.array_distinct(F.concat("_words", _pair_hashes(F.col("_words")), wordless))
+    parts = texts.withColumn("_words", _word_hashes(text)).select(key, F.explode(offered).alias("_anchor"))
     return (
-        _anchor_join(hashed, parts, needles, anchors)
-        .join(marked.hint("merge"), key)
-        .where(F.contains("marked_text", "marked_phrase"))
+        _anchor_join(parts, phrases.withColumn("_phrase", _mark_edges(phrase)), anchors)
+        .join(texts.select(key, _mark_edges(text).alias("_text")).hint("merge"), key)
+        .where(F.contains("_text", "_phrase"))
         .select(key, phrase)
     )

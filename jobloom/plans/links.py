@@ -1,21 +1,12 @@
-"""What is known about each link once repeats are merged: its skills, summary, date and pay.
-
-A link's skills are the distinct non-empty pieces of all its lists, trimmed and lower-cased.
-"""
-
-from collections.abc import Sequence
-from typing import NamedTuple
+"""What is known about each link once repeats are merged: its time, summary, date and pay."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.pay import pay_statement, pay_unit, yearly_amounts
-from jobloom.functions.skills import clean_skills, split_skills
 from jobloom.functions.times import parse_date, parse_instant
 from jobloom.operators.ranking import last_per_key
-from jobloom.operators.skew import hot_keys, is_hot, salted_join
-from jobloom.schemas import LINK, SKILL_COLUMNS
-from jobloom.workspace import materialize
+from jobloom.schemas import LINK
 
 
 def with_processed_at(postings: DataFrame) -> DataFrame:
@@ -53,69 +44,3 @@ def link_pay(summaries: DataFrame) -> DataFrame:
     """The middle of each link's advertised range, as ``pay``."""
     middle = (F.col("yearly_low") + F.col("yearly_high")) / 2
     return advertised_pay(summaries).select(*LINK, middle.alias("pay"))
-
-
-def link_skills(skills: DataFrame) -> DataFrame:
-    """One row per link and skill.
-
-    Unless a link is hot, whole lists are shuffled and taken apart afterwards, which moves each link
-    once instead of once per skill.
-    """
-    lists = skills.select(*SKILL_COLUMNS).dropna()
-    if not hot_keys(lists, LINK):
-        lists = lists.repartition(*LINK)
-    return lists.select(*LINK, F.explode(clean_skills("job_skills")).alias("skill")).distinct()
-
-
-def with_skill_lists(rows: DataFrame, skills: DataFrame, one_per_link: bool = False) -> DataFrame:
-    """Join rows to their link's ``job_skills`` for a caller to whom repeats do not matter.
-
-    A hot link is first reduced to its distinct rows and its distinct pieces. Say ``one_per_link``
-    when ``rows`` cannot repeat a link, to save measuring them.
-    """
-    lists = skills.select(*SKILL_COLUMNS).dropna()
-    hot_rows = {} if one_per_link else hot_keys(rows, LINK)
-    hot_lists = hot_keys(lists, LINK)
-    if hot_rows:
-        crowded = is_hot(LINK, hot_rows)
-        rows = rows.where(~crowded).unionByName(rows.where(crowded).distinct())
-    if hot_lists:
-        crowded = is_hot(LINK, hot_lists)
-        pieces = lists.where(crowded).withColumn("job_skills", F.explode(split_skills("job_skills")))
-        lists = lists.where(~crowded).unionByName(pieces.distinct())
-    return salted_join([(rows, hot_rows), (lists.hint("merge"), hot_lists)], LINK)
-
-
-def with_skills(rows: DataFrame, skills: DataFrame, one_per_link: bool = False) -> DataFrame:
-    """Each distinct row once per ``skill`` of its link."""
-    listed = with_skill_lists(rows, skills, one_per_link)
-    return listed.select(*rows.columns, F.explode(clean_skills("job_skills")).alias("skill")).distinct()
-
-
-class SkillDemand(NamedTuple):
-    """Distinct links per group and skill (``link_count``) and per group (``link_total``)."""
-
-    per_skill: DataFrame
-    per_group: DataFrame
-
-
-def skill_demand(
-    rows: DataFrame, skills: DataFrame, group: Sequence[str], one_per_link: bool = False
-) -> SkillDemand:
-    """Count the links with each skill, and with any skill, in the groups that ``rows`` put them in.
-
-    Both come from one pass: every link with skills also counts towards a null skill.
-    """
-    listed = with_skill_lists(rows.select(*LINK, *group), skills, one_per_link)
-    cleaned = listed.withColumn("skills", clean_skills("job_skills"))
-    and_null = F.when(F.size("skills") > 0, F.array_append("skills", F.lit(None).cast("string")))
-    counts = materialize(
-        cleaned.select(*LINK, *group, F.explode(and_null).alias("skill"))
-        .distinct()
-        .groupBy(*group, "skill")
-        .agg(F.count("*").alias("link_count"))
-    )
-    totals = counts.where(F.col("skill").isNull())
-    return SkillDemand(
-        counts.dropna(subset="skill"), totals.select(*group, F.col("link_count").alias("link_total"))
-    )

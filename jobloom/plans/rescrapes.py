@@ -42,7 +42,7 @@ class PostingStore:
         total, so deliveries may be replayed or come in any order. Only winning rows are written.
         """
         offered = with_processed_at(delivery).withColumn("stored", F.lit(False))
-        stored = self.table.lookup(delivery.select(*LINK).distinct()).withColumn("stored", F.lit(True))
+        stored = self.table.written_for(delivery.select(*LINK).distinct()).withColumn("stored", F.lit(True))
         winners = last_per_key(
             stored.unionByName(offered, allowMissingColumns=True),
             LINK,

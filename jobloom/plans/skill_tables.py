@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import fold
-from jobloom.plans.links import with_processed_at, with_skills
+from jobloom.operators.skew import join_lookup
+from jobloom.plans.links import with_processed_at
+from jobloom.plans.skill_sets import with_skills
 from jobloom.plans.wide import copies
 from jobloom.schemas import LINK
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
@@ -68,7 +70,7 @@ class LiveSkillCounts:
     def _moves(self, delivery: DataFrame) -> DataFrame:
         sighting = F.struct("processed_at", "job_title")
         offered = with_processed_at(delivery).select(*LINK, sighting.alias("new"))
-        stored = self.titles.lookup(delivery.select(*LINK).distinct())
+        stored = self.titles.written_for(delivery.select(*LINK).distinct())
         return (
             offered.unionByName(stored.select(*LINK, sighting.alias("old")), allowMissingColumns=True)
             .groupBy(*LINK)
@@ -79,9 +81,10 @@ class LiveSkillCounts:
 
     def _adjustments(self, moves: DataFrame) -> DataFrame:
         retitled = moves.where(~F.col("job_title").eqNullSafe(F.col("former_title")))
+        touched = join_lookup(self.skills, retitled, LINK, "left_semi")
         steps = F.stack(F.lit(2), "job_title", F.lit(1), "former_title", F.lit(-1))
         return (
-            with_skills(retitled.drop("processed_at"), self.skills, one_per_link=True)
+            with_skills(retitled.drop("processed_at"), touched, one_per_link=True)
             .select("skill", steps.alias("job_title", "step"))
             .dropna(subset="job_title")
             .groupBy("job_title", "skill")

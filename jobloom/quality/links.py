@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.skills import names_a_skill
 from jobloom.schemas import LINK
 
 # For each feed, the columns that hold a link's number of rows in it and whether it has any.
@@ -75,7 +76,7 @@ def rescrape_worklist(postings: DataFrame, skills: DataFrame, summaries: DataFra
             (F.col("got_summary") == "t").alias("claims_summary"),
             (F.col("is_being_worked") == "t").alias("in_progress"),
         ),
-        skills.select(*LINK, (F.ltrim("job_skills", F.lit(" ,")) != "").alias("has_skills")),
+        skills.select(*LINK, names_a_skill("job_skills").alias("has_skills")),
         summaries.select(*LINK, (F.ltrim("job_summary") != "").alias("has_summary")),
     ).dropna(subset="job_link")
     ever = [(F.count_if(name) > 0).alias(name) for name in facts.columns if name not in LINK]

@@ -71,7 +71,7 @@ class LandingArea:
             map_files(archives, partial(inspect_archive, member_glob=member_glob), report)
         )
         offered = inspected.select("archive_id", "folder", "received_at", F.inline("members"))
-        landed = self._manifest.lookup(offered.select(_FILE_KEY).distinct()).drop("path")
+        landed = self._manifest.written_for(offered.select(_FILE_KEY).distinct()).drop("path")
         member = F.struct("member_no", "file_name", "size_bytes", "sha256")
         winners = (
             last_per_key(offered.unionByName(landed), _FILE_KEY, _NEWEST)

@@ -7,7 +7,7 @@ has a folder of its own; removing old ones is left to the storage's lifecycle ru
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,3 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Materialize ``df`` and return it with some aggregates of its rows, taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates)]
+    stored = materialize(df.observe(observation, *named))
+    values = observation.get
+    return stored, tuple(values[str(index)] for index in range(len(named)))

@@ -123,6 +123,11 @@ def held_out_by_link(data_dir: str, first_day: date) -> dict[str, bool]:
     return {link: min(seen, default=date.min) >= first_day for link, seen in days.items() if link is not None}
 
 
+def finds(pattern: str, text: str) -> bool:
+    parts = [{"%": ".*", "_": "."}.get(letter, re.escape(letter)) for letter in pattern]
+    return bool(re.search("".join(parts), text, re.DOTALL))
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

@@ -3,19 +3,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from jobloom.operators import skew
 from jobloom.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import sample_dir, write_tables
-
-# Makes a few hundred rows take the paths of a large cluster: nothing is broadcast or coalesced,
-# and a key with a few dozen rows is hot.
-LARGE_SCALE = {
-    skew.SMALL_INPUT_SETTING: "0",
-    skew.MIN_SLICE_SETTING: "5",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import LARGE_SCALE, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On inputs this small, the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -6,7 +6,7 @@ import os
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,8 +15,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from jobloom.job_sql import duckdb_sql
+from jobloom.operators import skew
 from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS
 
+# Makes a few hundred rows take the paths of a large cluster: nothing is broadcast or coalesced,
+# and a key with a few dozen rows is hot.
+LARGE_SCALE = {
+    skew.SMALL_INPUT_SETTING: "0",
+    skew.MIN_SLICE_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 _POSTING_FIELDS = dict.fromkeys(POSTING_COLUMNS, _TEXT)
 TABLE_FIELDS = {
@@ -73,12 +84,12 @@ def zip_bytes(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_
     return content.getvalue()
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of a data folder."""
+def expected_by_sql(job: Callable, data_dir: str) -> pa.Table:
+    """Run a job's SQL statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLE_FIELDS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(duckdb_sql(job)))
 
 
 def _plain(value):

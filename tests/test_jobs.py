@@ -1,22 +1,51 @@
-"""Every job against its plain SQL statement, and on empty tables."""
+"""Every job against its plain SQL statement, and on empty tables.
+
+The selected cases run side by side, each in a session of its own, since on such small inputs a job
+spends its time waiting rather than computing.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from jobloom.job_list import all_jobs
 from jobloom.job_sql import duckdb_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import LARGE_SCALE, assert_same_rows, expected_by_sql, sample_dir
 
 JOBS = all_jobs()
+CASES = [(name, tables) for name, job in JOBS.items() if duckdb_sql(job) for tables in ("sample", "odd")]
+CASES += [(name, "empty") for name in JOBS]
 
 # The jobs that have something to say even about nothing.
 ROWS_WHEN_EMPTY = {"publish_served_table": 16, "profile_raw_columns": 18, "company_total": 1}
 
+# The jobs that publish under a fixed name, which cases running side by side must not share.
+PUBLISHING = ("publish_served_table", "resume_refresh", "title_skill_counts")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    folders = {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+    def check(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "odd":
+            for setting, value in LARGE_SCALE.items():
+                session.conf.set(setting, value)
+        options = {"table": f"{name}_{tables}"} if name in PUBLISHING else {}
+        result = JOBS[name](session, folders[tables], **options)
+        if tables == "empty":
+            assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+        else:
+            assert_same_rows(result, expected_by_sql(JOBS[name], folders[tables]))
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if duckdb_sql(job)])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(duckdb_sql(JOBS[name]), data_dir))
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job(request, outcomes, name, tables):
+    outcomes[request.node.name].result()

@@ -111,18 +111,15 @@ def test_order_statistics_are_exact(table):
 def test_pattern_join_finds_what_trying_every_pair_finds(table):
     texts = random_texts("aaab🚀\\%_\n.", 300, 16, seed=0)
     patterns = sorted({*random_texts("aab🚀\\%_.", 150, 6, seed=1), *(text[2:12] for text in texts[::5])})
-
-    def matches(pattern: str, text: str) -> bool:
-        parts = [{"%": ".*", "_": "."}.get(letter, regex.escape(letter)) for letter in pattern]
-        return bool(regex.search("".join(parts), text, regex.DOTALL))
-
     found = pattern_join(
         table(zip([*texts, None]), "text string"), "text", table(zip([*patterns, None]), "pattern string"), "pattern"
     )
-    assert_same_rows(found.select("pattern", "text"), [pair for pair in product(patterns, texts) if matches(*pair)])
+    expected = [pair for pair in product(patterns, texts) if brute_force.finds(*pair)]
+    assert_same_rows(found.select("pattern", "text"), expected)
 
 
-def test_phrase_join_finds_what_trying_every_pair_finds(table):
+@pytest.mark.parametrize("max_characters", [0, 10_000], ids=["joined", "scanned"])
+def test_phrase_join_finds_what_trying_every_pair_finds(table, max_characters):
     texts = random_texts("aAbeBE1𐐀  +.\n🚀", 300, 30, seed=0)
     phrases = [phrase for phrase in random_texts("abe1𐐨  +.🚀", 400, 6, seed=1) if phrase]
     expected = [
@@ -132,7 +129,7 @@ def test_phrase_join_finds_what_trying_every_pair_finds(table):
         if regex.search(rf"(?<![\p{{L}}\d]){regex.escape(phrase)}(?![\p{{L}}\d])", text.lower())
     ]
     keyed = table(enumerate(texts), "key int, text string")
-    assert_same_rows(phrase_join(keyed, "key", "text", table(zip(phrases), "phrase string"), "phrase"), expected)
+    assert_same_rows(phrase_join(keyed, table(zip(phrases), "phrase string"), max_characters), expected)
 
 
 @pytest.mark.parametrize("limit", [1, 2])
