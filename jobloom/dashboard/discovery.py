@@ -46,7 +46,7 @@ def match_profile(
     )
     best = materialize(top_k(candidates, [F.desc("score"), "job_link"], k))
     missing = (
-        link_skills(skills.join(best, "job_link", "left_semi"))
+        link_skills(skills.join(F.broadcast(best), "job_link", "left_semi"))
         .groupBy(*LINK)
         .agg(F.sort_array(F.collect_list(F.when(~F.col("skill").isin(owned), F.col("skill")))).alias("missing"))
     )

@@ -157,6 +157,12 @@ def suggest_titles(spark: SparkSession, data_dir: str, max_distance: int = 2, k:
     return searches.suggest_titles(tables.postings, tables.searches, max_distance, k)
 
 
+def search_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which titles users search for often but find few postings of, to steer the scraper."""
+    tables = RawTables(spark, data_dir)
+    return searches.search_supply_gap(counted_wide_rows(*tables.feeds, ["job_title"]), tables.searches)
+
+
 def titles_per_skill(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The dashboard's question in reverse: the titles that ask most for each skill."""
     tables = RawTables(spark, data_dir)

@@ -122,3 +122,18 @@ def suggest_titles(
     )
     best = top_k_per_group(close, [INPUT], ["distance", F.desc("job_count"), "job_title"], k)
     return best.select(INPUT, "place", "job_title", "distance", "job_count")
+
+
+def search_supply_gap(wide: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each searched text, how often users asked for it and how many postings it finds."""
+    titles = materialize(wide.groupBy("job_title").agg(F.sum(copies(wide)).alias("job_count")))
+    found = pattern_join(spread(titles), "job_title", _inputs(searches), INPUT)
+    supply = found.groupBy(INPUT).agg(F.sum("job_count").alias("job_count"))
+    return (
+        searches.dropna(subset=INPUT)
+        .groupBy(INPUT)
+        .agg(F.count_distinct("search_id").alias("search_count"))
+        .join(supply, INPUT, "left")
+        .fillna(0)
+        .withColumn("jobs_per_search", F.col("job_count") / F.col("search_count"))
+    )

@@ -1,16 +1,3 @@
-WITH used AS (
-    SELECT job_link, search_country, seen_date FROM dated_postings
-    WHERE job_link IS NOT NULL AND search_country IS NOT NULL AND seen_date IS NOT NULL
-),
-calendar AS (
-    SELECT search_country, unnest(generate_series(
-        (SELECT min(seen_date) FROM used), (SELECT max(seen_date) FROM used), INTERVAL 1 DAY
-    ))::DATE AS seen_day
-    FROM (SELECT DISTINCT search_country FROM used)
-),
-firsts AS (SELECT search_country, job_link, min(seen_date) AS seen_day FROM used GROUP BY ALL)
-SELECT search_country, seen_day, count(job_link) AS new_links,
-       (sum(count(job_link)) OVER (by_day ROWS 6 PRECEDING))::BIGINT AS links_7d,
-       (sum(count(job_link)) OVER by_day)::BIGINT AS running_total
-FROM calendar LEFT JOIN firsts USING (search_country, seen_day)
-GROUP BY search_country, seen_day WINDOW by_day AS (PARTITION BY search_country ORDER BY seen_day)
+SELECT *, (sum(new_links) OVER (by_day ROWS 6 PRECEDING))::BIGINT AS links_7d,
+       (sum(new_links) OVER by_day)::BIGINT AS running_total
+FROM daily_links WINDOW by_day AS (PARTITION BY search_country ORDER BY seen_day)

@@ -115,6 +115,11 @@ def pay_by_skill(spark: SparkSession, data_dir: str, min_links: int = 5) -> Data
     return pay.pay_by_skill(tables.skills, tables.summaries, min_links)
 
 
+def skill_pay_premium(spark: SparkSession, data_dir: str, min_links: int = 5) -> DataFrame:
+    """Which skills come with better pay than other postings of the same position and level."""
+    return pay.skill_pay_premium(*RawTables(spark, data_dir).feeds, min_links)
+
+
 def approx_pay_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Approximate pay bands for each position and level."""
     tables = RawTables(spark, data_dir)

@@ -1,5 +1,7 @@
 """Advertised pay by skill, position and level. A link's pay is the middle of its stated range."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,33 +10,54 @@ from jobloom.operators.skew import join_lookup
 from jobloom.plans.links import link_pay
 from jobloom.plans.skill_sets import with_skills
 from jobloom.schemas import LINK
+from jobloom.workspace import materialize
 
+ROLE = ("search_position", "job_level")
 PAY_PERCENTILES = (25, 50, 75, 90)
 
 
+def _medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group, its ``link_count`` and exact median."""
+    middle = {"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1}
+    return order_statistics(rows, keys, value, middle).select(
+        *keys, F.col("row_count").alias("link_count"), ((F.col("lower") + F.col("upper")) / 2).alias(name)
+    )
+
+
 def pay_by_skill(skills: DataFrame, summaries: DataFrame, min_links: int = 5) -> DataFrame:
     """The exact median pay of the links with each skill, given enough links that state pay."""
-    middles = order_statistics(
-        with_skills(link_pay(summaries), skills, one_per_link=True),
-        ["skill"],
-        "pay",
-        positions={"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1},
-    )
-    return middles.where(F.col("row_count") >= min_links).select(
-        "skill",
-        F.col("row_count").alias("link_count"),
-        ((F.col("lower") + F.col("upper")) / 2).alias("median_pay"),
+    paid = with_skills(link_pay(summaries), skills, one_per_link=True)
+    return _medians(paid, ["skill"], "pay", "median_pay").where(F.col("link_count") >= min_links)
+
+
+def _pay_by_role(postings: DataFrame, summaries: DataFrame) -> DataFrame:
+    roles = postings.select(*LINK, *ROLE).dropna()
+    return join_lookup(roles, link_pay(summaries).hint("merge"), LINK).distinct()
+
+
+def skill_pay_premium(postings: DataFrame, skills: DataFrame, summaries: DataFrame, min_links: int = 5) -> DataFrame:
+    """How much more the links with each skill pay than is typical for their position and level.
+
+    A skill of senior engineers looks well paid merely because they are. So each link's pay is divided
+    by the median of its role (of the best-paid one, if it names several), and the ``premium`` is the
+    median of those ratios less 1.
+    """
+    paid = materialize(_pay_by_role(postings, summaries).where(F.col("pay") > 0))
+    ratios = (
+        join_lookup(paid, materialize(_medians(paid, ROLE, "pay", "typical")), ROLE)
+        .groupBy(*LINK)
+        .agg((F.min(F.col("pay") / F.col("typical")) - 1).alias("excess"))
     )
+    premiums = _medians(with_skills(ratios, skills, one_per_link=True), ["skill"], "excess", "premium")
+    return premiums.where(F.col("link_count") >= min_links)
 
 
 def pay_bands(postings: DataFrame, summaries: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Pay percentiles per position and level, each within ``rank_error`` of its true rank."""
-    group = ["search_position", "job_level"]
-    paid = join_lookup(postings.select(*LINK, *group).dropna(), link_pay(summaries).hint("merge"), LINK)
     quantiles = [percent / 100 for percent in PAY_PERCENTILES]
     return (
-        paid.distinct()
-        .groupBy(group)
+        _pay_by_role(postings, summaries)
+        .groupBy(*ROLE)
         .agg(
             F.count("*").alias("link_count"),
             F.percentile_approx("pay", quantiles, int(1 / rank_error)).alias("bands"),

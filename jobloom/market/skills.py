@@ -162,5 +162,10 @@ def tag_skills_in_summaries(skills: DataFrame, summaries: DataFrame, min_links:
     counts = links_per_skill(sets.select(F.explode("skills").alias("skill")))
     known = materialize(counts.where(F.col("link_count") >= min_links).select("skill"))
     named = phrase_join(longest_per_link(summaries, "job_summary"), known)
-    listed = sets.select(*LINK, F.explode("skills").alias("skill"), F.lit(True).alias("listed"))
-    return named.join(listed.hint("shuffle_hash"), [*LINK, "skill"], "left").fillna(False)
+    scattered = sets.where(~F.col("head")).select(*LINK, F.explode("skills").alias("skill"), F.lit(True).alias("own"))
+    return (
+        named.join(sets.where("head").hint("merge"), "job_link", "left")
+        .join(scattered, [*LINK, "skill"], "left")
+        .select(*LINK, "skill", F.coalesce("own", F.array_contains("skills", F.col("skill"))).alias("listed"))
+        .fillna(False)
+    )

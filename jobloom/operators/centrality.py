@@ -18,18 +18,29 @@ MAX_STEPS = 200
 def neighbour_counts(items: DataFrame) -> DataFrame:
     """Each item's ``neighbour_count``: the other items that it shares a basket with.
 
-    Items are numbers, packed 64 to a word; an item's neighbourhood is the union of its baskets'
-    words. Numbering the commonest items first keeps the words few.
+    Items are numbers, packed 64 to a word, and an item's neighbourhood is the union of its baskets'
+    words. The largest basket is not spread out like that: each of its items neighbours all of it,
+    so for them only the outsiders need counting.
     """
+    sizes = items.groupBy("basket").count()
+    largest, size = sizes.orderBy(F.desc("count")).first() or (None, 0)
+    insiders = items.where(F.col("basket") == largest).select("item", F.lit(size).alias("inside"))
+    others = items.where(F.col("basket") != largest)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("item") % 64).cast("int"))
-    words = items.groupBy("basket", F.shiftright("item", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return (
-        join_many([items, words], ["basket"])
+    words = materialize(
+        join_lookup(others, insiders, ["item"], "left")
+        .groupBy("basket", F.shiftright("item", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("anyone"), F.bit_or(F.when(F.isnull("inside"), bit)).alias("outside"))
+    )
+    reached = (
+        join_many([others, words], ["basket"])
         .groupBy("item", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("members"))
+        .agg(*[F.bit_count(F.bit_or(name)).alias(name) for name in ("anyone", "outside")])
         .groupBy("item")
-        .agg((F.sum("members") - 1).alias("neighbour_count"))
+        .agg(F.sum("anyone").alias("anyone"), F.sum("outside").alias("outside"))
     )
+    with_itself = F.coalesce(F.col("inside") + F.coalesce("outside", F.lit(0)), "anyone")
+    return reached.join(insiders, "item", "full").select("item", (with_itself - 1).alias("neighbour_count"))
 
 
 class _Weights:

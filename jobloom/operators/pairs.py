@@ -3,12 +3,11 @@
 A basket is a group of distinct ``item`` rows with the same ``basket`` value.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_lookup, spread
+from jobloom.operators.stacking import stack
 from jobloom.workspace import materialize
 
 # Baskets with more items than this are paired tile by tile.
@@ -94,4 +93,4 @@ def frequent_sets(items: DataFrame, min_count: int, max_size: int) -> DataFrame:
             frequent = materialize(counted.where(F.col("count") >= min_count))
             rows = join_lookup(rows, frequent.drop("count"), members, "left_semi")
             levels.append(frequent.select(F.array(members).alias("members"), "count"))
-    return reduce(DataFrame.union, levels)
+    return stack(*levels)

@@ -1,12 +1,12 @@
 """Shortest routes between all nodes of an undirected network."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_many
+from jobloom.operators.stacking import stack
 from jobloom.workspace import materialize, materialize_with
 
 
@@ -23,7 +23,7 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
     for steps in count(2):
         onward = levels[-1].select(F.col("origin").alias("first_stop"), "goal")
         # A neighbour's distance differs by one at most, so only two levels can hold the pair.
-        known = reduce(DataFrame.unionByName, levels[-2:])
+        known = stack(*levels[-2:])
         level, (reached,) = materialize_with(
             join_many([arcs, onward], ["first_stop"])
             .where(F.col("origin") != F.col("goal"))
@@ -33,5 +33,5 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
             F.count("*"),
         )
         if not reached:
-            return reduce(DataFrame.unionByName, levels).select("origin", "goal", "steps", "first_stop")
+            return stack(*levels).select("origin", "goal", "steps", "first_stop")
         levels.append(level)

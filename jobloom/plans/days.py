@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_instant, utc_date
+from jobloom.operators.stacking import stack
 from jobloom.plans.wide import build_wide_table
 from jobloom.schemas import SERVED_COLUMNS, string_schema
 from jobloom.sources.catalog import declare_table, read_table, sql_text
@@ -72,7 +73,7 @@ def backfill_days(
     table.drop_days(day for day in table.days() if first <= day <= last and day not in filled)
     after = table.read().groupBy(DAY).agg(F.count("*").alias("rows_after"))
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        stack(before, after)
         .fillna(0)
         .groupBy(DAY)
         .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
@@ -91,7 +92,7 @@ def expire_days(table: DayTable, as_of: date, retention_days: int = RETENTION_DA
     table.drop_days(day for day in table.days() if day <= cutoff)
     kept = table.read().select("search_country", DAY, F.lit(1).alias("kept_rows"))
     return (
-        removed.unionByName(kept, allowMissingColumns=True)
+        stack(removed, kept)
         .fillna(0)
         .groupBy("search_country")
         .agg(

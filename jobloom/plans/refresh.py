@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.stacking import stack
 from jobloom.plans.wide import build_wide_table
 from jobloom.sources import storage
 from jobloom.sources.archives import extract_archives
@@ -40,10 +41,12 @@ def write_wide_table(
 ) -> DataFrame:
     """Write the wide table from freshly parsed CSV records and read it back.
 
-    The records are stored first. The files are then parsed once, although the join looks at the
-    links twice: to find the hot ones and to match them.
+    The records are stored first, all feeds in one job. The files are then parsed once, although the
+    join looks at the links twice: to find the hot ones and to match them.
     """
-    return write_table(build_wide_table(*map(materialize, parsed_feeds)), output, partitions)
+    stored = materialize(stack(*[feed.withColumn("feed", F.lit(index)) for index, feed in enumerate(parsed_feeds)]))
+    feeds = [stored.where(F.col("feed") == index).select(feed.columns) for index, feed in enumerate(parsed_feeds)]
+    return write_table(build_wide_table(*feeds), output, partitions)
 
 
 def refresh_from_archives(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.ordered import adjacent_value, running_total, slice_groups
 from jobloom.operators.ranking import last_per_key
 from jobloom.operators.skew import hot_keys
+from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.schemas import (
     KEPT_POSTING_COLUMNS,
@@ -43,11 +44,8 @@ class PostingStore:
         """
         offered = with_processed_at(delivery).withColumn("stored", F.lit(False))
         stored = self.table.written_for(delivery.select(*LINK).distinct()).withColumn("stored", F.lit(True))
-        winners = last_per_key(
-            stored.unionByName(offered, allowMissingColumns=True),
-            LINK,
-            ["processed_at", "delivery_day", *POSTING_COLUMNS[1:], "stored"],
-        )
+        order = ["processed_at", "delivery_day", *POSTING_COLUMNS[1:], "stored"]
+        winners = last_per_key(stack(stored, offered), LINK, order)
         self.table.write(winners.where(~F.col("stored")))
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import fold
 from jobloom.operators.skew import join_lookup
+from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.skill_sets import with_skills
 from jobloom.plans.wide import copies
@@ -72,7 +73,7 @@ class LiveSkillCounts:
         offered = with_processed_at(delivery).select(*LINK, sighting.alias("new"))
         stored = self.titles.written_for(delivery.select(*LINK).distinct())
         return (
-            offered.unionByName(stored.select(*LINK, sighting.alias("old")), allowMissingColumns=True)
+            stack(offered, stored.select(*LINK, sighting.alias("old")))
             .groupBy(*LINK)
             .agg(F.max("new").alias("new"), F.max("old").alias("old"))
             .where(F.col("old").isNull() | (F.col("new") > F.col("old")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.quality import files, links, rows
+from jobloom.quality import anomalies, files, links, rows
 from jobloom.sources.raw_tables import FEED_TABLES, RawTables
 from jobloom.workspace import new_folder
 
@@ -51,3 +51,15 @@ def duplicate_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescrape_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the postings whose skills or summary must be fetched again."""
     return links.rescrape_worklist(*RawTables(spark, data_dir).feeds)
+
+
+def scrape_outages(spark: SparkSession, data_dir: str, max_share: float = 0.25, min_usual: int = 5) -> DataFrame:
+    """Find the days on which the scraper brought in far fewer new postings than usual."""
+    return anomalies.scrape_outages(RawTables(spark, data_dir).postings, max_share, min_usual)
+
+
+def pay_unit_errors(
+    spark: SparkSession, data_dir: str, lowest: float = 5_000.0, highest: float = 1_000_000.0
+) -> DataFrame:
+    """Find adverts that state a yearly salary per hour or an hourly wage per year."""
+    return anomalies.pay_unit_errors(RawTables(spark, data_dir).summaries, lowest, highest)

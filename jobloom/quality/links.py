@@ -5,12 +5,12 @@ reduced to one row per task before the shuffle.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.skills import names_a_skill
+from jobloom.operators.stacking import stack
 from jobloom.schemas import LINK
 
 # For each feed, the columns that hold a link's number of rows in it and whether it has any.
@@ -18,10 +18,6 @@ _ROW_COUNTS = ("posting_rows", "skill_rows", "summary_rows")
 _PRESENCE = ("in_postings", "in_skills", "in_summaries")
 
 
-def _stack(*feeds: DataFrame) -> DataFrame:
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), feeds)
-
-
 def _count_rows(
     feeds: tuple[DataFrame, ...], mark: Callable[[DataFrame], Column], *aggregates: Column
 ) -> DataFrame:
@@ -29,7 +25,7 @@ def _count_rows(
     marked = [feed.select(*LINK, mark(feed).alias(f"_{name}")) for name, feed in zip(_ROW_COUNTS, feeds)]
     counts = [F.count(f"_{name}").alias(name) for name in _ROW_COUNTS]
     wide_rows = F.col("posting_rows") * F.col("skill_rows") * F.col("summary_rows")
-    return _stack(*marked).groupBy(*LINK).agg(*counts, *aggregates).withColumn("wide_rows", wide_rows)
+    return stack(*marked).groupBy(*LINK).agg(*counts, *aggregates).withColumn("wide_rows", wide_rows)
 
 
 def join_losses(postings: DataFrame, skills: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def duplicate_links(postings: DataFrame, skills: DataFrame, summaries: DataFrame
 
 def rescrape_worklist(postings: DataFrame, skills: DataFrame, summaries: DataFrame) -> DataFrame:
     """The postings whose skills or summary are missing or blank, and whether a flag denies it."""
-    facts = _stack(
+    facts = stack(
         postings.select(
             *LINK,
             F.lit(True).alias("posted"),

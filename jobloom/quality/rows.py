@@ -1,12 +1,12 @@
 """Checks on the values in the raw tables."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_date, parse_instant
+from jobloom.operators.stacking import stack
 from jobloom.schemas import FLAG_COLUMNS, POSTING_COLUMNS
 
 
@@ -53,14 +53,14 @@ def validate_postings(postings: DataFrame, output: str) -> DataFrame:
 def _cells(name: str, table: DataFrame) -> DataFrame:
     # A row that counts for nothing keeps the columns of an empty table in the profile.
     placeholder = table.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("rows"))
-    counted = table.withColumn("rows", F.lit(1)).unionByName(placeholder, allowMissingColumns=True)
+    counted = stack(table.withColumn("rows", F.lit(1)), placeholder)
     cells = counted.unpivot("rows", table.columns, "column_name", "value")
     return cells.withColumn("table_name", F.lit(name))
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, exact cardinality, longest value and most frequent value of every string column."""
-    cells = reduce(DataFrame.unionByName, (_cells(name, table) for name, table in tables.items()))
+    cells = stack(*[_cells(name, table) for name, table in tables.items()])
     value, rows = F.col("value"), F.col("rows")
     commonest = F.min(F.when(value.isNotNull(), F.struct(-rows, value)))
     return (

@@ -60,6 +60,22 @@ weekly_skills AS (
     FROM (SELECT job_link, min(seen_date) AS seen_date FROM dated_postings GROUP BY job_link)
     JOIN link_skills USING (job_link) WHERE seen_date IS NOT NULL
 ),
+dated_links AS (
+    SELECT job_link, search_country, seen_date FROM dated_postings
+    WHERE job_link IS NOT NULL AND search_country IS NOT NULL AND seen_date IS NOT NULL
+),
+daily_links AS (
+    SELECT search_country, seen_day, count(job_link) AS new_links
+    FROM (
+        SELECT search_country, unnest(generate_series(
+            (SELECT min(seen_date) FROM dated_links), (SELECT max(seen_date) FROM dated_links), INTERVAL 1 DAY
+        ))::DATE AS seen_day
+        FROM (SELECT DISTINCT search_country FROM dated_links)
+    )
+    LEFT JOIN (SELECT search_country, job_link, min(seen_date) AS seen_day FROM dated_links GROUP BY ALL)
+        USING (search_country, seen_day)
+    GROUP BY search_country, seen_day
+),
 link_summaries AS (
     SELECT job_link, job_summary FROM posting_summaries
     WHERE job_link IS NOT NULL AND job_summary IS NOT NULL

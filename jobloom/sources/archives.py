@@ -5,18 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from jobloom.operators.ranking import last_per_key
 from jobloom.sources import storage
 from jobloom.sources.file_tasks import inspect_archive, map_files, unpack_members
 from jobloom.sources.keyed_table import KeyedTable
-from jobloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _ARCHIVE = "archive_id bigint, folder string, received_at timestamp"
 _MEMBER = "member_no int, file_name string, size_bytes bigint, sha256 string"
+_MANIFEST = f"{_ARCHIVE}, {_MEMBER}, path string"
+_LOG = f"{_ARCHIVE}, problem string, members array<struct<{_MEMBER}>>"
 _FILE_KEY = ["folder", "file_name"]
 _NEWEST = ["received_at", "archive_id", "member_no"]
 
@@ -44,12 +44,8 @@ class LandingArea:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = storage.qualify(spark, root)
-        self._manifest = KeyedTable(
-            spark, f"{self.root}/manifest", f"{_ARCHIVE}, {_MEMBER}, path string", _FILE_KEY
-        )
-        self._log = KeyedTable(
-            spark, f"{self.root}/archives", f"{_ARCHIVE}, problem string", ["archive_id"]
-        )
+        self._manifest = KeyedTable(spark, f"{self.root}/manifest", _MANIFEST, _FILE_KEY)
+        self._log = KeyedTable(spark, f"{self.root}/archives", _LOG, ["archive_id"])
 
     def files(self) -> DataFrame:
         """One row per landed file, with its path, size, digest and archive."""
@@ -66,10 +62,11 @@ class LandingArea:
         ``zip_path``. The winners are chosen on metadata alone and then written by one task each,
         so unpacked content is never shuffled and no two tasks compete for a file.
         """
-        report = StructType.fromDDL(f"{_ARCHIVE}, problem string, members array<struct<{_MEMBER}>>")
-        inspected = materialize(
-            map_files(archives, partial(inspect_archive, member_glob=member_glob), report)
-        )
+        inspect = partial(inspect_archive, member_glob=member_glob)
+        inspected = self._log.changes(self._log.write(map_files(archives, inspect, self._log.schema)))
+        if rejected := inspected.dropna(subset="problem").count():
+            log.warning("skipped %d unreadable archives, listed in %s", rejected, self._log.folder)
+
         offered = inspected.select("archive_id", "folder", "received_at", F.inline("members"))
         landed = self._manifest.written_for(offered.select(_FILE_KEY).distinct()).drop("path")
         member = F.struct("member_no", "file_name", "size_bytes", "sha256")
@@ -78,14 +75,8 @@ class LandingArea:
             .groupBy("archive_id")
             .agg(F.collect_list(member).alias("members"))
         )
-        to_unpack = archives.join(winners, "archive_id")
-        self._manifest.write(
-            map_files(to_unpack, partial(unpack_members, root=f"{self.root}/files"), self._manifest.schema)
-        )
-        self._log.write(inspected)
-        rejected = inspected.where(F.col("problem").isNotNull()).count()
-        if rejected:
-            log.warning("skipped %d unreadable archives, listed in %s", rejected, self._log.folder)
+        unpack = partial(unpack_members, root=f"{self.root}/files")
+        self._manifest.write(map_files(archives.join(winners, "archive_id"), unpack, self._manifest.schema))
 
 
 def extract_archives(

@@ -121,11 +121,6 @@ def read_files(files: DataFrame, feed: Feed, range_bytes: int = RANGE_BYTES) ->
     ranges = files.where((F.col("file_name") == feed.file_name) & (F.col("size_bytes") > 0)).select(
         "path", F.explode(starts).alias("range_start")
     )
-    # The listing is tiny next to the work it stands for, so it must not be coalesced by size.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = map_files(
-        ranges.repartition(tasks),
-        partial(read_csv_range, range_bytes=range_bytes, multiline=feed.multiline),
-        string_schema(["csv_text"]),
-    )
+    read = partial(read_csv_range, range_bytes=range_bytes, multiline=feed.multiline)
+    blocks = map_files(ranges, read, string_schema(["csv_text"]))
     return _bind(blocks, feed, ())

@@ -57,6 +57,10 @@ def map_files(
 ) -> DataFrame:
     """Run ``task`` on each row. Output columns that it does not yield come from that row."""
     arrow_schema = to_arrow_schema(schema)
+    if "zip_bytes" not in files.columns:
+        # Paths are tiny next to the work they stand for, so Spark would give them all to one task.
+        spark = files.sparkSession
+        files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import HotKeys, hot_keys, salted_join
+from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.wide import prepare_postings
 from jobloom.schemas import LINK, TRACKED_COLUMNS
@@ -23,7 +24,7 @@ def land_archives(archives: Inbox, folder: str) -> DataFrame:
     seen = area.archives().select("folder", "archive_id", "problem")
     landed = area.files().select("folder", "size_bytes")
     return (
-        seen.unionByName(landed, allowMissingColumns=True)
+        stack(seen, landed)
         .groupBy("folder")
         .agg(
             F.count("archive_id").alias("archive_count"),

@@ -7,6 +7,7 @@ from jobloom.dashboard import questions
 from jobloom.functions.times import parse_date, utc_date
 from jobloom.operators.ranking import top_k
 from jobloom.operators.skew import hot_keys, join_lookup, salted_join
+from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.wide import COPIES, count_per_link
 from jobloom.schemas import LINK
@@ -83,7 +84,7 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
         sightings.write(batch.distinct(), batch_id)
         fresh = sightings.changes(batch_id).select(*company_day, F.lit(True).alias("touched"))
         known = calendar.written_for(fresh.select("company").distinct()).select(company_day)
-        days = fresh.unionByName(known, allowMissingColumns=True).groupBy(company_day)
+        days = stack(fresh, known).groupBy(company_day)
         spells = materialize(
             _with_spells(days.agg(F.bool_or("touched").alias("touched")), max_gap_days)
             .withColumn("touched", F.bool_or("touched").over(Window.partitionBy("company", "start_day")))

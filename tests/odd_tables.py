@@ -64,6 +64,8 @@ SENTENCES = [
     "Pay: $85,000 - $105,000 per year.",
     "Pay: $30 to $24.50 per hour, or $1,000,000 per year.",
     "A $5,000 bonus and $19.25 per hour.",
+    "Pay: $19 per year.",
+    "Pay: $61,000 per hour.",
     "$12,34 per year is no amount.",
     "Python3 𝐀sql etl",
 ]
