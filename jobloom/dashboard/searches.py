@@ -4,8 +4,6 @@ Searches are reduced to the distinct ones and postings to counts per title befor
 neither a popular search nor a popular title multiplies the work.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

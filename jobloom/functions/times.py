@@ -12,16 +12,15 @@ _ZONE = r"(?:Z|[+-]\d{2}(?::\d{2})?)"
 
 def parse_instant(text: Column | str) -> Column:
     """An ISO time as a timestamp, UTC unless it has an offset; null for anything else."""
-    zoned = F.coalesce(
-        F.regexp_substr(text, F.lit(rf"\A{_LOCAL_TIME}{_ZONE}\z")),
-        F.concat(F.regexp_substr(text, F.lit(rf"\A{_LOCAL_TIME}\z")), F.lit("Z")),
-    )
-    return zoned.try_cast("timestamp")
+    text = F.col(text) if isinstance(text, str) else text
+    zoned = F.when(text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text)
+    return zoned.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def parse_date(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as a date; null unless that day is in the calendar."""
-    return F.regexp_substr(text, F.lit(rf"\A{_DATE}\z")).try_cast("date")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text).try_cast("date")
 
 
 def utc_date(instant: Column | str) -> Column:

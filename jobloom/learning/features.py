@@ -10,7 +10,7 @@ from jobloom.functions.times import parse_date
 from jobloom.plans.skill_sets import SkillSets, links_per_skill
 from jobloom.schemas import LINK
 
-# Links first seen on or after this day are kept out of training, to judge the models by.
+# Links first seen on or after this day are kept out of training, to measure the models by.
 HELD_OUT_FROM = date(2024, 2, 12)
 
 

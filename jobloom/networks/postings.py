@@ -5,7 +5,7 @@ from itertools import pairwise, takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.components import with_components
+from jobloom.operators.components import over_components
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.routes import shortest_routes
 from jobloom.operators.similar_sets import overlapping_sets, similar_sets
@@ -38,11 +38,8 @@ def repost_groups(postings: DataFrame, summaries: DataFrame) -> DataFrame:
     )
     firsts = ties.groupBy("tie").agg(F.min("job_link").alias("b"), F.count("*").alias("rows"))
     edges = join_lookup(ties, firsts.where(F.col("rows") > 1), ["tie"]).withColumnRenamed("job_link", "a")
-    links = with_components(linked.select(*LINK).distinct(), "job_link", edges)
-    groups = links.groupBy("component").agg(
-        F.min("job_link").alias("group_link"), F.count("*").alias("group_size")
-    )
-    return join_lookup(links, groups, ["component"]).drop("component")
+    group = (F.min("job_link").alias("group_link"), F.count("*").alias("group_size"))
+    return over_components(linked.select(*LINK).distinct(), "job_link", edges, *group)
 
 
 def _outsized_links(sets: SkillSets, threshold: float) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.centrality import neighbour_counts, pagerank
 from jobloom.operators.communities import communities
-from jobloom.operators.components import with_components
+from jobloom.operators.components import over_components
 from jobloom.operators.edit_distance import one_edit_links
 from jobloom.operators.pairs import frequent_pairs, frequent_sets
 from jobloom.operators.ranking import leader
@@ -70,9 +70,5 @@ def skill_spelling_groups(skills: DataFrame, min_length: int = 6) -> DataFrame:
     """
     counts = materialize(links_per_skill(link_skills(skills)))
     edges = one_edit_links(counts.where(F.length("skill") >= min_length), "skill")
-    spellings = with_components(counts, "skill", edges)
-    groups = spellings.groupBy("component").agg(
-        leader("skill", "link_count").alias("canonical_skill"),
-        F.count("*").alias("group_size"),
-    )
-    return join_lookup(spellings, groups, ["component"]).drop("component")
+    canonical = leader("skill", "link_count").alias("canonical_skill")
+    return over_components(counts, "skill", edges, canonical, F.count("*").alias("group_size"))

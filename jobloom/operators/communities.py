@@ -6,9 +6,9 @@ This is the local-moving phase of the Louvain method, with all nodes deciding at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.components import with_components
+from jobloom.operators.components import over_components
 from jobloom.operators.skew import join_lookup
-from jobloom.workspace import materialize, materialize_with
+from jobloom.workspace import materialize_with
 
 # However often sweeps fail, at least one node in this many gets to move.
 MAX_THINNING = 8
@@ -21,7 +21,7 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total: int, uphill: bool) ->
     gather around hubs instead of trading places.
     """
     volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-    options = join_lookup(nodes.select(F.col("node").alias("other"), F.col("community").alias("option")), volumes, ["option"])
+    options = join_lookup(nodes.select("node", "community").toDF("other", "option"), volumes, ["option"])
     pulls = (
         join_lookup(arcs, options, ["other"])
         .groupBy("node", "option", "volume")
@@ -79,6 +79,4 @@ def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20)
         for side in ("a", "b"):
             inside = join_lookup(inside, settled.select("node", "community").toDF(side, f"in_{side}"), [side])
         inside = inside.where(F.col("in_a") == F.col("in_b"))
-    parts = with_components(nodes, "node", inside)
-    names = parts.groupBy("component").agg(F.min("node").alias("community"))
-    return join_lookup(parts, names, ["component"]).select("node", "strength", "community")
+    return over_components(nodes, "node", inside, F.min("node").alias("community"))

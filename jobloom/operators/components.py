@@ -6,10 +6,9 @@ pass, so chains of any length take a logarithmic number of passes.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_lookup
@@ -52,25 +51,28 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: some node that stands for all those connected by the edges ``a``-``b``.
-
-    Nodes are strings or bigints. A node without edges stands for itself.
-    """
+def _labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge, with a ``component`` label that all connected nodes share."""
     passes = []
-    for seed in count():
+    while True:
         proper = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct()
         edges, (remaining,) = materialize_with(proper, F.count("*"))
         if not remaining:
             break
-        passes.append(materialize(_merge_within_tasks(edges, seed)))
+        passes.append(materialize(_merge_within_tasks(edges, seed=len(passes))))
         edges = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])
-    labelled = nodes.withColumn("component", F.col(node))
-    if not passes:
-        return labelled
-    labels = passes.pop()
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     while passes:
         labels = materialize(_relabel(passes.pop(), "component", labels))
-    # Nodes are distinct, so this join has no hot key.
-    joined = nodes.join(labels.withColumnRenamed("node", node), node, "left")
-    return joined.withColumn("component", F.coalesce("component", node))
+    return labels
+
+
+def over_components(nodes: DataFrame, node: str, edges: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to each node some aggregates over all the nodes that the edges ``a``-``b`` connect it to.
+
+    Nodes are distinct strings or bigints. A node without edges is a component of its own.
+    """
+    joined = nodes.join(_labels(edges).withColumnRenamed("node", node).hint("merge"), node, "left")
+    members = materialize(joined.withColumn("component", F.coalesce("component", node)))
+    totals = members.groupBy("component").agg(*aggregates)
+    return join_lookup(members, totals.hint("merge"), ["component"]).drop("component")

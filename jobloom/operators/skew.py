@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.session import task_count
+
 # Inputs up to this size are not measured: one task gets through them whatever their keys.
 SMALL_INPUT_SETTING = "spark.jobloom.skew.smallInputBytes"
 SMALL_INPUT_BYTES = 4 << 20
@@ -61,7 +63,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     hashes = df.select(*keys).dropna().sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = {key: sampled / fraction for key, sampled in heaviest.collect()}
-    quarter = counts.pop(None, 0) / (4 * _setting(df, "spark.sql.shuffle.partitions", 200))
+    quarter = counts.pop(None, 0) / (4 * task_count(df.sparkSession))
     slice_rows = max(min(quarter, MAX_SLICE_ROWS), _setting(df, MIN_SLICE_SETTING, MIN_SLICE_ROWS))
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
 

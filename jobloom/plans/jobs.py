@@ -1,10 +1,12 @@
 """Entry points of the jobs that load and maintain tables.
 
-Each reads the raw tables in ``data_dir``. Without an ``output`` it writes to a new folder in the
-cluster's shared scratch space.
+Each reads the raw tables in ``data_dir``, or the zip or CSV files under ``source`` where one is given.
+Without an ``output`` it writes to a new folder in the cluster's shared scratch space. ``partitions`` is
+the number of output files; 0 keeps one per task, as suits a large table.
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.plans import days, refresh, rescrapes, skill_tables, wide
 from jobloom.schemas import POSTING_COLUMNS
 from jobloom.sources.archives import extract_archives
-from jobloom.sources.catalog import (
-    DEFAULT_PARTITIONS,
-    read_table,
-    register_table,
-    store,
-    write_table,
+from jobloom.sources.catalog import DEFAULT_PARTITIONS, read_table, register_table, store, write_table
+from jobloom.sources.csv_files import (
+    FILE_NAMES,
+    POSTINGS_FEED,
+    SKILLS_FEED,
+    SUMMARIES_FEED,
+    feeds_named,
+    list_files,
+    parse_files,
+    read_files,
 )
-from jobloom.sources.csv_files import FEEDS, POSTINGS_FEED, SKILLS_FEED, SUMMARIES_FEED, parse_files
 from jobloom.sources.raw_tables import RawTables
 from jobloom.workspace import new_folder
 
 
-def ingest_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Land the top-level CSV files of the delivered archives, newer copies replacing older ones."""
-    archives = RawTables(spark, data_dir).archives
+    archives = source or RawTables(spark, data_dir).archives
     files = extract_archives(spark, archives, output or new_folder(spark, "landing"))
     return files.select("folder", "file_name", "archive_id", "size_bytes", "sha256")
 
@@ -49,11 +56,18 @@ def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_csv_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = DEFAULT_PARTITIONS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: str | None = None,
+    file_names: Sequence[str] = FILE_NAMES,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Turn the landed postings, skills and summary files into the wide Parquet table."""
-    files = RawTables(spark, data_dir).landed_files
-    records = [parse_files(files, feed) for feed in FEEDS]
+    if source:
+        records = [read_files(list_files(spark, source), feed) for feed in feeds_named(file_names)]
+    else:
+        records = [parse_files(RawTables(spark, data_dir).landed_files, feed) for feed in feeds_named(file_names)]
     return refresh.write_wide_table(records, output or new_folder(spark, "wide"), partitions)
 
 
@@ -102,14 +116,16 @@ def full_refresh(
     output: str | None = None,
     table: str = "refreshed_postings",
     source: str | None = None,
+    file_names: Sequence[str] = FILE_NAMES,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Go from the delivered archives, or the zip files under ``source``, to a served table."""
+    """Go from the delivered archives to a queryable served table in one run, replacing what was there."""
     return refresh.refresh_from_archives(
         spark,
         source or RawTables(spark, data_dir).archives,
         output or new_folder(spark, "wide"),
         table,
+        feeds=feeds_named(file_names),
         partitions=partitions,
     )
 

@@ -71,7 +71,7 @@ class LiveSkillCounts:
     def _moves(self, delivery: DataFrame) -> DataFrame:
         sighting = F.struct("processed_at", "job_title")
         offered = with_processed_at(delivery).select(*LINK, sighting.alias("new"))
-        stored = self.titles.written_for(delivery.select(*LINK).distinct())
+        stored = self.titles.written(delivery.select(*LINK).distinct())
         return (
             stack(offered, stored.select(*LINK, sighting.alias("old")))
             .groupBy(*LINK)

@@ -6,7 +6,7 @@ would bind them all by position. ``parse_files`` and ``read_files`` bind each fi
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,12 @@ POSTINGS_FEED = Feed("job_postings.csv", POSTING_COLUMNS, multiline=False)
 SKILLS_FEED = Feed("job_skills.csv", SKILL_COLUMNS, multiline=True)
 SUMMARIES_FEED = Feed("job_summary.csv", SUMMARY_COLUMNS, multiline=True)
 FEEDS = (POSTINGS_FEED, SKILLS_FEED, SUMMARIES_FEED)
+FILE_NAMES = tuple(feed.file_name for feed in FEEDS)
+
+
+def feeds_named(file_names: Sequence[str]) -> list[Feed]:
+    """The postings, skills and summary feeds of a scraper that calls its files differently."""
+    return [replace(feed, file_name=name) for feed, name in zip(FEEDS, file_names, strict=True)]
 
 
 def read_csv(

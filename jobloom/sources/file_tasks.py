@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobloom.session import task_count
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 1 << 20
@@ -59,8 +61,7 @@ def map_files(
     arrow_schema = to_arrow_schema(schema)
     if "zip_bytes" not in files.columns:
         # Paths are tiny next to the work they stand for, so Spark would give them all to one task.
-        spark = files.sparkSession
-        files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        files = files.repartition(task_count(files.sparkSession))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

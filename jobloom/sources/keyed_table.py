@@ -67,12 +67,13 @@ class KeyedTable:
             return base.drop(VERSION)
         return self._apply(base, self._scan(paths[1:])).select(self.schema.names)
 
-    def written_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, a frame of distinct key values.
+    def written(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of ``wanted``, a frame of distinct key values.
 
         Superseded rows may be among them. A merge aggregates by key anyway, so this spares a shuffle.
         """
-        return _match(self._scan(self._live_paths()), wanted, "left_semi").drop(VERSION)
+        rows = self._scan(self._live_paths()).drop(VERSION)
+        return rows if wanted is None else _match(rows, wanted, "left_semi")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [VERSION])

@@ -48,8 +48,7 @@ def stream_top_skills(
     tables = RawTables(spark, data_dir)
     job = partial(
         postings.live_top_skills,
-        skills=tables.skills,
-        summaries=tables.summaries,
+        skill_lists=postings.counted_skill_lists(tables.skills, tables.summaries),
         title=title,
         k=k,
         folder=new_folder(spark, "live-top-skills"),

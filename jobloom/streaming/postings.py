@@ -16,18 +16,20 @@ from jobloom.streaming.runtime import Inbox, each_batch, upsert_to_table
 from jobloom.workspace import materialize
 
 
-def live_top_skills(
-    postings: Inbox, skills: DataFrame, summaries: DataFrame, title: str, k: int, folder: str
-) -> DataFrame:
+def counted_skill_lists(skills: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each skill list with the number of wide rows that it gives per posting: one for each summary."""
+    return materialize(join_lookup(skills, count_per_link(summaries, COPIES).hint("merge"), LINK))
+
+
+def live_top_skills(postings: Inbox, skill_lists: DataFrame, title: str, k: int, folder: str) -> DataFrame:
     """Publish a title's ``k`` most frequent skills after each batch, and return the last list.
 
     The stream's state counts every skill. Counts only grow, so the new leaders are among the old
     ones and the skills that the batch touched.
     """
-    lists = materialize(join_lookup(skills, count_per_link(summaries, COPIES).hint("merge"), LINK))
     hot_links = hot_keys(questions.filter_title(postings.arrived(), title), LINK)
     matching = questions.filter_title(postings.stream(), title).select(*LINK, "job_title")
-    wide = salted_join([(matching, hot_links), (lists.hint("merge"), hot_keys(lists, LINK))], LINK)
+    wide = salted_join([(matching, hot_links), (skill_lists, hot_keys(skill_lists, LINK))], LINK)
     board = KeyedTable(
         postings.spark, f"{folder}/table", "skill string, skill_count bigint, place int", ["place"]
     )
@@ -83,7 +85,7 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
     def recount(batch: DataFrame, batch_id: int) -> None:
         sightings.write(batch.distinct(), batch_id)
         fresh = sightings.changes(batch_id).select(*company_day, F.lit(True).alias("touched"))
-        known = calendar.written_for(fresh.select("company").distinct()).select(company_day)
+        known = calendar.written(fresh.select("company").distinct()).select(company_day)
         days = stack(fresh, known).groupBy(company_day)
         spells = materialize(
             _with_spells(days.agg(F.bool_or("touched").alias("touched")), max_gap_days)
@@ -91,7 +93,7 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
             .where("touched")
         )
         counts = (
-            join_lookup(sightings.read(), spells, company_day)
+            join_lookup(sightings.written(), spells, company_day)
             .groupBy("company", F.col("start_day").alias("day"))
             .agg(F.count_distinct("job_link").alias("link_count"))
         )

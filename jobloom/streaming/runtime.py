@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from jobloom.session import task_count
 from jobloom.sources.keyed_table import KeyedTable
 from jobloom.workspace import new_folder
 
@@ -66,8 +67,7 @@ def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Resume a stream from its checkpoint in ``folder``, process what has arrived and stop."""
-    # State partitions are fixed at the first start and never coalesced, so they follow the cores.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
     with _session_defaults(spark, STATE_DEFAULTS | partitions):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
     try:

@@ -1,7 +1,6 @@
 """Landing zip archives. The damaged archives are made up for these tests."""
 
 import hashlib
-from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from hypothesis import strategies as st
 from jobloom.plans import jobs as plans
 from jobloom.plans.refresh import refresh_from_archives
 from jobloom.sources.archives import LandingArea
-from jobloom.sources.csv_files import POSTINGS_FEED, SKILLS_FEED, SUMMARIES_FEED
+from jobloom.sources.csv_files import feeds_named
 from jobloom.sources.file_tasks import safe_name
 from jobloom.sources.raw_tables import SCHEMAS
 from jobloom.streaming import jobs as streaming
@@ -74,7 +73,7 @@ def test_full_refresh_serves_the_landed_records(spark, data_dir):
 
 
 def test_a_refresh_from_zip_files_replaces_the_served_rows(spark, tmp_path):
-    feeds = (replace(POSTINGS_FEED, file_name="all_postings.csv"), SKILLS_FEED, SUMMARIES_FEED)
+    feeds = feeds_named(["all_postings.csv", "job_skills.csv", "job_summary.csv"])
     source = tmp_path / "drop box"
     source.mkdir()
     for title in ("Cook", "Head Cook"):

@@ -10,7 +10,7 @@ from jobloom.learning import jobs as learning
 from jobloom.learning.features import HELD_OUT_FROM
 from jobloom.learning.models import load_model
 from tests import brute_force
-from tests.support import read_rows, rows_of, sample_dir, write_tables
+from tests.support import assert_same_rows, read_rows, rows_of, sample_dir, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_every_held_out_or_unlabelled_link_gets_a_level_that_its_own_label_canno
     postings = read_rows(odd_dir, "postings")
     relabelled = [row | {"job_level": "Leaked"} if split.get(row["job_link"]) else row for row in postings]
     changed = write_tables(tmp_path, postings=relabelled, posting_summaries=read_rows(odd_dir, "posting_summaries"))
-    assert [row[::2] for row in sorted(rows_of(learning.predict_job_level(spark, changed)))] == [row[::2] for row in rows]
+    assert_same_rows(learning.predict_job_level(spark, changed).drop("actual_level"), [row[::2] for row in rows])
 
 
 def test_most_positions_are_recognised(spark, sample):
@@ -76,9 +76,8 @@ def test_a_single_training_link_is_enough(spark, tmp_path):
         {"job_link": "a", "job_level": "Lead", "search_position": "Cook"},
         {"job_link": "b", "first_seen": "2024-03-01"},
     ]
-    data_dir = write_tables(
-        tmp_path, postings=postings, posting_skills=[("a", "Soup"), ("b", "Soup")], posting_summaries=[("a", "$9 per year")]
-    )
+    skills, summaries = [("a", "Soup"), ("b", "Soup")], [("a", "$9 per year")]
+    data_dir = write_tables(tmp_path, postings=postings, posting_skills=skills, posting_summaries=summaries)
     assert rows_of(learning.predict_job_level(spark, data_dir)) == [("b", None, "Lead")]
     assert rows_of(learning.suggest_skills(spark, data_dir)) == [("b", 1, "soup")]
     assert [row[3] for row in rows_of(learning.predict_pay(spark, data_dir))] == pytest.approx([9, 9])
@@ -129,7 +128,8 @@ def test_job_families_are_tighter_than_the_whole(spark, data_dir, tmp_path):
     skills = brute_force.skills_by_link(data_dir)
     rows = rows_of(learning.cluster_postings(spark, data_dir, output=str(tmp_path)))
     assert sorted(row[:2] for row in rows) == sorted((link, len(own)) for link, own in skills.items())
-    assert len({(frozenset(skills[link]), family) for link, _, family in rows}) == len({*map(frozenset, skills.values())})
+    family_of = {frozenset(skills[link]): family for link, _, family in rows}
+    assert all(family == family_of[frozenset(skills[link])] for link, _, family in rows)
     families = defaultdict(list)
     for link, _, family in rows:
         families[family].append(skills[link])

@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import functions as F
 
 from jobloom.operators import skew
-from jobloom.operators.components import with_components
+from jobloom.operators.components import over_components
 from jobloom.operators.edit_distance import close_texts, one_edit_links
 from jobloom.operators.neighbours import nearest_neighbours
 from jobloom.operators.ordered import adjacent_value, order_statistics, running_total, slice_groups
@@ -150,11 +150,8 @@ def test_one_edit_links_connect_what_single_edits_connect(table):
 def test_components_follow_long_chains_and_large_stars(table):
     nodes = random.Random(0).sample(range(5_000), 1_500)
     edges = [*pairwise(nodes[:1_000]), *((leaf, nodes[1_000]) for leaf in nodes[1_000:1_400])]
-    found = rows_of(with_components(table(zip(nodes), "n long"), "n", table(edges * 2, "a long, b long")))
-    groups = brute_force.components(nodes, edges)
-    assert len(found) == len(nodes)
-    assert all(label in groups[node] for node, label in found)
-    assert len({label for _, label in found}) == len(set(groups.values()))
+    found = over_components(table(zip(nodes), "n long"), "n", table(edges * 2, "a long, b long"), F.min("n"))
+    assert_same_rows(found, [(node, min(group)) for node, group in brute_force.components(nodes, edges).items()])
 
 
 @pytest.fixture

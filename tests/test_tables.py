@@ -134,7 +134,7 @@ def test_skill_counts_catch_up_after_a_stop_between_their_two_writes(spark, tabl
 def test_a_backfill_touches_only_its_days_and_can_be_repeated(spark, tables, tmp_path):
     table = days.DayTable(spark, "backfilled", str(tmp_path))
     table.write_days(build_wide_table(*tables.feeds))
-    others = {path for path in parquet_files(tmp_path) if "=2024-01-15" not in str(path) and "=2024-01-21" not in str(path)}
+    others = {path for path in parquet_files(tmp_path) if not path.parent.name.endswith(("2024-01-15", "2024-01-21"))}
     late = tables.rescrapes.where("last_processed_time LIKE '2024-01-15%'")
     week = (date(2024, 1, 15), date(2024, 1, 21))
     first = {row[0]: row[1:3] for row in rows_of(days.backfill_days(table, late, *tables.feeds[1:], *week))}
