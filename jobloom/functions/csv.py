@@ -37,7 +37,11 @@ def split_cells(record: Column | str) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
+    middle = F.substr(cell, F.lit(2), F.length(cell) - 2)
     inside = F.regexp_extract(cell, rf'\A"({_QUOTED_TEXT})', 1)
     after = F.regexp_extract(cell, rf"(?s)\A{_QUOTED_PART}(.*)", 1)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.endswith('"') & ~middle.contains('"'), middle)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )

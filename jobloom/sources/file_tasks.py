@@ -50,8 +50,8 @@ _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOT
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
-_CLOSED_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_CLOSED_LINE = re.compile(_CLOSED_CELL + rb"(?:," + _CLOSED_CELL + rb")*+")
+_CLOSED_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_CLOSED_CELLS = re.compile(_CLOSED_CELL + rb"(?:[,\n]" + _CLOSED_CELL + rb")*+")
 
 
 def map_files(
@@ -139,10 +139,8 @@ def unpack_members(archive: dict, root: str) -> Iterator[dict]:
             yield member | {"path": f"{folder}/{name}"}
 
 
-def _ends_in_quotes(line: bytes, starts_in_quotes: bool) -> bool:
-    if b'"' not in line:
-        return starts_in_quotes
-    return not _CLOSED_LINE.fullmatch(b'"' + line if starts_in_quotes else line)
+def _ends_in_quotes(lines: bytes, starts_in_quotes: bool) -> bool:
+    return not _CLOSED_CELLS.fullmatch(b'"' + lines if starts_in_quotes else lines)
 
 
 def _is_cut(line: bytes, multiline: bool) -> bool:
@@ -161,9 +159,17 @@ def _read_header(stream: BinaryIO, multiline: bool) -> bytes:
     return header
 
 
-def read_csv_range(
-    file: dict, range_bytes: int, multiline: bool, block_bytes: int = BLOCK_BYTES
-) -> Iterator[dict]:
+def _seek_first_cut(stream: BinaryIO, start: int, end: int, multiline: bool) -> bool:
+    """Move past the first cutting line that starts in a range, if there is one."""
+    stream.seek(start - 1)
+    stream.readline()
+    while stream.tell() < end and (line := stream.readline()):
+        if _is_cut(line, multiline):
+            return True
+    return False
+
+
+def read_csv_range(file: dict, range_bytes: int, multiline: bool, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
     """Yield the records of one byte range as small CSV texts, each with the file's header.
 
     A task in the middle of a file cannot know whether it is inside a quoted cell. It starts after
@@ -172,25 +178,15 @@ def read_csv_range(
     start, end = file["range_start"], file["range_start"] + range_bytes
     with _open(file["path"]) as stream:
         header = _read_header(stream, multiline)
-        body = stream.tell()
-        if start > 0:
-            stream.seek(max(start, body) - 1)
-            stream.readline()
-        position = stream.tell()
-        block, started, in_quotes = bytearray(), start == 0, False
-        for line in stream:
-            beyond_range, position = position >= end, position + len(line)
-            if not started:
-                if beyond_range:
-                    break
-                started = _is_cut(line, multiline)
-                continue
-            block += line
-            in_quotes = multiline and _ends_in_quotes(line, in_quotes)
-            if beyond_range and _is_cut(line, multiline):
-                break
-            if len(block) >= block_bytes and not in_quotes:
+        finished = start > 0 and not _seek_first_cut(stream, max(start, stream.tell()), end, multiline)
+        block, in_quotes = bytearray(), False
+        while not finished:
+            left = end - stream.tell()
+            # Whole lines: many at a time inside the range, one by one beyond it.
+            lines = stream.read(max(min(left - 1, block_bytes), 0)) + stream.readline()
+            block += lines
+            in_quotes = multiline and _ends_in_quotes(lines, in_quotes)
+            finished = not lines or (left <= 0 and _is_cut(lines, multiline))
+            if block and (finished or (len(block) >= block_bytes and not in_quotes)):
                 yield {"csv_text": (header + block).decode(errors="replace")}
                 block.clear()
-        if block:
-            yield {"csv_text": (header + block).decode(errors="replace")}
