@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the raw tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the raw tables")
         command.add_argument("--save", help="a new folder for the result, instead of showing it")
         _add_options(command, job)
     return parser

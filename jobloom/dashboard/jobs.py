@@ -1,6 +1,7 @@
 """Entry points of the dashboard's questions, answered from the raw tables in ``data_dir``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,13 @@ DEFAULT_PROFILE = ("sql", "python", "etl", "data modeling", "communication")
 DEFAULT_TERMS = ("warehouse", "sql", "remote")
 EXPORT_COLUMNS = ("job_link", "job_title", "company", "job_location", "job_skills", "job_summary")
 
-_SKILLS = ("job_title", "job_skills")
-_COMPANIES = ("job_title", "company")
 _DETAILS = ("company", *DETAIL_COLUMNS)
 
 
-def _rows(
+def _found(
     spark: SparkSession, data_dir: str, columns: Sequence[str], title: str, company: str | None = None
 ) -> DataFrame:
-    """Counted wide rows, with the postings narrowed down before they are joined."""
+    """The counted wide rows that a search finds. Postings are narrowed down before they are joined."""
     postings, skills, summaries = RawTables(spark, data_dir).feeds
     postings = questions.filter_title(postings, title)
     if company is not None:
@@ -34,56 +33,52 @@ def _rows(
     return counted_wide_rows(postings, skills, summaries, columns)
 
 
-def _wide(spark: SparkSession, data_dir: str, title: str) -> DataFrame:
+def _found_in_full(spark: SparkSession, data_dir: str, title: str) -> DataFrame:
     postings, skills, summaries = RawTables(spark, data_dir).feeds
     return build_wide_table(questions.filter_title(postings, title), skills, summaries)
 
 
-def _stored_company_counts(tables: RawTables) -> DataFrame:
-    return materialize(searches.title_company_counts(counted_wide_rows(*tables.feeds, _COMPANIES)))
-
-
 def top_skills(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
 ) -> DataFrame:
     """The skills most often listed in postings whose title contains the searched text."""
-    return questions.top_skills(_rows(spark, data_dir, _SKILLS, title), title, k)
+    return questions.top_skills(_found(spark, data_dir, ["job_skills"], title), None, k)
 
 
 def skill_counts(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Every skill listed for the searched title with its count, the long tail included."""
-    return questions.skill_counts(_rows(spark, data_dir, _SKILLS, title), title)
+    return questions.skill_counts(_found(spark, data_dir, ["job_skills"], title), None)
 
 
 def skill_weights(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
 ) -> DataFrame:
     """The frequencies and relative sizes behind the skills word cloud and bar chart."""
-    return questions.skill_weights(_rows(spark, data_dir, _SKILLS, title), title, k)
+    return questions.skill_weights(_found(spark, data_dir, ["job_skills"], title), None, k)
 
 
 def ranked_companies(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Every company that advertises the searched title, placed by its number of postings."""
-    return questions.ranked_companies(_rows(spark, data_dir, _COMPANIES, title), title)
+    return questions.ranked_companies(_found(spark, data_dir, ["company"], title), None)
 
 
 def top_companies(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_COMPANIES
 ) -> DataFrame:
     """The companies with most postings for the searched title."""
-    return questions.top_companies(_rows(spark, data_dir, _COMPANIES, title), title, k)
+    return questions.top_companies(_found(spark, data_dir, ["company"], title), None, k)
 
 
 def company_options(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """The entries of the company selector for the searched title, in the order shown."""
-    return questions.company_options(_rows(spark, data_dir, _COMPANIES, title), title)
+    return questions.company_options(_found(spark, data_dir, ["company"], title), None)
 
 
 def company_total(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, company: str = DEFAULT_COMPANY
 ) -> DataFrame:
     """A selected company's number of postings for the searched title, 0 if it has none."""
-    return questions.company_total(_rows(spark, data_dir, _COMPANIES, title, company), title, company)
+    return questions.company_total(_found(spark, data_dir, ["company"], title, company), None, company)
 
 
 def company_drilldown(
@@ -94,13 +89,13 @@ def company_drilldown(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """A selected company's total for the searched title, with a page of its postings."""
-    rows = _rows(spark, data_dir, _DETAILS, title, company)
-    return questions.company_drilldown(rows, title, company, limit)
+    rows = _found(spark, data_dir, _DETAILS, title, company)
+    return questions.company_drilldown(rows, None, company, limit)
 
 
 def title_postings(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """The detail rows of all postings for the searched title, across companies."""
-    return questions.detail_columns(_wide(spark, data_dir, title))
+    return questions.detail_columns(_found_in_full(spark, data_dir, title))
 
 
 def title_report(
@@ -110,7 +105,7 @@ def title_report(
     tables = RawTables(spark, data_dir)
     return report.cached_title_report(
         spark,
-        lambda: _rows(spark, data_dir, report.REPORT_INPUT, title),
+        partial(_found, spark, data_dir, report.REPORT_INPUT),
         [tables.path(name) for name in FEED_TABLES],
         title,
         cache or f"{shared_folder(spark)}/title-reports",
@@ -121,27 +116,27 @@ def export_title_csv(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, output: str | None = None
 ) -> DataFrame:
     """Export all postings of the searched title as CSV files, and read them back."""
-    rows = _wide(spark, data_dir, title).select(*EXPORT_COLUMNS)
+    rows = _found_in_full(spark, data_dir, title).select(*EXPORT_COLUMNS)
     return write_csv(rows, output or new_folder(spark, "export"))
 
 
 def top_skills_per_search(spark: SparkSession, data_dir: str, k: int = TOP_SKILLS) -> DataFrame:
     """The top skills of every title that users have searched."""
     tables = RawTables(spark, data_dir)
-    counts = materialize(title_skill_counts(counted_wide_rows(*tables.feeds, _SKILLS)))
+    counts = materialize(title_skill_counts(counted_wide_rows(*tables.feeds, ["job_title", "job_skills"])))
     return searches.top_skills_per_search(counts, tables.searches, k)
 
 
 def top_companies_per_search(spark: SparkSession, data_dir: str, k: int = TOP_COMPANIES) -> DataFrame:
     """The leading companies of every title that users have searched."""
     tables = RawTables(spark, data_dir)
-    return searches.top_companies_per_search(_stored_company_counts(tables), tables.searches, k)
+    return searches.top_companies_per_search(searches.stored_company_counts(*tables.feeds), tables.searches, k)
 
 
 def company_totals_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting total of every title and company that users selected together."""
     tables = RawTables(spark, data_dir)
-    return searches.company_totals_per_search(_stored_company_counts(tables), tables.searches)
+    return searches.company_totals_per_search(searches.stored_company_counts(*tables.feeds), tables.searches)
 
 
 def drilldowns_per_search(spark: SparkSession, data_dir: str, limit: int = PAGE_SIZE) -> DataFrame:

@@ -14,6 +14,9 @@ from jobloom.operators.ranking import number_rows
 from jobloom.plans.wide import COPIES, copies
 from jobloom.schemas import DETAIL_COLUMNS
 
+# A search text, or None to take all rows, as when they were narrowed down before the join.
+Title = str | None
+
 DEFAULT_TITLE = "Data Engineer"
 
 # How many entries the lists on the dashboard page have.
@@ -38,9 +41,9 @@ def page_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in DETAIL_COLUMNS]
 
 
-def filter_title(wide: DataFrame, title: str) -> DataFrame:
+def filter_title(wide: DataFrame, title: Title) -> DataFrame:
     """The rows whose title contains the searched text. Case matters; ``%`` and ``_`` are wildcards."""
-    return wide.where(contains_pattern("job_title", F.lit(title)))
+    return wide if title is None else wide.where(contains_pattern("job_title", F.lit(title)))
 
 
 def filter_company(wide: DataFrame, company: str) -> DataFrame:
@@ -66,66 +69,66 @@ def explode_skills(wide: DataFrame, trim: bool = False) -> DataFrame:
     return wide.withColumn("skill", F.explode(split_skills("job_skills", trim)))
 
 
-def skill_counts(wide: DataFrame, title: str, trim: bool = False) -> DataFrame:
+def skill_counts(wide: DataFrame, title: Title, trim: bool = False) -> DataFrame:
     """How often each piece occurs under a title. ``SQL``, ``sql`` and `` SQL`` count apart."""
     pieces = explode_skills(filter_title(wide, title), trim)
     return pieces.groupBy("skill").agg(F.sum(copies(wide)).alias("skill_count"))
 
 
 def top_skills(
-    wide: DataFrame, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS, trim: bool = False
+    wide: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS, trim: bool = False
 ) -> DataFrame:
     """The ``k`` most frequent skills of a title."""
     return skill_counts(wide, title, trim).orderBy(skill_order()).limit(k)
 
 
 def top_skills_from_counts(
-    title_counts: DataFrame, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
+    title_counts: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS
 ) -> DataFrame:
     """The same answer as ``top_skills``, from the much smaller table of counts per full title."""
     counts = filter_title(title_counts, title).groupBy("skill")
     return counts.agg(F.sum("skill_count").alias("skill_count")).orderBy(skill_order()).limit(k)
 
 
-def skill_weights(wide: DataFrame, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS) -> DataFrame:
+def skill_weights(wide: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS) -> DataFrame:
     """The top skills with their size in the word cloud: 1 for the most frequent one."""
     greatest = F.first("skill_count").over(Window.orderBy(skill_order()))
     return top_skills(wide, title, k).withColumn("weight", F.col("skill_count") / greatest)
 
 
-def company_counts(wide: DataFrame, title: str) -> DataFrame:
+def company_counts(wide: DataFrame, title: Title) -> DataFrame:
     """Each company's number of postings for a title. The null company is a group of its own."""
     return filter_title(wide, title).groupBy("company").agg(F.sum(copies(wide)).alias("job_count"))
 
 
-def ranked_companies(wide: DataFrame, title: str) -> DataFrame:
+def ranked_companies(wide: DataFrame, title: Title) -> DataFrame:
     """Every company that advertises a title, with its ``place`` by number of postings."""
     return number_rows(company_counts(wide, title), company_order())
 
 
-def top_companies(wide: DataFrame, title: str, k: int = TOP_COMPANIES) -> DataFrame:
+def top_companies(wide: DataFrame, title: Title, k: int = TOP_COMPANIES) -> DataFrame:
     """The ``k`` companies with most postings for a title."""
     return company_counts(wide, title).orderBy(company_order()).limit(k)
 
 
-def company_options(wide: DataFrame, title: str) -> DataFrame:
+def company_options(wide: DataFrame, title: Title) -> DataFrame:
     """The companies to choose from for a title, sorted with most postings first."""
     return company_counts(wide, title).orderBy(company_order()).select("company")
 
 
-def company_total(wide: DataFrame, title: str, company: str) -> DataFrame:
+def company_total(wide: DataFrame, title: Title, company: str) -> DataFrame:
     """One row: a company's number of postings for a title, 0 if it has none."""
     selected = filter_company(filter_title(wide, title), company)
     return selected.agg(F.coalesce(F.sum(copies(wide)), F.lit(0)).alias("company_total"))
 
 
-def company_jobs(wide: DataFrame, title: str, company: str, limit: int = PAGE_SIZE) -> DataFrame:
+def company_jobs(wide: DataFrame, title: Title, company: str, limit: int = PAGE_SIZE) -> DataFrame:
     """The first page of a company's postings for a title."""
     first = filter_company(filter_title(wide, title), company).orderBy(page_order()).limit(limit)
     return detail_columns(spell_out(first, at_most=limit)).orderBy(page_order()).limit(limit)
 
 
-def company_drilldown(wide: DataFrame, title: str, company: str, limit: int = PAGE_SIZE) -> DataFrame:
+def company_drilldown(wide: DataFrame, title: Title, company: str, limit: int = PAGE_SIZE) -> DataFrame:
     """That page, with the company's total on every row."""
     total = company_total(wide, title, company).scalar()
     return company_jobs(wide, title, company, limit).withColumn("company_total", total)

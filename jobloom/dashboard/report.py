@@ -16,10 +16,10 @@ from jobloom.workspace import materialize
 REPORT_SCHEMA = "section string, place bigint, label string, amount bigint"
 
 # The columns of the wide table that a report is made from.
-REPORT_INPUT = ("job_title", "company", "job_skills")
+REPORT_INPUT = ("company", "job_skills")
 
 
-def title_report(wide: DataFrame, title: str) -> DataFrame:
+def title_report(wide: DataFrame, title: questions.Title) -> DataFrame:
     """Every list on the page before a company is selected, one row per section and place.
 
     The matching rows are set aside first, so all sections describe the same state of the data even
@@ -27,14 +27,14 @@ def title_report(wide: DataFrame, title: str) -> DataFrame:
     """
     matching = questions.filter_title(wide, title)
     rows = materialize(matching.select(*REPORT_INPUT, copies(wide).alias(COPIES)))
-    skills = top_k(questions.skill_counts(rows, title), questions.skill_order(), questions.TOP_SKILLS)
+    skills = top_k(questions.skill_counts(rows, None), questions.skill_order(), questions.TOP_SKILLS)
     place = F.col("place")
     sections = F.array(
         F.when(place <= questions.TOP_COMPANIES, "top_companies"),
         F.when(place <= questions.DEFAULT_COMPANIES, "default_companies"),
         F.lit("company_options"),
     )
-    companies = questions.ranked_companies(rows, title).select(
+    companies = questions.ranked_companies(rows, None).select(
         F.explode(F.array_compact(sections)).alias("section"),
         place,
         F.col("company").alias("label"),
@@ -44,11 +44,11 @@ def title_report(wide: DataFrame, title: str) -> DataFrame:
 
 
 def cached_title_report(
-    spark: SparkSession, read_wide: Callable[[], DataFrame], sources: list[str], title: str, cache: str
+    spark: SparkSession, find_rows: Callable[[str], DataFrame], sources: list[str], title: str, cache: str
 ) -> DataFrame:
-    """The stored report for a title, computed only if none matches the files under ``sources``."""
+    """A title's stored report. ``find_rows`` is only asked if the files under ``sources`` have changed."""
     request = hashlib.sha256(f"{storage.fingerprint(spark, sources)}:{title}".encode()).hexdigest()
     folder = f"{cache}/{request}"
     if storage.is_complete(spark, folder):
         return spark.read.schema(REPORT_SCHEMA).parquet(folder)
-    return store(title_report(read_wide(), title), folder)
+    return store(title_report(find_rows(title), None), folder)

@@ -13,7 +13,7 @@ from jobloom.operators.edit_distance import close_texts
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.skew import join_lookup, spread
 from jobloom.operators.text_joins import pattern_join
-from jobloom.plans.wide import copies
+from jobloom.plans.wide import COPIES, copies, counted_wide_rows
 from jobloom.schemas import DETAIL_COLUMNS
 from jobloom.workspace import materialize
 
@@ -21,10 +21,10 @@ INPUT = "title_input"
 SELECTION = (INPUT, "selected_company")
 
 
-def title_company_counts(wide: DataFrame) -> DataFrame:
-    """The number of postings per full title and company."""
-    titled = wide.dropna(subset="job_title")
-    return titled.groupBy("job_title", "company").agg(F.sum(copies(wide)).alias("job_count"))
+def stored_company_counts(postings: DataFrame, skills: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The number of wide rows per full title and company, stored for searches to be matched against."""
+    rows = counted_wide_rows(postings, skills, summaries, ["job_title", "company"])
+    return materialize(rows.groupBy("job_title", "company").agg(F.sum(COPIES).alias("job_count")))
 
 
 def _inputs(searches: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def top_skills_per_search(
 def top_companies_per_search(
     company_counts: DataFrame, searches: DataFrame, k: int = questions.TOP_COMPANIES
 ) -> DataFrame:
-    """The ``k`` leading companies of every searched title, from stored ``title_company_counts``."""
+    """The ``k`` leading companies of every searched title, from ``stored_company_counts``."""
     top = top_k_per_group(_found_per_company(company_counts, searches), [INPUT], questions.company_order(), k)
     return top.select(INPUT, "place", "company", "job_count")
 

@@ -50,7 +50,7 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df, SMALL_INPUT_SETTING, SMALL_INPUT_BYTES)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = False) -> HotKeys:
     """The keys with more rows than fit into one slice, up to the ``MAX_HOT_KEYS`` heaviest.
 
     Large inputs are measured on a sample. The answer only steers how work is divided, so it
@@ -60,7 +60,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return {}
     size = input_bytes(df)
     fraction = max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION) if SAMPLE_BYTES < size < _UNKNOWN_BYTES else 1.0
-    hashes = df.select(*keys).dropna().sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    keyed = df.select(*keys) if with_nulls else df.select(*keys).dropna()
+    hashes = keyed.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = {key: sampled / fraction for key, sampled in heaviest.collect()}
     quarter = counts.pop(None, 0) / (4 * task_count(df.sparkSession))
@@ -117,13 +118,13 @@ def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a frame with few rows per key, which Spark broadcasts if it is small."""
-    hot = {} if is_small(lookup) else hot_keys(facts, keys)
+    hot = {} if is_small(lookup) else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))
     return salted_join([(facts, hot), (lookup, {})], keys, how)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan over all cores if it has fewer splits than that; large scans are left alone."""
+    """Deal a scan over all cores if it would leave most of them idle; large scans are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)

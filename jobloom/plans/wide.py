@@ -10,7 +10,7 @@ from jobloom.functions.times import parse_instant, utc_date
 from jobloom.operators.ranking import last_per_key
 from jobloom.operators.skew import HotKeys, hot_keys, is_hot, join_many, salted_join
 from jobloom.plans.links import longest_per_link, with_processed_at
-from jobloom.schemas import LINK, POSTING_COLUMNS, SKILL_COLUMNS
+from jobloom.schemas import LINK, POSTING_COLUMNS
 from jobloom.sources.catalog import to_served_schema
 
 # How many wide rows a row of ``counted_wide_rows`` stands for.
@@ -60,16 +60,12 @@ def counted_wide_rows(
     A feed that supplies none of the columns is reduced to a count per link before the join, so the
     summary texts are never read and a hot link costs one row per task.
     """
-    own = [name for name in columns if name != "job_skills"]
+    feeds = {"_postings": prepare_postings(postings), "_skills": skills, "_summaries": summaries}
     sides = [
-        _count_hot_copies(prepare_postings(postings).select(*LINK, *own), "_postings"),
-        _count_hot_copies(skills.select(*SKILL_COLUMNS), "_skills")
-        if "job_skills" in columns
-        else (count_per_link(skills, "_skills").hint("merge"), {}),
-        (count_per_link(summaries, "_summaries").hint("merge"), {}),
+        _counted(feed.select([column for column in feed.columns if column in (*LINK, *columns)]), name)
+        for name, feed in feeds.items()
     ]
-    product = math.prod(F.col(name) for name in ("_postings", "_skills", "_summaries"))
-    return salted_join(sides, LINK).select(*columns, product.alias(COPIES))
+    return salted_join(sides, LINK).select(*columns, math.prod(map(F.col, feeds)).alias(COPIES))
 
 
 def count_per_link(feed: DataFrame, name: str) -> DataFrame:
@@ -77,7 +73,10 @@ def count_per_link(feed: DataFrame, name: str) -> DataFrame:
     return feed.groupBy(*LINK).agg(F.count("*").alias(name))
 
 
-def _count_hot_copies(feed: DataFrame, name: str) -> tuple[DataFrame, HotKeys]:
+def _counted(feed: DataFrame, name: str) -> tuple[DataFrame, HotKeys]:
+    """A feed ready to join, with its hot links. Equal rows are merged where that is free or needed."""
+    if feed.columns == list(LINK):
+        return count_per_link(feed, name).hint("merge"), {}
     hot = hot_keys(feed, LINK)
     counted = feed.withColumn(name, F.lit(1).cast("long"))
     if hot:

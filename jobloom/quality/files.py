@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_date, parse_instant
-from jobloom.operators.skew import spread
 from jobloom.sources.catalog import store
 from jobloom.sources.csv_files import FEEDS, file_records
 from jobloom.workspace import materialize
@@ -15,8 +14,7 @@ _TYPE_BITS = {"integer": 1, "double": 2, "boolean": 4, "date": 8, "timestamp": 1
 
 def _records(files: DataFrame) -> DataFrame:
     single_line = [feed.file_name for feed in FEEDS if not feed.multiline]
-    texts = spread(files.select("file_id", "file_name", "csv_text"))
-    return file_records(texts, ~F.col("file_name").isin(single_line), keep=["file_id", "file_name"])
+    return file_records(files, ~F.col("file_name").isin(single_line), keep=["file_id", "file_name"])
 
 
 def _fitting_types(cell: Column) -> Column:

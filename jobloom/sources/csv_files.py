@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.functions.csv import split_cells, split_records
-from jobloom.operators.skew import spread
 from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS, string_schema
+from jobloom.session import task_count
 from jobloom.sources.file_tasks import map_files, read_csv_range
 
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 32 << 20
+CHUNK_RECORDS = 500
 
 
 @dataclass(frozen=True)
@@ -80,35 +81,44 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema, multiline=True, line_end="\n")
 
 
-def file_records(files: DataFrame, multiline: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record after the header of each ``csv_text``.
-
-    Rows have the ``keep`` columns, the file's ``header`` cells, the ``record`` as written and its
-    ``cells``. A file without records gives one row whose record is null.
-    """
-    split = files.select(*keep, split_records("csv_text", multiline).alias("records"))
+def _chunks(files: DataFrame, multiline: Column, keep: Sequence[str]) -> DataFrame:
+    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(CHUNK_RECORDS))
+    chunks = F.transform(starts, lambda start: F.slice("records", start, CHUNK_RECORDS))
     return (
-        split.select(*keep, "records", split_cells(F.get("records", 0)).alias("header"))
-        .select(*keep, "header", F.explode_outer(F.slice("records", 2, F.size("records"))).alias("record"))
-        .withColumn("cells", split_cells("record"))
+        files.select(*keep, split_records("csv_text", multiline).alias("records"))
+        .withColumn("header", split_cells(F.get("records", 0)))
+        .select(*keep, "header", F.explode(chunks).alias("chunk"))
     )
 
 
-def cell_named(name: Column) -> Column:
-    """The cell of a ``file_records`` row under a header name; null if it is missing or empty."""
-    position = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("cells", position - 1), F.lit(""))
+def _records(chunks: DataFrame) -> DataFrame:
+    records = chunks.withColumn("record", F.explode_outer("chunk")).drop("chunk")
+    return records.withColumn("cells", split_cells("record"))
+
 
+def _bind(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The feed's columns by header name. A missing or empty cell is null."""
+    cells = [
+        F.nullif(F.get("cells", F.array_position("header", name).cast("int") - 1), F.lit("")).alias(name)
+        for name in feed.columns
+    ]
+    return records.dropna(subset="record").select(*keep, *cells)
 
-def _bind(files: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
-    records = file_records(files, F.lit(feed.multiline), keep).where(F.col("record").isNotNull())
-    return records.select(*keep, *[cell_named(F.lit(name)).alias(name) for name in feed.columns])
+
+def file_records(files: DataFrame, multiline: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record after the header of each ``csv_text``.
+
+    Rows have the ``keep`` columns, the file's ``header`` cells, the ``record`` as written and its
+    ``cells``. A file without records gives one row whose record is null. File sizes are very uneven, so
+    records are dealt over all tasks in chunks before the costly step of finding their cells.
+    """
+    return _records(_chunks(files, multiline, keep).repartition(task_count(files.sparkSession)))
 
 
 def parse_files(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The records of a feed, from a frame of whole files with ``file_name`` and ``csv_text``."""
-    own = files.where(F.col("file_name") == feed.file_name).select(*keep, "csv_text")
-    return _bind(spread(own), feed, keep)
+    own = files.where(F.col("file_name") == feed.file_name)
+    return _bind(file_records(own, F.lit(feed.multiline), keep), feed, keep)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -129,4 +139,4 @@ def read_files(files: DataFrame, feed: Feed, range_bytes: int = RANGE_BYTES) ->
     )
     read = partial(read_csv_range, range_bytes=range_bytes, multiline=feed.multiline)
     blocks = map_files(ranges, read, string_schema(["csv_text"]))
-    return _bind(blocks, feed, ())
+    return _bind(_records(_chunks(blocks, F.lit(feed.multiline), keep=())), feed)

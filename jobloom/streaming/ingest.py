@@ -14,7 +14,8 @@ from jobloom.sources import storage
 from jobloom.sources.archives import LandingArea
 from jobloom.sources.catalog import to_served_schema
 from jobloom.sources.csv_files import POSTINGS_FEED, parse_files
-from jobloom.streaming.runtime import Inbox, append_to_table, each_batch, upsert_to_table
+from jobloom.sources.keyed_table import KeyedTable
+from jobloom.streaming.runtime import Inbox, append_to_table, each_batch, merge_into
 
 
 def land_archives(archives: Inbox, folder: str) -> DataFrame:
@@ -67,4 +68,4 @@ def keep_latest_postings(rescrapes: Inbox, folder: str) -> DataFrame:
         .select(*LINK, "newest.*", "times_seen")
         .select(*LINK, "processed_at", *TRACKED_COLUMNS, "delivery_day", "times_seen")
     )
-    return upsert_to_table(current, LINK, folder)
+    return merge_into(KeyedTable(rescrapes.spark, f"{folder}/table", current.schema, LINK), current, folder)

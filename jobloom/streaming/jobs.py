@@ -9,12 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.dashboard.questions import DEFAULT_TITLE, TOP_SKILLS
-from jobloom.dashboard.searches import title_company_counts
-from jobloom.plans.wide import counted_wide_rows
+from jobloom.dashboard.searches import stored_company_counts
 from jobloom.sources.raw_tables import RawTables
 from jobloom.streaming import ingest, postings, searches
 from jobloom.streaming.runtime import replay
-from jobloom.workspace import materialize, new_folder
+from jobloom.workspace import new_folder
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -78,10 +77,9 @@ def stream_hiring_bursts(
 def stream_search_answers(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Answer searches as they arrive with the number of postings and employers found."""
     tables = RawTables(spark, data_dir)
-    rows = counted_wide_rows(*tables.feeds, ["job_title", "company"])
     job = partial(
         searches.live_answers,
-        company_counts=materialize(title_company_counts(rows)),
+        company_counts=stored_company_counts(*tables.feeds),
         folder=new_folder(spark, "live-answers"),
     )
     return replay([tables.searches], job, runs)

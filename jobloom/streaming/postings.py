@@ -11,8 +11,8 @@ from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.wide import COPIES, count_per_link
 from jobloom.schemas import LINK
-from jobloom.sources.keyed_table import KeyedTable
-from jobloom.streaming.runtime import Inbox, each_batch, upsert_to_table
+from jobloom.sources.keyed_table import CounterTable, KeyedTable
+from jobloom.streaming.runtime import Inbox, each_batch, first_arrivals, merge_into
 from jobloom.workspace import materialize
 
 
@@ -46,15 +46,19 @@ def live_top_skills(postings: Inbox, skill_lists: DataFrame, title: str, k: int,
 def live_daily_counts(postings: Inbox, folder: str) -> DataFrame:
     """Keep the exact number of distinct links per company and UTC day of processing."""
     group = ["processed_day", "company"]
-    counts = (
+    counts = CounterTable(
+        postings.spark, f"{folder}/table", "processed_day date, company string, link_count bigint", group
+    )
+    sightings = (
         with_processed_at(postings.stream())
         .select(utc_date("processed_at").alias("processed_day"), "company", *LINK)
         .dropna(subset="processed_day")
-        .dropDuplicates()
-        .groupBy(group)
-        .agg(F.count("*").alias("link_count"))
     )
-    return upsert_to_table(counts, group, folder)
+
+    def count(unseen: DataFrame) -> DataFrame:
+        return unseen.groupBy(group).agg(F.count("*").alias("link_count"))
+
+    return merge_into(counts, first_arrivals(sightings), folder, count)
 
 
 def _with_spells(days: DataFrame, max_gap_days: int) -> DataFrame:

@@ -35,7 +35,7 @@ class Inbox:
 
     spark: SparkSession
     folder: str
-    schema: StructType
+    schema: StructType | str
     max_bytes_per_batch: int = 256 << 30
 
     def deliver(self, rows: DataFrame) -> None:
@@ -88,21 +88,33 @@ def append_to_table(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def upsert_to_table(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Catch up, merging each batch's updated rows into a keyed table, and read that table."""
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys)
+def merge_into(
+    table: KeyedTable, rows: DataFrame, folder: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Catch up, writing each batch's new or updated rows to a table once, and read that table."""
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.versions():
             # A replayed batch has nothing to store, but must be read for its state to be saved.
-            updates.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            table.write(updates, batch_id)
+            table.write(prepare(batch) if prepare else batch, batch_id)
 
     each_batch(rows, merge, folder)
     return table.read()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task. As an aggregate, this merges them
+    before the shuffle. A row is new while all its copies bear the time of one batch.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 def replay(tables: Sequence[DataFrame], job: Callable[..., DataFrame], runs: int = 2) -> DataFrame:
     """Feed stored tables to a streaming job, which stops and resumes between ``runs`` deliveries.
 

@@ -5,37 +5,33 @@ from pyspark.sql import functions as F
 
 from jobloom.dashboard.searches import INPUT, answer_searches
 from jobloom.operators.ranking import top_k_per_group
-from jobloom.sources.keyed_table import KeyedTable
-from jobloom.streaming.runtime import Inbox, each_batch, upsert_to_table
+from jobloom.sources.keyed_table import CounterTable, KeyedTable
+from jobloom.streaming.runtime import Inbox, first_arrivals, merge_into
 from jobloom.workspace import materialize
 
+_ANSWERS = "search_id bigint, job_count bigint, company_count bigint"
+_WINDOW_COUNTS = "window_start timestamp, title_input string, search_count bigint"
+
 
 def live_answers(searches: Inbox, company_counts: DataFrame, folder: str) -> DataFrame:
     """Store, once per search, how many postings and employers it finds in the counts per title."""
-    answers = KeyedTable(
-        searches.spark,
-        f"{folder}/table",
-        "search_id bigint, job_count bigint, company_count bigint",
-        ["search_id"],
-    )
+    answers = KeyedTable(searches.spark, f"{folder}/table", _ANSWERS, ["search_id"])
 
-    def answer(unseen: DataFrame, batch_id: int) -> None:
-        answers.write(answer_searches(company_counts, materialize(unseen)), batch_id)
+    def answer(unseen: DataFrame) -> DataFrame:
+        return answer_searches(company_counts, materialize(unseen))
 
-    each_batch(searches.stream().dropDuplicates(["search_id"]), answer, folder)
-    return answers.read()
+    return merge_into(answers, first_arrivals(searches.stream()), folder, answer)
 
 
 def live_popular_searches(searches: Inbox, window_hours: int, k: int, folder: str) -> DataFrame:
     """Count searches per title in windows that start every hour, and return each one's top ``k``."""
-    counts = (
-        searches.stream()
-        .dropna(subset=INPUT)
-        .dropDuplicates(["search_id"])
-        .groupBy(F.window("searched_at", f"{window_hours} hours", "1 hour"), INPUT)
-        .agg(F.count("*").alias("search_count"))
-        .select(F.col("window.start").alias("window_start"), INPUT, "search_count")
-    )
-    stored = upsert_to_table(counts, ["window_start", INPUT], folder)
+    counts = CounterTable(searches.spark, f"{folder}/table", _WINDOW_COUNTS, ["window_start", INPUT])
+    typed = searches.stream().select("search_id", "searched_at", INPUT).dropna(subset=INPUT)
+
+    def count(unseen: DataFrame) -> DataFrame:
+        windows = unseen.groupBy(F.window("searched_at", f"{window_hours} hours", "1 hour"), INPUT)
+        return windows.agg(F.count("*").alias("search_count")).withColumn("window_start", F.col("window.start"))
+
+    stored = merge_into(counts, first_arrivals(typed), folder, count)
     top = top_k_per_group(stored, ["window_start"], [F.desc("search_count"), INPUT], k)
     return top.select("window_start", "place", INPUT, "search_count")

@@ -90,6 +90,7 @@ SKILLS_TEXTS = [
 ]
 SUMMARY_TEXTS = [
     f'job_link,job_summary\na,"{"long, " * 20_000}"\nb," edges "\nc,""\nd,"🚀\n\n"\nd,again',
+    "job_summary,job_link\n" + "".join(f"text,many/{number}\n" for number in range(1_001)),
     "job_link,Job_Summary,\na,wrong header,\n",
 ]
 

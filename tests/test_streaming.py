@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and batches that are cut short."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -21,7 +22,13 @@ def deliver(inbox: runtime.Inbox, *rows) -> None:
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.stream_latest_postings, jobs.stream_top_skills, jobs.stream_hiring_bursts, jobs.stream_search_answers],
+    [
+        jobs.stream_latest_postings,
+        jobs.stream_top_skills,
+        jobs.stream_daily_counts,
+        jobs.stream_hiring_bursts,
+        jobs.stream_search_answers,
+    ],
 )
 def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, odd_dir, monkeypatch, job):
     write, catch_up, failed = KeyedTable.write, runtime.catch_up, []
@@ -43,6 +50,14 @@ def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, odd_dir, m
     assert_same_rows(job(spark, odd_dir), expected_by_sql(job, odd_dir))
 
 
+def test_a_link_that_comes_again_in_later_batches_and_runs_counts_once(inbox, tmp_path):
+    arrivals = replace(inbox(POSTING_COLUMNS), max_bytes_per_batch=1)
+    for links in ("aab", "abcc"):
+        deliver(arrivals, *({"job_link": link, "last_processed_time": "2024-01-01 10:00:00"} for link in links))
+        counts = postings.live_daily_counts(arrivals, str(tmp_path))
+        assert rows_of(counts) == [(date(2024, 1, 1), None, len(set(links)))]
+
+
 def test_a_late_row_joins_two_spells(inbox, tmp_path):
     arrivals = inbox(POSTING_COLUMNS)
 
