@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobloom.dashboard import questions
 from jobloom.operators.ranking import top_k
 from jobloom.plans.wide import COPIES, copies
+from jobloom.schemas import DETAIL_COLUMNS
 from jobloom.sources import storage
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize
@@ -19,14 +20,19 @@ REPORT_SCHEMA = "section string, place bigint, label string, amount bigint"
 REPORT_INPUT = ("company", "job_skills")
 
 
-def title_report(wide: DataFrame, title: questions.Title) -> DataFrame:
-    """Every list on the page before a company is selected, one row per section and place.
+def set_aside(wide: DataFrame, title: questions.Title) -> DataFrame:
+    """Store what the dashboard needs of the rows that a search finds.
 
-    The matching rows are set aside first, so all sections describe the same state of the data even
-    if the table is refreshed meanwhile.
+    Every question can then be put to these few rows, and gets its answer from one state of the data
+    even if the table is refreshed meanwhile.
     """
-    matching = questions.filter_title(wide, title)
-    rows = materialize(matching.select(*REPORT_INPUT, copies(wide).alias(COPIES)))
+    shown = [name for name in ("company", *DETAIL_COLUMNS) if name in wide.columns]
+    return materialize(questions.filter_title(wide, title).select(*shown, copies(wide).alias(COPIES)))
+
+
+def title_report(wide: DataFrame, title: questions.Title, company: str | None = None) -> DataFrame:
+    """Every list on the page, one row per section and place, and the total of a selected company."""
+    rows = set_aside(wide, title)
     skills = top_k(questions.skill_counts(rows, None), questions.skill_order(), questions.TOP_SKILLS)
     place = F.col("place")
     sections = F.array(
@@ -40,7 +46,11 @@ def title_report(wide: DataFrame, title: questions.Title) -> DataFrame:
         F.col("company").alias("label"),
         F.col("job_count").alias("amount"),
     )
-    return companies.union(skills.select(F.lit("skills"), place, "skill", "skill_count"))
+    report = companies.union(skills.select(F.lit("skills"), place, "skill", "skill_count"))
+    if not company:
+        return report
+    total = questions.company_total(rows, None, company)
+    return report.union(total.select(F.lit("selected_company"), F.lit(1), F.lit(company), "company_total"))
 
 
 def cached_title_report(

@@ -15,6 +15,7 @@ from jobloom.operators.skew import join_lookup, spread
 from jobloom.operators.text_joins import pattern_join
 from jobloom.plans.wide import COPIES, copies, counted_wide_rows
 from jobloom.schemas import DETAIL_COLUMNS
+from jobloom.session import task_count
 from jobloom.workspace import materialize
 
 INPUT = "title_input"
@@ -37,7 +38,9 @@ def _selections(searches: DataFrame) -> DataFrame:
 
 def matching_rows(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """Each stored row once per distinct ``title_input`` that finds its title."""
-    matches = pattern_join(rows.select("job_title").distinct(), "job_title", _inputs(searches), INPUT)
+    # Few bytes of titles stand for much matching, so their partitions must not be coalesced by size.
+    titles = rows.select("job_title").distinct().repartition(task_count(rows.sparkSession), "job_title")
+    matches = pattern_join(titles, "job_title", _inputs(searches), INPUT)
     return join_lookup(rows, matches.hint("merge"), ["job_title"])
 
 

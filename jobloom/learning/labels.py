@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.literals import array_literal
 from jobloom.functions.text import words
 from jobloom.learning.features import longest_title, skill_features, split_links
 from jobloom.learning.models import report, save_model
@@ -36,7 +37,7 @@ def classify(examples: DataFrame, vectorizer: Transformer, folder: str) -> DataF
         return unseen.withColumn("predicted", F.lit(None).cast("string"))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     pipeline = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1), naming])
-    indexed = training.withColumn("label", F.array_position(F.lit(labels), F.col("actual")) - 1)
+    indexed = training.withColumn("label", F.array_position(array_literal(labels, "string"), F.col("actual")) - 1)
     model = save_model(pipeline.fit(indexed.where(F.col("label") >= 0)), folder)
     metrics = {
         "held_out_links": F.count("actual"),

@@ -13,6 +13,8 @@ from jobloom.workspace import materialize
 # Baskets with more items than this are paired tile by tile.
 TILE_ITEMS = 512
 
+_MASK_BITS = 63
+
 
 def _large_baskets(items: DataFrame, tile_items: int) -> DataFrame:
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
@@ -20,6 +22,7 @@ def _large_baskets(items: DataFrame, tile_items: int) -> DataFrame:
 
 
 def _pair_up(items: DataFrame, large: DataFrame | None, tile_items: int) -> DataFrame:
+    """Join the items to themselves. An item of a large basket fills one row and one column of its tiles."""
     keys = ["basket"]
     left = right = items
     if large is not None:
@@ -48,27 +51,31 @@ def pairs_within(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     return _pair_up(items, None if large.isEmpty() else large, tile_items)
 
 
+def _add_baskets(counts: DataFrame, items: DataFrame, baskets: list) -> DataFrame:
+    """Raise each pair's count by those of a few baskets that hold it, given one bit per basket."""
+    bit = F.coalesce(*[F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(baskets)])
+    masks = materialize(items.where(F.col("basket").isin(baskets)).groupBy("item").agg(F.bit_or(bit).alias("mask")))
+    for side in ("a", "b"):
+        counts = join_lookup(counts, masks.toDF(side, f"mask_{side}"), [side], "left")
+    shared = F.coalesce(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.lit(0))
+    return counts.select("a", "b", (F.col("count") + shared).alias("count"))
+
+
 def frequent_pairs(items: DataFrame, min_count: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Items ``a`` < ``b`` that at least ``min_count`` baskets hold, with that ``count``.
 
-    Fewer than ``min_count`` baskets cannot make a pair frequent on their own. So that many of the
-    largest are never expanded: they are only looked up for the pairs that the others produce.
+    Pairs are counted inside the tasks that find them, before any shuffle. Fewer than ``min_count``
+    baskets cannot make a pair frequent on their own, so that many of the largest are never expanded:
+    they are only looked up for the pairs that the others produce.
     """
-    spare = min(min_count - 1, 63)
+    spare = min(min_count - 1, _MASK_BITS)
     largest = _large_baskets(items, tile_items).orderBy(F.desc("size")).limit(spare + 1).collect()
     giants = [row.basket for row in largest[:spare]]
     ordinary = items.where(~F.col("basket").isin(giants))
     large = _large_baskets(ordinary, tile_items) if len(largest) > spare else None
     counts = _pair_up(ordinary, large, tile_items).groupBy("a", "b").count()
     if giants:
-        bit = F.lit([1 << index for index in range(len(giants))])[
-            F.array_position(F.lit(giants), F.col("basket")) - 1
-        ]
-        masks = materialize(items.where(F.col("basket").isin(giants)).groupBy("item").agg(F.bit_or(bit)))
-        for side in ("a", "b"):
-            counts = join_lookup(counts, masks.toDF(side, f"giants_{side}"), [side], "left")
-        shared = F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
-        counts = counts.select("a", "b", (F.col("count") + F.coalesce(shared, F.lit(0))).alias("count"))
+        counts = _add_baskets(materialize(counts.where(F.col("count") >= min_count - len(giants))), items, giants)
     return counts.where(F.col("count") >= min_count)
 
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions.literals import array_literal
 from jobloom.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -67,5 +68,5 @@ def number_rows(df: DataFrame, order: Order) -> DataFrame:
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    place = F.lit(list(starts))[F.col("_range")] + F.col("_position")
+    place = array_literal(list(starts), "bigint")[F.col("_range")] + F.col("_position")
     return ranges.select(*df.columns, place.alias("place"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.literals import array_literal
 from jobloom.session import task_count
 
 # Inputs up to this size are not measured: one task gets through them whatever their keys.
@@ -75,7 +76,7 @@ def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
 
 
 def _slice_count(keys: Sequence[str], hot: HotKeys) -> Column:
-    counts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    counts = F.map_from_arrays(array_literal(list(hot), "bigint"), array_literal(list(hot.values()), "int"))
     return F.when(is_hot(keys, hot), counts[F.xxhash64(*keys)]).otherwise(1)
 
 
@@ -118,7 +119,8 @@ def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a frame with few rows per key, which Spark broadcasts if it is small."""
-    hot = {} if is_small(lookup) else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))
+    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    hot = {} if may_broadcast and is_small(lookup) else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))
     return salted_join([(facts, hot), (lookup, {})], keys, how)
 
 

@@ -41,10 +41,9 @@ def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
 
     ``patterns`` must be distinct rows. Nulls match nothing.
     """
-
-    def literal_parts(length: int) -> Column:
-        parts = F.filter(substrings(pattern, length), lambda part: ~part.rlike("[%_]"))
-        return F.when(F.size(parts) > 0, parts)
+    usable = [F.when(F.col(pattern).rlike(f"[^%_]{{{length}}}"), length) for length in _ANCHOR_LENGTHS]
+    needles = patterns.withColumn("_anchor_length", F.coalesce(*usable))
+    anchors = F.filter(substrings(pattern, F.col("_anchor_length")), lambda part: ~part.rlike("[%_]"))
 
     length = F.col("_length")
     last_start = F.when(length > 0, F.length(text) - length + 1).otherwise(1)
@@ -53,10 +52,11 @@ def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
         .where(F.length(text) >= length)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("_anchor", F.substr(text, "_start", length))
-        .where(F.position("_anchor", text) == F.col("_start"))
     )
-    pairs = _anchor_join(parts, patterns, F.coalesce(*map(literal_parts, _ANCHOR_LENGTHS)))
-    return pairs.where(contains_pattern(text, pattern)).select(*texts.columns, *patterns.columns)
+    pairs = _anchor_join(parts, needles, anchors)
+    # A text that holds the anchor several times is tested at the first.
+    matches = F.when(F.position("_anchor", text) != F.col("_start"), False).otherwise(contains_pattern(text, pattern))
+    return pairs.where(matches).select(*texts.columns, *patterns.columns)
 
 
 def phrase_join(

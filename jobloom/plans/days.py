@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_instant, utc_date
@@ -39,11 +39,13 @@ class DayTable:
         days = (row.partition.removeprefix(f"{DAY}=") for row in partitions)
         return [day for day in days if day != _NULL_PARTITION]
 
-    def write_days(self, wide: DataFrame) -> None:
-        """Replace the days that ``wide`` has rows for. The files of other days stay untouched."""
-        columns = self.spark.table(self.name).columns
+    def write_days(self, wide: DataFrame) -> set[str]:
+        """Replace the days that ``wide`` has rows for, and return them. Other days' files stay untouched."""
+        written = Observation()
         # Rebalancing gathers each day into few files, yet splits a busy day over several tasks.
-        wide.select(columns).hint("rebalance", DAY).write.insertInto(self.name, overwrite=True)
+        rows = wide.select(self.spark.table(self.name).columns).hint("rebalance", DAY)
+        rows.observe(written, F.collect_set(DAY).alias("days")).write.insertInto(self.name, overwrite=True)
+        return set(written.get["days"])
 
     def drop_days(self, days: Iterable[str]) -> None:
         """Delete whole days from the table without rewriting anything.
@@ -67,9 +69,7 @@ def backfill_days(
     first, last = first_day.isoformat(), last_day.isoformat()
     before = materialize(table.read().groupBy(DAY).agg(F.count("*").alias("rows_before")))
     in_range = utc_date(parse_instant("last_processed_time")).between(first_day, last_day)
-    rebuilt = materialize(build_wide_table(postings.where(in_range), skills, summaries))
-    table.write_days(rebuilt)
-    filled = {row[DAY] for row in rebuilt.select(DAY).distinct().collect()}
+    filled = table.write_days(build_wide_table(postings.where(in_range), skills, summaries))
     table.drop_days(day for day in table.days() if first <= day <= last and day not in filled)
     after = table.read().groupBy(DAY).agg(F.count("*").alias("rows_after"))
     return (

@@ -98,11 +98,8 @@ def _records(chunks: DataFrame) -> DataFrame:
 
 def _bind(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The feed's columns by header name. A missing or empty cell is null."""
-    cells = [
-        F.nullif(F.get("cells", F.array_position("header", name).cast("int") - 1), F.lit("")).alias(name)
-        for name in feed.columns
-    ]
-    return records.dropna(subset="record").select(*keep, *cells)
+    cells = [f"nullif(get(cells, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in feed.columns]
+    return records.dropna(subset="record").selectExpr(*keep, *cells)
 
 
 def file_records(files: DataFrame, multiline: Column, keep: Sequence[str] = ()) -> DataFrame:

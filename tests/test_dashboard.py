@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from jobloom.dashboard import jobs, questions
+from jobloom.dashboard.report import title_report
 from jobloom.plans import jobs as plans
 from jobloom.plans.wide import COPIES
 from jobloom.schemas import SERVED_COLUMNS, string_schema
@@ -78,6 +79,12 @@ def test_a_search_reaches_the_scan_and_reads_no_summary_text(spark):
     assert not re.search("job_summary|Python|Broadcast", plan)
 
 
+def test_a_report_on_the_served_table_adds_the_selected_company(wide):
+    rows = wide(*({"job_title": title, "company": "Acme"} for title in ("Cook", "Head Cook", "Nurse")))
+    sections = ("top_companies", "default_companies", "company_options", "selected_company")
+    assert_same_rows(title_report(rows, "Cook", "Acme"), [(section, 1, "Acme", 2) for section in sections])
+
+
 def test_a_report_is_reused_until_the_feeds_change(spark, tmp_path):
     def report(title: str = "Cook"):
         return jobs.title_report(spark, str(tmp_path), title)
