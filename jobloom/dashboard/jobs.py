@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.dashboard import discovery, questions, report, searches
-from jobloom.dashboard.questions import DEFAULT_TITLE, PAGE_SIZE, TOP_COMPANIES, TOP_SKILLS
+from jobloom.dashboard.questions import ANY_TITLE, DEFAULT_TITLE, PAGE_SIZE, TOP_COMPANIES, TOP_SKILLS
+from jobloom.operators.pruning import prune_partners
 from jobloom.plans.skill_tables import title_skill_counts
 from jobloom.plans.wide import build_wide_table, counted_wide_rows
-from jobloom.schemas import DETAIL_COLUMNS
+from jobloom.schemas import DETAIL_COLUMNS, LINK
 from jobloom.sources.csv_files import write_csv
 from jobloom.sources.raw_tables import FEED_TABLES, RawTables
 from jobloom.workspace import materialize, new_folder, shared_folder
@@ -22,63 +23,62 @@ EXPORT_COLUMNS = ("job_link", "job_title", "company", "job_location", "job_skill
 _DETAILS = ("company", *DETAIL_COLUMNS)
 
 
-def _found(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], title: str, company: str | None = None
-) -> DataFrame:
-    """The counted wide rows that a search finds. Postings are narrowed down before they are joined."""
-    postings, skills, summaries = RawTables(spark, data_dir).feeds
+def _searched_feeds(spark: SparkSession, data_dir: str, title: str, company: str | None = None) -> list[DataFrame]:
+    """The three feeds, narrowed down to a search before they are joined."""
+    postings, *partners = RawTables(spark, data_dir).feeds
     postings = questions.filter_title(postings, title)
     if company is not None:
         postings = questions.filter_company(postings, company)
-    return counted_wide_rows(postings, skills, summaries, columns)
+    return [postings, *prune_partners(postings, partners, LINK)]
 
 
-def _found_in_full(spark: SparkSession, data_dir: str, title: str) -> DataFrame:
-    postings, skills, summaries = RawTables(spark, data_dir).feeds
-    return build_wide_table(questions.filter_title(postings, title), skills, summaries)
+def _found(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], title: str, company: str | None = None
+) -> DataFrame:
+    return counted_wide_rows(*_searched_feeds(spark, data_dir, title, company), columns)
 
 
 def top_skills(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
 ) -> DataFrame:
     """The skills most often listed in postings whose title contains the searched text."""
-    return questions.top_skills(_found(spark, data_dir, ["job_skills"], title), None, k)
+    return questions.top_skills(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE, k)
 
 
 def skill_counts(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Every skill listed for the searched title with its count, the long tail included."""
-    return questions.skill_counts(_found(spark, data_dir, ["job_skills"], title), None)
+    return questions.skill_counts(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE)
 
 
 def skill_weights(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
 ) -> DataFrame:
     """The frequencies and relative sizes behind the skills word cloud and bar chart."""
-    return questions.skill_weights(_found(spark, data_dir, ["job_skills"], title), None, k)
+    return questions.skill_weights(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE, k)
 
 
 def ranked_companies(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """Every company that advertises the searched title, placed by its number of postings."""
-    return questions.ranked_companies(_found(spark, data_dir, ["company"], title), None)
+    return questions.ranked_companies(_found(spark, data_dir, ["company"], title), ANY_TITLE)
 
 
 def top_companies(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_COMPANIES
 ) -> DataFrame:
     """The companies with most postings for the searched title."""
-    return questions.top_companies(_found(spark, data_dir, ["company"], title), None, k)
+    return questions.top_companies(_found(spark, data_dir, ["company"], title), ANY_TITLE, k)
 
 
 def company_options(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """The entries of the company selector for the searched title, in the order shown."""
-    return questions.company_options(_found(spark, data_dir, ["company"], title), None)
+    return questions.company_options(_found(spark, data_dir, ["company"], title), ANY_TITLE)
 
 
 def company_total(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, company: str = DEFAULT_COMPANY
 ) -> DataFrame:
     """A selected company's number of postings for the searched title, 0 if it has none."""
-    return questions.company_total(_found(spark, data_dir, ["company"], title, company), None, company)
+    return questions.company_total(_found(spark, data_dir, ["company"], title, company), ANY_TITLE, company)
 
 
 def company_drilldown(
@@ -90,12 +90,12 @@ def company_drilldown(
 ) -> DataFrame:
     """A selected company's total for the searched title, with a page of its postings."""
     rows = _found(spark, data_dir, _DETAILS, title, company)
-    return questions.company_drilldown(rows, None, company, limit)
+    return questions.company_drilldown(rows, ANY_TITLE, company, limit)
 
 
 def title_postings(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
     """The detail rows of all postings for the searched title, across companies."""
-    return questions.detail_columns(_found_in_full(spark, data_dir, title))
+    return questions.detail_columns(build_wide_table(*_searched_feeds(spark, data_dir, title)))
 
 
 def title_report(
@@ -116,7 +116,7 @@ def export_title_csv(
     spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, output: str | None = None
 ) -> DataFrame:
     """Export all postings of the searched title as CSV files, and read them back."""
-    rows = _found_in_full(spark, data_dir, title).select(*EXPORT_COLUMNS)
+    rows = build_wide_table(*_searched_feeds(spark, data_dir, title)).select(*EXPORT_COLUMNS)
     return write_csv(rows, output or new_folder(spark, "export"))
 
 

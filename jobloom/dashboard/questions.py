@@ -14,9 +14,10 @@ from jobloom.operators.ranking import number_rows
 from jobloom.plans.wide import COPIES, copies
 from jobloom.schemas import DETAIL_COLUMNS
 
-# A search text, or None to take all rows, as when they were narrowed down before the join.
 Title = str | None
 
+# The title to pass for rows that need no search, as when they were narrowed down before the join.
+ANY_TITLE = None
 DEFAULT_TITLE = "Data Engineer"
 
 # How many entries the lists on the dashboard page have.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.dashboard import questions
+from jobloom.dashboard.questions import ANY_TITLE, Title
 from jobloom.operators.ranking import top_k
 from jobloom.plans.wide import COPIES, copies
 from jobloom.schemas import DETAIL_COLUMNS
@@ -20,7 +21,7 @@ REPORT_SCHEMA = "section string, place bigint, label string, amount bigint"
 REPORT_INPUT = ("company", "job_skills")
 
 
-def set_aside(wide: DataFrame, title: questions.Title) -> DataFrame:
+def set_aside(wide: DataFrame, title: Title) -> DataFrame:
     """Store what the dashboard needs of the rows that a search finds.
 
     Every question can then be put to these few rows, and gets its answer from one state of the data
@@ -30,17 +31,17 @@ def set_aside(wide: DataFrame, title: questions.Title) -> DataFrame:
     return materialize(questions.filter_title(wide, title).select(*shown, copies(wide).alias(COPIES)))
 
 
-def title_report(wide: DataFrame, title: questions.Title, company: str | None = None) -> DataFrame:
+def title_report(wide: DataFrame, title: Title, company: str | None = None) -> DataFrame:
     """Every list on the page, one row per section and place, and the total of a selected company."""
     rows = set_aside(wide, title)
-    skills = top_k(questions.skill_counts(rows, None), questions.skill_order(), questions.TOP_SKILLS)
+    skills = top_k(questions.skill_counts(rows, ANY_TITLE), questions.skill_order(), questions.TOP_SKILLS)
     place = F.col("place")
     sections = F.array(
         F.when(place <= questions.TOP_COMPANIES, "top_companies"),
         F.when(place <= questions.DEFAULT_COMPANIES, "default_companies"),
         F.lit("company_options"),
     )
-    companies = questions.ranked_companies(rows, None).select(
+    companies = questions.ranked_companies(rows, ANY_TITLE).select(
         F.explode(F.array_compact(sections)).alias("section"),
         place,
         F.col("company").alias("label"),
@@ -49,7 +50,7 @@ def title_report(wide: DataFrame, title: questions.Title, company: str | None =
     report = companies.union(skills.select(F.lit("skills"), place, "skill", "skill_count"))
     if not company:
         return report
-    total = questions.company_total(rows, None, company)
+    total = questions.company_total(rows, ANY_TITLE, company)
     return report.union(total.select(F.lit("selected_company"), F.lit(1), F.lit(company), "company_total"))
 
 
@@ -61,4 +62,4 @@ def cached_title_report(
     folder = f"{cache}/{request}"
     if storage.is_complete(spark, folder):
         return spark.read.schema(REPORT_SCHEMA).parquet(folder)
-    return store(title_report(find_rows(title), None), folder)
+    return store(title_report(find_rows(title), ANY_TITLE), folder)

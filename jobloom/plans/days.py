@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import parse_instant, utc_date
+from jobloom.operators.pruning import prune_partners
 from jobloom.operators.stacking import stack
 from jobloom.plans.wide import build_wide_table
-from jobloom.schemas import SERVED_COLUMNS, string_schema
+from jobloom.schemas import LINK, SERVED_COLUMNS, string_schema
 from jobloom.sources.catalog import declare_table, read_table, sql_text
 from jobloom.workspace import materialize
 
@@ -68,8 +69,8 @@ def backfill_days(
     """Rebuild a range of days, ends included, and report every day's rows before and after."""
     first, last = first_day.isoformat(), last_day.isoformat()
     before = materialize(table.read().groupBy(DAY).agg(F.count("*").alias("rows_before")))
-    in_range = utc_date(parse_instant("last_processed_time")).between(first_day, last_day)
-    filled = table.write_days(build_wide_table(postings.where(in_range), skills, summaries))
+    in_range = postings.where(utc_date(parse_instant("last_processed_time")).between(first_day, last_day))
+    filled = table.write_days(build_wide_table(in_range, *prune_partners(in_range, [skills, summaries], LINK)))
     table.drop_days(day for day in table.days() if first <= day <= last and day not in filled)
     after = table.read().groupBy(DAY).agg(F.count("*").alias("rows_after"))
     return (

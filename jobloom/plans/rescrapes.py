@@ -43,7 +43,7 @@ class PostingStore:
         total, so deliveries may be replayed or come in any order. Only winning rows are written.
         """
         offered = with_processed_at(delivery).withColumn("stored", F.lit(False))
-        stored = self.table.written(delivery.select(*LINK).distinct()).withColumn("stored", F.lit(True))
+        stored = self.table.written(delivery.select(*LINK)).withColumn("stored", F.lit(True))
         order = ["processed_at", "delivery_day", *POSTING_COLUMNS[1:], "stored"]
         winners = last_per_key(stack(stored, offered), LINK, order)
         self.table.write(winners.where(~F.col("stored")))

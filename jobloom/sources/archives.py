@@ -68,7 +68,7 @@ class LandingArea:
             log.warning("skipped %d unreadable archives, listed in %s", rejected, self._log.folder)
 
         offered = inspected.select("archive_id", "folder", "received_at", F.inline("members"))
-        landed = self._manifest.written(offered.select(_FILE_KEY).distinct()).drop("path")
+        landed = self._manifest.written(offered.select(_FILE_KEY)).drop("path")
         member = F.struct("member_no", "file_name", "size_bytes", "sha256")
         winners = (
             last_per_key(offered.unionByName(landed), _FILE_KEY, _NEWEST)

@@ -19,7 +19,7 @@ def to_served_schema(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder with ``df`` as it is partitioned, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    storage.overwrite(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

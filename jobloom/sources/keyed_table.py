@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobloom.operators.pruning import prune_partners
 from jobloom.operators.ranking import last_per_key
+from jobloom.operators.skew import is_small
 from jobloom.sources import storage
 
 VERSION = "_version"
@@ -68,12 +70,16 @@ class KeyedTable:
         return self._apply(base, self._scan(paths[1:])).select(self.schema.names)
 
     def written(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of ``wanted``, a frame of distinct key values.
+        """All rows, or at least those that agree with a row of ``wanted``, a frame of key columns.
 
         Superseded rows may be among them. A merge aggregates by key anyway, so this spares a shuffle.
         """
         rows = self._scan(self._live_paths()).drop(VERSION)
-        return rows if wanted is None else _match(rows, wanted, "left_semi")
+        if wanted is None:
+            return rows
+        if is_small(rows):
+            return _match(rows, wanted.distinct(), "left_semi")
+        return prune_partners(wanted, [rows], wanted.columns)[0]
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [VERSION])
@@ -107,7 +113,7 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
-        stamped.write.mode("overwrite").parquet(self._path(kind, version))
+        storage.overwrite(stamped, self._path(kind, version))
 
 
 class CounterTable(KeyedTable):
@@ -124,5 +130,5 @@ class CounterTable(KeyedTable):
 
 
 def _match(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    same: list[Column] = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in wanted.columns]
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in wanted.columns]
     return rows.join(wanted.toDF(*[f"_{name}" for name in wanted.columns]), same, how)

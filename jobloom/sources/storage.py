@@ -1,8 +1,8 @@
-"""Small questions to the file system, asked through the same connectors that Spark reads with."""
+"""Small operations on the file system, through the same connectors that Spark reads with."""
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark adds this file to an output folder once every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def overwrite(df: DataFrame, folder: str) -> None:
+    """Write a Parquet folder and mark it complete, even on a cluster that has the marker turned off."""
+    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -89,7 +89,7 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
     def recount(batch: DataFrame, batch_id: int) -> None:
         sightings.write(batch.distinct(), batch_id)
         fresh = sightings.changes(batch_id).select(*company_day, F.lit(True).alias("touched"))
-        known = calendar.written(fresh.select("company").distinct()).select(company_day)
+        known = calendar.written(fresh.select("company")).select(company_day)
         days = stack(fresh, known).groupBy(company_day)
         spells = materialize(
             _with_spells(days.agg(F.bool_or("touched").alias("touched")), max_gap_days)

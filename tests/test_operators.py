@@ -16,6 +16,7 @@ from jobloom.operators.edit_distance import close_texts, one_edit_links
 from jobloom.operators.neighbours import nearest_neighbours
 from jobloom.operators.ordered import adjacent_value, order_statistics, running_total, slice_groups
 from jobloom.operators.pairs import frequent_pairs, pairs_within
+from jobloom.operators.pruning import prune_partners
 from jobloom.operators.ranking import number_rows, top_k_per_group
 from jobloom.operators.text_joins import pattern_join, phrase_join
 from jobloom.workspace import materialize
@@ -66,6 +67,12 @@ def test_an_outer_join_refuses_to_salt_its_optional_side(spark):
         skew.salted_join([(spark.range(1), {}), (spark.range(1), {0: 2})], ["id"], "left")
 
 
+@pytest.mark.parametrize(("max_keys", "remaining"), [(3, "aab"), (2, "aabcd")])
+def test_partners_are_pruned_only_by_a_selection_small_enough_to_broadcast(table, max_keys, remaining):
+    selection, partner = table(zip("abbz"), "key string"), table(zip("aabcd"), "key string")
+    assert_same_rows(prune_partners(selection, [partner], ["key"], max_keys)[0], zip(remaining))
+
+
 def test_top_k_per_group_limits_each_task_before_the_shuffle(spark):
     ranked = top_k_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3)
     assert regex.search(r"WindowGroupLimit .* Partial", physical_plan(ranked))
