@@ -26,9 +26,7 @@ def titles_per_skill(postings: DataFrame, skills: DataFrame, k: int = 10) -> Dat
     return top.select("skill", "place", "title", "link_count")
 
 
-def match_profile(
-    postings: DataFrame, skills: DataFrame, profile: Sequence[str], k: int = 100
-) -> DataFrame:
+def match_profile(postings: DataFrame, skills: DataFrame, profile: Sequence[str], k: int = 100) -> DataFrame:
     """The ``k`` postings whose skills overlap most with a profile, and what else they ask for.
 
     The score is the share of the union that both have. Skills are listed only for the winners.

@@ -38,9 +38,7 @@ def _found(
     return counted_wide_rows(*_searched_feeds(spark, data_dir, title, company), columns)
 
 
-def top_skills(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
-) -> DataFrame:
+def top_skills(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS) -> DataFrame:
     """The skills most often listed in postings whose title contains the searched text."""
     return questions.top_skills(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE, k)
 
@@ -50,9 +48,7 @@ def skill_counts(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE)
     return questions.skill_counts(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE)
 
 
-def skill_weights(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS
-) -> DataFrame:
+def skill_weights(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS) -> DataFrame:
     """The frequencies and relative sizes behind the skills word cloud and bar chart."""
     return questions.skill_weights(_found(spark, data_dir, ["job_skills"], title), ANY_TITLE, k)
 
@@ -62,9 +58,7 @@ def ranked_companies(spark: SparkSession, data_dir: str, title: str = DEFAULT_TI
     return questions.ranked_companies(_found(spark, data_dir, ["company"], title), ANY_TITLE)
 
 
-def top_companies(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_COMPANIES
-) -> DataFrame:
+def top_companies(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_COMPANIES) -> DataFrame:
     """The companies with most postings for the searched title."""
     return questions.top_companies(_found(spark, data_dir, ["company"], title), ANY_TITLE, k)
 
@@ -98,9 +92,7 @@ def title_postings(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITL
     return questions.detail_columns(build_wide_table(*_searched_feeds(spark, data_dir, title)))
 
 
-def title_report(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, cache: str | None = None
-) -> DataFrame:
+def title_report(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, cache: str | None = None) -> DataFrame:
     """Every list on the dashboard page for a title, reused until the feeds change."""
     tables = RawTables(spark, data_dir)
     return report.cached_title_report(

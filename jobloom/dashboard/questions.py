@@ -76,16 +76,12 @@ def skill_counts(wide: DataFrame, title: Title, trim: bool = False) -> DataFrame
     return pieces.groupBy("skill").agg(F.sum(copies(wide)).alias("skill_count"))
 
 
-def top_skills(
-    wide: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS, trim: bool = False
-) -> DataFrame:
+def top_skills(wide: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS, trim: bool = False) -> DataFrame:
     """The ``k`` most frequent skills of a title."""
     return skill_counts(wide, title, trim).orderBy(skill_order()).limit(k)
 
 
-def top_skills_from_counts(
-    title_counts: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS
-) -> DataFrame:
+def top_skills_from_counts(title_counts: DataFrame, title: Title = DEFAULT_TITLE, k: int = TOP_SKILLS) -> DataFrame:
     """The same answer as ``top_skills``, from the much smaller table of counts per full title."""
     counts = filter_title(title_counts, title).groupBy("skill")
     return counts.agg(F.sum("skill_count").alias("skill_count")).orderBy(skill_order()).limit(k)

@@ -49,9 +49,7 @@ def _found_per_company(company_counts: DataFrame, searches: DataFrame) -> DataFr
     return found.groupBy(INPUT, "company").agg(F.sum("job_count").alias("job_count"))
 
 
-def top_skills_per_search(
-    title_counts: DataFrame, searches: DataFrame, k: int = questions.TOP_SKILLS
-) -> DataFrame:
+def top_skills_per_search(title_counts: DataFrame, searches: DataFrame, k: int = questions.TOP_SKILLS) -> DataFrame:
     """The ``k`` most frequent skills of every searched title, from stored counts per title."""
     found = matching_rows(title_counts, searches)
     counts = found.groupBy(INPUT, "skill").agg(F.sum("skill_count").alias("skill_count"))
@@ -104,13 +102,9 @@ def answer_searches(company_counts: DataFrame, searches: DataFrame) -> DataFrame
     return answered.select("search_id", "job_count", "company_count").fillna(0)
 
 
-def suggest_titles(
-    postings: DataFrame, searches: DataFrame, max_distance: int = 2, k: int = 3
-) -> DataFrame:
+def suggest_titles(postings: DataFrame, searches: DataFrame, max_distance: int = 2, k: int = 3) -> DataFrame:
     """For each search that finds no title, the ``k`` closest titles, ignoring case and edge spaces."""
-    titles = materialize(
-        postings.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("job_count"))
-    )
+    titles = materialize(postings.dropna(subset="job_title").groupBy("job_title").agg(F.count("*").alias("job_count")))
     inputs = _inputs(searches)
     answered = pattern_join(spread(titles), "job_title", inputs, INPUT).select(INPUT).distinct()
     unanswered = materialize(inputs.join(answered, INPUT, "left_anti"))

@@ -50,25 +50,19 @@ def suggest_skills(
     return suggestions.suggest_skills(*RawTables(spark, data_dir).feeds, held_out_from, folder, k)
 
 
-def cluster_postings(
-    spark: SparkSession, data_dir: str, k: int = 20, output: str | None = None
-) -> DataFrame:
+def cluster_postings(spark: SparkSession, data_dir: str, k: int = 20, output: str | None = None) -> DataFrame:
     """Segment postings into job families by their skills, whatever their titles say."""
     folder = output or new_folder(spark, "family-model")
     return families.cluster_postings(RawTables(spark, data_dir).skills, folder, k)
 
 
-def skill_embeddings(
-    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
-) -> DataFrame:
+def skill_embeddings(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
     """Learn a vector per skill from the lists it appears in, and give its closest substitutes."""
     folder = output or new_folder(spark, "skill-vectors")
     return embeddings.skill_substitutes(embeddings.skill_vectors(RawTables(spark, data_dir).skills, folder), k)
 
 
-def summary_topics(
-    spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None
-) -> DataFrame:
+def summary_topics(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
     """Discover the themes of the advert texts, with their leading words and each posting's mix."""
     folder = output or new_folder(spark, "topic-model")
     return topics.summary_topics(RawTables(spark, data_dir).summaries, folder, k)

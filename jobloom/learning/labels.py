@@ -50,9 +50,7 @@ def classify(examples: DataFrame, vectorizer: Transformer, folder: str) -> DataF
     return scored
 
 
-def predict_job_level(
-    postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str
-) -> DataFrame:
+def predict_job_level(postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str) -> DataFrame:
     """The level that the title and text suggest, for each link that is held out or has none."""
     links = split_links(postings, held_out_from, F.min("job_level").alias("actual"), longest_title())
     # Upper case keeps the words of the title apart from the same words in the text.

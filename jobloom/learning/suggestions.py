@@ -31,9 +31,7 @@ PRIOR_LINKS = 5
 def _cues(links: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     shown = F.array_union(words(F.coalesce("job_title", F.lit(""))), F.array(F.lit(ANY_POSTING)))
     named = phrase_join(longest_per_link(summaries, "job_summary"), vocabulary)
-    mentions = named.join(links.hint("merge"), "job_link").select(
-        *LINK, "held_out", F.concat(F.lit("names "), "skill")
-    )
+    mentions = named.join(links.hint("merge"), "job_link").select(*LINK, "held_out", F.concat(F.lit("names "), "skill"))
     return links.select(*LINK, "held_out", F.explode(shown).alias("cue")).union(mentions)
 
 

@@ -48,9 +48,7 @@ def hiring_competitors(
     )
     vectors = materialize(join_lookup(weights, norms, ["company"]))
     biggest = counted.orderBy(F.desc("link_total"), "company").limit(leaders)
-    rivals = vectors.withColumnsRenamed(
-        {"company": "competitor", "weight": "rival_weight", "norm": "rival_norm"}
-    )
+    rivals = vectors.withColumnsRenamed({"company": "competitor", "weight": "rival_weight", "norm": "rival_norm"})
     dot_product = F.sum(F.col("weight") * F.col("rival_weight"))
     cosines = (
         join_lookup(rivals, vectors.join(biggest, "company", "left_semi"), ["skill"])

@@ -11,9 +11,7 @@ from jobloom.sources.raw_tables import RawTables
 from jobloom.workspace import new_folder
 
 
-def top_skills_cleaned(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = 100
-) -> DataFrame:
+def top_skills_cleaned(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = 100) -> DataFrame:
     """A title's top skills with case and spacing variants merged and each posting counted once."""
     tables = RawTables(spark, data_dir)
     return skills.top_skills_cleaned(tables.postings, tables.skills, title, k)
@@ -25,9 +23,7 @@ def top_skills_by_market(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return skills.top_skills_by_market(tables.postings, tables.skills, k)
 
 
-def distinctive_skills(
-    spark: SparkSession, data_dir: str, min_links: int = 5, k: int = 10
-) -> DataFrame:
+def distinctive_skills(spark: SparkSession, data_dir: str, min_links: int = 5, k: int = 10) -> DataFrame:
     """The skills that set each position apart, rather than those that everyone lists."""
     tables = RawTables(spark, data_dir)
     return skills.distinctive_skills(tables.postings, tables.skills, min_links, k)
@@ -132,8 +128,6 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | Non
     return sketches.distinct_estimates(store(weekly, output or new_folder(spark, "sketches")))
 
 
-def approx_frequent_skills(
-    spark: SparkSession, data_dir: str, share: float = 0.002, error: float = 0.001
-) -> DataFrame:
+def approx_frequent_skills(spark: SparkSession, data_dir: str, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """The most frequent skills across all postings, in bounded memory despite the long tail."""
     return sketches.frequent_pieces(RawTables(spark, data_dir).skills, share, error)

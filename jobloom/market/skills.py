@@ -57,9 +57,7 @@ def top_skills_by_market(postings: DataFrame, skills: DataFrame, k: int = 10) ->
     return top.join(demand.per_group, list(MARKET)).select(*MARKET, "place", "skill", "link_count", _share())
 
 
-def distinctive_skills(
-    postings: DataFrame, skills: DataFrame, min_links: int = 5, k: int = 10
-) -> DataFrame:
+def distinctive_skills(postings: DataFrame, skills: DataFrame, min_links: int = 5, k: int = 10) -> DataFrame:
     """Each position's ``k`` skills with the highest lift: their share there over their share anywhere."""
     position = F.col("search_position")
     # Every link also counts under the null position, which stands for the whole market.

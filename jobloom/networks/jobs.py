@@ -46,9 +46,7 @@ def approx_similar_postings(
     return postings.similar_postings(RawTables(spark, data_dir).skills, threshold, min_skills)
 
 
-def career_paths(
-    spark: SparkSession, data_dir: str, core_size: int = 20, min_shared: int = 7
-) -> DataFrame:
+def career_paths(spark: SparkSession, data_dir: str, core_size: int = 20, min_shared: int = 7) -> DataFrame:
     """The fewest job changes between positions, moving only between those with similar skills."""
     tables = RawTables(spark, data_dir)
     return postings.career_paths(tables.postings, tables.skills, core_size, min_shared)

@@ -61,9 +61,7 @@ def similar_postings(skills: DataFrame, threshold: float = 0.8, min_skills: int
     return pairs.toDF("link_a", "link_b", "similarity")
 
 
-def career_paths(
-    postings: DataFrame, skills: DataFrame, core_size: int = 20, min_shared: int = 7
-) -> DataFrame:
+def career_paths(postings: DataFrame, skills: DataFrame, core_size: int = 20, min_shared: int = 7) -> DataFrame:
     """The fewest moves from each position to each other one, and where to move first.
 
     A move is possible between positions that share ``min_shared`` of their ``core_size`` leading skills.

@@ -13,9 +13,7 @@ def _segment(text: str, length: Column, number: Column, shift: Column | int, cou
     return F.when(start + shift >= 0, F.substr(text, start + shift + 1, end - start))
 
 
-def close_texts(
-    probes: DataFrame, probe: str, texts: DataFrame, text: str, max_distance: int
-) -> DataFrame:
+def close_texts(probes: DataFrame, probe: str, texts: DataFrame, text: str, max_distance: int) -> DataFrame:
     """The pairs of distinct rows whose ``probe`` and ``text`` are within an edit ``distance``.
 
     A probe is cut into one more segment than there may be edits, so a close text holds one of the

@@ -54,7 +54,7 @@ def nearest_neighbours(
             return pd.DataFrame()
         right = right.sort_values("id")
         cosines = np.round(np.stack(left.vector) @ np.stack(right.vector).T, 9)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
+        best = np.argpartition(-cosines, min(k, len(right) - 1), axis=1)[:, : k + 1]
         return pd.DataFrame(
             {
                 "id": left.id.to_numpy().repeat(best.shape[1]),

@@ -22,9 +22,7 @@ def slice_groups(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return materialize(df.repartitionByRange(*keys, order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_total(
-    df: DataFrame, keys: Sequence[str], order: str, amount: Column, name: str
-) -> DataFrame:
+def running_total(df: DataFrame, keys: Sequence[str], order: str, amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over the group's rows up to and including this one."""
     sliced = SLICE in df.columns
     piece = [SLICE, *keys] if sliced else list(keys)

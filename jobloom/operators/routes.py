@@ -16,9 +16,7 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
     Edges are ``a``-``b``. This is a breadth-first search from all nodes at once, one pass per step.
     Among equally short routes, the least first stop wins.
     """
-    arcs = materialize(
-        edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("origin", "first_stop"))
-    )
+    arcs = materialize(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("origin", "first_stop")))
     levels = [arcs.withColumns({"goal": F.col("first_stop"), "steps": F.lit(1)})]
     for steps in count(2):
         onward = levels[-1].select(F.col("origin").alias("first_stop"), "goal")

@@ -19,9 +19,7 @@ def _with_overlap(sets: DataFrame, signatures: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = join_lookup(pairs, sets.select("id", "members").toDF(side, f"of_{side}"), [side])
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.select(
-        "a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either")
-    )
+    return pairs.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either"))
 
 
 def overlapping_sets(sets: DataFrame, min_shared: int) -> DataFrame:
@@ -60,9 +58,7 @@ def _shared_signatures(sets: DataFrame, threshold: float, min_size: int, miss_ra
     return materialize(join_lookup(stored, materialize(shared), ["basket"], "left_semi"))
 
 
-def similar_sets(
-    sets: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01
-) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01) -> DataFrame:
     """Sets ``a`` < ``b``, by ``id``, whose distinct ``members`` reach a Jaccard ``similarity``.
 
     Sets smaller than ``min_size`` are left out. Equal sets are merged first and always reported.

@@ -25,10 +25,13 @@ SMALL_INPUT_BYTES = 4 << 20
 MIN_SLICE_SETTING = "spark.jobloom.skew.minSliceRows"
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 100_000
+# A key that repeats on several sides of a join is cut until no task gets more rows out of it than this.
+MAX_JOINED_ROWS = 1_000_000
 
 # Even the thinnest sample sees about 30 rows of the largest slice.
 SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_FRACTION = 30 / MAX_SLICE_ROWS
+MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1_024
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -51,23 +54,28 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df, SMALL_INPUT_SETTING, SMALL_INPUT_BYTES)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = False) -> HotKeys:
-    """The keys with more rows than fit into one slice, up to the ``MAX_HOT_KEYS`` heaviest.
-
-    Large inputs are measured on a sample. The answer only steers how work is divided, so it
-    never affects a result.
-    """
+def _measure(df: DataFrame, keys: Sequence[str], with_nulls: bool = False) -> tuple[dict[int, float], float]:
+    """The estimated rows of the ``MAX_HOT_KEYS`` heaviest keys by hash, and the rows that make a slice."""
     if is_small(df):
-        return {}
+        return {}, MAX_SLICE_ROWS
     size = input_bytes(df)
     fraction = max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION) if SAMPLE_BYTES < size < _UNKNOWN_BYTES else 1.0
     keyed = df.select(*keys) if with_nulls else df.select(*keys).dropna()
     hashes = keyed.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = {key: sampled / fraction for key, sampled in heaviest.collect()}
-    quarter = counts.pop(None, 0) / (4 * task_count(df.sparkSession))
-    slice_rows = max(min(quarter, MAX_SLICE_ROWS), _setting(df, MIN_SLICE_SETTING, MIN_SLICE_ROWS))
-    return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
+    rows = {key: sampled / fraction for key, sampled in heaviest.collect() if sampled >= MIN_SAMPLED_ROWS}
+    quarter = rows.pop(None, 0) / (4 * task_count(df.sparkSession))
+    return rows, max(min(quarter, MAX_SLICE_ROWS), _setting(df, MIN_SLICE_SETTING, MIN_SLICE_ROWS))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = False) -> HotKeys:
+    """The keys with more rows than fit into one slice.
+
+    Large inputs are measured on a sample. The answer only steers how work is divided, so it
+    never affects a result.
+    """
+    rows, slice_rows = _measure(df, keys, with_nulls)
+    return {key: math.ceil(count / slice_rows) for key, count in rows.items() if count > slice_rows}
 
 
 def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
@@ -80,9 +88,7 @@ def _slice_count(keys: Sequence[str], hot: HotKeys) -> Column:
     return F.when(is_hot(keys, hot), counts[F.xxhash64(*keys)]).otherwise(1)
 
 
-def salted_join(
-    sides: Sequence[tuple[DataFrame, HotKeys]], keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def salted_join(sides: Sequence[tuple[DataFrame, HotKeys]], keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join frames on ``keys``, given each frame's hot keys.
 
     A frame's rows of a hot key are dealt into slices and the other frames' rows of that key are
@@ -111,13 +117,25 @@ def salted_join(
 
 
 def join_many(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Inner-join frames that all grow with the data and may repeat a key. None is broadcast."""
-    return salted_join([(frame.hint("merge"), hot_keys(frame, keys)) for frame in frames], keys)
+    """Inner-join frames that all grow with the data and may repeat a key. None is broadcast.
+
+    Repeats multiply, so a key is also hot if its rows are few but their combinations many. The frames
+    share the cuts that this takes, the one with most rows taking most.
+    """
+    measured = [_measure(frame, keys) for frame in frames]
+
+    def slices(key: int, count: float, slice_rows: float) -> int:
+        joined = math.prod(rows.get(key, 1) for rows, _ in measured)
+        return math.ceil(max(count / slice_rows, (joined / MAX_JOINED_ROWS) ** math.log(count, joined)))
+
+    sides = []
+    for frame, (rows, slice_rows) in zip(frames, measured):
+        cuts = {key: slices(key, count, slice_rows) for key, count in rows.items()}
+        sides.append((frame.hint("merge"), {key: count for key, count in cuts.items() if count > 1}))
+    return salted_join(sides, keys)
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a frame with few rows per key, which Spark broadcasts if it is small."""
     may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     hot = {} if may_broadcast and is_small(lookup) else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))

@@ -59,9 +59,7 @@ def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str)
     return pairs.where(matches).select(*texts.columns, *patterns.columns)
 
 
-def phrase_join(
-    texts: DataFrame, phrases: DataFrame, max_characters: int = MAX_DICTIONARY_CHARACTERS
-) -> DataFrame:
+def phrase_join(texts: DataFrame, phrases: DataFrame, max_characters: int = MAX_DICTIONARY_CHARACTERS) -> DataFrame:
     """A text's key with each phrase that has no letter or digit next to it in the lower-cased text.
 
     ``texts`` has a unique key and a text. ``phrases`` is a stored column of distinct, non-empty phrases

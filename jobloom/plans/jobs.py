@@ -47,9 +47,7 @@ def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed skills and summary files, whose quoted cells span lines."""
     files = RawTables(spark, data_dir).landed_files
     skills, summaries = (
-        parse_files(files, feed, keep=["file_id", "file_name"]).withColumnRenamed(
-            feed.columns[-1], "cell_text"
-        )
+        parse_files(files, feed, keep=["file_id", "file_name"]).withColumnRenamed(feed.columns[-1], "cell_text")
         for feed in (SKILLS_FEED, SUMMARIES_FEED)
     )
     return skills.unionByName(summaries)
@@ -173,9 +171,7 @@ def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescrapes.rescrape_changes(tables.postings, tables.rescrapes)
 
 
-def incremental_skill_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def incremental_skill_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store skill counts per title and keep them current through each day's re-scrapes."""
     tables = RawTables(spark, data_dir)
     folder = output or new_folder(spark, "skill-counts")

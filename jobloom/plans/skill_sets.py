@@ -82,9 +82,7 @@ class SkillDemand(NamedTuple):
     per_group: DataFrame
 
 
-def skill_demand(
-    rows: DataFrame, skills: DataFrame, group: Sequence[str], one_per_link: bool = False
-) -> SkillDemand:
+def skill_demand(rows: DataFrame, skills: DataFrame, group: Sequence[str], one_per_link: bool = False) -> SkillDemand:
     """Count the links with each skill, and with any skill, in the groups that ``rows`` put them in.
 
     Both come from one pass: every link also counts towards a null skill.

@@ -24,9 +24,7 @@ def prepare_postings(postings: DataFrame) -> DataFrame:
     """
     typed = dict(postings.dtypes)["last_processed_time"] == "timestamp"
     instant = "last_processed_time" if typed else parse_instant("last_processed_time")
-    return postings.drop("is_being_worked").withColumn(
-        "last_processed_day", utc_date(instant).cast("string")
-    )
+    return postings.drop("is_being_worked").withColumn("last_processed_day", utc_date(instant).cast("string"))
 
 
 def attach_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:

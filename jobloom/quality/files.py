@@ -70,9 +70,7 @@ def audit_files(files: DataFrame, quarantine: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_except(present, absent)), ",")
 
     header = F.coalesce("header", F.array())
-    expected = F.coalesce(
-        *[F.when(F.col("file_name") == feed.file_name, F.lit(list(feed.columns))) for feed in FEEDS]
-    )
+    expected = F.coalesce(*[F.when(F.col("file_name") == feed.file_name, F.lit(list(feed.columns))) for feed in FEEDS])
     return (
         tallies.groupBy("file_id", "file_name", "header")
         .agg(

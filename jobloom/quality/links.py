@@ -18,9 +18,7 @@ _ROW_COUNTS = ("posting_rows", "skill_rows", "summary_rows")
 _PRESENCE = ("in_postings", "in_skills", "in_summaries")
 
 
-def _count_rows(
-    feeds: tuple[DataFrame, ...], mark: Callable[[DataFrame], Column], *aggregates: Column
-) -> DataFrame:
+def _count_rows(feeds: tuple[DataFrame, ...], mark: Callable[[DataFrame], Column], *aggregates: Column) -> DataFrame:
     """Count each link's rows per feed. ``aggregates`` see each row's non-null mark by feed."""
     marked = [feed.select(*LINK, mark(feed).alias(f"_{name}")) for name, feed in zip(_ROW_COUNTS, feeds)]
     counts = [F.count(f"_{name}").alias(name) for name in _ROW_COUNTS]

@@ -15,9 +15,7 @@ def type_postings(postings: DataFrame) -> DataFrame:
 
     A value that does not fit its type becomes null. Rows with problems keep their ``raw`` values.
     """
-    flags = {
-        name: F.when(F.col(name) == "t", True).when(F.col(name) == "f", False) for name in FLAG_COLUMNS
-    }
+    flags = {name: F.when(F.col(name) == "t", True).when(F.col(name) == "f", False) for name in FLAG_COLUMNS}
     typed = postings.withColumns(
         {
             "raw": F.struct(*POSTING_COLUMNS),
@@ -33,9 +31,7 @@ def type_postings(postings: DataFrame) -> DataFrame:
         "flag": F.greatest(*map(F.isnull, FLAG_COLUMNS)),
     }
     problems = F.concat_ws(",", *[F.when(found, name) for name, found in faults.items()])
-    return typed.withColumn("problems", problems).withColumn(
-        "raw", F.when(F.col("problems") != "", F.col("raw"))
-    )
+    return typed.withColumn("problems", problems).withColumn("raw", F.when(F.col("problems") != "", F.col("raw")))
 
 
 def validate_postings(postings: DataFrame, output: str) -> DataFrame:

@@ -51,9 +51,7 @@ def declare_table(
     )
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType | None = None
-) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Publish a Parquet folder under a name without copying it; by default as the served table.
 
     An existing table is pointed at the folder in one step, so readers never find the name missing.

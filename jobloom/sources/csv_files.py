@@ -60,9 +60,7 @@ def read_csv(
     if schema is None:
         return rows
     cells = {name: rows[index] for index, name in enumerate(rows.columns)}
-    return rows.select(
-        [cells.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema]
-    )
+    return rows.select([cells.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

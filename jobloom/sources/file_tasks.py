@@ -54,9 +54,7 @@ _CLOSED_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _CLOSED_CELLS = re.compile(_CLOSED_CELL + rb"(?:[,\n]" + _CLOSED_CELL + rb")*+")
 
 
-def map_files(
-    files: DataFrame, task: Callable[[dict], Iterator[dict]], schema: StructType
-) -> DataFrame:
+def map_files(files: DataFrame, task: Callable[[dict], Iterator[dict]], schema: StructType) -> DataFrame:
     """Run ``task`` on each row. Output columns that it does not yield come from that row."""
     arrow_schema = to_arrow_schema(schema)
     if "zip_bytes" not in files.columns:

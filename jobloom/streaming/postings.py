@@ -30,9 +30,7 @@ def live_top_skills(postings: Inbox, skill_lists: DataFrame, title: str, k: int,
     hot_links = hot_keys(questions.filter_title(postings.arrived(), title), LINK)
     matching = questions.filter_title(postings.stream(), title).select(*LINK, "job_title")
     wide = salted_join([(matching, hot_links), (skill_lists, hot_keys(skill_lists, LINK))], LINK)
-    board = KeyedTable(
-        postings.spark, f"{folder}/table", "skill string, skill_count bigint, place int", ["place"]
-    )
+    board = KeyedTable(postings.spark, f"{folder}/table", "skill string, skill_count bigint, place int", ["place"])
 
     def publish(updates: DataFrame, batch_id: int) -> None:
         contenders = materialize(updates).unionByName(board.read().drop("place"))

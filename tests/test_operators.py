@@ -39,9 +39,7 @@ def random_texts(alphabet: str, count: int, length: int, seed: int) -> list[str]
 def test_a_join_with_hot_keys_on_all_sides_equals_the_plain_join(table):
     rng = random.Random(0)
     keys = ["shared"] * 12 + [None] * 12 + list("abcdefgh")
-    frames = [
-        table([(key, rng.randrange(3)) for key in keys + [own] * 30], f"key string, {own} int") for own in "abc"
-    ]
+    frames = [table([(key, rng.randrange(3)) for key in keys + [own] * 30], f"key string, {own} int") for own in "abc"]
     assert all(len(skew.hot_keys(frame, ["key"])) == 2 for frame in frames)
     plain = frames[0].join(frames[1], "key").join(frames[2], "key")
     assert_same_rows(skew.join_many(frames, ["key"]), plain.toArrow())
@@ -62,6 +60,14 @@ def test_exact_copies_of_a_hot_key_are_spread_over_the_tasks(spark):
     assert max(loads.values()) < 3_600
 
 
+def test_a_key_with_few_rows_but_many_combinations_is_spread_too(spark):
+    spark.conf.set(skew.MIN_SLICE_SETTING, 10_000)
+    left, right = (spark.range(3_000).select(F.lit("key").alias("key"), F.col("id").alias(name)) for name in "ab")
+    loads = dict(skew.join_many([left, right], ["key"]).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == 3_000**2
+    assert max(loads.values()) < 0.6 * 3_000**2
+
+
 def test_an_outer_join_refuses_to_salt_its_optional_side(spark):
     with pytest.raises(ValueError, match="first frame"):
         skew.salted_join([(spark.range(1), {}), (spark.range(1), {0: 2})], ["id"], "left")
@@ -105,9 +111,7 @@ def test_order_statistics_are_exact(table):
     rng = random.Random(0)
     groups = {"hot": [rng.randrange(-20, 80) for _ in range(301)], None: [5, 5, 1, 9], "one": [3]}
     rows = table([(key, n) for key, values in groups.items() for n in [*values, None]], "key string, n int")
-    found = order_statistics(
-        rows, ["key"], "n", {"third": lambda size: F.ceil(size / 3)}, {"negative": F.col("n") < 0}
-    )
+    found = order_statistics(rows, ["key"], "n", {"third": lambda size: F.ceil(size / 3)}, {"negative": F.col("n") < 0})
     expected = [
         (key, len(values), sum(n < 0 for n in values), sorted(values)[math.ceil(len(values) / 3) - 1])
         for key, values in groups.items()
