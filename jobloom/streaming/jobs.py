@@ -1,7 +1,7 @@
 """Entry points that replay the raw tables in ``data_dir`` through the streaming jobs.
 
 The rows arrive in ``runs`` deliveries; the stream stops after each and resumes from its checkpoint.
-To follow a live folder instead, give the underlying job an ``Inbox`` and a lasting output folder.
+``output`` names a new folder for the stream's inboxes, checkpoint and table, from which it can go on live.
 """
 
 from functools import partial
@@ -10,89 +10,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.dashboard.questions import DEFAULT_TITLE, TOP_SKILLS
 from jobloom.dashboard.searches import stored_company_counts
-from jobloom.sources.raw_tables import RawTables
+from jobloom.sources.raw_tables import FEED_TABLES, RawTables
 from jobloom.streaming import ingest, postings, searches
 from jobloom.streaming.runtime import replay
-from jobloom.workspace import new_folder
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_archive_ingest(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Unpack archives as they arrive and keep the landing area current."""
-    job = partial(ingest.land_archives, folder=new_folder(spark, "live-landing"))
-    return replay([RawTables(spark, data_dir).archives], job, runs)
+    return replay(RawTables(spark, data_dir), ["scrape_archives"], ingest.land_archives, runs, output)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Append postings files to a table as they land, each file exactly once."""
-    job = partial(ingest.append_postings_files, folder=new_folder(spark, "live-postings"))
-    return replay([RawTables(spark, data_dir).landed_files], job, runs)
+    return replay(RawTables(spark, data_dir), ["landed_files"], ingest.append_postings_files, runs, output)
 
 
-def stream_wide_table(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_wide_table(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Build the wide table while postings, skills and summaries arrive separately."""
-    job = partial(ingest.join_feeds, folder=new_folder(spark, "live-wide"))
-    return replay(RawTables(spark, data_dir).feeds, job, runs)
+    return replay(RawTables(spark, data_dir), FEED_TABLES, ingest.join_feeds, runs, output)
 
 
-def stream_latest_postings(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_latest_postings(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Keep one current row per link while re-scraped postings arrive out of order."""
-    job = partial(ingest.keep_latest_postings, folder=new_folder(spark, "live-latest"))
-    return replay([RawTables(spark, data_dir).rescrapes], job, runs)
+    return replay(RawTables(spark, data_dir), ["posting_rescrapes"], ingest.keep_latest_postings, runs, output)
 
 
 def stream_top_skills(
-    spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, k: int = TOP_SKILLS, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    title: str = DEFAULT_TITLE,
+    k: int = TOP_SKILLS,
+    runs: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a title's top skills current as postings arrive."""
     tables = RawTables(spark, data_dir)
-    job = partial(
-        postings.live_top_skills,
-        skill_lists=postings.counted_skill_lists(tables.skills, tables.summaries),
-        title=title,
-        k=k,
-        folder=new_folder(spark, "live-top-skills"),
-    )
-    return replay([tables.postings], job, runs)
+    lists = postings.counted_skill_lists(tables.skills, tables.summaries)
+    job = partial(postings.live_top_skills, skill_lists=lists, title=title, k=k)
+    return replay(tables, ["postings"], job, runs, output)
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Count the distinct postings processed per company and day, ignoring repeated deliveries."""
-    job = partial(postings.live_daily_counts, folder=new_folder(spark, "live-daily-counts"))
-    return replay([RawTables(spark, data_dir).postings], job, runs)
+    return replay(RawTables(spark, data_dir), ["postings"], postings.live_daily_counts, runs, output)
 
 
 def stream_hiring_bursts(
-    spark: SparkSession, data_dir: str, max_gap_days: int = 2, min_links: int = 3, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    max_gap_days: int = 2,
+    min_links: int = 3,
+    runs: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Detect spells in which a company keeps putting out adverts."""
-    job = partial(
-        postings.live_hiring_bursts,
-        max_gap_days=max_gap_days,
-        min_links=min_links,
-        folder=new_folder(spark, "live-bursts"),
-    )
-    return replay([RawTables(spark, data_dir).postings], job, runs)
+    job = partial(postings.live_hiring_bursts, max_gap_days=max_gap_days, min_links=min_links)
+    return replay(RawTables(spark, data_dir), ["postings"], job, runs, output)
 
 
-def stream_search_answers(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def stream_search_answers(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Answer searches as they arrive with the number of postings and employers found."""
     tables = RawTables(spark, data_dir)
-    job = partial(
-        searches.live_answers,
-        company_counts=stored_company_counts(*tables.feeds),
-        folder=new_folder(spark, "live-answers"),
-    )
-    return replay([tables.searches], job, runs)
+    job = partial(searches.live_answers, company_counts=stored_company_counts(*tables.feeds))
+    return replay(tables, ["title_searches"], job, runs, output)
 
 
 def stream_popular_searches(
-    spark: SparkSession, data_dir: str, window_hours: int = 6, k: int = 10, runs: int = 2
+    spark: SparkSession, data_dir: str, window_hours: int = 6, k: int = 10, runs: int = 2, output: str | None = None
 ) -> DataFrame:
     """The most searched titles in sliding windows, to decide which reports to prepare."""
-    job = partial(
-        searches.live_popular_searches,
-        window_hours=window_hours,
-        k=k,
-        folder=new_folder(spark, "live-searches"),
-    )
-    return replay([RawTables(spark, data_dir).searches], job, runs)
+    job = partial(searches.live_popular_searches, window_hours=window_hours, k=k)
+    return replay(RawTables(spark, data_dir), ["title_searches"], job, runs, output)

@@ -28,17 +28,15 @@ def live_top_skills(postings: Inbox, skill_lists: DataFrame, title: str, k: int,
     ones and the skills that the batch touched.
     """
     hot_links = hot_keys(questions.filter_title(postings.arrived(), title), LINK)
-    matching = questions.filter_title(postings.stream(), title).select(*LINK, "job_title")
+    matching = questions.filter_title(postings.stream(), title).select(*LINK)
     wide = salted_join([(matching, hot_links), (skill_lists, hot_keys(skill_lists, LINK))], LINK)
     board = KeyedTable(postings.spark, f"{folder}/table", "skill string, skill_count bigint, place int", ["place"])
 
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        contenders = materialize(updates).unionByName(board.read().drop("place"))
-        counts = contenders.groupBy("skill").agg(F.max("skill_count").alias("skill_count"))
-        board.write(top_k(counts, questions.skill_order(), k), batch_id)
+    def leaders(updates: DataFrame) -> DataFrame:
+        counts = stack(updates, board.written()).groupBy("skill").agg(F.max("skill_count").alias("skill_count"))
+        return top_k(counts, questions.skill_order(), k)
 
-    each_batch(questions.skill_counts(wide, title), publish, folder)
-    return board.read()
+    return merge_into(board, questions.skill_counts(wide, questions.ANY_TITLE), folder, leaders)
 
 
 def live_daily_counts(postings: Inbox, folder: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jobloom.session import task_count
+from jobloom.sources import storage
 from jobloom.sources.keyed_table import KeyedTable
+from jobloom.sources.raw_tables import SCHEMAS, RawTables
 from jobloom.workspace import new_folder
 
 # Used unless the session says otherwise.
@@ -115,18 +117,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_new").drop("_new")
 
 
-def replay(tables: Sequence[DataFrame], job: Callable[..., DataFrame], runs: int = 2) -> DataFrame:
-    """Feed stored tables to a streaming job, which stops and resumes between ``runs`` deliveries.
+def replay(
+    tables: RawTables, names: Sequence[str], job: Callable[..., DataFrame], runs: int, folder: str | None = None
+) -> DataFrame:
+    """Load a stream's history from stored tables, in ``runs`` deliveries of rows in no particular order.
 
-    This loads a stream's history before it goes live. ``job`` gets one inbox per table. Rows are
-    dealt to the deliveries by hash, so they arrive in no particular order.
+    ``job`` gets an inbox per table, at ``<folder>/inbox/<name>``, and stops and resumes between deliveries.
     """
-    spark = tables[0].sparkSession
-    inboxes = [Inbox(spark, new_folder(spark, "inbox"), table.schema) for table in tables]
-
-    def run(number: int) -> DataFrame:
-        for inbox, table in zip(inboxes, tables):
-            inbox.deliver(table.where(F.pmod(F.xxhash64(*table.columns), runs) == number))
-        return job(*inboxes)
-
-    return [run(number) for number in range(runs)][-1]
+    spark = tables.spark
+    folder = folder or new_folder(spark, "stream")
+    if runs < 1:
+        raise ValueError("a replay takes at least one run")
+    if storage.exists(spark, f"{folder}/inbox"):
+        raise FileExistsError(f"the stream in {folder} has had its history already")
+    inboxes = [Inbox(spark, f"{folder}/inbox/{name}", SCHEMAS[name]) for name in names]
+    for deliveries in zip(*[tables.read(name).randomSplit([1.0] * runs, seed) for seed, name in enumerate(names)]):
+        for inbox, rows in zip(inboxes, deliveries):
+            inbox.deliver(rows)
+        result = job(*inboxes, folder=folder)
+    return result

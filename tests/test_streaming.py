@@ -58,6 +58,16 @@ def test_a_link_that_comes_again_in_later_batches_and_runs_counts_once(inbox, tm
         assert rows_of(counts) == [(date(2024, 1, 1), None, len(set(links)))]
 
 
+def test_a_stream_goes_on_live_from_its_replayed_history(spark, odd_dir, tmp_path):
+    history = jobs.stream_daily_counts(spark, odd_dir, runs=1, output=str(tmp_path))
+    live = runtime.Inbox(spark, str(tmp_path / "inbox" / "postings"), string_schema(POSTING_COLUMNS))
+    deliver(live, {"job_link": "new", "company": "Acme", "last_processed_time": "2025-01-01 10:00:00"})
+    counts = postings.live_daily_counts(live, str(tmp_path))
+    assert_same_rows(counts, [*rows_of(history), (date(2025, 1, 1), "Acme", 1)])
+    with pytest.raises(FileExistsError):
+        jobs.stream_daily_counts(spark, odd_dir, output=str(tmp_path))
+
+
 def test_a_late_row_joins_two_spells(inbox, tmp_path):
     arrivals = inbox(POSTING_COLUMNS)
 
