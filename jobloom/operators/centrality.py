@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import hot_keys, is_small, join_lookup, join_many, salted_join
+from jobloom.session import task_count
 from jobloom.workspace import materialize, materialize_with
 
 MAX_STEPS = 200
@@ -49,7 +50,8 @@ class _Weights:
     def __init__(self, items: DataFrame):
         self.hot_items, self.hot_baskets = hot_keys(items, ["item"]), hot_keys(items, ["basket"])
         # Kept together by basket, the rows need no shuffle while the vector can be broadcast.
-        self.items = (items if self.hot_baskets else items.repartition("basket")).persist()
+        together = items.repartition(task_count(items.sparkSession), "basket")
+        self.items = (items if self.hot_baskets else together).persist()
 
     def with_inflow(self, nodes: DataFrame) -> DataFrame:
         """Add ``inflow`` = W · ``outflow``: what an item's baskets hold in all, less its own part."""

@@ -85,7 +85,14 @@ def _open(uri: str) -> BinaryIO:
 
 
 def _open_archive(archive: dict) -> BinaryIO:
-    return io.BytesIO(archive["zip_bytes"]) if "zip_bytes" in archive else _open(archive["zip_path"])
+    if "zip_bytes" in archive:
+        return io.BytesIO(archive["zip_bytes"])
+    stream = _open(archive["zip_path"])
+    if stream.raw.size() > BUFFER_BYTES:
+        return stream
+    # The zip module probes before the start of a tiny archive, which only a buffer tolerates.
+    with stream:
+        return io.BytesIO(stream.read())
 
 
 def safe_name(name: str) -> str:
@@ -112,7 +119,7 @@ def inspect_archive(archive: dict, member_glob: str) -> Iterator[dict]:
                         members.append((number, name, info.file_size, digest))
         except (*_DAMAGE, OSError) as error:
             # Failing storage is not a damaged archive: the task must fail and be tried again.
-            if isinstance(error, OSError) and "zip_path" in archive:
+            if isinstance(error, OSError) and not isinstance(content, io.BytesIO):
                 raise
             yield {"problem": f"{type(error).__name__}: {error}", "members": []}
         else:

@@ -1,6 +1,7 @@
 """Landing zip archives. The damaged archives are made up for these tests."""
 
 import hashlib
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from jobloom.plans import jobs as plans
 from jobloom.plans.refresh import refresh_from_archives
 from jobloom.sources.archives import LandingArea
 from jobloom.sources.csv_files import feeds_named
-from jobloom.sources.file_tasks import safe_name
+from jobloom.sources.file_tasks import inspect_archive, safe_name
 from jobloom.sources.raw_tables import SCHEMAS
 from jobloom.streaming import jobs as streaming
 from tests import brute_force
@@ -58,6 +59,15 @@ def test_a_late_older_archive_replaces_nothing_and_damage_is_reported(spark, tmp
     assert "skipped 1 unreadable archives" in caplog.text
 
 
+def test_an_archive_on_storage_is_read_like_one_in_a_table(odd_dir, tmp_path):
+    large = zip_bytes(("large.csv", random.Random(0).randbytes(3 << 20)))
+    path = tmp_path / "archive.zip"
+    for content in (*[row["zip_bytes"] for row in read_rows(odd_dir, "scrape_archives")], large, large[:-100]):
+        path.write_bytes(content)
+        (stored,) = inspect_archive({"zip_path": f"file:{path}"}, "*.csv")
+        assert [stored] == list(inspect_archive({"zip_bytes": content}, "*.csv"))
+
+
 @settings(database=None)
 @given(st.sets(st.text(max_size=120) | st.sampled_from(["", ".", "..", "%", "%2E", "_a", "a/b"])))
 def test_safe_names_are_distinct_visible_segments(names):
