@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import contains_pattern
 from jobloom.functions.times import week_start
-from jobloom.operators.pruning import prune_partners
+from jobloom.operators.pruning import prune_partners, restrict
 from jobloom.operators.ranking import leader, number_rows, top_k_per_group
 from jobloom.operators.skew import join_lookup
 from jobloom.operators.text_joins import phrase_join
@@ -83,8 +83,7 @@ def title_skill_gap(postings: DataFrame, skills: DataFrame, source: str, target:
     sides = {"source": source, "target": target}
     found = [F.when(contains_pattern("job_title", F.lit(title)), side) for side, title in sides.items()]
     memberships = postings.select(*LINK, F.explode(F.array(found)).alias("side")).dropna()
-    (skills,) = prune_partners(memberships, [skills], LINK)
-    demand = skill_demand(memberships, skills, ["side"])
+    demand = skill_demand(memberships, restrict(skills, memberships, LINK), ["side"])
     # An empty group has no counts, so any size gives it shares of 0.
     sizes = dict.fromkeys(sides, 1) | dict(demand.per_group.collect())
     counts = demand.per_skill.groupBy("skill").agg(

@@ -27,3 +27,11 @@ def prune_partners(
     if count > max_keys:
         return list(partners)
     return [partner.join(F.broadcast(hashes), hashed == F.col("_hash"), "left_semi") for partner in partners]
+
+
+def restrict(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows with a selected key, for work so costly that even a small frame is worth thinning."""
+    if not is_small(rows):
+        return prune_partners(selection, [rows], keys)[0]
+    hashed = F.xxhash64(*keys)
+    return rows.join(selection.select(hashed.alias("_hash")).distinct(), hashed == F.col("_hash"), "left_semi")

@@ -17,19 +17,17 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
     Among equally short routes, the least first stop wins.
     """
     arcs = materialize(edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("origin", "first_stop")))
-    levels = [arcs.withColumns({"goal": F.col("first_stop"), "steps": F.lit(1)})]
+    levels = [arcs.select("origin", F.col("first_stop").alias("goal"), F.lit(1).alias("steps"), "first_stop")]
     for steps in count(2):
-        onward = levels[-1].select(F.col("origin").alias("first_stop"), "goal")
-        # A neighbour's distance differs by one at most, so only two levels can hold the pair.
-        known = stack(*levels[-2:])
-        level, (reached,) = materialize_with(
-            join_many([arcs, onward], ["first_stop"])
-            .where(F.col("origin") != F.col("goal"))
+        onward = levels[-1].select(F.col("origin").alias("first_stop"), "goal", F.lit(steps).alias("steps"))
+        longer = join_many([arcs, onward], ["first_stop"]).where(F.col("origin") != F.col("goal"))
+        # A neighbour's distance differs by one at most, so only two levels can hold a shorter route.
+        shortest = (
+            stack(longer, *levels[-2:])
             .groupBy("origin", "goal")
-            .agg(F.min("first_stop").alias("first_stop"), F.lit(steps).alias("steps"))
-            .join(known, ["origin", "goal"], "left_anti"),
-            F.count("*"),
+            .agg(F.min("steps").alias("steps"), F.min("first_stop").alias("first_stop"))
         )
+        level, (reached,) = materialize_with(shortest.where(F.col("steps") == steps), F.count("*"))
         if not reached:
-            return stack(*levels).select("origin", "goal", "steps", "first_stop")
+            return stack(*levels)
         levels.append(level)

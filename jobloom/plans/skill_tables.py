@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import fold
-from jobloom.operators.pruning import prune_partners
+from jobloom.operators.pruning import restrict
 from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.skill_sets import with_skills
@@ -82,7 +82,7 @@ class LiveSkillCounts:
 
     def _adjustments(self, moves: DataFrame) -> DataFrame:
         retitled = moves.where(~F.col("job_title").eqNullSafe(F.col("former_title")))
-        (touched,) = prune_partners(retitled, [self.skills], LINK)
+        touched = restrict(self.skills, retitled, LINK)
         steps = F.stack(F.lit(2), "job_title", F.lit(1), "former_title", F.lit(-1))
         return (
             with_skills(retitled.drop("processed_at"), touched, one_per_link=True)

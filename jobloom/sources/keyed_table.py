@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobloom.operators.pruning import prune_partners
+from jobloom.operators.pruning import restrict
 from jobloom.operators.ranking import last_per_key
-from jobloom.operators.skew import is_small
 from jobloom.sources import storage
 
 VERSION = "_version"
@@ -75,11 +74,7 @@ class KeyedTable:
         Superseded rows may be among them. A merge aggregates by key anyway, so this spares a shuffle.
         """
         rows = self._scan(self._live_paths()).drop(VERSION)
-        if wanted is None:
-            return rows
-        if is_small(rows):
-            return _match(rows, wanted.distinct(), "left_semi")
-        return prune_partners(wanted, [rows], wanted.columns)[0]
+        return rows if wanted is None else restrict(rows, wanted, wanted.columns)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [VERSION])

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate, combinations, pairwise, product
+from itertools import accumulate, combinations, pairwise, permutations, product
 
 import numpy as np
 import pytest
@@ -18,6 +18,7 @@ from jobloom.operators.ordered import adjacent_value, order_statistics, running_
 from jobloom.operators.pairs import frequent_pairs, pairs_within
 from jobloom.operators.pruning import prune_partners
 from jobloom.operators.ranking import number_rows, top_k_per_group
+from jobloom.operators.routes import shortest_routes
 from jobloom.operators.text_joins import pattern_join, phrase_join
 from jobloom.workspace import materialize
 from tests import brute_force
@@ -165,6 +166,18 @@ def test_components_follow_long_chains_and_large_stars(table):
     assert_same_rows(found, [(node, min(group)) for node, group in brute_force.components(nodes, edges).items()])
 
 
+def test_routes_around_a_ring_take_the_shorter_way_and_the_lesser_stop_on_a_tie(table):
+    def distance(a: int, b: int) -> int:
+        return min((a - b) % 8, (b - a) % 8)
+
+    expected = [
+        (a, b, distance(a, b), min((a - 1) % 8, (a + 1) % 8, key=lambda stop: (distance(stop, b), stop)))
+        for a, b in permutations(range(8), 2)
+    ]
+    edges = table([*pairwise([*range(8), 0]), (20, 21)], "a int, b int")
+    assert_same_rows(shortest_routes(edges), [*expected, (20, 21, 1, 21), (21, 20, 1, 20)])
+
+
 @pytest.fixture
 def baskets() -> dict[int, list[int]]:
     rng = random.Random(0)
