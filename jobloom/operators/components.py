@@ -5,42 +5,58 @@ random rank. The graph is then rewritten on the merged nodes. It shrinks by a co
 pass, so chains of any length take a logarithmic number of passes.
 """
 
+import sys
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import join_lookup
 from jobloom.workspace import materialize, materialize_with
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds this many Arrow batches of edges at a time: half a million edges with Spark's defaults.
+BLOCK_BATCHES = 50
 
-def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with a ``component`` label: the best-ranked node that any task ties it to."""
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
+def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges ``a``-``b`` connect each one to."""
+    parents = np.arange(count)
+    while len(a):
+        np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        apart = parents[a] != parents[b]
+        a, b = parents[a[apart]], parents[b[apart]]
+    return parents
 
-        def root(node: tuple) -> tuple:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
 
-        for batch in batches:
-            for rank_a, a, rank_b, b in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted((root((rank_a, a)), root((rank_b, b))))
-                parents[high] = low
-        if parents:
-            ranks, roots = zip(*map(root, parents))
-            nodes = [node for _, node in parents]
-            yield pa.record_batch({"node": nodes, "rank": ranks, "component": roots})
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie each node to the best-ranked one that a bounded block of edges connects it to."""
+    for block in batched(batches, BLOCK_BATCHES):
+        edges = pa.Table.from_batches(block)
+        ends = [pa.table({"node": edges[end], "rank": edges[f"rank_{end}"]}) for end in "ab"]
+        nodes = pa.concat_tables(ends).group_by(["rank", "node"], use_threads=False).aggregate([])
+        nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
+        a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in "ab")
+        roots = nodes.take(_roots(a, b, len(nodes)))
+        yield from pa.table({"node": nodes["node"], "rank": roots["rank"], "component": roots["node"]}).to_batches()
 
+
+def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with a ``component`` label: the best-ranked node that any task ties it to."""
     ranked = edges.hint("rebalance", "b").select(
         F.xxhash64(F.lit(seed), "a").alias("rank_a"), "a", F.xxhash64(F.lit(seed), "b").alias("rank_b"), "b"
     )
     kind = edges.schema["a"].dataType.simpleString()
     return (
-        ranked.mapInArrow(union_find, f"node {kind}, rank bigint, component {kind}")
+        ranked.mapInArrow(_merge_blocks, f"node {kind}, rank bigint, component {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
     )
@@ -51,7 +67,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def _labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with a ``component`` label that all connected nodes share."""
     passes = []
     while True:
@@ -72,7 +88,7 @@ def over_components(nodes: DataFrame, node: str, edges: DataFrame, *aggregates:
 
     Nodes are distinct strings or bigints. A node without edges is a component of its own.
     """
-    joined = nodes.join(_labels(edges).withColumnRenamed("node", node).hint("merge"), node, "left")
+    joined = nodes.join(component_labels(edges).withColumnRenamed("node", node).hint("merge"), node, "left")
     members = materialize(joined.withColumn("component", F.coalesce("component", node)))
     totals = members.groupBy("component").agg(*aggregates)
     return join_lookup(members, totals.hint("merge"), ["component"]).drop("component")

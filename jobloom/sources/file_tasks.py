@@ -70,7 +70,8 @@ def map_files(files: DataFrame, task: Callable[[dict], Iterator[dict]], schema:
     return files.mapInArrow(run, schema)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, and the path within it."""
     parts = _URI.fullmatch(uri)
     root = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['host'] or ''}/"
     if root not in _file_systems:
@@ -80,7 +81,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _open(uri: str) -> BinaryIO:
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES)
 
 
@@ -129,7 +130,7 @@ def inspect_archive(archive: dict, member_glob: str) -> Iterator[dict]:
 def unpack_members(archive: dict, root: str) -> Iterator[dict]:
     """Write the chosen members under ``root``. A file appears whole or not at all."""
     folder = f"{root}/{safe_name(archive['folder'])}"
-    file_system, location = _locate(folder)
+    file_system, location = locate(folder)
     file_system.create_dir(location)
     with _open_archive(archive) as content, zipfile.ZipFile(content) as packed:
         for member in archive["members"]:
