@@ -43,9 +43,9 @@ def _repeated_words(words: Column) -> Column:
 def text_statistics(text: Column | str) -> Column:
     """A struct of counts over a whole text. Words are split at ASCII white space; a null text has none.
 
-    ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols`` and
-    ``n_capitals`` among them; ``n_dup_lines``, the lines with a word that equal an earlier line; and
-    ``n_repeat_words``, the words in windows of ``REPEAT_WINDOW`` words that the text holds twice or more.
+    ``n_words``; ``word_chars``, the code points in words, with ``n_symbols`` and ``n_capitals`` among them;
+    ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_doubled_words``, the words that equal the
+    one before; and ``n_repeat_words``, the words in windows of ``REPEAT_WINDOW`` that the text holds twice or more.
     """
     text = or_empty(text)
 
@@ -59,7 +59,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_symbols": matching(SYMBOLS),
             "n_dup_lines": _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))),
             "n_repeat_words": _repeated_words(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": matching(r"\p{Lu}"),
         }
         return record(**{name: count.cast("bigint") for name, count in fields.items()})
@@ -73,7 +73,7 @@ def text_features(statistics: Column) -> dict[str, Column]:
         "word_length": ("word_chars", "n_words"),
         "symbol_share": ("n_symbols", "word_chars"),
         "capital_share": ("n_capitals", "word_chars"),
-        "distinct_word_share": ("n_distinct_words", "n_words"),
+        "doubled_word_share": ("n_doubled_words", "n_words"),
         "repeat_word_share": ("n_repeat_words", "n_words"),
         "dup_lines_per_word": ("n_dup_lines", "n_words"),
     }
