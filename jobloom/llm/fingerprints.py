@@ -41,9 +41,10 @@ def _pack(postings: np.ndarray) -> bytes:
 
 
 def _unpack(parcels: pa.Table) -> np.ndarray:
+    """The postings in an order that does not depend on how the parcels arrived."""
     planes = [
         np.frombuffer(pa.decompress(packed, size * _POSTING.itemsize, "zstd", asbytes=True), np.uint8).reshape(-1, size)
-        for size, packed in zip(parcels["size"].to_pylist(), parcels["postings"].to_pylist())
+        for size, packed in sorted(zip(parcels["size"].to_pylist(), parcels["postings"].to_pylist()))
     ]
     return np.concatenate([plane.T.ravel() for plane in planes]).view(_POSTING)
 
@@ -143,5 +144,7 @@ def repeated_fingerprints(rows: DataFrame, fingerprints: Callable[[Ragged], Ragg
     def answer(parcels: pa.Table) -> pa.Table:
         return homeward.send(_repeated(_unpack(parcels)))
 
-    answers = outward.receive(rows.mapInArrow(post, _PARCEL)).applyInArrow(answer, _PARCEL)
+    # In a fixed order, a task that is run again after the loss of its executor packs exactly the same parcels.
+    posted = rows.sortWithinPartitions("owner", "text").mapInArrow(post, _PARCEL)
+    answers = outward.receive(posted).applyInArrow(answer, _PARCEL)
     return homeward.receive(answers).applyInArrow(_tags_per_owner, "owner bigint, tags array<int>")
