@@ -41,4 +41,5 @@ def encode_chunks(
     sources[missing] = len(known) + np.arange(len(missing))
     everything = pa.concat_arrays([known, pa.array(new_ids, pa.large_binary())])
     packed = Ragged.of_texts(everything.take(sources[chunks.indices.to_numpy()]))
-    return Ragged(packed.values.view(ID_TYPE), packed.offsets[np.searchsorted(borders, texts.offsets)] // ID_TYPE.itemsize)
+    text_starts = packed.offsets[np.searchsorted(borders, texts.offsets)]
+    return Ragged(packed.values.view(ID_TYPE), text_starts // ID_TYPE.itemsize)

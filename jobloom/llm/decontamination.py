@@ -68,7 +68,8 @@ def find_benchmark_items(
     if count == 1:
         found = documents.withColumn(output, next(searches))
     else:
-        hits = (store(documents.select(text_digest(), F.explode(search).alias("hit")).distinct()) for search in searches)
+        passes = (documents.select(text_digest(), F.explode(search).alias("hit")) for search in searches)
+        hits = [store(found.distinct()) for found in passes]
         per_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("hit").alias("hits"))
         attached = DistinctTexts(documents).attach(per_text, output)
         found = attached.withColumn(output, F.coalesce(F.col(output)["hits"], F.array()))

@@ -123,7 +123,8 @@ class ItemMatcher:
         found = [[] for _ in texts]
         for (row, number), origins in self._candidates(texts).items():
             item, budget = self._items[number], self._budgets[number]
-            distance = min(substring_distance(item, texts[row][part]) for part in _stretches(origins, len(item), budget))
+            parts = _stretches(origins, len(item), budget)
+            distance = min(substring_distance(item, texts[row][part]) for part in parts)
             if distance <= budget:
                 found[row].append((number, distance))
         return found

@@ -71,6 +71,7 @@ class InvertedLists:
         least = int(needed[allowed].min())
         n_long = int(least / (PROBE_COST * math.log2(self._lengths[terms[0]]) + 1))
         for candidate, count in merge_skip(self._lists(terms[n_long:], allowed), least - n_long):
-            if count + n_long >= needed[candidate] and count + self._probe(terms[:n_long], candidate) >= needed[candidate]:
+            missing = needed[candidate] - count
+            if missing <= n_long and missing <= self._probe(terms[:n_long], candidate):
                 return candidate
         return None

@@ -51,7 +51,7 @@ def _creative_commons(kind: str) -> str:
 _NAMED = (
     *((f"CC-{kind}", terms, _creative_commons(kind), ("4.0", "3.0")) for kind, terms in _CC_KINDS.items()),
     ("AGPL", "copyleft", rf"(?:gnu )?(?:affero general public license|agpl){_PUBLISHER}", ("3.0",)),
-    ("LGPL", "copyleft", rf"(?:gnu )?(?:(?:lesser|library) general public license|lgpl){_PUBLISHER}", ("3.0", "2.1", "2.0")),
+    ("LGPL", "copyleft", rf"(?:gnu )?(?:lesser general public license|lgpl){_PUBLISHER}", ("3.0", "2.1", "2.0")),
     ("GPL", "copyleft", rf"(?:gnu )?(?:general public license|gpl){_PUBLISHER}", ("3.0", "2.0")),
     ("GFDL", "copyleft", r"(?:gnu )?(?:free documentation license|gfdl)", ("1.3", "1.2")),
     ("MPL", "copyleft", r"(?:mozilla public license|mpl)", ("2.0", "1.1")),
@@ -73,7 +73,7 @@ _QUOTED = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-endorse": r"(?:neither )?the names? of .* used to endorse or promote products derived from this software.*",
-    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee .*",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or .*",
     "as-is": r"th(?:e|is) software is provided (?:by .* )?as is\b.*",
     "no-liability": r"in no event shall .* be liable for any .*",
     "dedication": r"this is free and unencumbered software released into the public domain",

@@ -16,7 +16,10 @@ _OTHER = "other"
 
 # Notices are often wrapped, so a line break ends a sentence only before an empty line or a typical first word.
 _MARGIN = r"[ \t\r*#/;-]*+"
-_FIRST_WORDS = "Licen[cs]ed|Released|Distributed|Published|Available|This |Permission|Redistribution|Neither|Copyright|All [Rr]ights"
+_FIRST_WORDS = (
+    "Licen[cs]ed|Released|Distributed|Published|Available|This "
+    "|Permission|Redistribution|Neither|Copyright|All [Rr]ights"
+)
 _SENTENCE_END = rf"""[.!?](?<!\b[vV]\.)["')]*+(?=\s|$)|:(?<=conditions:|met:)|\n{_MARGIN}(?=\n|{_FIRST_WORDS})"""
 _TAG_LINE = r"(?m)(?:SPDX-License-Identifier|^Licen[cs]e):.*"
 

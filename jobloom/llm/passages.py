@@ -29,7 +29,9 @@ SPANS = "array<struct<start: bigint, stop: bigint>>"
 _STEP_WINDOWS = 1 << 14
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _OUTPUT_PASSAGES = 20_000
-_PASSAGE = "text_id bigint, first_id bigint, copies bigint, start bigint, n_windows bigint, anchor bigint, passage binary"
+_PASSAGE = (
+    "text_id bigint, first_id bigint, copies bigint, start bigint, n_windows bigint, anchor bigint, passage binary"
+)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ class WordWindows:
 
     def cut(self, texts: Ragged, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         data, words = texts.values.tobytes(), Words.of(texts)
-        return (b" ".join(data[start:stop].split()) for start, stop in zip(words.starts[starts], words.stops[stops - 1]))
+        stretches = zip(words.starts[starts], words.stops[stops - 1])
+        return (b" ".join(data[start:stop].split()) for start, stop in stretches)
 
     def window(self, passage: Column, skipped: Column) -> Column:
         words = F.slice(F.split(passage.cast("string"), " "), skipped + 1, self.length)
@@ -198,7 +201,8 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
     def merge(runs: Column) -> Column:
         opening = F.filter(runs, lambda run, at: (at == 0) | (run["start"] > F.get(runs, at - 1)["stop"]))
-        closing = F.filter(runs, lambda run, at: (at == F.size(runs) - 1) | (run["stop"] < F.get(runs, at + 1)["start"]))
+        last_at = F.size(runs) - 1
+        closing = F.filter(runs, lambda run, at: (at == last_at) | (run["stop"] < F.get(runs, at + 1)["start"]))
         return F.zip_with(
             opening, closing, lambda first, last: F.struct(first["start"].alias("start"), last["stop"].alias("stop"))
         )

@@ -72,8 +72,8 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null or empty text gets what the bias alone gives."""
         # The output layer is linear, so it can be applied to the vectors before they are averaged.
-        shared = SparkSession.active().sparkContext.broadcast(self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]))
-        bias = self.bias
+        leanings = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        shared, bias = SparkSession.active().sparkContext.broadcast(leanings), self.bias
 
         def probabilities(texts: pa.Array) -> pa.Array:
             totals, counts = np.zeros(len(texts)), np.full(len(texts), SMOOTHING_FEATURES)

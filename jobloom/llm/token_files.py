@@ -70,7 +70,8 @@ class Layout:
         ids, doc_ids, ends = np.empty(0, self.id_type), pa.array([], pa.int64()), np.empty(0, np.int64)
         for more_doc_ids, more in documents:
             ends = np.concatenate([ends, len(ids) + more.offsets[1:]])
-            ids, doc_ids = np.concatenate([ids, more.values.astype(self.id_type)]), pa.concat_arrays([doc_ids, more_doc_ids])
+            ids = np.concatenate([ids, more.values.astype(self.id_type)])
+            doc_ids = pa.concat_arrays([doc_ids, more_doc_ids])
             while len(ids) >= capacity:
                 ended = np.searchsorted(ends, capacity, "right")
                 yield self.batch(ids[:capacity], doc_ids[:ended], ends[:ended])
@@ -89,7 +90,7 @@ def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
         for added in settings["added_tokens"]
     )
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {("type", "ByteLevel"), ("use_regex", True), ("add_prefix_space", False)}
         and not settings["normalizer"]
         and not settings["model"].get("dropout")
         and plain_additions
@@ -114,7 +115,8 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict
     entry = {"name": f"tokens-{uuid.uuid4().hex}.arrow", "sequences": 0, "tokens": 0}
     file_system, location = locate(folder)
     file_system.create_dir(location)
-    with file_system.open_output_stream(f"{location}/{entry['name']}") as sink, pa.ipc.new_file(sink, first.schema) as writer:
+    sink = file_system.open_output_stream(f"{location}/{entry['name']}")
+    with sink, pa.ipc.new_file(sink, first.schema) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)
             entry["sequences"] += len(batch)
@@ -172,7 +174,7 @@ def write_token_files(
     limit_batches(spark)
     order = F.asc_nulls_last("doc_id"), F.col("tie")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", as_unicode("text").alias("text"))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", as_unicode("text"))
     files = ordered.mapInArrow(write, "name string, sequences bigint, tokens bigint").collect()
     manifest = {"layout": asdict(layout), "end_id": end_id, "files": [file.asDict() for file in files]}
     storage.write_note(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))

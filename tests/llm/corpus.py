@@ -35,13 +35,15 @@ def odd_documents() -> list[Document]:
     texts += [base, base, base.replace(" ", " \t "), *(edited(base, seed, 1 + seed % 4) for seed in range(40))]
     texts += [f"{prose(seed, seed % 30)} {passage} {prose(-seed, 25)}" for seed in range(100, 130)]
     texts += [prose(seed, 80) for seed in range(200, 210)]
-    texts += [f"{prose(4, 40)} then {prose(4, 40)}", "a " * 300, "a" * 200, "a" * 49, "a" * 50, "\x00" * 70, "\x00" * 60]
+    texts += [f"{prose(4, 40)} then {prose(4, 40)}", "a " * 300]
+    texts += ["a" * 200, "a" * 49, "a" * 50, "\x00" * 70, "\x00" * 60]
     texts += [long, f"{long[50_000:50_700]} 日本語\N{NO-BREAK SPACE} 😀 # <|endoftext|> it's", long[-90:]]
     rows = list(enumerate(texts, start=-3))
     random.Random(0).shuffle(rows)
     repeated, nameless = prose(5, 50), prose(6, 50)
     rows += [(500, repeated), (500, repeated), (501, prose(7, 50)), (501, prose(7, 49) + " more")]
-    return rows + [(None, nameless), (None, nameless + " end"), (None, passage), (None, None), (2**63 - 1, prose(6, 20))]
+    rows += [(None, nameless), (None, nameless + " end"), (None, passage), (None, None)]
+    return [*rows, (2**63 - 1, prose(6, 20))]
 
 
 def labelled_documents(first_id: int, stop_id: int) -> list[tuple[int, str, int]]:

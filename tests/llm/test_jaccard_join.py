@@ -23,7 +23,8 @@ def test_merging_with_skips_counts_like_a_full_scan(sets, least):
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2), st.integers(1, 100))
 def test_a_search_finds_the_first_set_that_is_similar_enough(sets, percent):
-    lists = InvertedLists(Ragged(np.concatenate([list(own) for own in sets]), offsets_of(list(map(len, sets)))), percent)
+    elements = np.concatenate([list(own) for own in sets])
+    lists = InvertedLists(Ragged(elements, offsets_of(list(map(len, sets)))), percent)
     *others, query = sets
     similar = (number for number, own in enumerate(others) if 100 * len(own & query) >= percent * len(own | query))
     assert lists.first_match(len(others), np.arange(len(sets)) < len(others)) == next(similar, None)

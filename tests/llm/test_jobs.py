@@ -58,7 +58,8 @@ def test_suffix_dedup(spark, sample, texts):
 
 
 def test_substring_dedup(spark, sample, texts):
-    expected = [(*counts, sha256(kept.encode())) for *counts, kept in brute_force.unrepeated_words(list(texts.items()), 35)]
+    stripped = brute_force.unrepeated_words(list(texts.items()), 35)
+    expected = [(*counts, sha256(kept.encode())) for *counts, kept in stripped]
     assert_same_rows(jobs.substring_dedup(spark, sample), expected)
 
 
@@ -86,7 +87,8 @@ def test_licence_scan(spark, sample, texts):
 
 
 def test_sentence_pieces(spark, sample, texts):
-    assert_same_rows(jobs.sentence_pieces(spark, sample).select("doc_id", "round_trips"), [(key, True) for key in texts])
+    encoded = jobs.sentence_pieces(spark, sample)
+    assert_same_rows(encoded.select("doc_id", "round_trips"), [(doc_id, True) for doc_id in texts])
 
 
 def test_benchmark_leaks(spark, sample, texts):
@@ -98,6 +100,7 @@ def test_benchmark_leaks(spark, sample, texts):
 def test_jump_shards(spark, sample, texts):
     expected = []
     for doc_id, text in texts.items():
-        shard, grown = (brute_force.jump_hash(xxhash.xxh64_intdigest(str(doc_id).encode(), 42), count) for count in (40, 41))
+        seed = xxhash.xxh64_intdigest(str(doc_id).encode(), 42)
+        shard, grown = (brute_force.jump_hash(seed, count) for count in (40, 41))
         expected.append((doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), "key", shard, grown))
     assert_same_rows(jobs.jump_shards(spark, sample).drop("slot"), expected)

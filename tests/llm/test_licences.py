@@ -17,7 +17,8 @@ BSD = """/* Copyright (c) 2001 Example Inc. All rights reserved.
  * AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. */"""
 ENDORSEMENT = """3. Neither the name of the holder nor the names of its contributors may be
  *    used to endorse or promote products derived from this software."""
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software to deal in it."
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software to deal in it."""
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
 
 NOTICES = {

@@ -24,8 +24,9 @@ def test_a_conjunction_is_learned_in_spite_of_noise(spark):
     x, y = F.col("id") % 50, F.col("id") % 47
     bad = ((x >= 33) & (y < 22) | (y >= 39)) != (F.col("id") % 41 == 0)
     quality = F.when(F.col("id") % 100 > 0, (~bad).cast("int"))
-    rules = learn_decision_list(spark.range(5_000).withColumn("quality", quality), {"x": x, "y": y, "none": F.lit(None)})
-    assert {frozenset(map(str, rule)) for rule in rules.rules} == {frozenset({"x >= 33", "y < 22"}), frozenset({"y >= 39"})}
+    labelled = spark.range(5_000).withColumn("quality", quality)
+    rules = learn_decision_list(labelled, {"x": x, "y": y, "none": F.lit(None)})
+    assert sorted(sorted(map(str, rule)) for rule in rules.rules) == [["x >= 33", "y < 22"], ["y >= 39"]]
 
 
 def test_learned_rules_reject_unseen_junk_without_python(spark):
@@ -42,7 +43,8 @@ def test_without_labels_only_the_base_test_rejects(spark, documents, rows):
     assert rules == DecisionList() and len(found) == len(rows) and keeps_extras(found)
     for row in found:
         counts = brute_force.statistics(row["text"])
-        assert row["verdict"]["kept"] == (counts["n_words"] >= 20 and counts["n_repeat_words"] <= 0.3 * counts["n_words"])
+        passes = counts["n_words"] >= 20 and counts["n_repeat_words"] <= 0.3 * counts["n_words"]
+        assert row["verdict"]["kept"] == passes
 
 
 @pytest.fixture(scope="module")

@@ -22,13 +22,14 @@ from tests.llm.corpus import frame, keeps_extras, records
 
 def awkward_texts() -> list[tuple[int, str]]:
     """Random strings of the characters at which tokenisers decide where words end."""
-    parts = [*" \n\t\r\x1c\x85\xa0  　᠎'sa1.#é日😀", " ", " ", " " * 9, "the", "ing", "<|endoftext|>"]
+    spaces = [*"   \n\t\r\x1c\x85\xa0", *map(chr, (0x2003, 0x2028, 0x3000, 0x180E)), " " * 9]
+    parts = [*spaces, *"'sa1.#é日😀", "the", "ing", "<|endoftext|>"]
     random = np.random.default_rng(0)
     return [(1_000 + number, "".join(random.choice(parts, 30))) for number in range(300)]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_documents_read_back_in_order_with_the_ids_of_the_tokeniser(spark, rows, tmp_path, monkeypatch, large_scale, name):
+def test_documents_read_back_in_order_with_their_ids(spark, rows, tmp_path, monkeypatch, large_scale, name):
     monkeypatch.setattr(token_files, "BATCH_TOKENS", 256)
     rows, tokenizer = rows + awkward_texts(), Tokenizer.from_file(vocabulary_file(name))
     write_token_files(frame(spark, rows), str(tmp_path), vocabulary_file(name), end_id=2, sequence_length=64)
@@ -80,7 +81,8 @@ def test_unigram_cuttings_have_the_best_score(longer_pieces, text):
 
     @cache
     def best(rest: str) -> int:
-        return max((score + best(rest[len(piece) :]) for piece, score in scores.items() if rest.startswith(piece)), default=0)
+        fitting = [piece for piece in scores if rest.startswith(piece)]
+        return max((scores[piece] + best(rest[len(piece) :]) for piece in fitting), default=0)
 
     pieces = list(Segmenter(scores, merges=False).pieces(text))
     assert "".join(pieces) == text
