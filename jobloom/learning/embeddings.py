@@ -1,72 +1,58 @@
 """Skill vectors, learnt from the company that each skill keeps in the lists.
 
-A skill is described by its positive pointwise mutual information with each of the commonest skills,
-reduced to the main directions in which those differ. This is what word2vec approximates (Levy and
-Goldberg, 2014), but it takes two aggregations instead of holding every vector on one machine.
+A skill is described by its positive pointwise mutual information with every skill that it meets, which
+is what word2vec approximates (Levy and Goldberg, 2014). That table is reduced to short vectors by a hashed
+random projection, and one step of power iteration brings out its main directions. All of it is joins and
+aggregations, so no machine holds all the vectors.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.neighbours import nearest_neighbours
-from jobloom.operators.ranking import top_k
-from jobloom.operators.skew import join_many
+from jobloom.operators.pairs import frequent_pairs
+from jobloom.operators.skew import join_lookup
 from jobloom.plans.skill_sets import Baskets
 from jobloom.sources.catalog import store
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
+# One for each bit of a context's hash.
+DIMENSIONS = 64
 
-def _embedding(context_profiles: pd.DataFrame, contexts: int, dimensions: int) -> Column:
-    """Fit the projection on the context skills' own profiles, and apply it to any profile."""
 
-    def as_matrix(places: pd.Series, counts: pd.Series) -> np.ndarray:
-        matrix = np.zeros((len(places), contexts))
-        for row, met, times in zip(matrix, places, counts):
-            row[np.asarray(met) - 1] = times
-        return matrix
+def _information(items: DataFrame) -> DataFrame:
+    """Each ``item`` and ``context`` that meet more often than by chance. The ``weight`` grows with the evidence."""
+    pairs = materialize(frequent_pairs(items, min_count=1))
+    meetings = pairs.toDF("item", "context", "count").unionByName(pairs.toDF("context", "item", "count"))
+    totals, (total,) = materialize_with(meetings.groupBy("item").agg(F.sum("count").alias("all")), F.sum("all"))
+    for side in ("item", "context"):
+        meetings = join_lookup(meetings, totals.toDF(side, f"all_{side}"), [side])
+    surprise = F.log(F.col("count") / F.col("all_item") * (total or 0) / F.col("all_context"))
+    return meetings.where(surprise > 0).select("item", "context", (surprise * F.log1p("count")).alias("weight"))
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
-    def information(meetings: np.ndarray) -> np.ndarray:
-        return unit(np.log(np.maximum(meetings / meetings.sum(axis=1, keepdims=True) / chance, 1)))
+def _weighted_sums(rows: DataFrame, coordinate: str) -> DataFrame:
+    """Each item's weighted sum of rows, as a unit ``vector``. ``coordinate`` is SQL with a gap for the axis."""
+    sums = ", ".join(f"sum(weight * {coordinate.format(axis)})" for axis in range(DIMENSIONS))
+    length = F.expr("greatest(sqrt(aggregate(sums, 0D, (squares, value) -> squares + value * value)), 1e-300)")
+    vectors = rows.groupBy("item").agg(F.expr(f"array({sums}) AS sums"))
+    unit = F.zip_with("sums", F.array_repeat(length, DIMENSIONS), lambda value, divisor: value / divisor)
+    return vectors.select("item", unit.alias("vector"))
 
-    known = as_matrix(context_profiles.places, context_profiles.counts)
-    chance = (known.sum(axis=0) + 1) / (known.sum() + contexts)
-    profiles = information(known)
-    basis = np.linalg.eigh(profiles.T @ profiles)[1][:, -dimensions:]
 
-    @F.pandas_udf("array<double>")
-    def embed(places: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series(list(unit(information(as_matrix(places, counts)) @ basis)))
-
-    return embed("places", "counts")
-
-
-def skill_vectors(skills: DataFrame, folder: str, dimensions: int = 32, contexts: int = 256) -> DataFrame:
-    """Store and return the ``link_count`` and unit ``vector`` of each skill that meets a common one."""
+def skill_vectors(skills: DataFrame, folder: str) -> DataFrame:
+    """Store and return the ``link_count`` and unit ``vector`` of each skill that shares a list with another."""
     baskets = Baskets(skills)
-    commonest = F.broadcast(top_k(baskets.vocabulary.select("item"), ["item"], contexts))
-    nearby = baskets.items.join(commonest, "item").withColumnRenamed("item", "context")
-    profiles = materialize(
-        join_many([baskets.items, nearby], ["basket"])
-        .where(F.col("item") != F.col("context"))
-        .groupBy("item", "place")
-        .count()
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("place", "count")).alias("met"))
-        .select("item", F.col("met.place").alias("places"), F.col("met.count").alias("counts"))
-    )
-    vector = _embedding(profiles.join(commonest, "item", "left_semi").toPandas(), contexts, dimensions)
-    named = profiles.join(baskets.vocabulary, "item")
-    return store(named.select("skill", "link_count", vector.alias("vector")), f"{folder}/vectors")
-
-
-def skill_substitutes(vectors: DataFrame, k: int = 10, min_links: int = 5) -> DataFrame:
-    """Each skill's ``k`` closest substitutes among the skills that at least ``min_links`` links have."""
-    points = vectors.withColumnRenamed("skill", "id")
-    established = points.where(F.col("link_count") >= min_links)
-    closest = nearest_neighbours(points.drop("link_count"), established.drop("link_count"), k)
+    information = materialize(_information(baskets.items))
+    signs = baskets.vocabulary.select(F.col("item").alias("context"), F.xxhash64("skill").alias("signs"))
+    projected = _weighted_sums(join_lookup(information, signs, ["context"]), "(2 * getbit(signs, {}) - 1)")
+    contexts = materialize(projected.withColumnRenamed("item", "context"))
+    vectors = _weighted_sums(join_lookup(information, contexts, ["context"]), "vector[{}]")
+    return store(vectors.join(baskets.vocabulary, "item").select("skill", "link_count", "vector"), f"{folder}/vectors")
+
+
+def skill_substitutes(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """Each skill's ``k`` closest substitutes among all the others."""
+    points = vectors.select(F.col("skill").alias("id"), "vector")
+    closest = nearest_neighbours(points, points, k)
     return closest.select(F.col("id").alias("skill"), "place", F.col("neighbour").alias("substitute"), "similarity")

@@ -1,40 +1,32 @@
 """Job families: postings grouped by the skills they ask for, whatever their titles say."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.learning.features import skill_features
-from jobloom.learning.models import SEED, save_model
 from jobloom.operators.ranking import top_k_list
-from jobloom.plans.skill_sets import SkillSets
-from jobloom.schemas import LINK
+from jobloom.operators.set_clusters import SetClusters
+from jobloom.plans.skill_sets import link_skills
 from jobloom.sources.catalog import store
-from jobloom.workspace import materialize, materialize_with
+from jobloom.workspace import materialize
 
-LEADING_SKILLS = 10
+LEADING_ITEMS = 10
 
 
-def _describe_families(clustered: DataFrame) -> DataFrame:
-    counts = clustered.withColumn("skill", F.explode("skills")).groupBy("cluster_id", "skill").count()
-    leading = top_k_list(counts, "cluster_id", "skill", "count", LEADING_SKILLS, "leading_skills")
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("link_count"))
-    return sizes.join(leading, "cluster_id", "left")
+def leading_items(centres: DataFrame, name: str) -> DataFrame:
+    """Each ``cluster_id`` with an array of the items that most of its sets hold."""
+    counts = centres.select("item", F.posexplode("counts").alias("cluster_id", "count")).where(F.col("count") > 0)
+    return top_k_list(counts, "cluster_id", "item", "count", LEADING_ITEMS, name)
 
 
-def cluster_postings(skills: DataFrame, folder: str, families: int = 20, vocabulary_size: int = 1_000) -> DataFrame:
-    """Each link's job family, by k-means on which of the commonest skills it has.
+def cluster_postings(skills: DataFrame, folder: str, families: int = 20) -> DataFrame:
+    """Each link's job family, by k-means on all its skills.
 
-    ``folder`` gets the model and, under ``families``, each family's size and leading skills.
+    ``folder`` gets the ``model``, a table of each skill's links per family, and under ``families`` each
+    family's size and leading skills.
     """
-    sets = SkillSets(skills)
-    rows, vectorizer = skill_features(sets, sets.rows, vocabulary_size)
-    links, (link_total,) = materialize_with(rows, F.count("*"))
-    if not link_total:
-        return links.select(*LINK, "skill_count", F.lit(0).alias("cluster_id"))
-    k_means = KMeans(k=families, predictionCol="cluster_id", maxIter=12, seed=SEED)
-    model = save_model(Pipeline(stages=[vectorizer, k_means]).fit(links), folder)
-    clustered = materialize(model.transform(links).drop("features"))
-    store(_describe_families(clustered), f"{folder}/families")
-    return clustered.select(*LINK, "skill_count", "cluster_id")
+    clusters = SetClusters(materialize(link_skills(skills).toDF("set", "item")), families)
+    model = store(clusters.fit(), f"{folder}/model")
+    clustered = materialize(clusters.assign(model))
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("link_count"))
+    store(sizes.join(leading_items(model, "leading_skills"), "cluster_id", "left"), f"{folder}/families")
+    return clustered.selectExpr("set AS job_link", "int(size) AS skill_count", "cluster_id")

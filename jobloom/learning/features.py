@@ -1,13 +1,12 @@
-"""One row per link for the models, and the split into training and held-out links."""
+"""What the models see of a link, and the split into training and held-out links."""
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.text import words
 from jobloom.functions.times import parse_date
-from jobloom.plans.skill_sets import SkillSets, links_per_skill
 from jobloom.schemas import LINK
 
 # Links first seen on or after this day are kept out of training, to measure the models by.
@@ -20,23 +19,7 @@ def split_links(postings: DataFrame, held_out_from: date, *aggregates: Column) -
     return postings.dropna(subset="job_link").groupBy(*LINK).agg(held_out.alias("held_out"), *aggregates)
 
 
-def longest_title() -> Column:
-    """An aggregate: the most telling of a link's titles."""
-    return F.max(F.struct(F.length("job_title"), "job_title"))["job_title"].alias("job_title")
-
-
-def commonest_skills(sets: DataFrame, size: int) -> DataFrame:
-    """The ``size`` skills that are in most of the ``skills`` arrays."""
-    counts = links_per_skill(sets.select(F.explode("skills").alias("skill")))
-    return counts.orderBy(F.desc("link_count"), "skill").limit(size).select("skill")
-
-
-def skill_features(sets: SkillSets, known_from: DataFrame, size: int) -> tuple[DataFrame, CountVectorizerModel]:
-    """One row of ``skills`` per link, and the stage that turns those into a vector of ``features``.
-
-    The features are the ``size`` commonest skills of ``known_from``, which also bound a hot link's row.
-    """
-    vocabulary = [row.skill for row in commonest_skills(known_from, size).collect()]
-    # No skill is empty, so this stands in for an empty vocabulary, which Spark refuses.
-    stage = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="skills", outputCol="features")
-    return sets.gathered(lambda hot: hot.where(F.col("skill").isin(vocabulary))), stage
+def link_words(feed: DataFrame, column: str) -> DataFrame:
+    """One row per link and distinct ``word`` of all its values in a column."""
+    linked = feed.dropna(subset="job_link")
+    return linked.select(*LINK, F.explode(F.array_distinct(words(column))).alias("word")).distinct()

@@ -1,81 +1,110 @@
-"""Predicting a posting's level from its words and its position from its skills."""
+"""Predicting a posting's level from its words and its position from its skills.
+
+Both use naive Bayes with the model held as two tables and applied by joins, so that every token and
+every label counts, however many there are.
+"""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobloom.functions.literals import array_literal
-from jobloom.functions.text import words
-from jobloom.learning.features import longest_title, skill_features, split_links
-from jobloom.learning.models import report, save_model
-from jobloom.plans.links import longest_per_link
-from jobloom.plans.skill_sets import SkillSets
+from jobloom.learning.features import link_words, split_links
+from jobloom.learning.models import report
+from jobloom.operators.ranking import leader
+from jobloom.operators.skew import join_lookup
+from jobloom.plans.skill_sets import link_skills
 from jobloom.schemas import LINK
+from jobloom.sources.catalog import store
 from jobloom.workspace import materialize, materialize_with
 
-# The model holds a weight per label and hashed token, so these two bound its size.
-MAX_LABELS = 1_000
-TOKEN_BUCKETS = 1 << 13
+# Each token counts this much for every label before any link is seen.
+SMOOTHING = 0.1
+
 
+def _fixed(logarithm: Column) -> Column:
+    """Whole millionths add up to the same in any order, so equal tokens always give equal predictions."""
+    return (logarithm * 1_000_000).cast("bigint")
 
-def classify(examples: DataFrame, vectorizer: Transformer, folder: str) -> DataFrame:
-    """The examples that are ``held_out`` or lack an ``actual`` label, with a ``predicted`` one.
 
-    A naive Bayes model learns from the features of the other examples in one pass, and is saved in
-    ``folder`` with its held-out accuracy. Without any training label the prediction is null.
+class CountModel(NamedTuple):
+    """``weights`` says how much a ``token`` speaks for a ``label`` beyond what any token does, and has a row with a
+    null label for each known token. ``labels`` has each label's ``links``, ``prior`` and cost ``per_token``.
     """
-    examples = materialize(examples)
-    training = examples.where(~F.col("held_out")).dropna(subset="actual")
-    unseen = examples.where(F.col("held_out") | F.col("actual").isNull())
-    commonest = training.groupBy("actual").count().orderBy(F.desc("count"), "actual").limit(MAX_LABELS)
-    labels = [row.actual for row in commonest.collect()]
-    if not labels:
-        return unseen.withColumn("predicted", F.lit(None).cast("string"))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    pipeline = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1), naming])
-    indexed = training.withColumn("label", F.array_position(array_literal(labels, "string"), F.col("actual")) - 1)
-    model = save_model(pipeline.fit(indexed.where(F.col("label") >= 0)), folder)
+
+    weights: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CountModel":
+        """The model that ``train`` saved."""
+        return cls(*(spark.read.parquet(f"{folder}/model/{table}") for table in cls._fields))
+
+    @classmethod
+    def train(cls, tokens: DataFrame, labelled: DataFrame, folder: str) -> "CountModel":
+        """Count the ``token`` rows of the links that have a ``label``, and save the model in ``folder``."""
+        counts = materialize(join_lookup(tokens, labelled, LINK).groupBy("token", "label").count())
+        known = counts.select("token").distinct()
+        weights = counts.select("token", "label", _fixed(F.log1p(F.col("count") / SMOOTHING)).alias("weight"))
+        store(weights.union(known.select("token", F.lit(None), F.lit(1))), f"{folder}/model/weights")
+        sizes = labelled.groupBy("label").agg(F.count("*").alias("links"))
+        sizes = sizes.join(counts.groupBy("label").agg(F.sum("count").alias("tokens")), "label", "left").fillna(0)
+        per_token = -F.log(F.col("tokens") / SMOOTHING + max(known.count(), 1))
+        labels = sizes.withColumns({"prior": _fixed(F.log("links")), "per_token": _fixed(per_token)})
+        store(labels.drop("tokens"), f"{folder}/model/labels")
+        return cls.load(tokens.sparkSession, folder)
+
+    def predict(self, tokens: DataFrame) -> DataFrame:
+        """For each link with a known token, the likeliest ``predicted`` label of those seen with any of its tokens."""
+        sums = join_lookup(tokens, self.weights, ["token"]).groupBy(*LINK, "label").agg(F.sum("weight").alias("sum"))
+        known = F.max(F.when(F.col("label").isNull(), F.col("sum"))).over(Window.partitionBy(*LINK))
+        scores = join_lookup(materialize(sums.withColumn("known", known)), self.labels, ["label"])
+        scores = scores.withColumn("score", F.col("prior") + F.col("known") * F.col("per_token") + F.col("sum"))
+        return scores.groupBy(*LINK).agg(leader("label", "score").alias("predicted"))
+
+
+def classify(links: DataFrame, tokens: DataFrame, folder: str) -> DataFrame:
+    """The links that are ``held_out`` or lack an ``actual`` label, with a ``predicted`` one.
+
+    The model learns from the stored ``tokens`` of the other links, and is saved in ``folder`` with its held-out
+    accuracy. A link without a known token gets the commonest label, or null if no training link has one.
+    """
+    links = materialize(links)
+    training = links.where(~F.col("held_out")).select(*LINK, F.col("actual").alias("label")).dropna()
+    unseen = links.where(F.col("held_out") | F.col("actual").isNull())
+    model = CountModel.train(tokens, training, folder)
+    commonest = F.lit(model.labels.agg(leader("label", "links")).first()[0]).cast("string")
+    predicted = model.predict(materialize(join_lookup(tokens, unseen, LINK, "left_semi")))
+    predictions = unseen.join(predicted, "job_link", "left").withColumn("predicted", F.coalesce("predicted", commonest))
     metrics = {
         "held_out_links": F.count("actual"),
         "accuracy": F.avg((F.col("predicted") == F.col("actual")).cast("int")),
-        "commonest_label_accuracy": F.avg((F.col("actual") == labels[0]).cast("int")),
+        "commonest_label_accuracy": F.avg((F.col("actual") == commonest).cast("int")),
     }
-    predictions = model.transform(unseen).select(*LINK, "held_out", "actual", "predicted")
     scored, values = materialize_with(predictions, *metrics.values())
-    report(examples.sparkSession, folder, dict(zip(metrics, values)))
+    report(links.sparkSession, folder, dict(zip(metrics, values)))
     return scored
 
 
 def predict_job_level(postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str) -> DataFrame:
-    """The level that the title and text suggest, for each link that is held out or has none."""
-    links = split_links(postings, held_out_from, F.min("job_level").alias("actual"), longest_title())
-    # Upper case keeps the words of the title apart from the same words in the text.
-    tokens = F.concat(F.transform(words("job_title"), lambda word: F.upper(word)), words("job_summary"))
-    examples = (
-        links.join(longest_per_link(summaries, "job_summary").hint("merge"), "job_link", "left")
-        .fillna("", subset=["job_title", "job_summary"])
-        .select(*LINK, "held_out", "actual", F.array_distinct(tokens).alias("tokens"))
-    )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
-    return classify(examples, hashing, folder).select(
+    """The level that all its titles and texts suggest, for each link that is held out or has none."""
+    links = split_links(postings, held_out_from, F.min("job_level").alias("actual"))
+    in_titles = link_words(postings, "job_title").withColumn("word", F.concat(F.lit("title "), "word"))
+    tokens = materialize(in_titles.union(link_words(summaries, "job_summary")).toDF(*LINK, "token"))
+    return classify(links, tokens, folder).select(
         *LINK, F.col("actual").alias("actual_level"), F.col("predicted").alias("predicted_level")
     )
 
 
-def classify_position(
-    postings: DataFrame, skills: DataFrame, held_out_from: date, folder: str, vocabulary_size: int = 1_000
-) -> DataFrame:
+def classify_position(postings: DataFrame, skills: DataFrame, held_out_from: date, folder: str) -> DataFrame:
     """The position that the skills point to, for each held-out link that has skills."""
     links = split_links(postings, held_out_from, F.min("search_position").alias("actual"))
-    sets = SkillSets(skills)
-    trained_on = sets.attach(links.where(~F.col("held_out")).select(*LINK), one_per_link=True)
-    rows, vectorizer = skill_features(sets, trained_on, vocabulary_size)
+    tokens = materialize(link_skills(skills).toDF(*LINK, "token"))
+    skilled = tokens.select(*LINK, F.lit(True).alias("skilled")).distinct()
+    links = links.join(skilled.hint("merge"), "job_link", "left").where(F.col("skilled") | ~F.col("held_out"))
     return (
-        classify(links.join(rows.hint("merge"), "job_link"), vectorizer, folder)
+        classify(links, tokens, folder)
         .where("held_out")
         .select(*LINK, F.col("actual").alias("actual_position"), F.col("predicted").alias("predicted_position"))
     )

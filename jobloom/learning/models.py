@@ -11,8 +11,6 @@ from jobloom.sources import storage
 
 log = logging.getLogger(__name__)
 
-SEED = 7
-
 
 def load_model(folder: str) -> PipelineModel:
     """The model that a job saved in its output folder."""

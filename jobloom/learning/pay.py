@@ -1,65 +1,79 @@
 """Estimating yearly pay for every posting, including the many that state none."""
 
+import logging
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.pay import HOURS_PER_YEAR
 from jobloom.functions.text import words
-from jobloom.learning.features import longest_title, split_links
+from jobloom.learning.features import split_links
 from jobloom.learning.models import report, save_model
+from jobloom.operators.skew import join_lookup
 from jobloom.plans.links import link_pay
 from jobloom.schemas import LINK
 from jobloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("job_level", "job_type", "search_position", "search_country")
 
-# Pay this many times above or below the median has the wrong unit and must not be learnt from.
-PLAUSIBLE_RATIO = 20
+# Every trait value and title word is hashed to one of this many weights.
+HASHED_WEIGHTS = 1 << 18
+# Far more iterations than the regression takes to converge. Reaching them is an error.
+MAX_ITERATIONS = 1_000
 
 # What is predicted when no training link states any pay.
 FALLBACK_PAY = 50_000.0
 
 
-def predict_pay(
-    postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str, vocabulary_size: int = 512
-) -> DataFrame:
-    """Each link's stated pay, if any, beside the pay predicted from its title and traits.
+def _log_in_right_unit(pay: Column, median: float) -> Column:
+    """The logarithm of the pay. A wage stated per year or a salary per hour is far from the median, and put right."""
+    hours = math.log(HOURS_PER_YEAR)
+    return F.log(pay) - hours * F.round((F.log(pay) - math.log(median)) / hours)
 
-    Level, position and country each scale pay by a factor, so the model is a ridge regression on its
-    logarithm. It is solved in one pass and saved in ``folder`` with its held-out error.
-    """
-    links = split_links(postings, held_out_from, longest_title(), *[F.min(name).alias(name) for name in TRAITS])
-    traits = F.array([F.concat_ws("=", F.lit(name), name) for name in TRAITS])
-    pay = F.col("stated_pay")
-    examples = materialize(
-        links.join(link_pay(summaries).hint("merge"), "job_link", "left").select(
-            *LINK,
-            "held_out",
-            F.col("pay").alias("stated_pay"),
-            F.concat(traits, words(F.coalesce("job_title", F.lit("")))).alias("tokens"),
-        )
-    )
-    training = examples.where(~F.col("held_out") & (pay > 0) & (pay < float("inf")))
-    median = training.agg(F.percentile_approx(pay, 0.5)).first()[0]
+
+def _fit(examples: DataFrame, median: float | None) -> PipelineModel:
     if median is None:
-        return examples.drop("tokens").withColumn("predicted_pay", F.lit(FALLBACK_PAY))
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, binary=True),
-            LinearRegression(solver="normal", regParam=0.01),
-        ]
+        log.warning("no training link states any pay, so every link is given %.0f", FALLBACK_PAY)
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, ln({FALLBACK_PAY}) AS prediction FROM __THIS__")])
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WEIGHTS, binary=True)
+    regression = LinearRegression(
+        weightCol="share", regParam=0.001, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    plausible = training.where(pay.between(median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO))
-    model = save_model(pipeline.fit(plausible.withColumn("label", F.log(pay))), folder)
-    scored = model.transform(examples).select(*LINK, "held_out", pay, F.exp("prediction").alias("predicted_pay"))
+    labelled = examples.withColumn("label", _log_in_right_unit(F.col("stated_pay"), median))
+    model = Pipeline(stages=[hashing, regression]).fit(labelled)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the pay model has not converged after {MAX_ITERATIONS} iterations")
+    return model
+
+
+def predict_pay(postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str) -> DataFrame:
+    """Each link's stated pay, if any, beside the pay predicted from its titles and traits.
+
+    Level, position and country each scale pay by a factor, so the model is a ridge regression on its logarithm.
+    All rows of a link take part, and together weigh as one. It is saved in ``folder`` with its held-out error.
+    """
+    pay = F.col("stated_pay")
+    links = split_links(postings, held_out_from, (1 / F.count("*")).alias("share"))
+    links = materialize(links.join(link_pay(summaries).toDF(*LINK, "stated_pay").hint("merge"), "job_link", "left"))
+    traits = F.array([F.concat_ws("=", F.lit(name), name) for name in TRAITS])
+    rows = postings.select(*LINK, F.concat(traits, words(F.coalesce("job_title", F.lit("")))).alias("tokens"))
+    examples = materialize(join_lookup(rows, links, LINK))
+    trains = ~F.col("held_out") & (pay > 0) & (pay < math.inf)
+    count, median = links.where(trains).agg(F.count("*"), F.percentile_approx(pay, 0.5)).first()
+    model = save_model(_fit(examples.where(trains), median), folder)
+    scored = model.transform(examples).groupBy(*LINK, "held_out", pay)
+    scored = materialize(scored.agg(F.exp(F.avg("prediction")).alias("predicted_pay")))
     metrics = scored.where("held_out").agg(
         F.count(pay).alias("held_out_links"),
         F.percentile_approx(F.abs(pay - F.col("predicted_pay")), 0.5).alias("median_error"),
-        F.percentile_approx(F.abs(pay - median), 0.5).alias("training_median_error"),
+        F.percentile_approx(F.abs(pay - F.lit(median)), 0.5).alias("training_median_error"),
     )
-    report(postings.sparkSession, folder, metrics.first().asDict())
+    report(postings.sparkSession, folder, {"training_links": count} | metrics.first().asDict())
     return scored

@@ -1,7 +1,7 @@
 """Suggesting skills from a posting's title and text.
 
-A cue is something that a posting shows: a word of its title, a skill named in its text, or merely
-that it is a posting. The model is a table of the chance that a link with a cue has a skill.
+A cue is something that a posting shows: a word of any of its titles, a skill named in any of its texts,
+or merely that it is a posting. The model is a table of the chance that a link with a cue has a skill.
 """
 
 from datetime import date
@@ -9,13 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import words
-from jobloom.learning.features import commonest_skills, longest_title, split_links
+from jobloom.learning.features import link_words, split_links
 from jobloom.learning.models import report
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.skew import join_lookup
 from jobloom.operators.text_joins import phrase_join
-from jobloom.plans.links import longest_per_link
 from jobloom.plans.skill_sets import SkillSets, skill_demand
 from jobloom.schemas import LINK
 from jobloom.sources.catalog import store
@@ -28,11 +26,11 @@ ANY_POSTING = ""
 PRIOR_LINKS = 5
 
 
-def _cues(links: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    shown = F.array_union(words(F.coalesce("job_title", F.lit(""))), F.array(F.lit(ANY_POSTING)))
-    named = phrase_join(longest_per_link(summaries, "job_summary"), vocabulary)
-    mentions = named.join(links.hint("merge"), "job_link").select(*LINK, "held_out", F.concat(F.lit("names "), "skill"))
-    return links.select(*LINK, "held_out", F.explode(shown).alias("cue")).union(mentions)
+def _cues(links: DataFrame, postings: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    texts = summaries.distinct().select(*LINK, F.xxhash64("job_summary").alias("text_hash"), "job_summary")
+    mentions = phrase_join(texts, vocabulary).select(*LINK, F.concat(F.lit("names "), "skill")).distinct()
+    shown = materialize(link_words(postings, "job_title").union(mentions).toDF(*LINK, "cue"))
+    return join_lookup(shown, links, LINK).unionByName(links.withColumn("cue", F.lit(ANY_POSTING)))
 
 
 def train(cues: DataFrame, skills: DataFrame, k: int) -> DataFrame:
@@ -58,17 +56,16 @@ def suggest_skills(
     held_out_from: date,
     folder: str,
     k: int = 10,
-    vocabulary_size: int = 5_000,
 ) -> DataFrame:
     """``k`` skills for each link that is held out or has none.
 
     The model is saved in ``folder`` with its held-out hits and those of the commonest skills.
     """
     held_out = F.col("held_out")
-    links = materialize(split_links(postings, held_out_from, longest_title()))
-    owned = materialize(SkillSets(skills).attach(links.drop("job_title"), one_per_link=True))
-    vocabulary = store(commonest_skills(owned.where(~held_out), vocabulary_size), f"{folder}/vocabulary")
-    cues = materialize(_cues(links, summaries, vocabulary))
+    links = materialize(split_links(postings, held_out_from))
+    owned = materialize(SkillSets(skills).attach(links, one_per_link=True))
+    known = owned.where(~held_out).select(F.explode("skills").alias("skill")).distinct()
+    cues = materialize(_cues(links, postings, summaries, store(known, f"{folder}/vocabulary")))
     model = store(train(cues.where(~held_out), skills, k), f"{folder}/model")
 
     trained_on = owned.where(~held_out & F.col("head"))

@@ -1,64 +1,49 @@
-"""The themes of the advert texts, found by latent Dirichlet allocation."""
+"""The themes of the advert texts.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Texts are clustered by their telling words, in full passes over all texts and words. Each word then
+belongs to the themes in proportion to the texts that use it there, and a text is the average of its words.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import words
-from jobloom.learning.models import SEED, save_model
-from jobloom.plans.links import longest_per_link
+from jobloom.learning.families import leading_items
+from jobloom.learning.features import link_words
+from jobloom.operators.set_clusters import SetClusters
+from jobloom.operators.skew import join_lookup
 from jobloom.schemas import LINK
-from jobloom.workspace import materialize_with
-
-LEADING_WORDS = 10
+from jobloom.sources.catalog import store
+from jobloom.workspace import materialize, materialize_with
 
 # Words in more than this share of the texts are boilerplate and say nothing about a theme.
 BOILERPLATE_SHARE = 0.1
 
-# The model is fitted online, in this many batches of a share of the texts, or of enough texts.
-BATCHES = 20
-BATCH_SHARE = 0.02
-MIN_BATCH_TEXTS = 1_000
-
 
-def _vocabulary(texts: DataFrame, total: int, size: int) -> list[str]:
-    """The commonest words that are neither numbers, stop words nor, unless all are, boilerplate."""
-    word = F.col("word")
+def _telling_words(summaries: DataFrame, total: int) -> DataFrame:
+    """Each link's words that are neither numbers, stop words nor boilerplate."""
     stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy(word)
-        .count()
-        .where(~word.rlike(rf"\A(?:\d+|{stop_words})\z"))
-        .withColumn("boilerplate", F.col("count") > BOILERPLATE_SHARE * total)
-        .orderBy("boilerplate", F.desc("count"), word)
-        .limit(size)
-        .collect()
-    )
-    return [row.word for row in commonest if row.boilerplate == commonest[0].boilerplate]
+    used = materialize(link_words(summaries, "job_summary").toDF(*LINK, "item"))
+    counts = used.groupBy("item").count()
+    empty = F.col("item").rlike(rf"\A(?:\d+|{stop_words})\z") | (F.col("count") > max(BOILERPLATE_SHARE * total, 1))
+    return join_lookup(used, materialize(counts.where(empty)), ["item"], "left_anti").select(*LINK, "item")
 
 
-def summary_topics(summaries: DataFrame, folder: str, topics: int = 10, vocabulary_size: int = 1_000) -> DataFrame:
-    """Each link's ``weight`` in every theme of the longest summaries, with the theme's leading words.
+def summary_topics(summaries: DataFrame, folder: str, topics: int = 10) -> DataFrame:
+    """Each link's ``weight`` in every theme of the summaries, with the theme's leading words.
 
-    A link's weights add up to 1, and are even if its text has no telling word. ``folder`` gets the model.
+    A link's weights add up to 1, and are even if its texts have no telling word. ``folder`` gets the ``model``, a
+    table of each word's texts per theme.
     """
-    documents = longest_per_link(summaries, "job_summary").select(*LINK, words("job_summary").alias("words"))
-    texts, (total,) = materialize_with(documents, F.count("*"))
-    vocabulary = _vocabulary(texts, total, vocabulary_size)
-    described, mix = [""] * topics, F.array_repeat(F.lit(1 / topics), topics)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        share = min(max(BATCH_SHARE, MIN_BATCH_TEXTS / total), 1.0)
-        allocation = LDA(k=topics, maxIter=BATCHES, subsamplingRate=share, learningOffset=1.0, seed=SEED)
-        themes = allocation.fit(counter.transform(texts))
-        texts = save_model(PipelineModel([counter, themes]), folder).transform(texts)
-        for topic, indices, _ in themes.describeTopics(LEADING_WORDS).collect():
-            described[topic] = ",".join(vocabulary[index] for index in indices)
-        texts = texts.withColumn("learnt", vector_to_array("topicDistribution"))
-        mix = F.when(F.array_max("learnt") > 0, F.col("learnt")).otherwise(mix)
-    weights = texts.select(*LINK, F.posexplode(mix).alias("topic_id", "weight"))
-    return weights.select(*LINK, "topic_id", F.lit(described)[F.col("topic_id")].alias("topic_words"), "weight")
+    links, (total,) = materialize_with(summaries.dropna().select(*LINK).distinct(), F.count("*"))
+    telling = materialize(_telling_words(summaries, total))
+    model = store(SetClusters(telling.toDF("set", "item"), topics).fit(), f"{folder}/model")
+    leading = dict(leading_items(model, "words").collect())
+    described = F.lit([",".join(leading.get(topic, ())) for topic in range(topics)])
+
+    uses = model.withColumn("uses", F.expr("aggregate(counts, 0L, (so_far, count) -> so_far + count)"))
+    shares = F.array(*(F.avg(F.col("counts")[topic] / F.col("uses")) for topic in range(topics)))
+    mixes = join_lookup(telling, uses, ["item"]).groupBy(*LINK).agg(shares.alias("mix"))
+    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
+    weights = links.join(mixes, "job_link", "left").select(*LINK, F.posexplode(mix).alias("topic_id", "weight"))
+    return weights.select(*LINK, "topic_id", described[F.col("topic_id")].alias("topic_words"), "weight")

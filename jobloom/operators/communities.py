@@ -12,6 +12,10 @@ from jobloom.workspace import materialize_with
 
 # However often sweeps fail, at least one node in this many gets to move.
 MAX_THINNING = 8
+# The communities have settled when this many sweeps in a row have together gained too little.
+PATIENCE = 8
+# Far more sweeps than that takes. Reaching them is an error.
+MAX_SWEEPS = 500
 
 
 def _best_moves(arcs: DataFrame, nodes: DataFrame, total: int, uphill: bool) -> DataFrame:
@@ -43,11 +47,12 @@ def _best_moves(arcs: DataFrame, nodes: DataFrame, total: int, uphill: bool) ->
     )
 
 
-def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.003) -> DataFrame:
     """Each ``node`` of the stored edges ``a``-``b`` with its ``strength`` and ``community``.
 
     Moves made at the same time can undo one another. A sweep that lowers the modularity is therefore
-    taken back and repeated with half as many nodes moving. In the end a community that has fallen
+    taken back and repeated with half as many nodes moving. Sweeps end when the moves that are left promise
+    less than ``min_gain``, or keep failing to deliver it. Then a community that has fallen
     apart is split into its connected parts, and each is named after its first node.
     """
     one_way = edges.select("a", "b", "weight").toDF("node", "other", "weight")
@@ -58,8 +63,11 @@ def communities(edges: DataFrame, min_gain: float = 0.003, max_sweeps: int = 20)
     arcs = both_ways.union(nodes.select("node", "node", F.lit(0)))
 
     trial = settled = nodes.withColumn("community", F.col("node"))
-    modularity, one_in = -1.0, 1
-    for sweep in range(max_sweeps if total else 0):
+    modularity, one_in, history = -1.0, 1, []
+    while total and (len(history) < PATIENCE or modularity - history[-PATIENCE] >= min_gain):
+        if (sweep := len(history)) == MAX_SWEEPS:
+            raise RuntimeError(f"the communities have not settled after {MAX_SWEEPS} sweeps")
+        history.append(modularity)
         moves, (reached, potential) = materialize_with(
             _best_moves(arcs, trial, total, uphill=sweep == 0), F.sum("contribution"), F.sum("potential")
         )

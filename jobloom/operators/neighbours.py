@@ -8,31 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import top_k_per_group
+from jobloom.operators.skew import join_lookup
 from jobloom.workspace import materialize
 
-MAX_CELLS = 4_096
+# Vectors are compared with the pivots this many at a time.
+_BLOCK_VECTORS = 512
 
 
 def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
     @F.pandas_udf("array<int>")
     def nearest(vectors: pd.Series) -> pd.Series:
-        order = np.argpartition(-np.stack(vectors) @ pivots.T, count - 1, axis=1)
-        return pd.Series(list(order[:, :count].astype("int32")))
+        blocks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _BLOCK_VECTORS))
+        cells = [np.argpartition(-block @ pivots.T, count - 1, axis=1)[:, :count].astype("int32") for block in blocks]
+        return pd.Series(list(np.concatenate(cells)))
 
     return F.explode(nearest("vector"))
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, cell_size: int = 1_024, probes: int = 4
+    queries: DataFrame, candidates: DataFrame, k: int, cell_size: int = 1_024, probes: int = 12
 ) -> DataFrame:
     """For each query ``id``, the ``k`` other candidates with the greatest cosine ``similarity``.
 
-    Both stored frames have a string ``id`` and a unit ``vector``. Candidates belong to the cell of the
-    nearest of some pivots, and a query looks into its ``probes`` nearest cells, so a neighbour is
-    occasionally missed. A crowded cell is cut into tiles of about ``cell_size`` on both sides.
+    Both stored frames have a string ``id`` and a unit ``vector``. Of ``n`` candidates, the square root of ``n`` are
+    pivots, and each candidate belongs to the cell of its nearest pivot. A query looks into its ``probes`` nearest
+    cells, so a neighbour is occasionally missed. A crowded cell is cut into tiles of about ``cell_size`` on both sides.
     """
     schema = "id string, neighbour string, similarity double"
-    cells = min(math.ceil(candidates.count() / cell_size), MAX_CELLS)
+    cells = math.ceil(math.sqrt(candidates.count()))
     if not cells:
         return queries.sparkSession.createDataFrame([], f"{schema}, place int")
     pivots = np.array([row.vector for row in candidates.orderBy(F.xxhash64("id")).limit(cells).collect()])
@@ -42,10 +45,10 @@ def nearest_neighbours(
     def tile_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias(name))
 
-    grid = F.broadcast(tile_counts(asking, "row").join(tile_counts(offered, "column"), "cell"))
+    grid = materialize(tile_counts(asking, "row").join(tile_counts(offered, "column"), "cell"))
 
     def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+        placed = join_lookup(rows, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return copied.groupBy("cell", "row", "column")
 

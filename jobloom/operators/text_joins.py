@@ -5,99 +5,58 @@ are taken apart the same way and meet only the needles anchored on their parts,
 full test runs on those pairs alone, so no match is lost.
 """
 
-from collections.abc import Iterator
-from importlib.util import find_spec
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.literals import array_literal
 from jobloom.functions.text import WORD_CHARACTERS, contains_pattern, substrings, words
 from jobloom.operators.skew import join_lookup
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 # Anchor lengths, longest first. A pattern uses the longest that fits between its wildcards, so one
 # of nothing but wildcards is anchored on the empty text.
 _ANCHOR_LENGTHS = (8, 3, 1, 0)
 
-# Phrases of up to this many characters in all are sent to every task.
-MAX_DICTIONARY_CHARACTERS = 4_000_000
 
-
-def _anchor_join(parts: DataFrame, needles: DataFrame, anchors: Column) -> DataFrame:
-    """Pair each needle with the ``_anchor`` rows of the anchor that fewest other needles share."""
+def _anchored(needles: DataFrame, anchors: Column, on: Sequence[str] = ()) -> DataFrame:
+    """Each needle with the ``_anchor`` that fewest other needles share."""
     options = needles.withColumn("_anchor", F.explode(F.array_distinct(anchors)))
-    sharers = options.groupBy("_anchor").agg(F.count("*").alias("_sharers"))
-    anchored = materialize(
-        join_lookup(options, sharers, ["_anchor"])
+    sharers = options.groupBy(*on, "_anchor").agg(F.count("*").alias("_sharers"))
+    return (
+        join_lookup(options, sharers, [*on, "_anchor"])
         .groupBy(needles.columns)
         .agg(F.min(F.struct("_sharers", "_anchor"))["_anchor"].alias("_anchor"))
     )
-    return join_lookup(parts, anchored, ["_anchor"])
 
 
-def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
-    """The pairs of rows in which ``text`` contains ``pattern``, wildcards allowed.
+def pattern_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str, on: Sequence[str] = ()) -> DataFrame:
+    """The pairs of rows that agree ``on`` some columns and in which ``text`` contains ``pattern``, wildcards allowed.
 
-    ``patterns`` must be distinct rows. Nulls match nothing.
+    ``patterns`` must be distinct rows. Nulls match nothing. A text is cut only into anchors of the lengths that
+    its own patterns use, and not at all if it has none.
     """
-    usable = [F.when(F.col(pattern).rlike(f"[^%_]{{{length}}}"), length) for length in _ANCHOR_LENGTHS]
-    needles = patterns.withColumn("_anchor_length", F.coalesce(*usable))
-    anchors = F.filter(substrings(pattern, F.col("_anchor_length")), lambda part: ~part.rlike("[%_]"))
-
     length = F.col("_length")
+    usable = [F.when(F.col(pattern).rlike(f"[^%_]{{{size}}}"), size) for size in _ANCHOR_LENGTHS]
+    anchors = F.filter(substrings(pattern, length), lambda part: ~part.rlike("[%_]"))
+    needles, (lengths,) = materialize_with(
+        _anchored(patterns.withColumn("_length", F.coalesce(*usable)), anchors, on), F.collect_set(length)
+    )
+    if on:
+        wanted = join_lookup(texts, needles.select(*on, length).distinct(), on)
+    else:
+        wanted = texts.withColumn("_length", F.explode(array_literal(list(lengths), "int")))
     last_start = F.when(length > 0, F.length(text) - length + 1).otherwise(1)
     parts = (
-        texts.withColumn("_length", F.explode(F.lit(list(_ANCHOR_LENGTHS))))
-        .where(F.length(text) >= length)
+        wanted.where(F.length(text) >= length)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("_anchor", F.substr(text, "_start", length))
     )
-    pairs = _anchor_join(parts, needles, anchors)
+    pairs = join_lookup(parts, needles.drop("_length"), [*on, "_anchor"])
     # A text that holds the anchor several times is tested at the first.
     matches = F.when(F.position("_anchor", text) != F.col("_start"), False).otherwise(contains_pattern(text, pattern))
-    return pairs.where(matches).select(*texts.columns, *patterns.columns)
-
-
-def phrase_join(texts: DataFrame, phrases: DataFrame, max_characters: int = MAX_DICTIONARY_CHARACTERS) -> DataFrame:
-    """A text's key with each phrase that has no letter or digit next to it in the lower-cased text.
-
-    ``texts`` has a unique key and a text. ``phrases`` is a stored column of distinct, non-empty phrases
-    in lower case. While they are few enough, each task scans its texts with an Aho-Corasick automaton
-    and nothing is shuffled. Beyond that, or without pyahocorasick, they are joined by anchors.
-    """
-    (key, text), (phrase,) = texts.columns, phrases.columns
-    lowered = texts.dropna().select(key, F.lower(text).alias(text))
-    characters = phrases.agg(F.sum(F.length(phrase))).first()[0]
-    if characters and characters <= max_characters and find_spec("ahocorasick"):
-        return _scan_for_phrases(lowered, phrases)
-    return _join_on_word_pairs(lowered, phrases)
-
-
-def _scan_for_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    names = [texts.columns[0], *phrases.columns]
-    dictionary = texts.sparkSession.sparkContext.broadcast([phrase for (phrase,) in phrases.collect()])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for phrase in dictionary.value:
-            automaton.add_word(phrase, phrase)
-        automaton.make_automaton()
-
-        def standing_free(padded: str) -> Iterator[str]:
-            for end, phrase in automaton.iter(padded, 1, len(padded) - 1):
-                before, after = padded[end - len(phrase)], padded[end + 1]
-                if not (before.isalpha() or after.isalpha() or before.isdecimal() or after.isdecimal()):
-                    yield phrase
-
-        for batch in batches:
-            found = [list(set(standing_free(f" {text} "))) for text in batch[1].to_pylist()]
-            lists = pa.array(found, pa.list_(pa.string()))
-            yield pa.record_batch([batch[0].take(lists.value_parent_indices()), lists.flatten()], names)
-
-    return texts.mapInArrow(scan, texts.schema[:1].add(phrases.schema[0]))
+    return pairs.where(matches).select(*dict.fromkeys([*texts.columns, *patterns.columns]))
 
 
 def _mark_edges(lower_case: str) -> Column:
@@ -120,16 +79,22 @@ def _pair_hashes(hashes: Column) -> Column:
     return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
 
-def _join_on_word_pairs(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Anchor phrases on two neighbouring words. Only a text's key travels with its anchors."""
-    (key, text), (phrase,) = texts.columns, phrases.columns
+def phrase_join(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """A text's key with each phrase that has no letter or digit next to it in the lower-cased text.
+
+    ``texts`` has the columns of a unique key and then a text. ``phrases`` is a stored column of distinct, non-empty
+    phrases in lower case. They are anchored on two neighbouring words, and only a text's key travels with its anchors.
+    """
+    (*key, text), (phrase,) = texts.columns, phrases.columns
+    texts = materialize(texts.dropna().withColumn(text, F.lower(text)))
     wordless, own = F.array(F.lit(0).cast("long")), _word_hashes(phrase)
     anchors = F.when(F.size(own) > 1, _pair_hashes(own)).when(F.size(own) == 1, own).otherwise(wordless)
+    needles = materialize(_anchored(phrases.withColumn("_phrase", _mark_edges(phrase)), anchors))
     offered = F.array_distinct(F.concat("_words", _pair_hashes(F.col("_words")), wordless))
-    parts = texts.withColumn("_words", _word_hashes(text)).select(key, F.explode(offered).alias("_anchor"))
+    parts = texts.withColumn("_words", _word_hashes(text)).select(*key, F.explode(offered).alias("_anchor"))
     return (
-        _anchor_join(parts, phrases.withColumn("_phrase", _mark_edges(phrase)), anchors)
-        .join(texts.select(key, _mark_edges(text).alias("_text")).hint("merge"), key)
+        join_lookup(parts, needles, ["_anchor"])
+        .join(texts.select(*key, _mark_edges(text).alias("_text")).hint("merge"), key)
         .where(F.contains("_text", "_phrase"))
-        .select(key, phrase)
+        .select(*key, phrase)
     )

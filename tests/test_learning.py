@@ -4,11 +4,14 @@ import json
 from collections import Counter, defaultdict
 from statistics import mean, median
 
+import numpy as np
 import pytest
 
 from jobloom.learning import jobs as learning
 from jobloom.learning.features import HELD_OUT_FROM
+from jobloom.learning.labels import CountModel
 from jobloom.learning.models import load_model
+from jobloom.operators import set_clusters
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, sample_dir, write_tables
 
@@ -33,7 +36,7 @@ def test_levels_beat_the_commonest_label(spark, sample, tmp_path):
     metrics = json.loads((tmp_path / "metrics.json").read_text())
     assert metrics["accuracy"] == pytest.approx(accuracy)
     assert accuracy >= metrics["commonest_label_accuracy"] + 0.25
-    assert load_model(str(tmp_path)).stages
+    assert CountModel.load(spark, str(tmp_path)).labels.count() >= 4
 
 
 def test_every_held_out_or_unlabelled_link_gets_a_level_that_its_own_label_cannot_sway(spark, odd_dir, tmp_path):
@@ -63,12 +66,34 @@ def test_every_held_out_link_with_skills_gets_a_position(spark, odd_dir, large_s
     assert {row[2] for row in rows} <= set(actual.values())
 
 
-def test_without_training_links_the_models_still_answer(spark, tmp_path):
+def test_without_training_links_the_models_still_answer(spark, tmp_path, caplog):
     posting = {"job_link": "a", "first_seen": "2024-03-01", "job_level": "Lead", "search_position": "Cook"}
     data_dir = write_tables(tmp_path, postings=[posting], posting_skills=[("a", "Soup")])
     assert rows_of(learning.predict_job_level(spark, data_dir)) == [("a", "Lead", None)]
     assert rows_of(learning.classify_position(spark, data_dir)) == [("a", "Cook", None)]
-    assert learning.predict_pay(spark, data_dir).first().predicted_pay > 0
+    assert learning.predict_pay(spark, data_dir, output=str(tmp_path / "pay")).first().predicted_pay > 0
+    assert "no training link states any pay" in caplog.text
+    assert json.loads((tmp_path / "pay" / "metrics.json").read_text())["training_links"] == 0
+    assert load_model(str(tmp_path / "pay")).stages
+
+
+def test_the_rarest_of_over_a_thousand_positions_is_recognised_by_its_own_skill(spark, tmp_path):
+    trades = [f"trade {number}" for number in range(1_200)] * 2 + ["welding"]
+    postings = [{"job_link": str(link), "search_position": trade} for link, trade in enumerate(trades)]
+    skills = [(str(link), f"teamwork,{trade}") for link, trade in enumerate([*trades, "welding"])]
+    newcomer = {"job_link": str(len(trades)), "first_seen": "2024-03-01"}
+    data_dir = write_tables(tmp_path, postings=[*postings, newcomer], posting_skills=skills)
+    assert learning.classify_position(spark, data_dir).first().predicted_position == "welding"
+
+
+def test_every_title_and_text_of_a_link_is_heard(spark, tmp_path):
+    postings = [{"job_link": link, "job_level": "Entry", "job_title": "junior"} for link in "ab"]
+    postings += [{"job_link": "c", "job_level": "Lead", "job_title": "head"}]
+    unseen = [("by title", "head"), ("by title", "a longer title"), ("by text", None)]
+    postings += [{"job_link": link, "job_title": title} for link, title in unseen]
+    summaries = [("c", "manage"), ("by text", "manage"), ("by text", "a longer text")]
+    levels = learning.predict_job_level(spark, write_tables(tmp_path, postings=postings, posting_summaries=summaries))
+    assert_same_rows(levels, [("by title", None, "Lead"), ("by text", None, "Lead")])
 
 
 def test_a_single_training_link_is_enough(spark, tmp_path):
@@ -149,6 +174,23 @@ def test_skills_that_keep_the_same_company_are_substitutes(spark, tmp_path, larg
     assert {row[2] for row in found if row[0] == "soup"} == {"knives", "hygiene", "baking", "pastry"}
 
 
+def test_every_skill_that_shares_a_list_gets_substitutes_and_few_close_ones_are_missed(spark, sample, tmp_path):
+    found = defaultdict(list)
+    for skill, _, _, similarity in rows_of(learning.skill_embeddings(spark, sample, output=str(tmp_path))):
+        found[skill].append(similarity)
+    in_company = {skill for own in brute_force.skills_by_link(sample).values() if len(own) > 1 for skill in own}
+    assert {skill: len(own) for skill, own in found.items()} == dict.fromkeys(in_company, 10)
+    skills, _, vectors = zip(*rows_of(spark.read.parquet(str(tmp_path / "vectors"))))
+    tenth_closest = np.sort(np.array(vectors) @ np.array(vectors).T)[:, -11]
+    assert np.mean([np.array(found[skill]) >= least - 1e-8 for skill, least in zip(skills, tenth_closest)]) >= 0.9
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(set_clusters, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        learning.cluster_postings(spark, odd_dir)
+
+
 def test_topics_tell_kinds_of_work_apart(spark, sample):
     positions, mixes = labels(sample, "search_position"), defaultdict(Counter)
     for link, topic, _, weight in rows_of(learning.summary_topics(spark, sample)):

@@ -130,8 +130,7 @@ def test_pattern_join_finds_what_trying_every_pair_finds(table):
     assert_same_rows(found.select("pattern", "text"), expected)
 
 
-@pytest.mark.parametrize("max_characters", [0, 10_000], ids=["joined", "scanned"])
-def test_phrase_join_finds_what_trying_every_pair_finds(table, max_characters):
+def test_phrase_join_finds_what_trying_every_pair_finds(table):
     texts = random_texts("aAbeBE1𐐀  +.\n🚀", 300, 30, seed=0)
     phrases = [phrase for phrase in random_texts("abe1𐐨  +.🚀", 400, 6, seed=1) if phrase]
     expected = [
@@ -141,7 +140,7 @@ def test_phrase_join_finds_what_trying_every_pair_finds(table, max_characters):
         if regex.search(rf"(?<![\p{{L}}\d]){regex.escape(phrase)}(?![\p{{L}}\d])", text.lower())
     ]
     keyed = table(enumerate(texts), "key int, text string")
-    assert_same_rows(phrase_join(keyed, table(zip(phrases), "phrase string"), max_characters), expected)
+    assert_same_rows(phrase_join(keyed, table(zip(phrases), "phrase string")), expected)
 
 
 @pytest.mark.parametrize("limit", [1, 2])
