@@ -14,6 +14,10 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_PART = rf'(?:"{_QUOTED_TEXT}"?)?+'
 _CELL_IN_FILE = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)(?:\r?\n|\z)"
+_PROPERLY_CLOSED = rf'"{_QUOTED_TEXT}"(?=,|\r?\n|\z)'
+_CELL_IN_LINE = r'(?:"(?:[^"\r\n]++|\r(?!\n)|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_REPAIRED_CELL = rf"(?>{_PROPERLY_CLOSED}|{_CELL_IN_LINE})"
+_REPAIRED_RECORD = rf"({_REPAIRED_CELL}(?:,{_REPAIRED_CELL})*+)(?:\r?\n|\z)"
 _CELL_AFTER_COMMA = rf",({_QUOTED_PART}[^,]*+)"
 
 
@@ -30,6 +34,16 @@ def split_records(text: Column | str, multiline: Column) -> Column:
     return F.array_remove(records, "")
 
 
+def rejoin_records(text: Column | str) -> Column:
+    """The records of a file that should have one per line, with those rejoined that a line break in quotes split.
+
+    A quoted cell goes on past a line end only if its closing quote is followed by a comma, a line end or the end
+    of the file. Any other quote is a stray one, and its record ends with the line.
+    """
+    body = F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
+    return F.array_remove(F.regexp_extract_all(body, F.lit(_REPAIRED_RECORD), 1), "")
+
+
 def split_cells(record: Column | str) -> Column:
     """The cells of a record, unquoted but not trimmed."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.dashboard.questions import DEFAULT_TITLE
-from jobloom.market import employers, pay, sketches, skills, volumes
+from jobloom.market import employers, lifetimes, pay, sketches, skills, titles, volumes
 from jobloom.plans import links
 from jobloom.plans.wide import counted_wide_rows
 from jobloom.sources.catalog import store
@@ -100,6 +100,23 @@ def processing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.processing_lag(RawTables(spark, data_dir).postings)
 
 
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long adverts stay open, per position and level, allowing for those that are still open."""
+    tables = RawTables(spark, data_dir)
+    return lifetimes.survival_curves(lifetimes.link_lifetimes(tables.postings, tables.checks))
+
+
+def hard_to_fill_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills in short supply: adverts that ask for them close more slowly than others of their kind."""
+    tables = RawTables(spark, data_dir)
+    return lifetimes.closing_ratios(lifetimes.link_lifetimes(tables.postings, tables.checks), tables.skills)
+
+
+def standardise_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every job title to a standard position, so that case, seniority and decoration do not split a role."""
+    return titles.standard_positions(RawTables(spark, data_dir).postings)
+
+
 def advertised_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay range stated in each advert's text, as yearly amounts."""
     return links.advertised_pay(RawTables(spark, data_dir).summaries)

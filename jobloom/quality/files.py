@@ -3,30 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import parse_date, parse_instant
+from jobloom.functions.cell_types import best_type, fitting_types
 from jobloom.sources.catalog import store
-from jobloom.sources.csv_files import FEEDS, file_records
+from jobloom.sources.csv_files import FEEDS, file_records, file_texts
 from jobloom.workspace import materialize
 
-# The types that a column may have, most specific first, each with its bit in a set of types.
-_TYPE_BITS = {"integer": 1, "double": 2, "boolean": 4, "date": 8, "timestamp": 16}
-
 
 def _records(files: DataFrame) -> DataFrame:
-    single_line = [feed.file_name for feed in FEEDS if not feed.multiline]
-    return file_records(files, ~F.col("file_name").isin(single_line), keep=["file_id", "file_name"])
-
-
-def _fitting_types(cell: Column) -> Column:
-    return (
-        F.when(cell.isNull() | (cell == ""), None)
-        .when(cell.rlike(r"\A-?\d++\z"), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
-        .when(cell.rlike(r"\A-?\d++\.\d++\z"), _TYPE_BITS["double"])
-        .when(cell.rlike(r"(?i)\A(?:true|false)\z"), _TYPE_BITS["boolean"])
-        .when(parse_date(cell).isNotNull(), _TYPE_BITS["date"] | _TYPE_BITS["timestamp"])
-        .when(parse_instant(cell).isNotNull(), _TYPE_BITS["timestamp"])
-        .otherwise(0)
-    )
+    return file_records(file_texts(files), keep=["file_id", "file_name"])
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -39,10 +23,9 @@ def infer_types(files: DataFrame) -> DataFrame:
         .select("file_id", "cells", F.posexplode_outer("header").alias("index", "column_name"))
         .dropna(subset="index")
         .groupBy("file_id", (F.col("index") + 1).alias("ordinal"), "column_name")
-        .agg(F.bit_and(_fitting_types(F.get("cells", "index"))).alias("types"))
+        .agg(F.bit_and(fitting_types(F.get("cells", "index"))).alias("types"))
     )
-    fits = [F.when(F.col("types").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return columns.withColumn("inferred_type", F.coalesce(*fits, F.lit("string"))).drop("types")
+    return columns.withColumn("inferred_type", best_type(F.col("types"), whole_numbers="integer")).drop("types")
 
 
 def audit_files(files: DataFrame, quarantine: str) -> DataFrame:

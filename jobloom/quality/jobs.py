@@ -1,4 +1,7 @@
-"""Entry points of the data-quality checks. Each reads the raw tables in ``data_dir``."""
+"""Entry points of the data-quality checks. Each reads the raw tables in ``data_dir``.
+
+Given a ``source``, the checks on files read the real CSV files under it instead, and name them by their paths.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,14 +10,16 @@ from jobloom.sources.raw_tables import FEED_TABLES, RawTables
 from jobloom.workspace import new_folder
 
 
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Infer each landed file's column types from all its values, to show where deliveries drift."""
-    return files.infer_types(RawTables(spark, data_dir).landed_files)
+    return files.infer_types(RawTables(spark, data_dir).csv_files(source))
 
 
-def audit_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def audit_csv_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Check each landed file for header drift, and quarantine its short and long records."""
-    landed = RawTables(spark, data_dir).landed_files
+    landed = RawTables(spark, data_dir).csv_files(source)
     return files.audit_files(landed, output or new_folder(spark, "malformed-records"))
 
 

@@ -76,6 +76,28 @@ daily_links AS (
         USING (search_country, seen_day)
     GROUP BY search_country, seen_day
 ),
+link_starts AS (
+    SELECT job_link, search_position, job_level, seen_date FROM dated_postings
+    WHERE job_link IS NOT NULL AND seen_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY job_link ORDER BY seen_date, search_position NULLS LAST, job_level NULLS LAST
+    ) = 1
+),
+visits AS (
+    SELECT job_link, status, visited_at,
+           max(visited_at) FILTER (status = 'open') OVER (PARTITION BY job_link) AS last_open
+    FROM (SELECT *, make_timestamp(epoch_us(checked_at)) AS visited_at FROM posting_checks)
+    JOIN link_starts USING (job_link) WHERE visited_at::DATE >= seen_date
+),
+link_lifetimes AS (
+    SELECT job_link, search_position, job_level, closed_at IS NOT NULL AS closed,
+           (coalesce(closed_at::DATE, last_open::DATE, seen_date) - seen_date)::INT AS days_open
+    FROM link_starts LEFT JOIN (
+        SELECT job_link, last_open,
+               min(visited_at) FILTER (status = 'closed' AND coalesce(visited_at > last_open, true)) AS closed_at
+        FROM visits GROUP BY job_link, last_open
+    ) USING (job_link)
+),
 link_summaries AS (
     SELECT job_link, job_summary FROM posting_summaries
     WHERE job_link IS NOT NULL AND job_summary IS NOT NULL

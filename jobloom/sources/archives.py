@@ -19,22 +19,30 @@ _MANIFEST = f"{_ARCHIVE}, {_MEMBER}, path string"
 _LOG = f"{_ARCHIVE}, problem string, members array<struct<{_MEMBER}>>"
 _FILE_KEY = ["folder", "file_name"]
 _NEWEST = ["received_at", "archive_id", "member_no"]
+_STATED_ORIGIN = r"received=(-?\d+)_id=(-?\d+)\.zip\z"
 
 
-def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files under ``path``, each bound for a folder named like the one it lies in.
+def describe_archives(found: DataFrame) -> DataFrame:
+    """The zip files that Spark's binary file source has found, each bound for a folder named like the one it lies in.
 
-    Only their paths are read here, so an archive may be of any size.
+    A file was received when it was last modified. Copying can change that, so a sender may state the time
+    (in microseconds since 1970) and an id at the end of the name: ``received=1710000000000000_id=17.zip``.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.zip")
-    return reader.load(path).select(
-        F.xxhash64("path", "length", "modificationTime").alias("archive_id"),
+    stated = [F.regexp_extract("path", _STATED_ORIGIN, group).try_cast("bigint") for group in (1, 2)]
+    return found.select(
+        F.coalesce(stated[1], F.xxhash64("path", "length", "modificationTime")).alias("archive_id"),
         F.element_at(F.split("path", "/"), -2).alias("folder"),
-        F.col("modificationTime").alias("received_at"),
+        F.coalesce(F.timestamp_micros(stated[0]), "modificationTime").alias("received_at"),
         F.col("path").alias("zip_path"),
     )
 
 
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The zip files under ``path``. Only their paths are read here, so an archive may be of any size."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.zip")
+    return describe_archives(reader.load(path))
+
+
 class LandingArea:
     """The newest copy of every delivered file, as ``<root>/files/<folder>/<file_name>``.
 

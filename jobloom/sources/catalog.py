@@ -1,10 +1,12 @@
 """Parquet folders and the external tables that name them."""
 
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from jobloom.schemas import SERVED_COLUMNS, string_schema
 from jobloom.sources import storage
@@ -18,8 +20,12 @@ def to_served_schema(df: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet folder with ``df`` as it is partitioned, and read it back."""
+    """Overwrite a Parquet folder with ``df`` as it is partitioned, and read it back.
+
+    The session forgets which files its tables had, so that plain SQL on a name for this folder sees the new rows.
+    """
     storage.overwrite(df, path)
+    df.sparkSession._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -51,20 +57,88 @@ def declare_table(
     )
 
 
+def derived_name(kind: str, *identity: str) -> str:
+    """A table name that is the same whenever the same folder is opened."""
+    return f"{kind}_{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+
+
+def serves(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog has a table of this name that points at this folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({sql_text(name)})").collect()
+    locations = [storage.qualify(spark, row.data_type) for row in details if row.col_name == "Location"]
+    return storage.qualify(spark, path) in locations
+
+
+def _take_over(spark: SparkSession, name: str, schema: StructType, kind: str) -> bool:
+    """Prepare to publish an ``EXTERNAL`` table or a ``VIEW``, and tell whether one of that kind has the name.
+
+    Only a name that serves the same columns from files that it does not own may be taken over.
+    """
+    if not spark.catalog.tableExists(name):
+        return False
+    declared = [(column.name, column.dataType) for column in spark.catalog.listColumns(name)]
+    if declared != [(field.name, field.dataType.simpleString()) for field in schema]:
+        raise ValueError(f"table {name} already exists with other columns")
+    present = spark.catalog.getTable(name).tableType
+    if present not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} is a {present.lower()} table")
+    if present != kind:
+        spark.sql(f"DROP {'VIEW' if present == 'VIEW' else 'TABLE'} IDENTIFIER({sql_text(name)})")
+    return present == kind
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Publish a Parquet folder under a name without copying it; by default as the served table.
 
     An existing table is pointed at the folder in one step, so readers never find the name missing.
     """
     schema = schema or string_schema(SERVED_COLUMNS)
-    if not spark.catalog.tableExists(name):
+    if _take_over(spark, name, schema, "EXTERNAL"):
+        spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(name)}) SET LOCATION {sql_text(storage.qualify(spark, path))}")
+    else:
         declare_table(spark, name, path, schema)
-        return
-    declared = [(column.name, column.dataType) for column in spark.catalog.listColumns(name)]
-    if declared != [(field.name, field.dataType.simpleString()) for field in schema]:
-        raise ValueError(f"table {name} already exists with other columns")
-    location = sql_text(storage.qualify(spark, path))
-    spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(name)}) SET LOCATION {location}")
+
+
+def register_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a query of the served columns under a name, replacing an earlier one."""
+    _take_over(spark, name, string_schema(SERVED_COLUMNS), "VIEW")
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({sql_text(name)}) AS {query}")
+
+
+def _stored_fields(spark: SparkSession, path: str) -> dict[str, StructField]:
+    try:
+        schema = spark.read.parquet(path, mergeSchema=True, pathGlobFilter="*.parquet").schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
+    return {field.name: StructField(field.name, field.dataType) for field in schema}
+
+
+def _as_text(field: StructField) -> str:
+    """SQL for a column as a string. An instant is written in UTC, whatever the reader's time zone."""
+    if field.dataType != TimestampType():
+        return f"CAST({field.name} AS STRING) AS {field.name}"
+    in_utc = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({field.name}) * INTERVAL '0.000001' SECOND"
+    return f"CAST({in_utc} AS STRING) || 'Z' AS {field.name}"
+
+
+def attach_folder(spark: SparkSession, name: str, path: str) -> None:
+    """Publish a folder of wide rows as it is, as the served table.
+
+    Where the files hold typed columns, the name is a view that turns them into text. The files must agree on
+    each column's type, and a column that they lack is null.
+    """
+    stored, served = _stored_fields(spark, path), string_schema(SERVED_COLUMNS)
+    schema = StructType([stored.get(field.name, field) for field in served])
+    if schema == served:
+        register_table(spark, name, path)
+    else:
+        files = derived_name("typed_postings", storage.qualify(spark, path), schema.simpleString())
+        register_table(spark, files, path, schema)
+        register_view(spark, name, f"SELECT {', '.join(map(_as_text, schema))} FROM {files}")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

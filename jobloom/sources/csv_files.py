@@ -2,7 +2,7 @@
 
 ``read_csv`` and ``write_csv`` use Spark's CSV source and suit files that share one header.
 Deliveries do not: columns come reordered, missing or added from file to file, and Spark's source
-would bind them all by position. ``parse_files`` and ``read_files`` bind each file by its own header.
+would bind them all by position. ``parse_files`` binds each file by its own header.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobloom.functions.csv import split_cells, split_records
-from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS, string_schema
+from jobloom.functions.csv import rejoin_records, split_cells, split_records
+from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS
 from jobloom.session import task_count
 from jobloom.sources.file_tasks import map_files, read_csv_range
 
@@ -24,16 +24,21 @@ CHUNK_RECORDS = 500
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of delivered file. In a ``multiline`` feed, quoted cells may span lines."""
+    """One kind of delivered file. In a ``multiline`` feed, quoted cells may span lines.
+
+    With ``repair``, only those that are closed properly may.
+    """
 
     file_name: str
     columns: tuple[str, ...]
     multiline: bool
+    repair: bool = False
 
 
 POSTINGS_FEED = Feed("job_postings.csv", POSTING_COLUMNS, multiline=False)
 SKILLS_FEED = Feed("job_skills.csv", SKILL_COLUMNS, multiline=True)
 SUMMARIES_FEED = Feed("job_summary.csv", SUMMARY_COLUMNS, multiline=True)
+REPAIRED_POSTINGS_FEED = replace(POSTINGS_FEED, multiline=True, repair=True)
 FEEDS = (POSTINGS_FEED, SKILLS_FEED, SUMMARIES_FEED)
 FILE_NAMES = tuple(feed.file_name for feed in FEEDS)
 
@@ -79,59 +84,67 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema, multiline=True, line_end="\n")
 
 
-def _chunks(files: DataFrame, multiline: Column, keep: Sequence[str]) -> DataFrame:
-    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(CHUNK_RECORDS))
-    chunks = F.transform(starts, lambda start: F.slice("records", start, CHUNK_RECORDS))
-    return (
-        files.select(*keep, split_records("csv_text", multiline).alias("records"))
-        .withColumn("header", split_cells(F.get("records", 0)))
-        .select(*keep, "header", F.explode(chunks).alias("chunk"))
-    )
-
-
-def _records(chunks: DataFrame) -> DataFrame:
-    records = chunks.withColumn("record", F.explode_outer("chunk")).drop("chunk")
-    return records.withColumn("cells", split_cells("record"))
-
-
 def _bind(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """The feed's columns by header name. A missing or empty cell is null."""
+    """The feed's columns by header name. A missing or empty cell is null. A repairing feed adds ``repaired``."""
     cells = [f"nullif(get(cells, int(array_position(header, '{name}')) - 1), '') AS {name}" for name in feed.columns]
-    return records.dropna(subset="record").selectExpr(*keep, *cells)
+    marks = ["contains(record, chr(10)) AS repaired"] if feed.repair else []
+    return records.dropna(subset="record").selectExpr(*keep, *cells, *marks)
 
 
-def file_records(files: DataFrame, multiline: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record after the header of each ``csv_text``.
+def spans_lines() -> Column:
+    """Whether quoted cells may span lines in the file called ``file_name``."""
+    return ~F.col("file_name").isin([feed.file_name for feed in FEEDS if not feed.multiline])
 
-    Rows have the ``keep`` columns, the file's ``header`` cells, the ``record`` as written and its
-    ``cells``. A file without records gives one row whose record is null. File sizes are very uneven, so
-    records are dealt over all tasks in chunks before the costly step of finding their cells.
+
+def file_records(files: DataFrame, keep: Sequence[str] = (), records: Column | None = None) -> DataFrame:
+    """One row per record after the header of each ``csv_text``, by default cut up as its ``file_name`` calls for.
+
+    Rows have the ``keep`` columns, the file's ``header`` cells, the ``record`` as written and its ``cells``. A text
+    without records gives one row whose record is null. Whole files are very uneven in size, so their records are
+    dealt over all tasks in chunks before the costly step of finding their cells. Ranges are even already.
     """
-    return _records(_chunks(files, multiline, keep).repartition(task_count(files.sparkSession)))
+    records = split_records("csv_text", spans_lines()) if records is None else records
+    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(CHUNK_RECORDS))
+    slices = F.transform(starts, lambda start: F.slice("records", start, CHUNK_RECORDS))
+    chunks = (
+        files.select(*keep, records.alias("records"))
+        .withColumn("header", split_cells(F.get("records", 0)))
+        .select(*keep, "header", F.explode(slices).alias("chunk"))
+    )
+    if "range_start" not in files.columns:
+        chunks = chunks.repartition(task_count(files.sparkSession))
+    rows = chunks.withColumn("record", F.explode_outer("chunk")).drop("chunk")
+    return rows.withColumn("cells", split_cells("record"))
 
 
-def parse_files(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """The records of a feed, from a frame of whole files with ``file_name`` and ``csv_text``."""
-    own = files.where(F.col("file_name") == feed.file_name)
-    return _bind(file_records(own, F.lit(feed.multiline), keep), feed, keep)
+def parse_files(files: DataFrame, feed: Feed, keep: Sequence[str] = (), range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of a feed, from whole files (``file_name``, ``csv_text``) or from a listing of real ones."""
+    own = file_texts(files.where(F.col("file_name") == feed.file_name), feed, range_bytes)
+    records = rejoin_records("csv_text") if feed.repair else split_records("csv_text", F.lit(feed.multiline))
+    return _bind(file_records(own, keep, records), feed, keep)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name``, ``path`` and ``size_bytes`` of the files under a folder."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def describe_files(found: DataFrame) -> DataFrame:
+    """A listing of what Spark's binary file source has found. A real file's ``file_id`` is its path."""
     name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file_name"), "path", F.col("length").alias("size_bytes"))
+    return found.select("path", name, "path", "length").toDF("file_id", "file_name", "path", "size_bytes")
+
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``file_id``, ``file_name``, ``path`` and ``size_bytes`` of the files under a folder that have any bytes."""
+    return describe_files(spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=pattern))
 
-def read_files(files: DataFrame, feed: Feed, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of a feed, from a listing like that of ``list_files``.
 
-    Files are read in byte ranges, so even a single large multiline file is shared by many tasks.
+def file_texts(files: DataFrame, feed: Feed | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The files with a ``csv_text``. Those of a listing come in several texts that each begin with the header.
+
+    Real files are read in byte ranges, so a large one is shared by many tasks. The exception is a long stretch of a
+    multiline file without any quote: no task can tell that it is outside a cell there, so one task reads it all.
     """
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes))
-    ranges = files.where((F.col("file_name") == feed.file_name) & (F.col("size_bytes") > 0)).select(
-        "path", F.explode(starts).alias("range_start")
-    )
-    read = partial(read_csv_range, range_bytes=range_bytes, multiline=feed.multiline)
-    blocks = map_files(ranges, read, string_schema(["csv_text"]))
-    return _bind(_records(_chunks(blocks, F.lit(feed.multiline), keep=())), feed)
+    if "csv_text" in files.columns:
+        return files
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.withColumn("multiline", F.lit(feed.multiline) if feed else spans_lines())
+    ranges = ranges.withColumn("range_start", F.explode(starts))
+    read = partial(read_csv_range, range_bytes=range_bytes, repair=bool(feed and feed.repair))
+    return map_files(ranges, read, ranges.schema.toNullable().add("csv_text", "string"), batch_rows=4)

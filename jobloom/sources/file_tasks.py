@@ -16,6 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
+from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -41,6 +42,7 @@ _DAMAGE = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -54,18 +56,57 @@ _CLOSED_CELL = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _CLOSED_CELLS = re.compile(_CLOSED_CELL + rb"(?:[,\n]" + _CLOSED_CELL + rb")*+")
 
 
-def map_files(files: DataFrame, task: Callable[[dict], Iterator[dict]], schema: StructType) -> DataFrame:
+class StorageError(Exception):
+    """Storage failed to deliver a file's bytes. Unlike damaged content, this fails the task, which is tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on storage whose read errors cannot be mistaken for those of a decompressor."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def size(self) -> int:
+        return self._file.size()
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def map_files(
+    files: DataFrame, task: Callable[[dict], Iterator[dict]], schema: StructType, batch_rows: int = 256
+) -> DataFrame:
     """Run ``task`` on each row. Output columns that it does not yield come from that row."""
     arrow_schema = to_arrow_schema(schema)
     if "zip_bytes" not in files.columns:
         # Paths are tiny next to the work they stand for, so Spark would give them all to one task.
         files = files.repartition(task_count(files.sparkSession))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for row in batch.to_pylist():
-                for result in task(row):
-                    yield pa.RecordBatch.from_pylist([row | result], schema=arrow_schema)
+                passed_on = {name: row.get(name) for name in arrow_schema.names}
+                yield from (passed_on | result for result in task(row))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(results(batches), batch_rows):
+            yield pa.RecordBatch.from_pylist(list(rows), schema=arrow_schema)
 
     return files.mapInArrow(run, schema)
 
@@ -82,7 +123,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _open(uri: str) -> BinaryIO:
     file_system, path = locate(uri)
-    return io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES)
+    return io.BufferedReader(_StoredFile(file_system.open_input_file(path)), BUFFER_BYTES)
 
 
 def _open_archive(archive: dict) -> BinaryIO:
@@ -118,10 +159,7 @@ def inspect_archive(archive: dict, member_glob: str) -> Iterator[dict]:
                     name = info.orig_filename
                     if fnmatchcase(name, member_glob) and "/" not in name and "\\" not in name:
                         members.append((number, name, info.file_size, digest))
-        except (*_DAMAGE, OSError) as error:
-            # Failing storage is not a damaged archive: the task must fail and be tried again.
-            if isinstance(error, OSError) and not isinstance(content, io.BytesIO):
-                raise
+        except _DAMAGE as error:
             yield {"problem": f"{type(error).__name__}: {error}", "members": []}
         else:
             yield {"problem": None, "members": members}
@@ -175,15 +213,26 @@ def _seek_first_cut(stream: BinaryIO, start: int, end: int, multiline: bool) ->
     return False
 
 
-def read_csv_range(file: dict, range_bytes: int, multiline: bool, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+def _is_settled(lines: bytes) -> bool:
+    """Whether no quoted cell is open after some whole records, however their stray quotes are read."""
+    quote = lines.rfind(b'"')
+    return quote < 0 or _is_cut(lines[lines.rfind(b"\n", 0, quote) + 1 :], multiline=True)
+
+
+def read_csv_range(
+    file: dict, range_bytes: int, block_bytes: int = BLOCK_BYTES, repair: bool = False
+) -> Iterator[dict]:
     """Yield the records of one byte range as small CSV texts, each with the file's header.
 
-    A task in the middle of a file cannot know whether it is inside a quoted cell. It starts after
-    the first line that ends a record either way, and the task before it reads up to that same line.
+    A task in the middle of a ``multiline`` file cannot know whether it is inside a quoted cell. It starts after
+    the first line that ends a record either way, and the task before it reads up to that same line. To
+    ``repair`` records, the texts too end only where they do either way. The first range yields at least the header.
     """
-    start, end = file["range_start"], file["range_start"] + range_bytes
+    start, end, multiline = file["range_start"], file["range_start"] + range_bytes, file["multiline"]
     with _open(file["path"]) as stream:
         header = _read_header(stream, multiline)
+        if start == 0 and not stream.peek(1):
+            yield {"csv_text": header.decode(errors="replace")}
         finished = start > 0 and not _seek_first_cut(stream, max(start, stream.tell()), end, multiline)
         block, in_quotes = bytearray(), False
         while not finished:
@@ -191,7 +240,8 @@ def read_csv_range(file: dict, range_bytes: int, multiline: bool, block_bytes: i
             # Whole lines: many at a time inside the range, one by one beyond it.
             lines = stream.read(max(min(left - 1, block_bytes), 0)) + stream.readline()
             block += lines
-            in_quotes = multiline and _ends_in_quotes(lines, in_quotes)
+            if b'"' in lines and multiline:
+                in_quotes = not _is_settled(lines) if repair else _ends_in_quotes(lines, in_quotes)
             finished = not lines or (left <= 0 and _is_cut(lines, multiline))
             if block and (finished or (len(block) >= block_bytes and not in_quotes)):
                 yield {"csv_text": (header + block).decode(errors="replace")}

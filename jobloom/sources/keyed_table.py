@@ -76,6 +76,10 @@ class KeyedTable:
         rows = self._scan(self._live_paths()).drop(VERSION)
         return rows if wanted is None else restrict(rows, wanted, wanted.columns)
 
+    def current(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with a row of ``wanted``, a frame of key columns."""
+        return self._combine(restrict(self._scan(self._live_paths()), wanted, wanted.columns)).select(self.schema.names)
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [VERSION])
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS, string_schema
+from jobloom.sources.csv_files import list_files
 
 SCHEMAS = {
     "postings": string_schema(POSTING_COLUMNS),
@@ -18,6 +19,7 @@ SCHEMAS = {
     "title_searches": (
         "search_id bigint, searched_at timestamp, title_input string, selected_company string"
     ),
+    "posting_checks": "check_id bigint, job_link string, checked_at timestamp, status string",
 }
 
 # The three tables that the wide table is made of.
@@ -58,9 +60,9 @@ class RawTables:
     def rescrapes(self) -> DataFrame:
         return self.read("posting_rescrapes")
 
-    @property
-    def landed_files(self) -> DataFrame:
-        return self.read("landed_files")
+    def csv_files(self, source: str | None = None) -> DataFrame:
+        """The landed files, or instead a listing of the real CSV files under ``source``."""
+        return list_files(self.spark, source, "*.csv") if source else self.read("landed_files")
 
     @property
     def archives(self) -> DataFrame:
@@ -69,3 +71,7 @@ class RawTables:
     @property
     def searches(self) -> DataFrame:
         return self.read("title_searches")
+
+    @property
+    def checks(self) -> DataFrame:
+        return self.read("posting_checks")

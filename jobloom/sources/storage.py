@@ -1,6 +1,8 @@
 """Small operations on the file system, through the same connectors that Spark reads with."""
 
 import hashlib
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,13 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names directly under a folder that begin with ``prefix``; none if the folder is missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Store a short text as a file."""
     file_system, location = _locate(spark, path)
@@ -62,6 +71,21 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_state(spark: SparkSession, folder: str, state: dict) -> None:
+    """Record a small state in one step: a stop at any point leaves either it or the one before."""
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    write_note(spark, draft, json.dumps(state))
+    file_system, final = _locate(spark, f"{folder}/state-{len(names_in(spark, folder, 'state-')):010d}.json")
+    if not file_system.rename(_locate(spark, draft)[1], final):
+        raise OSError(f"the state in {folder} could not be recorded")
+
+
+def read_state(spark: SparkSession, folder: str) -> dict:
+    """The last state that ``write_state`` recorded, or an empty one."""
+    states = names_in(spark, folder, "state-")
+    return json.loads(read_note(spark, f"{folder}/{states[-1]}")) if states else {}
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest that changes when a file under any of the paths is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

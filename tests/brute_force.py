@@ -35,6 +35,21 @@ def csv_records(text: str, multiline: bool) -> list[list[str]]:
     return records if state == "record start" else [*records, cells]
 
 
+def rejoined_records(text: str) -> list[list[str]]:
+    """Read CSV cell by cell, letting a quoted cell span lines only if it is closed properly."""
+    records, cells, rest = [], [], text
+    while rest or cells:
+        line = re.match(r"(?s).*?(?=\r?\n|\Z)", rest)[0]
+        cell = (re.match(r'"([^"]|"")*+"(?=,|\r?\n|\Z)', rest) or re.match(r'("([^"]|"")*+"?)?+[^,]*', line))[0]
+        cells.append(cell)
+        rest = rest[len(cell) :]
+        if not rest.startswith(","):
+            records += csv_records(",".join(cells), multiline=True)
+            cells = []
+        rest = rest[2:] if rest.startswith("\r\n") else rest[1:]
+    return records
+
+
 def file_records(file_name: str, text: str) -> list[list[str]]:
     return csv_records(text, multiline=file_name != "job_postings.csv")
 

@@ -125,6 +125,14 @@ def _summary(rng: random.Random) -> str | None:
     return rng.choice([text] * 12 + ["", "  ", None])
 
 
+def _visits(rng: random.Random, links: list[str | None]) -> list[tuple]:
+    statuses = ["open", "open", "closed", "closed", "Closed", "connection closed", "", None]
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+    times = [start + timedelta(days, -early) for days in (0, 3, 8, 24, 45) for early in (0, 1)]
+    checks = [(number, link, rng.choice(times), rng.choice(statuses)) for number, link in enumerate(links)]
+    return checks + checks[:20]
+
+
 def _archives() -> list[tuple]:
     whole = [
         ("job_postings.csv", POSTINGS_TEXTS[0]),
@@ -153,7 +161,7 @@ def _archives() -> list[tuple]:
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
-    """Write all seven tables. Each feed has a hot link of its own and one that all three share."""
+    """Write all eight tables. Each feed has a hot link of its own and one that all three share."""
     rng = random.Random(seed)
     links = [f"job/{number}" for number in range(150)] + ["JOB/1", "job/1 ", "", None]
 
@@ -181,4 +189,5 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         landed_files=[(number, f"feed-{number}", name, start, text) for number, (name, text) in enumerate(files)],
         scrape_archives=_archives(),
         title_searches=searches + searches[:15],
+        posting_checks=_visits(rng, [*links * 4, *feed_links("job/0")]),
     )

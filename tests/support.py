@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from jobloom.job_sql import duckdb_sql
@@ -54,11 +55,14 @@ TABLE_FIELDS = {
         "title_input": _TEXT,
         "selected_company": _TEXT,
     },
+    "posting_checks": {"check_id": pa.int64(), "job_link": _TEXT, "checked_at": _INSTANT, "status": _TEXT},
 }
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    """The folder of the sample tables at one scale, such as ``sf0.01``. Without them the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -75,6 +79,14 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write real files, given by their paths under a folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def zip_bytes(*members: tuple[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """An archive of the given members, which may repeat a name."""
     content = io.BytesIO()

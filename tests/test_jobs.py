@@ -26,19 +26,19 @@ PUBLISHING = ("publish_served_table", "resume_refresh", "title_skill_counts")
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, odd_dir, empty_dir) -> Iterator[dict[str, Future]]:
-    folders = {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+    folders = {"odd": odd_dir, "empty": empty_dir}
 
     def check(name: str, tables: str) -> None:
-        session = spark.newSession()
+        session, data_dir = spark.newSession(), folders.get(tables) or sample_dir("sf0.001")
         if tables == "odd":
             for setting, value in LARGE_SCALE.items():
                 session.conf.set(setting, value)
         options = {"table": f"{name}_{tables}"} if name in PUBLISHING else {}
-        result = JOBS[name](session, folders[tables], **options)
+        result = JOBS[name](session, data_dir, **options)
         if tables == "empty":
             assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
         else:
-            assert_same_rows(result, expected_by_sql(JOBS[name], folders[tables]))
+            assert_same_rows(result, expected_by_sql(JOBS[name], data_dir))
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
