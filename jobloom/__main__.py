@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from jobloom.job_list import all_jobs
+from jobloom import folder_jobs
+from jobloom.job_list import all_jobs, jobs_in
 from jobloom.session import build_session
 
 
@@ -25,22 +26,23 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="jobloom", description="Job-posting analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs() | jobs_in(folder_jobs)).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the raw tables")
+        subject = list(inspect.signature(job).parameters)[1]
+        command.add_argument(subject, nargs="?", default=".", help="the folder or table to work on")
         command.add_argument("--save", help="a new folder for the result, instead of showing it")
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("jobloom").setLevel(logging.INFO)

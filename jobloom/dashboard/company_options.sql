@@ -1 +1 @@
-SELECT company FROM searched_companies ORDER BY place
+SELECT place, company FROM searched_companies

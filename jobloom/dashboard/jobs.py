@@ -64,7 +64,7 @@ def top_companies(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE
 
 
 def company_options(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    """The entries of the company selector for the searched title, in the order shown."""
+    """The entries of the company selector for the searched title, each with its place."""
     return questions.company_options(_found(spark, data_dir, ["company"], title), ANY_TITLE)
 
 
@@ -83,13 +83,13 @@ def company_drilldown(
     limit: int = PAGE_SIZE,
 ) -> DataFrame:
     """A selected company's total for the searched title, with a page of its postings."""
-    rows = _found(spark, data_dir, _DETAILS, title, company)
+    rows = materialize(_found(spark, data_dir, _DETAILS, title, company))
     return questions.company_drilldown(rows, ANY_TITLE, company, limit)
 
 
 def title_postings(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    """The detail rows of all postings for the searched title, across companies."""
-    return questions.detail_columns(build_wide_table(*_searched_feeds(spark, data_dir, title)))
+    """The detail rows of all postings for the searched title, each with its company."""
+    return build_wide_table(*_searched_feeds(spark, data_dir, title)).select(*_DETAILS)
 
 
 def title_report(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE, cache: str | None = None) -> DataFrame:
@@ -128,14 +128,17 @@ def top_companies_per_search(spark: SparkSession, data_dir: str, k: int = TOP_CO
 def company_totals_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting total of every title and company that users selected together."""
     tables = RawTables(spark, data_dir)
-    return searches.company_totals_per_search(searches.stored_company_counts(*tables.feeds), tables.searches)
+    selections = searches.stored_selections(tables.searches)
+    rows = searches.selected_rows(tables.feeds, selections, ["job_title"])
+    return searches.company_totals_per_search(rows, selections)
 
 
 def drilldowns_per_search(spark: SparkSession, data_dir: str, limit: int = PAGE_SIZE) -> DataFrame:
     """The page of postings of every title and company that users selected together."""
     tables = RawTables(spark, data_dir)
-    rows = counted_wide_rows(*tables.feeds, _DETAILS)
-    return searches.drilldowns_per_search(rows, tables.searches, limit)
+    selections = searches.stored_selections(tables.searches)
+    rows = searches.selected_rows(tables.feeds, selections, DETAIL_COLUMNS)
+    return searches.drilldowns_per_search(rows, selections, limit)
 
 
 def suggest_titles(spark: SparkSession, data_dir: str, max_distance: int = 2, k: int = 3) -> DataFrame:

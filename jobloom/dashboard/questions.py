@@ -109,8 +109,8 @@ def top_companies(wide: DataFrame, title: Title, k: int = TOP_COMPANIES) -> Data
 
 
 def company_options(wide: DataFrame, title: Title) -> DataFrame:
-    """The companies to choose from for a title, sorted with most postings first."""
-    return company_counts(wide, title).orderBy(company_order()).select("company")
+    """The companies to choose from for a title, each with its ``place``: most postings first."""
+    return ranked_companies(wide, title).select("place", "company")
 
 
 def company_total(wide: DataFrame, title: Title, company: str) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobloom.dashboard import questions
 from jobloom.dashboard.questions import ANY_TITLE, Title
 from jobloom.operators.ranking import top_k
+from jobloom.operators.stacking import stack
 from jobloom.plans.wide import COPIES, copies
 from jobloom.schemas import DETAIL_COLUMNS
 from jobloom.sources import storage
@@ -31,9 +33,7 @@ def set_aside(wide: DataFrame, title: Title) -> DataFrame:
     return materialize(questions.filter_title(wide, title).select(*shown, copies(wide).alias(COPIES)))
 
 
-def title_report(wide: DataFrame, title: Title, company: str | None = None) -> DataFrame:
-    """Every list on the page, one row per section and place, and the total of a selected company."""
-    rows = set_aside(wide, title)
+def _lists(rows: DataFrame) -> DataFrame:
     skills = top_k(questions.skill_counts(rows, ANY_TITLE), questions.skill_order(), questions.TOP_SKILLS)
     place = F.col("place")
     sections = F.array(
@@ -47,19 +47,50 @@ def title_report(wide: DataFrame, title: Title, company: str | None = None) -> D
         F.col("company").alias("label"),
         F.col("job_count").alias("amount"),
     )
-    report = companies.union(skills.select(F.lit("skills"), place, "skill", "skill_count"))
+    return companies.union(skills.select(F.lit("skills"), place, "skill", "skill_count"))
+
+
+def title_report(wide: DataFrame, title: Title, company: str | None = None) -> DataFrame:
+    """Every list on the page, one row per section and place, and the total of a selected company."""
+    rows = set_aside(wide, title)
     if not company:
-        return report
+        return _lists(rows)
     total = questions.company_total(rows, ANY_TITLE, company)
-    return report.union(total.select(F.lit("selected_company"), F.lit(1), F.lit(company), "company_total"))
+    return _lists(rows).union(total.select(F.lit("selected_company"), F.lit(1), F.lit(company), "company_total"))
+
+
+def _cache_folder(spark: SparkSession, cache: str, sources: list[str], title: str) -> str:
+    return f"{cache}/{hashlib.sha256(f'{storage.fingerprint(spark, sources)}:{title}'.encode()).hexdigest()}"
+
+
+def _cached(spark: SparkSession, folder: str, schema: StructType | str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if storage.is_complete(spark, folder):
+        return spark.read.schema(schema).parquet(folder)
+    return store(compute(), folder)
 
 
 def cached_title_report(
     spark: SparkSession, find_rows: Callable[[str], DataFrame], sources: list[str], title: str, cache: str
 ) -> DataFrame:
     """A title's stored report. ``find_rows`` is only asked if the files under ``sources`` have changed."""
-    request = hashlib.sha256(f"{storage.fingerprint(spark, sources)}:{title}".encode()).hexdigest()
-    folder = f"{cache}/{request}"
-    if storage.is_complete(spark, folder):
-        return spark.read.schema(REPORT_SCHEMA).parquet(folder)
-    return store(title_report(find_rows(title), ANY_TITLE), folder)
+    folder = _cache_folder(spark, cache, sources, title)
+    return _cached(spark, folder, REPORT_SCHEMA, lambda: title_report(find_rows(title), ANY_TITLE))
+
+
+def company_page(served: DataFrame, title: str, company: str, cache: str) -> DataFrame:
+    """The page after a company is chosen: the title's lists, then that company's total and first postings.
+
+    The served table is scanned once per title and state of its files. The rows found and the lists are kept under
+    ``cache``, so all sections show the same state, and another company costs only a look at those rows.
+    """
+    spark, shown = served.sparkSession, served.select("company", *DETAIL_COLUMNS)
+    folder = _cache_folder(spark, cache, served.inputFiles(), title)
+    rows = _cached(spark, f"{folder}/rows", shown.schema, lambda: questions.filter_title(shown, title))
+    lists = _cached(spark, f"{folder}/lists", REPORT_SCHEMA, lambda: _lists(rows))
+    total = questions.company_total(rows, ANY_TITLE, company).toDF("amount")
+    postings = top_k(questions.company_jobs(rows, ANY_TITLE, company), questions.page_order(), questions.PAGE_SIZE)
+    return stack(
+        lists.where(F.col("section") != "default_companies"),
+        total.withColumns({"section": F.lit("company_total"), "place": F.lit(1), "label": F.lit(company)}),
+        postings.withColumn("section", F.lit("postings")),
+    )

@@ -4,22 +4,27 @@ Searches are reduced to the distinct ones and postings to counts per title befor
 neither a popular search nor a popular title multiplies the work.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.dashboard import questions
 from jobloom.functions.text import fold
 from jobloom.operators.edit_distance import close_texts
+from jobloom.operators.pruning import prune_partners
 from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.skew import join_lookup, spread
+from jobloom.operators.stacking import stack
 from jobloom.operators.text_joins import pattern_join
 from jobloom.plans.wide import COPIES, copies, counted_wide_rows
-from jobloom.schemas import DETAIL_COLUMNS
+from jobloom.schemas import DETAIL_COLUMNS, LINK
 from jobloom.session import task_count
 from jobloom.workspace import materialize
 
 INPUT = "title_input"
 SELECTION = (INPUT, "selected_company")
+_OFFER = ["selected_company", "job_title"]
 
 
 def stored_company_counts(postings: DataFrame, skills: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -32,8 +37,19 @@ def _inputs(searches: DataFrame) -> DataFrame:
     return searches.select(INPUT).dropna().distinct()
 
 
-def _selections(searches: DataFrame) -> DataFrame:
-    return searches.select(*SELECTION).dropna().where(F.col("selected_company") != "").distinct()
+def stored_selections(searches: DataFrame) -> DataFrame:
+    """The distinct titles and companies that users selected together."""
+    return materialize(searches.select(*SELECTION).dropna().where(F.col("selected_company") != "").distinct())
+
+
+def selected_rows(feeds: Sequence[DataFrame], selections: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counted wide rows of the companies that were selected, as ``selected_company``. No others are joined."""
+    postings, *partners = feeds
+    companies = selections.select(F.col("selected_company").alias("company")).distinct()
+    needed = [name for name in postings.columns if name in (*LINK, "last_processed_time", "company", *columns)]
+    postings = materialize(join_lookup(postings.select(*needed), companies, ["company"], "left_semi"))
+    rows = counted_wide_rows(postings, *prune_partners(postings, partners, LINK), ["company", *columns])
+    return rows.withColumnRenamed("company", "selected_company")
 
 
 def matching_rows(rows: DataFrame, searches: DataFrame) -> DataFrame:
@@ -65,41 +81,46 @@ def top_companies_per_search(
     return top.select(INPUT, "place", "company", "job_count")
 
 
-def company_totals_per_search(company_counts: DataFrame, searches: DataFrame) -> DataFrame:
-    """The number of postings, zero included, of every title and company selected together."""
-    selections = _selections(searches)
-    found = _found_per_company(company_counts, selections).withColumnRenamed("company", "selected_company")
+def _selected_offers(wide: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each selection with the full titles that it finds, and their ``job_count``. A search meets only its company."""
+    offers = materialize(wide.groupBy(_OFFER).agg(F.sum(copies(wide)).alias("job_count")))
+    return pattern_join(spread(offers), "job_title", selections, INPUT, on=["selected_company"])
+
+
+def company_totals_per_search(wide: DataFrame, selections: DataFrame) -> DataFrame:
+    """The number of postings, zero included, of each of the ``stored_selections``, from their ``selected_rows``."""
+    found = _selected_offers(wide, selections).groupBy(*SELECTION).agg(F.sum("job_count").alias("job_count"))
     return selections.join(found, list(SELECTION), "left").fillna(0)
 
 
-def drilldowns_per_search(wide: DataFrame, searches: DataFrame, limit: int = questions.PAGE_SIZE) -> DataFrame:
-    """The first page of postings of every title and company selected together.
+def drilldowns_per_search(wide: DataFrame, selections: DataFrame, limit: int = questions.PAGE_SIZE) -> DataFrame:
+    """The first page of postings of each of the ``stored_selections``, from their ``selected_rows``.
 
-    No page can show more than ``limit`` rows of one full title and company, so the others are set
-    aside first. Searches are matched on those two columns alone, before the details are joined in.
+    Only the full titles that a search finds are ranked. No page can show more than ``limit`` rows of one of them, so
+    the others are set aside before the rows are copied to each search.
     """
-    order, selections, offer = questions.page_order(), _selections(searches), ["selected_company", "job_title"]
-    named = wide.withColumnRenamed("company", "selected_company").dropna(subset=offer)
-    shown = materialize(top_k_per_group(named, offer, order, limit))
-    offers = shown.where(F.col("place") == 1).select(offer)
-    found = join_lookup(matching_rows(offers, selections), selections, SELECTION)
-    rows = questions.spell_out(shown.drop("place").join(found.hint("merge"), offer), at_most=limit)
+    wide, order = materialize(wide), questions.page_order()
+    found = materialize(_selected_offers(wide, selections).drop("job_count"))
+    wanted = join_lookup(wide, found.select(_OFFER).distinct(), _OFFER, "left_semi")
+    shown = top_k_per_group(wanted, _OFFER, order, limit).drop("place")
+    rows = questions.spell_out(shown.join(found.hint("merge"), _OFFER), at_most=limit)
     return top_k_per_group(rows, SELECTION, order, limit).select(*SELECTION, "place", *DETAIL_COLUMNS)
 
 
-def answer_searches(company_counts: DataFrame, searches: DataFrame) -> DataFrame:
-    """For each search row, the postings it finds and their distinct companies, both 0 if none."""
-    asked = searches.select("search_id", *SELECTION).fillna("", subset="selected_company")
-    # A company's postings answer the searches that select it and those that select none.
-    selected_by = F.explode(F.array_distinct(F.array(F.lit(""), "company")))
-    answers = (
-        _found_per_company(company_counts, asked)
-        .withColumn("selected_company", selected_by)
+def answer_inputs(company_counts: DataFrame, titles: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The postings and companies that each distinct input finds, per ``selected_company`` and, under "", in all.
+
+    ``titles`` are the stored distinct titles of ``company_counts``. An input that finds nothing has only its total.
+    """
+    matches = materialize(pattern_join(spread(titles), "job_title", inputs, INPUT))
+    (counts,) = prune_partners(matches, [company_counts], ["job_title"])
+    found = join_lookup(counts, matches, ["job_title"]).groupBy(INPUT, "company").agg(F.sum("job_count").alias("jobs"))
+    return (
+        stack(found, inputs.withColumn("jobs", F.lit(0)))
+        .withColumn("selected_company", F.explode(F.array_distinct(F.array_compact(F.array(F.lit(""), "company")))))
         .groupBy(*SELECTION)
-        .agg(F.sum("job_count").alias("job_count"), F.count("company").alias("company_count"))
+        .agg(F.sum("jobs").alias("job_count"), F.count("company").alias("company_count"))
     )
-    answered = join_lookup(asked, answers, SELECTION, "left")
-    return answered.select("search_id", "job_count", "company_count").fillna(0)
 
 
 def suggest_titles(postings: DataFrame, searches: DataFrame, max_distance: int = 2, k: int = 3) -> DataFrame:

@@ -3,18 +3,23 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 AREAS = ("plans", "quality", "dashboard", "market", "networks", "learning", "streaming")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. Each takes a session, a data folder and options of its own."""
-    modules = [importlib.import_module(f"{__package__}.{area}.jobs") for area in AREAS]
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job on raw tables by name. Each takes a session, a data folder and options of its own."""
+    modules = [importlib.import_module(f"{__package__}.{area}.jobs") for area in AREAS]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}

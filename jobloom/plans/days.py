@@ -1,61 +1,178 @@
-"""The wide table partitioned by processing day, so that days can be replaced or expired alone."""
+"""The wide table partitioned by processing day, so that days can be replaced, compacted or expired alone."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.functions.literals import array_literal
 from jobloom.functions.times import parse_instant, utc_date
 from jobloom.operators.pruning import prune_partners
 from jobloom.operators.stacking import stack
 from jobloom.plans.wide import build_wide_table
 from jobloom.schemas import LINK, SERVED_COLUMNS, string_schema
-from jobloom.sources.catalog import declare_table, read_table, sql_text
-from jobloom.workspace import materialize
+from jobloom.sources import storage
+from jobloom.sources.catalog import declare_table, derived_name, read_table, serves, sql_text
+from jobloom.workspace import materialize, new_folder
 
 DAY = "last_processed_day"
 RETENTION_DAYS = 30
+TARGET_FILE_BYTES = 128 << 20
 
-# The name under which the catalog lists the partition of the null day.
+# The name under which the catalog and the folder list the partition of the null day.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class DayFiles(NamedTuple):
+    """The number of a day's data files, and their size together."""
+
+    files: int
+    size: int
+
+
+def _spec(day: str) -> str:
+    return f"PARTITION ({DAY} = {sql_text(day)})"
+
+
+def _per_day(values: Mapping[str, int]) -> Column:
+    """The value for a row's partition, or null."""
+    lookup = F.map_from_arrays(array_literal(list(values), "string"), array_literal(list(values.values()), "bigint"))
+    return lookup[F.coalesce(DAY, F.lit(_NULL_PARTITION))]
+
+
 class DayTable:
-    """An external table of wide rows with one partition per day."""
+    """An external table of wide rows with one partition per day.
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    The folder is the truth, and opening it brings the catalog up to date. Beside the days it records which of them
+    have been deleted, so they stay deleted although freeing their files is left to the storage's lifecycle rule.
+    Without a ``name``, the table gets one that follows from the folder. There may be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, name: str | None, folder: str):
         self.spark = spark
-        self.name = name
-        if not spark.catalog.tableExists(name):
-            declare_table(spark, name, folder, string_schema(SERVED_COLUMNS), [DAY])
+        self.folder = storage.qualify(spark, folder)
+        self.name = name or derived_name("postings_by_day", self.folder)
+        self._state = {"expired_through": "", "emptied": [], "compacted": {}, "compacting": None}
+        self._state |= storage.read_state(spark, f"{self.folder}/_state")
+        if not spark.catalog.tableExists(self.name):
+            declare_table(spark, self.name, folder, string_schema(SERVED_COLUMNS), [DAY])
+        elif not serves(spark, self.name, folder):
+            raise ValueError(f"table {self.name} already exists for another folder")
+        self._update_catalog()
+        if self._state["compacting"]:
+            self._rewrite(**self._state["compacting"])
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
         return read_table(self.spark, self.name).select(*SERVED_COLUMNS)
 
+    def is_new(self) -> bool:
+        """Whether the table has never held or expired a day."""
+        return not (self._stored_partitions() or self._state["expired_through"])
+
     def days(self) -> list[str]:
-        """The non-null days that the table holds, according to the catalog."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS IDENTIFIER({sql_text(self.name)})").collect()
-        days = (row.partition.removeprefix(f"{DAY}=") for row in partitions)
-        return [day for day in days if day != _NULL_PARTITION]
+        """The non-null days that the table holds."""
+        return [day for day in self._partitions() if day != _NULL_PARTITION]
+
+    def files(self) -> dict[str, DayFiles]:
+        """The data files of each partition."""
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        listing = reader.load([f"{self.folder}/{DAY}={day}" for day in self._partitions()])
+        sizes = listing.groupBy(F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1)).agg(F.count("*"), F.sum("length"))
+        return {day: DayFiles(*size) for day, *size in sizes.collect()}
 
     def write_days(self, wide: DataFrame) -> set[str]:
         """Replace the days that ``wide`` has rows for, and return them. Other days' files stay untouched."""
+        written = self._insert(wide, overwrite=True)
+        if written & set(self._state["emptied"]):
+            self._record(emptied=sorted(set(self._state["emptied"]) - written))
+        return written
+
+    def append(self, wide: DataFrame) -> None:
+        """Add rows to their days, as new files."""
+        emptied = F.coalesce(F.col(DAY).isin(self._state["emptied"]), F.lit(False))
+        if self._state["emptied"]:
+            self.write_days(wide.where(emptied))
+        self._insert(wide.where(~emptied), overwrite=False)
+
+    def drop_days(self, days: Iterable[str]) -> None:
+        """Delete whole days from the table without rewriting anything."""
+        if days := set(days):
+            self._record(emptied=sorted(days.union(self._state["emptied"])))
+            self._update_catalog()
+
+    def expire(self, last_day: str) -> None:
+        """Delete all days up to this one for good: rows that come for them later are not taken in."""
+        self._record(expired_through=max(last_day, self._state["expired_through"]))
+        self._update_catalog()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the days that have more files than their size calls for, unless they are as the last time left them.
+
+        Their rows are first copied aside and served from there, so a failure at any point loses and repeats nothing.
+        """
+        wanted = {
+            day: count
+            for day, stored in self.files().items()
+            if stored.files > (count := math.ceil(stored.size / target_bytes))
+            and list(stored) != self._state["compacted"].get(day)
+        }
+        if wanted:
+            standby = new_folder(self.spark, "days")
+            self.read().where(_per_day(wanted).isNotNull()).write.partitionBy(DAY).parquet(standby)
+            self._record(compacting={"standby": standby, "wanted": wanted})
+            self._rewrite(standby, wanted)
+
+    def _rewrite(self, standby: str, wanted: dict[str, int]) -> None:
+        """Replace some days by their copy in ``standby``, in the ``wanted`` numbers of files."""
+        self._serve_from(standby, wanted)
+        rows = self.spark.read.schema(string_schema(SERVED_COLUMNS)).parquet(standby)
+        first_file = _per_day(dict(zip(wanted, accumulate(wanted.values(), initial=0))))
+        file = first_file + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), _per_day(wanted))
+        writer = rows.repartitionById(sum(wanted.values()), file.cast("int")).write.partitionBy(DAY)
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(self.folder, mode="overwrite")
+        self._serve_from(self.folder, wanted)
+        compacted = {day: list(stored) for day, stored in self.files().items() if day in wanted}
+        self._record(compacting=None, compacted=self._state["compacted"] | compacted)
+
+    def _insert(self, wide: DataFrame, overwrite: bool) -> set[str]:
         written = Observation()
+        current = wide.where(F.col(DAY).isNull() | (F.col(DAY) > self._state["expired_through"]))
         # Rebalancing gathers each day into few files, yet splits a busy day over several tasks.
-        rows = wide.select(self.spark.table(self.name).columns).hint("rebalance", DAY)
-        rows.observe(written, F.collect_set(DAY).alias("days")).write.insertInto(self.name, overwrite=True)
+        rows = current.select(self.spark.table(self.name).columns).hint("rebalance", DAY)
+        rows.observe(written, F.collect_set(DAY).alias("days")).write.insertInto(self.name, overwrite)
         return set(written.get["days"])
 
-    def drop_days(self, days: Iterable[str]) -> None:
-        """Delete whole days from the table without rewriting anything.
+    def _record(self, **changes) -> None:
+        self._state |= changes
+        storage.write_state(self.spark, f"{self.folder}/_state", self._state)
 
-        The table is external, so freeing the files is left to the storage's lifecycle rule.
-        """
-        partitions = ", ".join(f"PARTITION ({DAY} = {sql_text(day)})" for day in days)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(self.name)}) DROP {partitions}")
+    def _stored_partitions(self) -> list[str]:
+        return [name.partition("=")[2] for name in storage.names_in(self.spark, self.folder, f"{DAY}=")]
+
+    def _partitions(self) -> list[str]:
+        stored = (day for day in self._stored_partitions() if day not in self._state["emptied"])
+        return [day for day in stored if day == _NULL_PARTITION or day > self._state["expired_through"]]
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE IDENTIFIER({sql_text(self.name)}) {change}")
+
+    def _update_catalog(self) -> None:
+        shown = self.spark.sql(f"SHOW PARTITIONS IDENTIFIER({sql_text(self.name)})").collect()
+        listed, held = {row.partition.partition("=")[2] for row in shown}, set(self._partitions())
+        if held - listed:
+            self._alter(f"ADD {' '.join(map(_spec, held - listed))}")
+        if listed - held:
+            self._alter(f"DROP {', '.join(map(_spec, listed - held))}")
+
+    def _serve_from(self, folder: str, days: Iterable[str]) -> None:
+        self._alter(f"ADD IF NOT EXISTS {' '.join(map(_spec, days))}")
+        for day in days:
+            self._alter(f"{_spec(day)} SET LOCATION {sql_text(f'{folder}/{DAY}={day}')}")
 
 
 def backfill_days(
@@ -90,7 +207,7 @@ def expire_days(table: DayTable, as_of: date, retention_days: int = RETENTION_DA
     cutoff = (as_of - timedelta(days=retention_days)).isoformat()
     expired = table.read().where(F.col(DAY) <= cutoff)
     removed = materialize(expired.groupBy("search_country").agg(F.count("*").alias("removed_rows")))
-    table.drop_days(day for day in table.days() if day <= cutoff)
+    table.expire(cutoff)
     kept = table.read().select("search_country", DAY, F.lit(1).alias("kept_rows"))
     return (
         stack(removed, kept)
@@ -102,3 +219,17 @@ def expire_days(table: DayTable, as_of: date, retention_days: int = RETENTION_DA
             F.min(F.col(DAY).try_cast("date")).cast("string").alias("oldest_kept_day"),
         )
     )
+
+
+def compact_days(table: DayTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge each day's small files, and report its rows and links afterwards with its files before and after."""
+    before = table.files()
+    table.compact(target_bytes)
+    counts = table.read().groupBy(DAY).agg(F.count("*").alias("row_count"), F.count_distinct(*LINK).alias("link_count"))
+    return counts.withColumns(
+        {
+            "files_before": _per_day({day: stored.files for day, stored in before.items()}),
+            "files_after": _per_day({day: stored.files for day, stored in table.files().items()}),
+            "bytes_before": _per_day({day: stored.size for day, stored in before.items()}),
+        }
+    )

@@ -5,9 +5,9 @@ Without an ``output`` it writes to a new folder in the cluster's shared scratch
 the number of output files; 0 keeps one per task, as suits a large table.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +18,11 @@ from jobloom.sources.catalog import DEFAULT_PARTITIONS, read_table, register_tab
 from jobloom.sources.csv_files import (
     FILE_NAMES,
     POSTINGS_FEED,
+    REPAIRED_POSTINGS_FEED,
     SKILLS_FEED,
     SUMMARIES_FEED,
     feeds_named,
-    list_files,
     parse_files,
-    read_files,
 )
 from jobloom.sources.raw_tables import RawTables
 from jobloom.workspace import new_folder
@@ -38,14 +37,19 @@ def ingest_archives(
     return files.select("folder", "file_name", "archive_id", "size_bytes", "sha256")
 
 
-def read_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_postings_csv(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Read the landed postings files by header name, keeping every record and its file."""
-    return parse_files(RawTables(spark, data_dir).landed_files, POSTINGS_FEED, keep=["file_id"])
+    return parse_files(RawTables(spark, data_dir).csv_files(source), POSTINGS_FEED, keep=["file_id"])
 
 
-def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_split_records(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Read the landed postings files, rejoining the records that a line break inside quotes has split."""
+    return parse_files(RawTables(spark, data_dir).csv_files(source), REPAIRED_POSTINGS_FEED, keep=["file_id"])
+
+
+def read_multiline_csv(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Read the landed skills and summary files, whose quoted cells span lines."""
-    files = RawTables(spark, data_dir).landed_files
+    files = RawTables(spark, data_dir).csv_files(source)
     skills, summaries = (
         parse_files(files, feed, keep=["file_id", "file_name"]).withColumnRenamed(feed.columns[-1], "cell_text")
         for feed in (SKILLS_FEED, SUMMARIES_FEED)
@@ -62,10 +66,8 @@ def transform_csv_files(
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Turn the landed postings, skills and summary files into the wide Parquet table."""
-    if source:
-        records = [read_files(list_files(spark, source), feed) for feed in feeds_named(file_names)]
-    else:
-        records = [parse_files(RawTables(spark, data_dir).landed_files, feed) for feed in feeds_named(file_names)]
+    files = RawTables(spark, data_dir).csv_files(source)
+    records = [parse_files(files, feed) for feed in feeds_named(file_names)]
     return refresh.write_wide_table(records, output or new_folder(spark, "wide"), partitions)
 
 
@@ -102,9 +104,8 @@ def publish_served_table(
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Build the wide table, publish it under a name and describe what readers see."""
-    output = output or new_folder(spark, "wide")
-    build_wide_table(spark, data_dir, output, partitions)
-    refresh.publish(spark, table, output)
+    write = partial(write_table, wide.build_wide_table(*RawTables(spark, data_dir).feeds))
+    refresh.replace_served(spark, table, output or new_folder(spark, "wide"), write, partitions)
     return refresh.describe_table(read_table(spark, table))
 
 
@@ -182,12 +183,8 @@ def incremental_skill_counts(spark: SparkSession, data_dir: str, output: str | N
 
 
 def _store_by_day(tables: RawTables, output: str | None, table: str | None) -> days.DayTable:
-    stored = days.DayTable(
-        tables.spark,
-        table or f"postings_by_day_{uuid.uuid4().hex[:12]}",
-        output or new_folder(tables.spark, "wide-by-day"),
-    )
-    if not stored.days():
+    stored = days.DayTable(tables.spark, table, output or new_folder(tables.spark, "wide-by-day"))
+    if stored.is_new():
         stored.write_days(wide.build_wide_table(*tables.feeds))
     return stored
 
@@ -202,7 +199,7 @@ def backfill_days(
 ) -> DataFrame:
     """Rebuild some days of the day-partitioned wide table to take in re-scraped rows.
 
-    The table is loaded from the postings first if it holds no days yet.
+    The table is loaded from the postings first if its folder is new.
     """
     tables = RawTables(spark, data_dir)
     postings = tables.postings.unionByName(tables.rescrapes.select(*POSTING_COLUMNS))
@@ -220,7 +217,7 @@ def expire_old_postings(
 ) -> DataFrame:
     """Apply the retention period to the day-partitioned wide table and account for it by country.
 
-    The table is loaded from the postings first if it holds no days yet.
+    The table is loaded from the postings first if its folder is new.
     """
     stored = _store_by_day(RawTables(spark, data_dir), output, table)
     return days.expire_days(stored, as_of, retention_days)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from jobloom.operators.stacking import stack
 from jobloom.plans.wide import build_wide_table
 from jobloom.sources import storage
 from jobloom.sources.archives import extract_archives
-from jobloom.sources.catalog import DEFAULT_PARTITIONS, read_table, register_table, write_table
-from jobloom.sources.csv_files import FEEDS, Feed, read_files
+from jobloom.sources.catalog import DEFAULT_PARTITIONS, read_table, register_table, serves, write_table
+from jobloom.sources.csv_files import FEEDS, Feed, parse_files
 from jobloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,23 @@ def publish(spark: SparkSession, table: str, output: str) -> None:
     register_table(spark, table, output)
 
 
+def replace_served(
+    spark: SparkSession, table: str, output: str, write: Callable[[str, int | None], DataFrame], partitions: int | None
+) -> None:
+    """Have ``write`` fill the folder ``output`` with so many partitions, and publish it.
+
+    A folder that is in use is not touched until the new rows are complete elsewhere. The table serves them from
+    there while they are copied over, so whichever step fails, readers get all the old rows or all the new ones.
+    """
+    if storage.is_complete(spark, output) or serves(spark, table, output):
+        standby = new_folder(spark, "wide")
+        rows = run_stage("write", partial(write, standby, None))
+        run_stage("publish", partial(publish, spark, table, standby))
+        write = partial(write_table, rows)
+    run_stage("write", partial(write, output, partitions))
+    run_stage("publish", partial(publish, spark, table, output))
+
+
 def write_wide_table(
     parsed_feeds: Sequence[DataFrame], output: str, partitions: int | None = DEFAULT_PARTITIONS
 ) -> DataFrame:
@@ -65,9 +83,8 @@ def refresh_from_archives(
     """
     landing = landing or new_folder(spark, "landing")
     files = run_stage("land", lambda: extract_archives(spark, source, landing))
-    records = [read_files(files, feed) for feed in feeds]
-    run_stage("write", lambda: write_wide_table(records, output, partitions))
-    run_stage("publish", lambda: publish(spark, table, output))
+    records = [parse_files(files, feed) for feed in feeds]
+    replace_served(spark, table, output, partial(write_wide_table, records), partitions)
     return read_table(spark, table)
 
 
@@ -81,7 +98,8 @@ def resumable_refresh(
     """Run the stages ``write`` and ``publish`` that ``run_folder`` does not record as finished.
 
     Give each refresh a folder of its own and reuse it only to restart that refresh. The table keeps
-    serving the previous folder until the new one is complete. Returns the stages that were run.
+    serving the previous folder until the new one is complete. A record can outlive the catalog, so publishing
+    counts as finished only while the table points at this refresh. Returns the stages that were run.
     """
     spark = feeds[0].sparkSession
     output = f"{run_folder}/wide"
@@ -96,7 +114,7 @@ def resumable_refresh(
         if name == stop_before:
             break
         record = f"{run_folder}/finished/{name}"
-        if not storage.exists(spark, record):
+        if not storage.exists(spark, record) or (name == "publish" and not serves(spark, table, output)):
             run_stage(name, stage)
             storage.write_note(spark, record)
             ran.append(name)

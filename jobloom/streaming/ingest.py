@@ -1,24 +1,19 @@
 """Streams that keep the landing area and the stored tables current."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.skew import HotKeys, hot_keys, salted_join
 from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.wide import prepare_postings
 from jobloom.schemas import LINK, TRACKED_COLUMNS
-from jobloom.sources import storage
 from jobloom.sources.archives import LandingArea
-from jobloom.sources.catalog import to_served_schema
 from jobloom.sources.csv_files import POSTINGS_FEED, parse_files
 from jobloom.sources.keyed_table import KeyedTable
-from jobloom.streaming.runtime import Inbox, append_to_table, each_batch, merge_into
+from jobloom.streaming.runtime import Inbox, WatchedFolder, append_to_table, each_batch, merge_into
 
 
-def land_archives(archives: Inbox, folder: str) -> DataFrame:
+def land_archives(archives: Inbox | WatchedFolder, folder: str) -> DataFrame:
     """Unpack archives as they arrive, and total the archives and landed files of each folder."""
     area = LandingArea(archives.spark, f"{folder}/landing")
     each_batch(archives.stream(), lambda batch, _: area.land(batch), folder)
@@ -36,28 +31,12 @@ def land_archives(archives: Inbox, folder: str) -> DataFrame:
     )
 
 
-def append_postings_files(files: Inbox, folder: str) -> DataFrame:
+def append_postings_files(files: Inbox | WatchedFolder, folder: str) -> DataFrame:
     """Append the records of each arriving postings file to a table, exactly once."""
     records = parse_files(files.stream(), POSTINGS_FEED, keep=["file_id"])
     return append_to_table(prepare_postings(records), folder)
 
 
-def _pinned_hot_links(feeds: tuple[Inbox, ...], folder: str) -> list[HotKeys]:
-    """Each feed's hot links as measured at the first start. The join's state is laid out by them."""
-    spark, note = feeds[0].spark, f"{folder}/hot-links.json"
-    if not storage.exists(spark, f"{folder}/checkpoint"):
-        measured = [list(hot_keys(feed.arrived(), LINK).items()) for feed in feeds]
-        storage.write_note(spark, note, json.dumps(measured))
-    return [dict(hot) for hot in json.loads(storage.read_note(spark, note))]
-
-
-def join_feeds(postings: Inbox, skills: Inbox, summaries: Inbox, folder: str) -> DataFrame:
-    """Append each wide row to a table once the last of its three parts has arrived."""
-    streams = (prepare_postings(postings.stream()), skills.stream(), summaries.stream())
-    hot_links = _pinned_hot_links((postings, skills, summaries), folder)
-    return append_to_table(to_served_schema(salted_join(list(zip(streams, hot_links)), LINK)), folder)
-
-
 def keep_latest_postings(rescrapes: Inbox, folder: str) -> DataFrame:
     """Keep one row per link: its newest state, however late that arrives, and how often it came."""
     newest = F.max(F.struct("processed_at", "delivery_day", *TRACKED_COLUMNS))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.dashboard.questions import DEFAULT_TITLE, TOP_SKILLS
 from jobloom.dashboard.searches import stored_company_counts
 from jobloom.sources.raw_tables import FEED_TABLES, RawTables
-from jobloom.streaming import ingest, postings, searches
+from jobloom.streaming import ingest, postings, searches, wide
 from jobloom.streaming.runtime import replay
 
 
@@ -27,7 +27,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, runs: int = 2, output:
 
 def stream_wide_table(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:
     """Build the wide table while postings, skills and summaries arrive separately."""
-    return replay(RawTables(spark, data_dir), FEED_TABLES, ingest.join_feeds, runs, output)
+    return replay(RawTables(spark, data_dir), FEED_TABLES, wide.join_feeds, runs, output)
 
 
 def stream_latest_postings(spark: SparkSession, data_dir: str, runs: int = 2, output: str | None = None) -> DataFrame:

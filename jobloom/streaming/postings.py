@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from jobloom.dashboard import questions
 from jobloom.functions.times import parse_date, utc_date
+from jobloom.operators.pruning import prune_partners
 from jobloom.operators.ranking import top_k
-from jobloom.operators.skew import hot_keys, join_lookup, salted_join
+from jobloom.operators.skew import join_lookup
 from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.wide import COPIES, count_per_link
 from jobloom.schemas import LINK
+from jobloom.sources.batch_log import BATCH, BatchLog
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
 from jobloom.streaming.runtime import Inbox, each_batch, first_arrivals, merge_into
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 
 def counted_skill_lists(skills: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -24,19 +26,23 @@ def counted_skill_lists(skills: DataFrame, summaries: DataFrame) -> DataFrame:
 def live_top_skills(postings: Inbox, skill_lists: DataFrame, title: str, k: int, folder: str) -> DataFrame:
     """Publish a title's ``k`` most frequent skills after each batch, and return the last list.
 
-    The stream's state counts every skill. Counts only grow, so the new leaders are among the old
-    ones and the skills that the batch touched.
+    A stored table counts every skill, and a batch joins only the lists of its own links. Counts only grow, so
+    the new leaders are among the old ones and the skills that the batch touched.
     """
-    hot_links = hot_keys(questions.filter_title(postings.arrived(), title), LINK)
-    matching = questions.filter_title(postings.stream(), title).select(*LINK)
-    wide = salted_join([(matching, hot_links), (skill_lists, hot_keys(skill_lists, LINK))], LINK)
+    counts = CounterTable(postings.spark, f"{folder}/counts", "skill string, skill_count bigint", ["skill"])
     board = KeyedTable(postings.spark, f"{folder}/table", "skill string, skill_count bigint, place int", ["place"])
 
-    def leaders(updates: DataFrame) -> DataFrame:
-        counts = stack(updates, board.written()).groupBy("skill").agg(F.max("skill_count").alias("skill_count"))
-        return top_k(counts, questions.skill_order(), k)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        (lists,) = prune_partners(batch, [skill_lists], LINK)
+        wide = join_lookup(lists, count_per_link(batch, "postings"), LINK)
+        wide = wide.withColumn(COPIES, F.col(COPIES) * F.col("postings"))
+        counts.write(questions.skill_counts(wide, questions.ANY_TITLE), batch_id)
+        touched = counts.current(counts.changes(batch_id).select("skill"))
+        leaders = stack(touched, board.written()).groupBy("skill").agg(F.max("skill_count").alias("skill_count"))
+        board.write(top_k(leaders, questions.skill_order(), k), batch_id)
 
-    return merge_into(board, questions.skill_counts(wide, questions.ANY_TITLE), folder, leaders)
+    each_batch(questions.filter_title(postings.stream(), title).select(*LINK), update, folder)
+    return board.read()
 
 
 def live_daily_counts(postings: Inbox, folder: str) -> DataFrame:
@@ -71,33 +77,46 @@ def _with_spells(days: DataFrame, max_gap_days: int) -> DataFrame:
 def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folder: str) -> DataFrame:
     """Keep the spells in which a company's adverts were never more than some days apart.
 
-    Spark's session windows need a watermark and cannot count distinct links, so each batch recounts
-    the spells that it touches. The table has a row per company and active day, with the count on a
-    spell's first day; when a late row joins two spells, the second one's count is cleared.
+    Spark's session windows need a watermark and cannot count distinct links. So the table has a row per company
+    and active day, with the count on a spell's first day. A batch looks up its own links and adds those that are
+    new to their spell. Only where a late row joins two spells are their days read and counted again.
     """
     spark, company_day = postings.spark, ["company", "day"]
     arrivals = postings.stream().select("company", parse_date("first_seen").alias("day"), *LINK).dropna()
-    sightings = KeyedTable(spark, f"{folder}/sightings", arrivals.schema, arrivals.columns)
+    sightings = BatchLog(spark, f"{folder}/sightings", arrivals.schema, ["company"])
     calendar = KeyedTable(
         spark, f"{folder}/table", "company string, day date, end_day date, link_count bigint", company_day
     )
-
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        sightings.write(batch.distinct(), batch_id)
-        fresh = sightings.changes(batch_id).select(*company_day, F.lit(True).alias("touched"))
-        known = calendar.written(fresh.select("company")).select(company_day)
-        days = stack(fresh, known).groupBy(company_day)
-        spells = materialize(
-            _with_spells(days.agg(F.bool_or("touched").alias("touched")), max_gap_days)
-            .withColumn("touched", F.bool_or("touched").over(Window.partitionBy("company", "start_day")))
-            .where("touched")
+    spell, merged = Window.partitionBy("company", "start_day"), F.col("merged")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in calendar.versions():
+            return
+        fresh = sightings.write(batch.distinct(), batch_id)
+        days = stack(fresh, calendar.current(fresh.select("company"))).groupBy(company_day)
+        days = days.agg((F.count(*LINK) > 0).alias("touched"), F.max("link_count").alias("counted"))
+        spells = _with_spells(days, max_gap_days).withColumns(
+            {
+                "touched": F.bool_or("touched").over(spell),
+                "merged": F.count("counted").over(spell) > 1,
+                "counted": F.coalesce(F.sum("counted").over(spell), F.lit(0)),
+            }
         )
+        merged_day = F.when(merged, F.unix_date("day"))
+        spells, (first, last) = materialize_with(spells.where("touched"), F.min(merged_day), F.max(merged_day))
+        history = sightings.matching(fresh)
+        (own,) = prune_partners(fresh, [history], ["company", *LINK])
+        seen = join_lookup(own, spells.where(~merged), company_day)
+        if first is not None:
+            between = history.where(F.col("day").between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last))))
+            seen = seen.unionByName(join_lookup(between, spells.where(merged), company_day))
         counts = (
-            join_lookup(sightings.written(), spells, company_day)
+            seen.groupBy("company", "start_day", "merged", "counted", *LINK)
+            .agg((merged | (F.min(BATCH) == batch_id)).alias("counts"))
             .groupBy("company", F.col("start_day").alias("day"))
-            .agg(F.count_distinct("job_link").alias("link_count"))
+            .agg((F.count_if("counts") + F.max(F.when(merged, 0).otherwise(F.col("counted")))).alias("link_count"))
         )
         calendar.write(spells.join(counts, company_day, "left"), batch_id)
 
-    each_batch(arrivals, recount, folder)
+    each_batch(arrivals, update, folder)
     return calendar.read().where(F.col("link_count") >= min_links).withColumnRenamed("day", "start_day")

@@ -2,7 +2,7 @@
 
 Every job keeps its checkpoint beside its output. Run it again, from a scheduler or in a loop, and
 it takes in exactly what has arrived since. No job sets a watermark: scraped rows come days late and
-must still count, so state lives in RocksDB, off the heap.
+must still count, so state lives off the heap: in RocksDB or in stored tables.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from jobloom.session import task_count
 from jobloom.sources import storage
+from jobloom.sources.archives import describe_archives
+from jobloom.sources.csv_files import describe_files
 from jobloom.sources.keyed_table import KeyedTable
 from jobloom.sources.raw_tables import SCHEMAS, RawTables
 from jobloom.workspace import new_folder
@@ -30,6 +32,40 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_BYTES_PER_BATCH = 256 << 30
+
+
+def _new_files(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    # The default age would skip a file whose modification time is over a week behind the others'.
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+
+
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder tree into which real files are delivered. Each must appear whole, and under a new name."""
+
+    spark: SparkSession
+    folder: str
+    pattern: str
+    describe: Callable[[DataFrame], DataFrame]
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+
+    def stream(self) -> DataFrame:
+        """A listing of the files that match the pattern, as a stream that sees each once. None is read here."""
+        reader = _new_files(self.spark, self.max_bytes_per_batch).format("binaryFile")
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        return self.describe(reader.load(self.folder, recursiveFileLookup=True, pathGlobFilter=self.pattern))
+
+
+def zip_files(spark: SparkSession, folder: str) -> WatchedFolder:
+    """The zip archives that arrive under a folder."""
+    return WatchedFolder(spark, folder, "*.zip", describe_archives)
+
+
+def csv_files(spark: SparkSession, folder: str) -> WatchedFolder:
+    """The CSV files that arrive under a folder."""
+    return WatchedFolder(spark, folder, "*.csv", describe_files)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -38,7 +74,7 @@ class Inbox:
     spark: SparkSession
     folder: str
     schema: StructType | str
-    max_bytes_per_batch: int = 256 << 30
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -50,9 +86,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream that sees each file once."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        # The default would skip a file whose modification time is over a week behind the others'.
-        return reader.option("maxFileAge", "36500d").schema(self.schema).parquet(self.folder)
+        return _new_files(self.spark, self.max_bytes_per_batch).schema(self.schema).parquet(self.folder)
 
 
 @contextmanager

@@ -1,24 +1,43 @@
 """Streams over what dashboard users search for. A search that is logged twice counts once."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.dashboard.searches import INPUT, answer_searches
+from jobloom.dashboard.searches import INPUT, SELECTION, answer_inputs
 from jobloom.operators.ranking import top_k_per_group
+from jobloom.operators.skew import join_lookup
+from jobloom.sources.batch_log import BatchLog
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
 from jobloom.streaming.runtime import Inbox, first_arrivals, merge_into
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 _ANSWERS = "search_id bigint, job_count bigint, company_count bigint"
+_KNOWN_ANSWERS = "title_input string, selected_company string, job_count bigint, company_count bigint"
 _WINDOW_COUNTS = "window_start timestamp, title_input string, search_count bigint"
 
 
 def live_answers(searches: Inbox, company_counts: DataFrame, folder: str) -> DataFrame:
-    """Store, once per search, how many postings and employers it finds in the counts per title."""
-    answers = KeyedTable(searches.spark, f"{folder}/table", _ANSWERS, ["search_id"])
+    """Store, once per search, how many postings and employers it finds in the counts per title.
+
+    An input is matched against the titles only the first time that it comes. Its answers are then kept, for every
+    company, as long as the counts stay the same.
+    """
+    spark = searches.spark
+    answers = KeyedTable(spark, f"{folder}/table", _ANSWERS, ["search_id"])
+    (checksum,) = company_counts.agg(F.hex(F.bit_xor(F.xxhash64(*company_counts.columns)))).first()
+    known = BatchLog(spark, f"{folder}/known/{checksum}", _KNOWN_ANSWERS, SELECTION)
+    titles = cache(lambda: materialize(company_counts.select("job_title").distinct()))
 
     def answer(unseen: DataFrame) -> DataFrame:
-        return answer_searches(company_counts, materialize(unseen))
+        asked = materialize(unseen.select("search_id", *SELECTION).fillna("", subset="selected_company"))
+        totals = asked.dropna(subset=INPUT).select(INPUT, F.lit("").alias("selected_company")).distinct()
+        new = totals.join(known.matching(totals), list(SELECTION), "left_anti").select(INPUT)
+        inputs, (count,) = materialize_with(new, F.count("*"))
+        if count:
+            known.write(answer_inputs(company_counts, titles(), inputs))
+        return join_lookup(asked, known.matching(asked), SELECTION, "left").fillna(0)
 
     return merge_into(answers, first_arrivals(searches.stream()), folder, answer)
 

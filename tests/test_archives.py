@@ -2,14 +2,18 @@
 
 import hashlib
 import random
+import zipfile
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobloom.plans import jobs as plans
 from jobloom.plans.refresh import refresh_from_archives
+from jobloom.sources import file_tasks
 from jobloom.sources.archives import LandingArea
 from jobloom.sources.csv_files import feeds_named
 from jobloom.sources.file_tasks import inspect_archive, safe_name
@@ -61,13 +65,21 @@ def test_a_late_older_archive_replaces_nothing_and_damage_is_reported(spark, tmp
 
 def test_an_archive_on_storage_is_read_like_one_in_a_table(odd_dir, tmp_path):
     large = zip_bytes(("large.csv", random.Random(0).randbytes(3 << 20)))
-    path = tmp_path / "archive.zip"
-    for content in (*[row["zip_bytes"] for row in read_rows(odd_dir, "scrape_archives")], large, large[:-100]):
+    squeezed = zip_bytes(("large.csv", random.Random(0).randbytes(2 << 20)), compression=zipfile.ZIP_BZIP2)
+    damaged, path = [large[:-100], squeezed[:500] + bytes(50) + squeezed[550:]], tmp_path / "archive.zip"
+    for content in (*[row["zip_bytes"] for row in read_rows(odd_dir, "scrape_archives")], large, *damaged):
         path.write_bytes(content)
         (stored,) = inspect_archive({"zip_path": f"file:{path}"}, "*.csv")
         assert [stored] == list(inspect_archive({"zip_bytes": content}, "*.csv"))
 
 
+def test_failing_storage_is_not_taken_for_a_damaged_archive(monkeypatch):
+    file = Mock(**{"size.return_value": 1 << 30, "seek.return_value": 1 << 30, "readinto.side_effect": OSError})
+    monkeypatch.setattr(file_tasks, "locate", lambda uri: (Mock(**{"open_input_file.return_value": file}), uri))
+    with pytest.raises(file_tasks.StorageError):
+        list(inspect_archive({"zip_path": "any"}, "*.csv"))
+
+
 @settings(database=None)
 @given(st.sets(st.text(max_size=120) | st.sampled_from(["", ".", "..", "%", "%2E", "_a", "a/b"])))
 def test_safe_names_are_distinct_visible_segments(names):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -9,15 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobloom.functions.csv import split_cells, split_records
+from jobloom import folder_jobs
+from jobloom.functions.csv import rejoin_records, split_cells, split_records
 from jobloom.plans import jobs as plans
 from jobloom.quality import jobs as quality
 from jobloom.schemas import KEPT_POSTING_COLUMNS, POSTING_COLUMNS
 from jobloom.sources import file_tasks
-from jobloom.sources.csv_files import FEEDS, SUMMARIES_FEED, list_files, read_csv, read_files, write_csv
+from jobloom.sources.csv_files import FEEDS, SUMMARIES_FEED, list_files, parse_files, read_csv, write_csv
 from jobloom.streaming import jobs as streaming
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_files
 
 FRAGMENTS = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "\\", " ", "a", "é", "🚀", "#", "\x00"]
 
@@ -53,7 +55,7 @@ def test_byte_ranges_yield_every_record_once(tmp_path_factory, text, range_bytes
         brute_force.csv_records(block["csv_text"], multiline)
         for start in range(0, size, range_bytes)
         for block in file_tasks.read_csv_range(
-            {"path": f"file:{path}", "range_start": start}, range_bytes, multiline, block_bytes=8
+            {"path": f"file:{path}", "range_start": start, "multiline": multiline}, range_bytes, block_bytes=8
         )
     ]
     whole = brute_force.csv_records(text, multiline)
@@ -72,7 +74,7 @@ def test_files_are_read_in_ranges_by_their_own_headers(spark, tmp_path):
     for folder, text in texts.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / SUMMARIES_FEED.file_name).write_bytes(text.encode())
-    records = read_files(list_files(spark, str(tmp_path)), SUMMARIES_FEED, range_bytes=500)
+    records = parse_files(list_files(spark, str(tmp_path)), SUMMARIES_FEED, range_bytes=500)
     assert_same_rows(records, expected * 2)
 
 
@@ -164,3 +166,71 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     rows = read_csv(spark, str(path), multiline=True)
     assert rows.dtypes == [("n", "int"), ("day", "date"), ("text", "string")]
     assert rows.first().text == "two\nlines"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.read_postings_csv,
+        plans.read_multiline_csv,
+        plans.repair_split_records,
+        quality.audit_csv_files,
+        quality.infer_csv_types,
+    ],
+)
+def test_real_files_give_the_same_rows_as_landed_ones(spark, odd_dir, tmp_path, job):
+    files = [file for file in read_rows(odd_dir, "landed_files") if file["csv_text"]]
+    source = write_files(tmp_path, {f"{file['file_id']}/{file['file_name']}": file["csv_text"] for file in files})
+    paths = {file["file_id"]: f"file:{source}/{file['file_id']}/{file['file_name']}" for file in files}
+    expected = [(paths[file_id], *rest) for file_id, *rest in rows_of(job(spark, odd_dir)) if file_id in paths]
+    assert_same_rows(job(spark, "unused", source=source), expected)
+
+
+def test_any_text_is_rejoined_like_a_cell_by_cell_reader(spark):
+    texts = spark.createDataFrame([(text,) for text in random_texts(3_000, 25)], "text string")
+    for text, found in texts.select("text", F.transform(rejoin_records("text"), split_cells)).collect():
+        assert found == brute_force.rejoined_records(text), repr(text)
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), st.integers(1, 30))
+def test_byte_ranges_never_part_a_record_that_is_to_be_rejoined(tmp_path_factory, text, range_bytes):
+    path = tmp_path_factory.getbasetemp() / "split.csv"
+    size, file = path.write_bytes(f"header\n{text}".encode()), {"path": f"file:{path}", "multiline": True}
+    records = [
+        record
+        for start in range(0, size, range_bytes)
+        for block in file_tasks.read_csv_range(file | {"range_start": start}, range_bytes, block_bytes=4, repair=True)
+        for record in brute_force.rejoined_records(block["csv_text"])[1:]
+    ]
+    assert records == brute_force.rejoined_records(text)
+
+
+def test_a_split_title_is_rejoined_and_a_stray_quote_swallows_nothing(spark, tmp_path):
+    text = 'job_link,job_title,company\na,"Head\r\n\nCook",Acme\nb,"Stray,Acme\nc,"Nurse",Clinic\n'
+    rows = plans.repair_split_records(spark, "unused", write_files(tmp_path, {"job_postings.csv": text}))
+    expected = [("Head\r\n\nCook", "Acme", True), ("Stray,Acme", None, False), ("Nurse", "Clinic", False)]
+    assert_same_rows(rows.select("job_title", "company", "repaired"), expected)
+
+
+def test_files_with_different_headers_load_into_one_typed_table(spark, tmp_path):
+    files = {
+        "one/pay.csv": "id,rate,at,ok,a.b\n007,-0.0,2024-01-02,TRUE,2024-02-29\n7,0,2024-01-02T01:00:00+01,true\n",
+        "two/pay.csv": f"ID,,id,id,rate\r\nx,,-1,ignored,{'9' * 19},surplus\r\n",
+        "two/bare.csv": "alone",
+    }
+    source, output = write_files(tmp_path / "source", files), str(tmp_path / "tables")
+    folder_jobs.load_inferred_tables(spark, write_files(tmp_path / "earlier", {"pay.csv": "old\n1\n"}), output)
+    expected = [
+        ("pay.csv", "id", "bigint", 3, 3, 2),
+        ("pay.csv", "rate", "double", 3, 3, 2),
+        ("pay.csv", "at", "timestamp", 3, 2, 1),
+        ("pay.csv", "ok", "boolean", 3, 2, 1),
+        ("pay.csv", "a.b", "date", 3, 1, 1),
+        ("pay.csv", "ID", "string", 3, 1, 1),
+        ("pay.csv", "", "string", 3, 0, 0),
+        ("bare.csv", "alone", "string", 0, 0, 0),
+    ]
+    assert_same_rows(folder_jobs.load_inferred_tables(spark, source, output), expected)
+    stored = spark.read.parquet(f"{output}/pay.csv").where("`a.b` IS NOT NULL")
+    assert rows_of(stored.select("at", "`a.b`")) == [(datetime(2024, 1, 2), date(2024, 2, 29))]

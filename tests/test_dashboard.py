@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
-from jobloom.dashboard import jobs, questions
+from jobloom import folder_jobs
+from jobloom.dashboard import jobs, questions, searches
 from jobloom.dashboard.report import title_report
 from jobloom.plans import jobs as plans
 from jobloom.plans.wide import COPIES
 from jobloom.schemas import SERVED_COLUMNS, string_schema
+from jobloom.sources.catalog import register_table, write_table
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, sample_dir, write_tables
 
@@ -53,7 +55,7 @@ def test_ties_at_the_cut_go_to_the_first_by_name(wide):
 
 def test_the_null_company_is_listed_last_among_its_ties_and_cannot_be_selected(wide):
     rows = wide(*({"job_title": "Cook", "company": name} for name in (None, "Zed", "O'Neil", "O'Neil", "")))
-    assert rows_of(questions.company_options(rows, "Cook")) == [("O'Neil",), ("",), ("Zed",), (None,)]
+    assert_same_rows(questions.company_options(rows, "Cook"), [(1, "O'Neil"), (2, ""), (3, "Zed"), (4, None)])
     assert questions.company_jobs(rows, "Cook", "O'Neil").count() == 2
     assert questions.company_jobs(rows, "Cook", None).isEmpty()
     assert rows_of(questions.company_total(rows, "Cook", "Nobody")) == [(0,)]
@@ -114,3 +116,48 @@ def test_suggested_titles(spark, data_dir):
                 if distance <= 2
             ]
     assert_same_rows(jobs.suggest_titles(spark, data_dir), expected)
+
+
+def test_a_search_meets_only_the_company_that_was_selected_with_it(spark, tmp_path, monkeypatch):
+    offers = [("Cook", "Acme"), ("Nurse", "Acme"), ("Cook", "Bistro"), ("Cook", "Nobody's choice")]
+    postings = [{"job_link": str(n), "job_title": title, "company": name} for n, (title, name) in enumerate(offers)]
+    texts, asked = [(str(n), "x") for n in range(4)], [(1, None, "Cook", "Acme"), (2, None, "Nurse", "Bistro")]
+    data_dir = write_tables(
+        tmp_path, postings=postings, posting_skills=texts, posting_summaries=texts, title_searches=asked
+    )
+    reached = {}
+
+    def watch(name: str, step) -> None:
+        def watched(rows, *arguments, **options):
+            reached.setdefault(name, set()).update(rows_of(rows.select("job_title", "selected_company")))
+            return step(rows, *arguments, **options)
+
+        monkeypatch.setattr(searches, name, watched)
+
+    watch("pattern_join", searches.pattern_join)
+    watch("top_k_per_group", searches.top_k_per_group)
+    assert jobs.drilldowns_per_search(spark, data_dir).count() == 1
+    assert reached == {"pattern_join": set(offers[:3]), "top_k_per_group": {("Cook", "Acme")}}
+
+
+def test_the_served_table_answers_a_page_and_another_company_reuses_its_lists(spark, wide, tmp_path):
+    def serve(*offers: tuple[str, str]) -> None:
+        rows = [{"job_title": title, "company": company, "job_skills": "Soup"} for title, company in offers]
+        write_table(wide(*rows), str(tmp_path / "wide"), partitions=1)
+
+    def page(company: str):
+        shown = folder_jobs.served_company_page(spark, "paged", "C_ok", company, str(tmp_path / "cache"))
+        return shown.select("section", "place", "label", "amount", "job_title")
+
+    serve(("Head Cook", "O'Neil"), ("Cook", "O'Neil"), ("Nurse", "Clinic"))
+    register_table(spark, "paged", str(tmp_path / "wide"))
+    assert not re.search("Join|job_summary", physical_plan(folder_jobs.served_top_skills(spark, "paged")))
+    lists = [("skills", 1, "Soup", 2, None)]
+    lists += [(name, 1, "O'Neil", 2, None) for name in ("top_companies", "company_options")]
+    postings = [("postings", 1, None, None, "Cook"), ("postings", 2, None, None, "Head Cook")]
+    first, cached = page("O'Neil"), set((tmp_path / "cache").rglob("*"))
+    assert_same_rows(page("Clinic"), [*lists, ("company_total", 1, "Clinic", 0, None)])
+    assert set((tmp_path / "cache").rglob("*")) == cached
+    serve(("Nurse", "O'Neil"))
+    assert_same_rows(first, [*lists, *postings, ("company_total", 1, "O'Neil", 2, None)])
+    assert_same_rows(page("O'Neil"), [("company_total", 1, "O'Neil", 0, None)])

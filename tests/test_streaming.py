@@ -2,13 +2,18 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from jobloom import folder_jobs
+from jobloom.operators import skew
 from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS, string_schema
+from jobloom.sources.batch_log import BatchLog
 from jobloom.sources.keyed_table import KeyedTable
-from jobloom.streaming import ingest, jobs, postings, runtime
-from tests.support import assert_same_rows, expected_by_sql, rows_of
+from jobloom.sources.raw_tables import SCHEMAS
+from jobloom.streaming import jobs, postings, runtime, searches, wide
+from tests.support import assert_same_rows, expected_by_sql, rows_of, write_files, zip_bytes
 
 
 @pytest.fixture
@@ -82,15 +87,16 @@ def test_a_late_row_joins_two_spells(inbox, tmp_path):
         (date(2024, 1, 6), date(2024, 1, 6), 2),
     ]
     assert spells_after(("b", 4)) == [(date(2024, 1, 1), date(2024, 1, 6), 3)]
+    assert spells_after(("a", 8), ("d", 2), ("d", 7)) == [(date(2024, 1, 1), date(2024, 1, 8), 4)]
 
 
 def test_a_wide_row_appears_when_its_last_part_arrives(inbox, tmp_path):
     feeds = [inbox(columns) for columns in (POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS)]
     for feed, row in zip(feeds, [{"job_link": "other"}, ("a", "Soup"), ("a", "Stir")]):
         deliver(feed, row)
-    assert ingest.join_feeds(*feeds, str(tmp_path)).isEmpty()
+    assert wide.join_feeds(*feeds, str(tmp_path)).isEmpty()
     deliver(feeds[0], {"job_link": "a", "last_processed_time": "2001-01-01 00:00:00"})
-    assert [row[-3:] for row in rows_of(ingest.join_feeds(*feeds, str(tmp_path)))] == [("2001-01-01", "Soup", "Stir")]
+    assert [row[-3:] for row in rows_of(wide.join_feeds(*feeds, str(tmp_path)))] == [("2001-01-01", "Soup", "Stir")]
 
 
 def test_a_stream_leaves_the_session_as_it_was(spark, inbox, tmp_path):
@@ -99,3 +105,75 @@ def test_a_stream_leaves_the_session_as_it_was(spark, inbox, tmp_path):
     postings.live_daily_counts(arrivals, str(tmp_path))
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+def test_a_link_that_turns_hot_later_is_spread_and_others_are_not_joined(inbox, tmp_path, large_scale, monkeypatch):
+    feeds = [inbox(columns) for columns in (POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS)]
+    for feed in feeds:
+        deliver(feed, *({"job_link": link} for link in "abcdefgh"))
+    wide.join_feeds(*feeds, str(tmp_path))
+    monkeypatch.setattr(skew, "salted_join", join := Mock(wraps=skew.salted_join))
+    deliver(feeds[2], *(("a", str(number)) for number in range(100)))
+    assert wide.join_feeds(*feeds, str(tmp_path)).count() == 108
+    (old_postings, _), _, (_, hot_summaries) = join.call_args.args[0]
+    assert old_postings.count() == 1
+    assert max(hot_summaries.values()) > 4
+
+
+def test_a_lookup_in_a_history_skips_other_keys_and_a_replayed_batch_is_kept_as_it_was(spark, tmp_path, large_scale):
+    history = BatchLog(spark, str(tmp_path), "id long", ["id"])
+    assert history.matching(spark.range(1)).isEmpty()
+    for batch, rows in [(0, 1_000), (1, 10), (1, 500)]:
+        history.write(spark.range(rows), batch)
+    assert_same_rows(history.matching(spark.range(9, 11)), [(9, 0), (9, 1), (10, 0)])
+
+
+def test_an_input_is_matched_against_the_titles_only_once(spark, tmp_path, monkeypatch):
+    offers = [("Cook", "Acme", 2), ("Head Cook", None, 1)]
+    counts = spark.createDataFrame(offers, "job_title string, company string, job_count long")
+    asked = runtime.Inbox(spark, str(tmp_path / "inbox"), SCHEMAS["title_searches"])
+    deliver(asked, (1, None, "Cook", None), (2, None, "Nurse", ""))
+    searches.live_answers(asked, counts, str(tmp_path))
+    monkeypatch.setattr(searches, "answer_inputs", Mock(side_effect=AssertionError))
+    deliver(asked, (3, None, "Cook", "Acme"), (4, None, "Nurse", "Acme"), (5, None, None, None))
+    expected = [(1, 3, 1), (2, 0, 0), (3, 2, 1), (4, 0, 0), (5, 0, 0)]
+    assert_same_rows(searches.live_answers(asked, counts, str(tmp_path)), expected)
+
+
+def test_the_served_table_follows_the_newest_files_through_a_failure_and_a_lost_catalog(spark, tmp_path, monkeypatch):
+    def served_after(files: dict[str, bytes]) -> list[tuple]:
+        watched = write_files(tmp_path / "drop box", files)
+        folder_jobs.stream_served_table(spark, watched, "followed", str(tmp_path / "state"))
+        return served()
+
+    def served() -> list[tuple]:
+        return sorted(rows_of(spark.sql("SELECT job_link, job_skills FROM followed")))
+
+    def skills(*records: str) -> tuple[str, str]:
+        return "job_skills.csv", "\n".join(["job_link,job_skills", *records])
+
+    links = [(name, "job_link\na\nb\n") for name in ("job_postings.csv", "job_summary.csv")]
+    first = {"one/received=5_id=1.zip": zip_bytes(skills("a,Soup")), "two/any.zip": zip_bytes(*links)}
+    # A damaged archive, made up for the test.
+    first["two/bad.zip"] = b"junk"
+    assert served_after(first) == [("a", "Soup")]
+    later = {
+        "one/received=6_id=2.zip": zip_bytes(skills("b,Stew")),
+        "one/received=4_id=3.zip": zip_bytes(skills("a,Old")),
+    }
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="made-up outage"):
+        broken.setattr(wide, "join_many", Mock(side_effect=OSError("made-up outage")))
+        served_after(later)
+    assert served() == [("a", "Soup")]
+    assert served_after({}) == [("b", "Stew")]
+    spark.sql("DROP VIEW followed")
+    assert served_after({}) == [("b", "Stew")]
+
+
+def test_real_files_are_taken_from_a_watched_folder_once(spark, tmp_path):
+    for count, name in enumerate("ab", start=1):
+        files = {f"{name}/job_postings.csv": f"job_link\n{name}\n", f"feed/{name}.zip": zip_bytes((f"{name}.csv", "x"))}
+        watched = write_files(tmp_path / "watched", files)
+        assert folder_jobs.watch_postings_files(spark, watched, str(tmp_path / "rows")).count() == count
+        totals = folder_jobs.watch_archives(spark, watched, str(tmp_path / "zips"))
+        assert rows_of(totals) == [("feed", count, 0, count, count)]

@@ -1,6 +1,7 @@
 """Writing, publishing and maintaining stored tables, also when a run is cut short."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from jobloom import folder_jobs
 from jobloom.plans import days, jobs, refresh
 from jobloom.plans.rescrapes import PostingStore, deliveries
 from jobloom.plans.skill_tables import LiveSkillCounts
 from jobloom.plans.wide import build_wide_table
 from jobloom.schemas import SERVED_COLUMNS, string_schema
-from jobloom.sources.catalog import read_table, register_table, write_table
+from jobloom.sources.catalog import read_table, register_table, to_served_schema, write_table
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
 from jobloom.sources.raw_tables import RawTables
 from tests.support import assert_same_rows, expected_by_sql, rows_of
@@ -28,6 +30,23 @@ def parquet_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def forget_day_tables(spark) -> None:
+    """Leave the catalog as a new process would find it."""
+    for table in spark.catalog.listTables(pattern="postings_by_day_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+
+
+def numbered_rows(spark, start: int, stop: int, day: str | None = None):
+    """Wide rows that hold nothing but a link and a day."""
+    values = {"job_link": F.col("id"), "last_processed_day": F.lit(day)}
+    nulls = dict.fromkeys(SERVED_COLUMNS, F.lit(None))
+    return to_served_schema(spark.range(start, stop, 1, 1).withColumns(nulls | values))
+
+
+def served_links(spark, table: str) -> list[int]:
+    return sorted(int(link) for (link,) in spark.sql(f"SELECT job_link FROM {table}").collect())
+
+
 def test_the_wide_table_has_twenty_even_files(spark, odd_dir, tmp_path):
     jobs.build_wide_table(spark, odd_dir, str(tmp_path / "wide"))
     sizes = [pq.read_metadata(path).num_rows for path in parquet_files(tmp_path)]
@@ -52,7 +71,7 @@ def test_a_published_table_ignores_stray_files_and_follows_rewrites(spark, table
     assert spark.table("published").schema == string_schema(SERVED_COLUMNS)
     assert read_table(spark, "published").count() == 5
     write_table(wide.limit(7), str(folder), partitions=None)
-    assert read_table(spark, "published").count() == 7
+    assert spark.sql("SELECT job_link FROM published").count() == 7
     with pytest.raises(ValueError, match="other columns"):
         register_table(spark, "published", str(folder), string_schema(["other"]))
 
@@ -71,6 +90,8 @@ def test_a_restart_skips_finished_stages_and_readers_keep_the_old_rows_until_the
     assert read_table(spark, "restarted").count() == old_rows
     assert refresh.resumable_refresh(tables.feeds, run, "restarted") == ["publish"]
     assert refresh.resumable_refresh(tables.feeds, run, "restarted") == []
+    spark.sql("DROP TABLE restarted")
+    assert refresh.resumable_refresh(tables.feeds, run, "restarted") == ["publish"]
     assert_same_rows(spark.table("restarted"), expected_by_sql(jobs.build_wide_table, tables.data_dir))
 
 
@@ -144,10 +165,84 @@ def test_a_backfill_touches_only_its_days_and_can_be_repeated(spark, tables, tmp
     assert all(row.rows_before == row.rows_after == first[row[0]][1] for row in again.collect())
 
 
-def test_expiring_twice_removes_nothing_more(spark, odd_dir, tmp_path):
-    first, second = (
-        rows_of(jobs.expire_old_postings(spark, odd_dir, output=str(tmp_path), table="expiring")) for _ in range(2)
-    )
+def test_a_second_backfill_with_an_empty_catalog_leaves_the_other_days_alone(spark, odd_dir, tmp_path):
+    def other_days() -> set[Path]:
+        return {path for path in parquet_files(tmp_path) if not "2024-01-15" <= path.parent.name[-10:] <= "2024-01-21"}
+
+    first, others = rows_of(jobs.backfill_days(spark, odd_dir, output=str(tmp_path))), other_days()
+    forget_day_tables(spark)
+    again = jobs.backfill_days(spark, odd_dir, output=str(tmp_path))
+    assert_same_rows(again, [(day, after, after, rebuilt) for day, _, after, rebuilt in first])
+    assert other_days() == others != set()
+
+
+@pytest.mark.parametrize("as_of", [date(2024, 3, 11), date(2030, 1, 1)])
+def test_expired_rows_stay_gone_when_the_folder_is_opened_again(spark, odd_dir, tmp_path, as_of):
+    first = rows_of(jobs.expire_old_postings(spark, odd_dir, as_of, output=str(tmp_path)))
+    forget_day_tables(spark)
+    second = rows_of(jobs.expire_old_postings(spark, odd_dir, as_of, output=str(tmp_path)))
     assert all(removed for _, removed, _, _ in first)
     assert set(second) == {(country, 0, *kept) for country, _, *kept in first}
-    assert spark.table("expiring").where("last_processed_day <= '2024-02-10'").isEmpty()
+    reopened = days.DayTable(spark, f"reopened_{as_of.year}", str(tmp_path))
+    reopened.append(numbered_rows(spark, 0, 1, "2024-01-15"))
+    assert spark.table(reopened.name).where("last_processed_day <= '2024-02-10'").isEmpty()
+
+
+def test_rows_appended_to_a_dropped_day_do_not_revive_its_old_ones(spark, tmp_path):
+    table = days.DayTable(spark, None, str(tmp_path))
+    table.append(numbered_rows(spark, 0, 2, "2024-01-01"))
+    table.drop_days(["2024-01-01"])
+    table.append(numbered_rows(spark, 2, 3, "2024-01-01"))
+    assert served_links(spark, days.DayTable(spark, "refilled", str(tmp_path)).name) == [2]
+
+
+def test_compaction_survives_a_failure_and_rewrites_only_crowded_days_once(spark, tmp_path, monkeypatch):
+    table = days.DayTable(spark, None, str(tmp_path))
+    for start, day in enumerate(["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-02", None, None]):
+        table.append(numbered_rows(spark, start, start + 2, day))
+    links, alone = served_links(spark, table.name), parquet_files(tmp_path / "last_processed_day=2024-01-01")
+    target = table.files()["2024-01-02"].size - 1
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(type(table.read()), "repartitionById", Mock(side_effect=OSError))
+        table.compact(target)
+    assert served_links(spark, table.name) == links
+    forget_day_tables(spark)
+    report = folder_jobs.compact_wide_table(spark, str(tmp_path), target).drop("files_before", "bytes_before")
+    assert_same_rows(report, [("2024-01-01", 2, 2, 1), ("2024-01-02", 6, 4, 2), (None, 4, 3, 1)])
+    compacted = parquet_files(tmp_path)
+    folder_jobs.compact_wide_table(spark, str(tmp_path), target)
+    assert alone < compacted == parquet_files(tmp_path)
+    assert served_links(spark, table.name) == links
+
+
+def test_a_failed_refresh_leaves_whole_rows_served(spark, tmp_path, monkeypatch):
+    def replace_with(rows) -> None:
+        refresh.replace_served(spark, "replaced", str(tmp_path), partial(write_table, rows), partitions=2)
+
+    replace_with(numbered_rows(spark, 0, 3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_with(numbered_rows(spark, 3, 6).where("1 / (job_link - 5) < 1"))
+    assert served_links(spark, "replaced") == [0, 1, 2]
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(refresh, "write_table", Mock(side_effect=OSError))
+        replace_with(numbered_rows(spark, 3, 5))
+    assert served_links(spark, "replaced") == [3, 4]
+    replace_with(numbered_rows(spark, 5, 6))
+    assert served_links(spark, "replaced") == served_links(spark, f"parquet.`{tmp_path}`") == [5]
+
+
+def test_a_typed_folder_is_attached_as_text_and_its_name_can_go_on_to_a_text_folder(spark, tmp_path):
+    instant = datetime(2024, 1, 21, 23, 0, 0, 250, tzinfo=UTC)
+    times = {"last_processed_time": F.lit(instant), "first_seen": F.lit(instant.date())}
+    typed = numbered_rows(spark, 0, 1).withColumns(times)
+    typed.drop("company").write.parquet(str(tmp_path / "typed"))
+    numbered_rows(spark, 1, 2).write.parquet(str(tmp_path / "text"))
+    (tmp_path / "typed" / "notes.txt").write_text("not part of the table")
+    files = set(tmp_path.rglob("*"))
+    for folder, link in [("typed", 0), ("text", 1), ("typed", 0), ("typed", 0)]:
+        served = folder_jobs.attach_served_folder(spark, str(tmp_path / folder), "attached")
+        assert served.schema == string_schema(SERVED_COLUMNS)
+        assert served_links(spark, "attached") == [link]
+    shown = spark.sql("SELECT last_processed_time, first_seen, company FROM attached")
+    assert rows_of(shown) == [("2024-01-21 23:00:00.00025Z", "2024-01-21", None)]
+    assert set(tmp_path.rglob("*")) == files
