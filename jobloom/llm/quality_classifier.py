@@ -70,7 +70,7 @@ class QualityModel:
     examples: int
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. A null or empty text gets what the bias alone gives."""
+        """The probability that a whole text is good. A null or empty text gets the share of good examples."""
         # The output layer is linear, so it can be applied to the vectors before they are averaged.
         leanings = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         shared, bias = SparkSession.active().sparkContext.broadcast(leanings), self.bias
@@ -89,7 +89,8 @@ def _descend(texts: pa.Array, labels: np.ndarray, dimensions: int, steps: int, r
     random = np.random.default_rng(0)
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
+    # The bias stays at the frequencies of the labels, which is what a text that shows nothing should score.
+    bias = np.log1p(np.bincount(labels, minlength=2), dtype=np.float32)
     bags = [_bag(texts.slice(row, 1)) for row in range(len(texts))]
     for step, example in enumerate(random.integers(len(bags), size=steps) if bags else ()):
         buckets, shares = bags[example]
@@ -100,7 +101,6 @@ def _descend(texts: pa.Array, labels: np.ndarray, dimensions: int, steps: int, r
         error *= rate * (1 - step / steps)
         embeddings[buckets] = vectors - np.outer(shares, EMBEDDING_RATE_FACTOR * (weights @ error))
         weights -= np.outer(average, error)
-        bias -= error
     return QualityModel(embeddings, weights, bias, len(bags))
 
 

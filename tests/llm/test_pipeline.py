@@ -23,7 +23,7 @@ def test_each_stage_catches_its_case_and_clean_documents_pass(spark, tmp_path):
     planted = [(201, original), (202, edited(original, 0, 2)), (200, original), (205, f"{prose(6, 90)} {item}")]
     planted += [(203, f"{prose(4, 90)} lo {passage}"), (204, f"{passage}\nka {prose(5, 90)}")]
     junk = [(doc_id, text) for doc_id, text, quality in labelled if not quality]
-    labels = [(doc_id, quality) for doc_id, _, quality in labelled] + [(None, 0), (200, None)]
+    labels = [(doc_id, quality) for doc_id, _, quality in labelled] + [(None, 0), (200, None), (203, 1), (204, 1)]
     data_dir = write_folder(spark, tmp_path, clean + planted + junk, labels, [(0, item), (1, None)])
 
     found = records(corpus_pipeline.run(spark, data_dir))
