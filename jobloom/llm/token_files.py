@@ -37,8 +37,9 @@ from jobloom.sources.file_tasks import locate
 MANIFEST = "manifest.json"
 BATCH_TOKENS = 1 << 20
 
-# The last character that any version of Unicode counts as white space, and one that only older versions do.
-_LAST_SPACE, _FORMER_SPACE = 0x3000, "\N{MONGOLIAN VOWEL SEPARATOR}"
+# The white space beyond ASCII, with one character that only older versions of Unicode count, and its last two bytes.
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
+_SPACE_TAILS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
 
 @dataclass(frozen=True)
@@ -99,12 +100,10 @@ def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks each space and line feed that follows something other than white space."""
-    wide_spaces = [chr(code) for code in range(0x80, _LAST_SPACE + 1) if chr(code).isspace()] + [_FORMER_SPACE]
-    tails = [int.from_bytes(space.encode()[-2:]) for space in wide_spaces]
     marks = np.zeros(len(data), bool)
     marks[2:] = ((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))
     doubtful = np.flatnonzero(marks[2:] & (data[1:-1] >= 0x80))
-    marks[doubtful + 2] = ~np.isin(data[doubtful].astype(np.int32) << 8 | data[doubtful + 1], tails)
+    marks[doubtful + 2] = ~np.isin(data[doubtful].astype(np.int32) << 8 | data[doubtful + 1], _SPACE_TAILS)
     return marks
 
 
