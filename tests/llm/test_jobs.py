@@ -1,14 +1,17 @@
-"""The jobs on the smallest sample tables, against brute force."""
+"""The jobs on the smallest sample tables, against their SQL or brute force."""
 
 import hashlib
 import zlib
 from statistics import mean
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from jobloom.job_sql import duckdb_sql
 from jobloom.llm import jobs
 from jobloom.llm.edit_matching import normalise
 from jobloom.llm.inputs import TOKENIZER, vocabulary_file
@@ -45,8 +48,11 @@ def test_token_files(spark, sample, texts):
     assert_same_rows(jobs.token_files(spark, sample), expected)
 
 
-def test_jaccard_groups(spark, sample, texts):
-    assert_same_rows(jobs.jaccard_groups(spark, sample), brute_force.jaccard_groups(list(texts.items()), 4, 85))
+@pytest.mark.parametrize("job", [jobs.jaccard_groups, jobs.substring_dedup])
+def test_jobs_that_sql_can_state(spark, sample, job):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        assert_same_rows(job(spark, sample), pa.table(connection.sql(duckdb_sql(job))))
 
 
 def test_suffix_dedup(spark, sample, texts):
@@ -57,12 +63,6 @@ def test_suffix_dedup(spark, sample, texts):
     assert_same_rows(jobs.suffix_dedup(spark, sample), expected)
 
 
-def test_substring_dedup(spark, sample, texts):
-    stripped = brute_force.unrepeated_words(list(texts.items()), 35)
-    expected = [(*counts, sha256(kept.encode())) for *counts, kept in stripped]
-    assert_same_rows(jobs.substring_dedup(spark, sample), expected)
-
-
 def test_quality_rules(spark, sample, texts, quality):
     found = records(jobs.quality_rules(spark, sample))
     assert {row["doc_id"]: row["n_repeat_words"] for row in found} == {
