@@ -78,8 +78,8 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
     """Keep the spells in which a company's adverts were never more than some days apart.
 
     Spark's session windows need a watermark and cannot count distinct links. So the table has a row per company
-    and active day, with the count on a spell's first day. A batch looks up its own links and adds those that are
-    new to their spell. Only where a late row joins two spells are their days read and counted again.
+    and active day, with the count on a spell's first day. A batch looks up its own links in the days of the spells
+    that it touches, and adds those that are new. Only spells that a late row joins are counted again.
     """
     spark, company_day = postings.spark, ["company", "day"]
     arrivals = postings.stream().select("company", parse_date("first_seen").alias("day"), *LINK).dropna()
@@ -102,14 +102,14 @@ def live_hiring_bursts(postings: Inbox, max_gap_days: int, min_links: int, folde
                 "counted": F.coalesce(F.sum("counted").over(spell), F.lit(0)),
             }
         )
-        merged_day = F.when(merged, F.unix_date("day"))
-        spells, (first, last) = materialize_with(spells.where("touched"), F.min(merged_day), F.max(merged_day))
-        history = sightings.matching(fresh)
+        spells, (first, last, any_merged) = materialize_with(
+            spells.where("touched"), F.min("day").cast("string"), F.max("day").cast("string"), F.bool_or(merged)
+        )
+        history = sightings.matching(fresh).where(F.col("day").between(first, last))
         (own,) = prune_partners(fresh, [history], ["company", *LINK])
         seen = join_lookup(own, spells.where(~merged), company_day)
-        if first is not None:
-            between = history.where(F.col("day").between(*(F.date_from_unix_date(F.lit(day)) for day in (first, last))))
-            seen = seen.unionByName(join_lookup(between, spells.where(merged), company_day))
+        if any_merged:
+            seen = seen.unionByName(join_lookup(history, spells.where(merged), company_day))
         counts = (
             seen.groupBy("company", "start_day", "merged", "counted", *LINK)
             .agg((merged | (F.min(BATCH) == batch_id)).alias("counts"))
