@@ -11,9 +11,10 @@ from jobloom.workspace import materialize_with
 
 WORD = r"[^\x20\x09-\x0D]++"
 
-# Tasks hold several arrays per byte of text, so Spark's default batches of 64 MB are too large.
+# Tasks hold several arrays per byte of text, so Spark's default batches of 64 MB are too large. Batches of a few
+# megabytes can also inflate the buffer of a worker's socket until it overflows, which stalls the task.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

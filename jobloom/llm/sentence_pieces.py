@@ -5,17 +5,19 @@ there with array operations, and only the chunks that a worker has not seen yet
 """
 
 from array import array
+from collections.abc import Callable
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from jobloom.llm.arrays import Ragged, offsets_of
 from jobloom.llm.chunk_memo import encode_chunks
-from jobloom.llm.columns import as_unicode, batch_function, or_empty
+from jobloom.llm.columns import as_unicode, batch_function, spare_name
 from jobloom.llm.viterbi import Segmenter
 
 # SentencePiece writes a space as this character.
@@ -33,8 +35,9 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
 class PieceCodec:
     """A SentencePiece model, byte-pair or unigram, that keeps text as it is and falls back on bytes.
 
-    Ids are those of the SentencePiece library, with one exception that makes every text decode exactly: a
-    ``SPACE_MARK`` in a text is encoded as its bytes, where the library would turn it into a space.
+    A unigram model gives the cutting with the best score. A byte-pair model gives the ids of the SentencePiece
+    library, with one exception that makes every text decode exactly: a ``SPACE_MARK`` in a text is encoded as its
+    bytes, where the library would turn it into a space.
     """
 
     def __init__(self, model_file: str):
@@ -63,9 +66,8 @@ class PieceCodec:
             cuttable[pair] = False
         return cuttable.ravel()
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, as an array. A null or empty text has none."""
-        merges, cuttable = self._merges, self._cuttable()
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+        merges, cuttable, prefixed = self._merges, self._cuttable(), bool(self._prefix)
         packed = {piece: array("i", [number]).tobytes() for piece, number in (self._ids | self._byte_ids).items()}
         # A worker keeps a broadcast value from task to task, and with it what it has worked out so far.
         shared = SparkSession.active().sparkContext.broadcast((self._scores, packed, {}))
@@ -83,17 +85,15 @@ class PieceCodec:
                 ]
 
             content = Ragged.of_texts(texts)
-            pairs = np.roll(content.values, 1).astype(np.uint16) << 8 | content.values
+            spaced = prefixed & (content.sizes > 0)
+            data = np.insert(content.values, content.offsets[:-1][spaced], ord(" "))
+            content = Ragged(data, content.offsets + offsets_of(spaced))
+            pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
             return encode_chunks(content, cuttable[pairs], state["memo"], search).to_lists()
 
-        prefixed = F.when(F.octet_length(text) > 0, F.concat(F.lit(self._prefix), text))
-        return batch_function(ids_of, "array<int>")(as_unicode(prefixed))
-
-    def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids. A null array is empty.
+        return ids_of
 
-        Control ids, null ids and ids outside the vocabulary give nothing. Bytes that are no UTF-8 give U+FFFD.
-        """
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         spellings, prefixed = pa.array([*self._spellings, b""], pa.large_binary()), bool(self._prefix)
 
         def text_of(lists: pa.Array) -> pa.Array:
@@ -104,7 +104,28 @@ class PieceCodec:
             firsts = firsts[prefixed & (data[firsts] == ord(" "))]
             return content.without(firsts, firsts + 1).to_texts(pa.binary())
 
-        return F.make_valid_utf8(batch_function(text_of, "binary")(ids).cast("string"))
+        return text_of
+
+    def encode(self, text: Column | str) -> Column:
+        """The ids of a whole text, as an array. A null or empty text has none."""
+        return batch_function(self._encoder(), "array<int>")(as_unicode(text))
+
+    def decode(self, ids: Column | str) -> Column:
+        """The text of an array of ids. A null array is empty.
+
+        Control ids, null ids and ids outside the vocabulary give nothing. Bytes that are no UTF-8 give U+FFFD.
+        """
+        return F.make_valid_utf8(batch_function(self._decoder(), "binary")(ids).cast("string"))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and whether decoding them is ``exact``, both from one visit to Python."""
+        encode, decode = self._encoder(), self._decoder()
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(decode(ids), texts.cast(pa.binary()))], ["ids", "exact"])
+
+        return batch_function(there_and_back, "ids array<int>, exact boolean")(as_unicode(text))
 
 
 def encode_and_verify(documents: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -113,6 +134,7 @@ def encode_and_verify(documents: DataFrame, codec: PieceCodec) -> DataFrame:
     Every row gives one row, whatever its id, and keeps its other columns; those of the three names are replaced.
     A null text is encoded as an empty one, without any ids.
     """
-    encoded = documents.withColumn("piece_ids", codec.encode("text"))
-    restored = codec.decode("piece_ids") == or_empty("text")
-    return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("bigint"), "round_trips": restored})
+    name = spare_name(documents, "encoded")
+    ids, exact = F.col(name)["ids"], F.col(name)["exact"]
+    results = {"piece_ids": ids, "n_pieces": F.size(ids).cast("bigint"), "round_trips": exact}
+    return documents.withColumn(name, codec.round_trip("text")).withColumns(results).drop(name)
