@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from jobloom.llm.inputs import PIECE_MODEL, TOKENIZER, vocabulary_file
 from jobloom.llm.sentence_pieces import SPACE_MARK, PieceCodec, encode_and_verify
 from jobloom.llm.token_files import TokenSequences, read_token_files, write_token_files
 from jobloom.llm.viterbi import Segmenter
-from tests.llm.corpus import frame, keeps_extras, records
+from tests.llm.corpus import frame, keeps_extras, prose, records
 
 
 def awkward_texts() -> list[tuple[int, str]]:
@@ -66,6 +67,22 @@ def test_piece_ids_are_those_of_the_library_and_decode_exactly(spark, rows):
     assert keeps_extras(found)
 
 
+def test_a_unigram_model_is_cut_at_least_as_well_as_the_library_cuts_it(spark, tmp_path):
+    # A protobuf field at the end overrides the model's type, so the same pieces and scores make a unigram model.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(vocabulary_file(PIECE_MODEL)).read_bytes() + bytes.fromhex("12021801"))
+    texts = [prose(seed, 12).replace("\n", " ") for seed in range(50)]
+    found = frame(spark, list(enumerate(texts))).select(PieceCodec(str(path)).encode("text")).collect()
+    model = SentencePieceProcessor(model_file=str(path))
+    for text, (ids,) in zip(texts, found, strict=True):
+        assert model.decode(ids) == text
+        assert sum(map(model.get_score, ids)) >= sum(map(model.get_score, model.encode(text)))
+
+
+def test_no_documents_give_no_pieces(no_documents):
+    assert not records(encode_and_verify(no_documents, PieceCodec(vocabulary_file(PIECE_MODEL))))
+
+
 def test_odd_ids_decode_to_something_defined(spark):
     model = SentencePieceProcessor(model_file=vocabulary_file(PIECE_MODEL))
     lists = [None, [], [1, *model.encode("so it"), None, -4, 10**6, 2], [model.piece_to_id("<0xFF>")]]
