@@ -55,7 +55,7 @@ class DistinctTexts:
         """
         key, found = spare_name(self.documents, "key"), spare_name(self.documents, "found")
         fields = [name for name in results.columns if name != "digest"]
-        by_digest = store(results.select("digest", F.struct(*fields).alias(found)))
+        by_digest = results.select("digest", F.struct(*fields).alias(found))
         by_row = join_lookup(self._members.select(*_ROW_KEY), by_digest, ["digest"])
         return (
             self.documents.withColumn(key, F.struct(_owner(), text_digest()))

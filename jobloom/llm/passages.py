@@ -157,7 +157,7 @@ def _split_crowded(passages: DataFrame, windows: Windows) -> DataFrame:
         .withColumn("anchor", F.when(whole, F.col("anchor")).otherwise(F.xxhash64("anchor", "passage")))
         .withColumn("n_windows", F.when(whole, F.col("n_windows")).otherwise(1))
         .withColumn("start", F.col("start") + F.col("skipped"))
-        .select(passages.columns)
+        .select(*passages.columns, (~whole).alias("alone"))
     )
 
 
@@ -165,7 +165,8 @@ def shared_passages(texts: DistinctTexts, windows: Windows, shard_windows: int,
     """Passages that together hold every repeated window, each in a ``shard`` of about ``shard_windows`` windows.
 
     A row is one place of a ``passage``: its text (``text_id``, ``first_id``, ``copies``), its ``start`` there, its
-    ``n_windows`` and its ``anchor``. ``within_texts`` says whether a repeat inside one document matters.
+    ``n_windows``, and whether it is ``alone``: a single window that no different passage holds. ``within_texts``
+    says whether a repeat inside one document matters.
     """
 
     def anchors(batch: Ragged) -> Ragged:

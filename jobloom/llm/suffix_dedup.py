@@ -88,7 +88,7 @@ def _earlier_matches(shard: pa.Table, length: int, batches: int) -> pa.Table:
     counts = np.bincount(rows, minlength=len(shard))
     spans = pa.StructArray.from_arrays([firsts, stops], ["start", "stop"])
     matches = pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), spans)
-    found = shard.select(["anchor", "variant", "earliest"]).append_column("matches", matches)
+    found = shard.select(["shard", "passage", "earliest"]).append_column("matches", matches)
     return found.filter((counts > 0) | (shard["places"].to_numpy() > 1))
 
 
@@ -99,17 +99,19 @@ def _seen_spans(texts: DistinctTexts, length: int, batches: int) -> DataFrame:
         return _earlier_matches(shard, length, batches)
 
     places = shared_passages(texts, ByteWindows(length), SHARD_SUFFIXES, within_texts=False)
-    places = places.withColumn("variant", F.xxhash64("passage"))
-    found = store(
-        places.groupBy("shard", "anchor", "passage")
+    found = (
+        places.groupBy("shard", "passage", "alone")
         .agg(F.min("first_id").alias("earliest"), F.count("*").alias("places"))
-        .withColumn("variant", F.xxhash64("passage"))
+        .where(~F.col("alone") | (F.col("places") > 1))
         .groupBy("shard")
-        .applyInArrow(search, f"anchor bigint, variant bigint, earliest bigint, matches {SPANS}")
+        .applyInArrow(search, f"shard bigint, passage binary, earliest bigint, matches {SPANS}")
     )
+    # On the way back to its places, a passage is known by its shard and 96 bits of hash.
+    hashes = {"long_hash": F.xxhash64("passage"), "short_hash": F.hash("passage")}
+    found = store(found.withColumns(hashes).drop("passage"))
     matches = F.when(F.col("first_id").eqNullSafe(F.col("earliest")), F.col("matches"))
     match = F.explode(matches.otherwise(_whole(F.col("n_windows") + length - 1)))
-    spans = join_lookup(places, found, ["anchor", "variant"]).withColumn("match", match)
+    spans = join_lookup(places.withColumns(hashes), found, [*hashes, "shard"]).withColumn("match", match)
     ends = [(F.col("start") + F.col("match")[end]).alias(end) for end in ("start", "stop")]
     return merge_spans(spans.select("text_id", *ends))
 
