@@ -7,7 +7,6 @@ pass, so chains of any length take a logarithmic number of passes.
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.skew import is_small, join_lookup
 from jobloom.workspace import materialize, materialize_with
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds this many Arrow batches of edges at a time: half a million edges with Spark's defaults.
-BLOCK_BATCHES = 50
+# A task holds about this many edges at a time.
+BLOCK_EDGES = 250_000
 
 
 def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
@@ -37,10 +36,20 @@ def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return parents
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_EDGES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie each node to the best-ranked one that a bounded block of edges connects it to."""
-    for block in batched(batches, BLOCK_BATCHES):
-        edges = pa.Table.from_batches(block)
+    for edges in _blocks(batches):
         ends = [pa.table({"node": edges[end], "rank": edges[f"rank_{end}"]}) for end in "ab"]
         nodes = pa.concat_tables(ends).group_by(["rank", "node"], use_threads=False).aggregate([])
         nodes = nodes.sort_by([("rank", "ascending"), ("node", "ascending")])
@@ -51,7 +60,7 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with a ``component`` label: the best-ranked node that any task ties it to."""
-    ranked = edges.hint("rebalance", "b").select(
+    ranked = edges.select(
         F.xxhash64(F.lit(seed), "a").alias("rank_a"), "a", F.xxhash64(F.lit(seed), "b").alias("rank_b"), "b"
     )
     kind = edges.schema["a"].dataType.simpleString()
@@ -75,7 +84,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
         edges, (remaining,) = materialize_with(proper, F.count("*"))
         if not remaining:
             break
-        passes.append(materialize(_merge_within_tasks(edges, seed=len(passes))))
+        if remaining <= BLOCK_EDGES and is_small(edges):
+            # What is left fits into one block, which merges it completely.
+            passes.append(materialize(_merge_within_tasks(edges.coalesce(1), seed=len(passes))))
+            break
+        passes.append(materialize(_merge_within_tasks(edges.hint("rebalance", "b"), seed=len(passes))))
         edges = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])
     labels = passes.pop() if passes else edges.toDF("node", "component")
     while passes:
