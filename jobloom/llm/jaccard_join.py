@@ -66,7 +66,7 @@ def _tile_count() -> Column:
 
 
 def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets in each ``cell``, with the number of ``tiles`` that the cell is cut into."""
+    """The sets in each ``cell``, each with the number of its shingles that are ``shared`` with any other set."""
     postings = sets.select("text_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("text_id").alias("cell"))
     by_set = (
@@ -80,13 +80,7 @@ def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
     cells = F.flatten(F.transform("runs", lambda run: F.array_repeat(run["cell"], run["count"].cast("int"))))
     prefix = F.col("shared") - F.ceil(percent * F.col("n_shingles") / 100) + 1
     cell = F.explode(F.array_distinct(F.slice(cells, 1, F.greatest(prefix, F.lit(0)).cast("int"))))
-    members = store(by_set.select("text_id", "n_shingles", "shared", cell.alias("cell")))
-    sizes = members.groupBy("cell").agg(
-        F.count("*").alias("sets"), F.min("n_shingles").alias("smallest"), _tile_count().alias("tiles")
-    )
-    can_reach = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
-    members = join_lookup(members, sizes.where(F.col("sets") > 1).hint("merge"), ["cell"])
-    return members.where(can_reach).select("cell", "tiles", "text_id", "n_shingles")
+    return store(by_set.select("text_id", "n_shingles", "shared", cell.alias("cell")))
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -146,14 +140,18 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """Each set that has a link, as a ``node``, with the label of its ``component``."""
-    members, (most_tiles,) = store_with(_cell_members(sets, percent), F.max("tiles"))
+    members = _cell_members(sets, percent)
+    cells = members.groupBy("cell").agg(F.min("n_shingles").alias("smallest"), _tile_count().alias("tiles"))
+    large, (n_large,) = store_with(cells.where(F.col("tiles") > 1), F.count("*"))
+    can_reach = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+    members = join_lookup(members, large, ["cell"], "left").fillna({"smallest": 0, "tiles": 1}).where(can_reach)
     # A few sets of each tile also visit the next one, which ties the tiles of a large group together.
     own = _one_of("tiles")
     visits = F.pmod(F.xxhash64("cell", "text_id"), F.lit(4)) == 0
     tile = F.explode(F.array_distinct(F.array(own, F.pmod(own + visits.cast("int"), F.col("tiles")))))
     apart = members.withColumn("tile", tile).withColumn("component", F.col("text_id"))
     labels = component_labels(_search(_place(apart, F.col("tile"), F.col("tile"), True, True), sets, percent))
-    if (most_tiles or 1) == 1:
+    if not n_large:
         return labels
     divided = store(_labelled(members.where(F.col("tiles") > 1), labels))
     links, (found,) = store_with(_links_across_tiles(divided, sets, percent), F.count("*"))
@@ -166,14 +164,13 @@ def _groups(texts: DistinctTexts, shingle_words: int, percent: int) -> DataFrame
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     sets = _screened_sets(texts, shingle_words, percent)
     labels = _components(sets.where(F.size("shingles") > 0), percent)
-    described = store(_labelled(texts.index.join(sets.drop("shingles"), "text_id"), labels))
+    described = _labelled(texts.index.join(sets.drop("shingles"), "text_id"), labels)
     precedence = record(no_id=F.col("first_id").isNull(), doc_id=F.col("first_id"), digest=F.col("digest"))
-    firsts = described.groupBy("component").agg(F.min(precedence).alias("first"))
-    return join_lookup(described, store(firsts), ["component"]).select(
-        "digest",
-        "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("first.digest") == F.col("digest")).alias("leads"),
+    linked = texts.index.join(labels.toDF("text_id", "component"), "text_id")
+    firsts = store(linked.groupBy("component").agg(F.min(precedence).alias("first")))
+    first = F.coalesce("first", precedence)
+    return join_lookup(described, firsts, ["component"], "left").select(
+        "digest", "n_shingles", first["doc_id"].alias("component_id"), (first["digest"] == F.col("digest")).alias("leads")
     )
 
 
