@@ -25,8 +25,8 @@ from jobloom.operators.skew import join_lookup
 
 # An automaton searches the branches of a state one by one, so many small automata beat few large ones.
 SHARD_WINDOWS = 8_000
-# A shard with more text than this to scan is compiled several times, and the text divided among the copies.
-SCAN_WINDOWS = 24_000
+# A shard with more words than this to scan is compiled several times, and the text divided among the copies.
+SCAN_WORDS = 80_000
 
 # The automata read one character per word. Characters from here on are all valid, and there are a million of them.
 _FIRST_SYMBOL = 0x10000
@@ -102,7 +102,8 @@ def _passages_and_phrases(texts: DistinctTexts, length: int) -> tuple[DataFrame,
     if length < 1:
         raise ValueError("length must be at least 1")
     places = shared_passages(texts, WordWindows(length), SHARD_WINDOWS, within_texts=True)
-    distinct = places.groupBy("shard", "passage").agg(F.sum("copies").alias("copies"))
+    distinct = places.groupBy("shard", "passage", "alone").agg(F.sum("copies").alias("copies"))
+    distinct = distinct.where(~F.col("alone") | (F.col("copies") > 1))
     return places, distinct.groupBy("shard").applyInArrow(confirm, "shard bigint, phrase binary, occurrences bigint")
 
 
@@ -112,7 +113,7 @@ def _occurrences(places: DataFrame, phrases: DataFrame, length: int) -> DataFram
     def locate(shard_phrases: pa.Table, shard_places: pa.Table) -> pa.Table:
         return _locate(shard_phrases, shard_places, length)
 
-    loads = places.groupBy("shard").agg(F.ceil(F.sum("n_windows") / SCAN_WINDOWS).alias("scans"))
+    loads = places.groupBy("shard").agg(F.ceil(F.sum(F.col("n_windows") + length - 1) / SCAN_WORDS).alias("scans"))
     busy, scans = store(loads.where(F.col("scans") > 1)), F.coalesce("scans", F.lit(1))
     dealt = join_lookup(places, busy, ["shard"], "left").select(
         "shard", F.pmod(F.xxhash64("text_id", "start"), scans).alias("scan"), "text_id", "start", "n_windows", "passage"

@@ -30,5 +30,5 @@ def tiny_shards(monkeypatch, large_scale) -> None:
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 3)
     monkeypatch.setattr(passages, "CROWDED_PASSAGES", 4)
     monkeypatch.setattr(phrase_dedup, "SHARD_WINDOWS", 300)
-    monkeypatch.setattr(phrase_dedup, "SCAN_WINDOWS", 200)
+    monkeypatch.setattr(phrase_dedup, "SCAN_WORDS", 1_000)
     monkeypatch.setattr(suffix_dedup, "SHARD_SUFFIXES", 5_000)
