@@ -15,7 +15,12 @@ WORD = r"[^\x20\x09-\x0D]++"
 # megabytes can also inflate the buffer of a worker's socket until it overflows, which stalls the task.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 512 << 10
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Intermediate tables and their shuffles can be as large as the corpus.
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def or_empty(text: Column | str) -> Column:
@@ -60,14 +65,16 @@ def batch_function(function: Callable, result: DataType | str) -> Callable[...,
 
 
 def store_with(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
-    """Like ``materialize_with``, and free the shuffle files at once: they can be as large as the corpus."""
+    """Like ``materialize_with``, but compress harder and free the shuffle files at once."""
     settings = df.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, True)
+    before = {name: settings.get(name) for name in _STORING}
     try:
+        for name, value in _STORING.items():
+            settings.set(name, value)
         return materialize_with(df, *aggregates)
     finally:
-        settings.set(_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store(df: DataFrame) -> DataFrame:
