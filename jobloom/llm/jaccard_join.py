@@ -51,7 +51,7 @@ def _screened_sets(texts: DistinctTexts, size: int, percent: int) -> DataFrame:
         for batch in batches:
             sets = shingle_sets(Ragged.of_texts(batch["text"]), size)
             may_link = 100 * batch["shared"].to_numpy() >= percent * sets.sizes
-            kept = Ragged(sets.values[np.repeat(may_link, sets.sizes)].view(np.int64), offsets_of(sets.sizes * may_link))
+            kept = Ragged(sets.values[may_link[sets.rows]].view(np.int64), offsets_of(sets.sizes * may_link))
             yield pa.record_batch({"text_id": batch["text_id"], "n_shingles": sets.sizes, "shingles": kept.to_lists()})
 
     expected = texts.total_bytes // _USUAL_WORD_BYTES
@@ -69,12 +69,13 @@ def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
     """The sets in each ``cell``, each with the number of its shingles that are ``shared`` with any other set."""
     postings = sets.select("text_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("text_id").alias("cell"))
+    runs = F.sort_array(F.collect_list(F.struct("length", "cell", "count")))
     by_set = (
         join_lookup(postings, store(lists.where(F.col("length") > 1)), ["shingle"])
         .groupBy("text_id", "n_shingles", "length", "cell")
         .count()
         .groupBy("text_id", "n_shingles")
-        .agg(F.sum("count").alias("shared"), F.sort_array(F.collect_list(F.struct("length", "cell", "count"))).alias("runs"))
+        .agg(F.sum("count").alias("shared"), runs.alias("runs"))
     )
     # Shingles are ordered by the length of their lists, then by cell. Those that no other set has come first.
     cells = F.flatten(F.transform("runs", lambda run: F.array_repeat(run["cell"], run["count"].cast("int"))))
@@ -145,7 +146,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     large, (n_large,) = store_with(cells.where(F.col("tiles") > 1), F.count("*"))
     can_reach = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
     members = join_lookup(members, large, ["cell"], "left").fillna({"smallest": 0, "tiles": 1}).where(can_reach)
-    # A few sets of each tile also visit the next one, which ties the tiles of a large group together.
+    # A quarter of the sets of each tile also visit the next one, which ties the tiles of a large group together.
     own = _one_of("tiles")
     visits = F.pmod(F.xxhash64("cell", "text_id"), F.lit(4)) == 0
     tile = F.explode(F.array_distinct(F.array(own, F.pmod(own + visits.cast("int"), F.col("tiles")))))
@@ -170,7 +171,10 @@ def _groups(texts: DistinctTexts, shingle_words: int, percent: int) -> DataFrame
     firsts = store(linked.groupBy("component").agg(F.min(precedence).alias("first")))
     first = F.coalesce("first", precedence)
     return join_lookup(described, firsts, ["component"], "left").select(
-        "digest", "n_shingles", first["doc_id"].alias("component_id"), (first["digest"] == F.col("digest")).alias("leads")
+        "digest",
+        "n_shingles",
+        first["doc_id"].alias("component_id"),
+        (first["digest"] == F.col("digest")).alias("leads"),
     )
 
 
