@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from jobloom.llm.columns import limit_batches, or_empty, spare_name, store, store_with
 from jobloom.operators.skew import join_lookup
 
+# The fingerprints of an owner meet in one task, so ids serve as owners only while none has more rows than this.
+MAX_OWNER_ROWS = 16
+
 _ROW_KEY = ["owner", "digest"]
 
 
@@ -24,12 +27,15 @@ class DistinctTexts:
 
     ``rows`` has the ``owner`` and ``text`` of every document. ``index`` has one row per distinct text: a unique
     ``text_id``, the least ``first_id`` of its documents, their number ``copies`` and the ``owner`` of one of them.
+
+    No owner has more than ``MAX_OWNER_ROWS`` rows. Where an id would, the distinct texts are stored and each becomes
+    its own owner; ``rows`` then has a text twice if it has any copies, which is enough to show that it repeats.
     """
 
     def __init__(self, documents: DataFrame):
         limit_batches(documents.sparkSession)
         self.documents = documents
-        self.rows = documents.select(_owner(), or_empty("text").alias("text"))
+        self.rows = self._sources = documents.select(_owner(), or_empty("text").alias("text"))
         members = documents.select(
             _owner(), text_digest(), F.col("doc_id").cast("bigint"), F.octet_length(or_empty("text")).alias("n_bytes")
         )
@@ -42,10 +48,20 @@ class DistinctTexts:
             F.min("doc_id").alias("first_id"), F.sum("count").alias("copies"), F.min("owner").alias("owner")
         )
         self.index = store(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        loads = self._members.groupBy("owner").agg(F.sum("count").alias("count"))
+        if loads.where(F.col("count") > MAX_OWNER_ROWS).count():
+            self._own_by_text()
+
+    def _own_by_text(self) -> None:
+        self.index = self.index.withColumn("owner", F.col("text_id"))
+        distinct = self.rows.select(text_digest(), "text").dropDuplicates(["digest"])
+        stored = store(distinct.join(self.index, "digest").select("owner", "text", "copies"))
+        shown = F.array_repeat("text", F.when(F.col("copies") > 1, 2).otherwise(1))
+        self._sources, self.rows = stored.drop("copies"), stored.select("owner", F.explode(shown).alias("text"))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the ``text`` to some rows of the index."""
-        texts = self.rows.withColumn("digest", text_digest()).join(wanted, _ROW_KEY)
+        texts = self._sources.withColumn("digest", text_digest()).join(wanted, _ROW_KEY)
         return (texts.dropDuplicates(_ROW_KEY) if self.has_repeated_rows else texts).drop(*_ROW_KEY)
 
     def attach(self, results: DataFrame, output: str) -> DataFrame:
