@@ -60,18 +60,21 @@ class InvertedLists:
         wanted = terms * len(self._sizes) + candidate
         return np.count_nonzero(self._entries.take(np.searchsorted(self._entries, wanted), mode="clip") == wanted)
 
-    def first_match(self, query: int, allowed: np.ndarray) -> int | None:
-        """The first allowed set whose Jaccard similarity to the set numbered ``query`` reaches the threshold."""
+    def matches(self, query: int, allowed: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The allowed sets that are similar enough to the set numbered ``query``, in order, each with the overlap."""
         needed = -(-self._percent * (self._sizes + self._sizes[query]) // (100 + self._percent))
         allowed = allowed & (needed <= np.minimum(self._shared, self._shared[query]))
         if not allowed.any():
-            return None
+            return
         terms = self._terms.values[self._terms.offsets[query] : self._terms.offsets[query + 1]]
         terms = terms[np.argsort(-self._lengths[terms], kind="stable")]
         least = int(needed[allowed].min())
         n_long = int(least / (PROBE_COST * math.log2(self._lengths[terms[0]]) + 1))
         for candidate, count in merge_skip(self._lists(terms[n_long:], allowed), least - n_long):
             missing = needed[candidate] - count
-            if missing <= n_long and missing <= self._probe(terms[:n_long], candidate):
-                return candidate
-        return None
+            if missing <= n_long and missing <= (probed := self._probe(terms[:n_long], candidate)):
+                yield candidate, count + probed
+
+    def first_match(self, query: int, allowed: np.ndarray) -> int | None:
+        """The first of the ``matches``, found without searching for the others."""
+        return next((candidate for candidate, _ in self.matches(query, allowed)), None)

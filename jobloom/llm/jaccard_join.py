@@ -7,14 +7,14 @@
 
 A search skips the sets that are already in its component, and large cells are cut into tiles, so a group of
 near copies takes work in proportion to its size. Only the sets that stay outside a large cell's
-main component are then searched against all its tiles.
+main component are then searched against all its tiles. ``similar_texts`` skips nothing and lists every link.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import GOLDEN, Ragged, Words, mix, offsets_of, ranges
@@ -54,6 +54,8 @@ def _screened_sets(texts: DistinctTexts, size: int, percent: int) -> DataFrame:
             kept = Ragged(sets.values[may_link[sets.rows]].view(np.int64), offsets_of(sets.sizes * may_link))
             yield pa.record_batch({"text_id": batch["text_id"], "n_shingles": sets.sizes, "shingles": kept.to_lists()})
 
+    if size < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     expected = texts.total_bytes // _USUAL_WORD_BYTES
     repeated = repeated_fingerprints(texts.rows, lambda batch: shingle_sets(batch, size), expected)
     shared = repeated.select("owner", F.size("tags").cast("bigint").alias("shared"))
@@ -100,14 +102,32 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
+def _list_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Search each query among the indexed sets with a smaller id, for all its links."""
+    sets = Ragged.of_lists(tile["shingles"].combine_chunks())
+    lists, ids, indexed = InvertedLists(sets, percent), tile["text_id"].to_numpy(), tile["is_indexed"].to_numpy()
+    links = [
+        (match, query, common)
+        for query in np.flatnonzero(tile["is_query"].to_numpy())
+        for match, common in lists.matches(query, indexed & (ids < ids[query]))
+    ]
+    a, b, common = np.array(links, np.int64).reshape(-1, 3).T
+    return pa.table({"a": ids[a], "b": ids[b], "n_common": common, "n_union": sets.sizes[a] + sets.sizes[b] - common})
+
+
+def _meetings(placed: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets with their shingles, grouped where a ``query_tile`` of a cell meets an ``indexed_tile``."""
+    filled = join_lookup(placed, sets.select("text_id", "shingles"), ["text_id"])
+    return filled.groupBy("cell", "query_tile", "indexed_tile")
+
+
 def _search(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links ``a``-``b`` that are found where each ``query_tile`` of a cell meets an ``indexed_tile``."""
+    """Enough links ``a``-``b`` to connect whatever is connected where two tiles meet."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, percent)
 
-    filled = join_lookup(placed, sets.select("text_id", "shingles"), ["text_id"])
-    return filled.groupBy("cell", "query_tile", "indexed_tile").applyInArrow(link, "a bigint, b bigint")
+    return _meetings(placed, sets).applyInArrow(link, "a bigint, b bigint")
 
 
 def _place(members: DataFrame, query_tile: Column, indexed_tile: Column, is_query: bool, is_indexed: bool) -> DataFrame:
@@ -139,13 +159,18 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "text_id"))
 
 
-def _components(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set that has a link, as a ``node``, with the label of its ``component``."""
+def _tiled_members(sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """The sets in each ``cell`` with its number of ``tiles``, and how many cells have more than one."""
     members = _cell_members(sets, percent)
     cells = members.groupBy("cell").agg(F.min("n_shingles").alias("smallest"), _tile_count().alias("tiles"))
     large, (n_large,) = store_with(cells.where(F.col("tiles") > 1), F.count("*"))
     can_reach = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
-    members = join_lookup(members, large, ["cell"], "left").fillna({"smallest": 0, "tiles": 1}).where(can_reach)
+    return join_lookup(members, large, ["cell"], "left").fillna({"smallest": 0, "tiles": 1}).where(can_reach), n_large
+
+
+def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set that has a link, as a ``node``, with the label of its ``component``."""
+    members, n_large = _tiled_members(sets, percent)
     # A quarter of the sets of each tile also visit the next one, which ties the tiles of a large group together.
     own = _one_of("tiles")
     visits = F.pmod(F.xxhash64("cell", "text_id"), F.lit(4)) == 0
@@ -161,8 +186,6 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
 
 def _groups(texts: DistinctTexts, shingle_words: int, percent: int) -> DataFrame:
     """Each text's ``digest``, ``n_shingles`` and ``component_id``, and whether it ``leads`` its component."""
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     sets = _screened_sets(texts, shingle_words, percent)
     labels = _components(sets.where(F.size("shingles") > 0), percent)
     described = _labelled(texts.index.join(sets.drop("shingles"), "text_id"), labels)
@@ -208,3 +231,37 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     grouped = texts.attach(_groups(texts, shingle_words, percent), name)
     kept = grouped.where(is_first | (found["n_shingles"] == 0)).drop(name)
     return kept.dropDuplicates(["doc_id", "text"]) if texts.has_repeated_rows else kept
+
+
+def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Every link of ``near_duplicate_groups`` between two different texts, to audit groups or choose a threshold.
+
+    A text goes by the least id of its copies. A link is one row: ``doc_id`` and ``other_id``, the smaller first,
+    the shingles in both (``n_common``) and in either (``n_union``), and their ratio ``jaccard``. Work is spread in
+    tiles, but a group of near copies has a link for each of its pairs; the groups themselves cost far less.
+
+    Null and blank texts have no links, and other columns are ignored. Different texts may have equal ids, and a null
+    id comes second. A long text is processed whole.
+    """
+
+    def list_links(tile: pa.Table) -> pa.Table:
+        return _list_tile(tile, percent)
+
+    texts = DistinctTexts(documents)
+    sets = _screened_sets(texts, shingle_words, percent).where(F.size("shingles") > 0)
+    own, other = _one_of("tiles"), F.col("other")
+    meetings = F.array(record(query_tile=own, indexed_tile=other), record(query_tile=other, indexed_tile=own))
+    members, _ = _tiled_members(sets, percent)
+    placed = (
+        members.withColumn("other", _each_of("tiles"))
+        .select("cell", "text_id", "tiles", F.inline(F.array_distinct(meetings)))
+        .withColumns({"is_query": F.col("query_tile") == own, "is_indexed": F.col("indexed_tile") == own})
+    )
+    found = _meetings(placed, sets).applyInArrow(list_links, "a bigint, b bigint, n_common bigint, n_union bigint")
+    links = store(found.distinct())
+    for side in ("a", "b"):
+        links = join_lookup(links, texts.index.select("text_id", "first_id").toDF(side, f"id_{side}"), [side])
+    ids, jaccard = F.array_sort(F.array("id_a", "id_b")), F.col("n_common") / F.col("n_union")
+    return links.select(ids[0], ids[1], "n_common", "n_union", jaccard).toDF(
+        "doc_id", "other_id", "n_common", "n_union", "jaccard"
+    )

@@ -27,10 +27,27 @@ def _rank(doc_id: int | None) -> float:
     return math.inf if doc_id is None else doc_id
 
 
+def _shingles(text: str | None, size: int) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    return set(windows_of(words, min(size, len(words)))) if words else set()
+
+
+def jaccard_links(rows: list[Document], size: int, percent: int) -> list[tuple]:
+    """For each two different texts that link: their least ids, intersection, union and similarity."""
+    firsts, links = {}, []
+    for doc_id, text in sorted(rows, key=lambda row: _rank(row[0])):
+        firsts.setdefault(text, (doc_id, _shingles(text, size)))
+    for (doc_id, own), (other_id, other) in combinations(firsts.values(), 2):
+        common = len(own & other)
+        union = len(own) + len(other) - common
+        if common and 100 * common >= percent * union:
+            links.append((doc_id, other_id, common, union, common / union))
+    return links
+
+
 def jaccard_groups(rows: list[Document], size: int, percent: int, one_per_group: bool = False) -> list[tuple]:
     """The id, number of shingles and component of each row, or of one row of each group."""
-    words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [set(windows_of(own, min(size, len(own)))) if own else set() for own in words]
+    sets = [_shingles(text, size) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])

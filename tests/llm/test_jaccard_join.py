@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from jobloom.llm.arrays import Ragged, offsets_of
 from jobloom.llm.inverted_lists import InvertedLists, merge_skip
-from jobloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from jobloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_texts
 from tests.llm import brute_force
 from tests.llm.corpus import keeps_extras, records
 
@@ -22,12 +22,14 @@ def test_merging_with_skips_counts_like_a_full_scan(sets, least):
 
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2), st.integers(1, 100))
-def test_a_search_finds_the_first_set_that_is_similar_enough(sets, percent):
+def test_a_search_finds_the_sets_that_are_similar_enough(sets, percent):
     elements = np.concatenate([list(own) for own in sets])
     lists = InvertedLists(Ragged(elements, offsets_of(list(map(len, sets)))), percent)
     *others, query = sets
-    similar = (number for number, own in enumerate(others) if 100 * len(own & query) >= percent * len(own | query))
-    assert lists.first_match(len(others), np.arange(len(sets)) < len(others)) == next(similar, None)
+    similar = [number for number, own in enumerate(others) if 100 * len(own & query) >= percent * len(own | query)]
+    allowed = np.arange(len(sets)) < len(others)
+    assert lists.first_match(len(others), allowed) == min(similar, default=None)
+    assert list(lists.matches(len(others), allowed)) == [(number, len(others[number] & query)) for number in similar]
 
 
 def test_groups_are_exact_when_cells_are_cut_into_tiles(documents, rows, tiny_shards):
@@ -37,6 +39,11 @@ def test_groups_are_exact_when_cells_are_cut_into_tiles(documents, rows, tiny_sh
     assert keeps_extras(found)
 
 
+def test_every_link_between_different_texts_is_listed_once(documents, rows, tiny_shards):
+    found = Counter(tuple(row.values()) for row in records(similar_texts(documents)))
+    assert found == Counter(brute_force.jaccard_links(rows, 5, 80))
+
+
 def test_one_document_of_each_group_stays(documents, rows):
     kept, groups = drop_near_duplicates(documents), brute_force.jaccard_groups(rows, 5, 80, one_per_group=True)
     assert kept.columns == documents.columns
@@ -45,3 +52,4 @@ def test_one_document_of_each_group_stays(documents, rows):
 
 def test_no_documents_make_no_groups(no_documents):
     assert not records(near_duplicate_groups(no_documents))
+    assert not records(similar_texts(no_documents))
