@@ -19,6 +19,7 @@ from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -36,6 +37,8 @@ from jobloom.sources.file_tasks import locate
 
 MANIFEST = "manifest.json"
 BATCH_TOKENS = 1 << 20
+# A process that reads sequences at random keeps this many files open.
+OPEN_FILES = 128
 
 # The white space beyond ASCII, with one character that only older versions of Unicode count, and its last two bytes.
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
@@ -171,8 +174,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry])
 
     limit_batches(spark)
-    order = F.asc_nulls_last("doc_id"), F.col("tie")
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
+    # The input partition tells the repeats of one row apart, so that they too can be divided among files.
+    ties = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = F.asc_nulls_last("doc_id"), *ties
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text").withColumns(ties)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", as_unicode("text"))
     files = ordered.mapInArrow(write, "name string, sequences bigint, tokens bigint").collect()
     manifest = {"layout": asdict(layout), "end_id": end_id, "files": [file.asDict() for file in files]}
@@ -185,6 +190,12 @@ def _open_file(uri: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(path) if local else file_system.open_input_file(path))
 
 
+@lru_cache(OPEN_FILES)
+def _kept_open(uri: str, process: int) -> pa.ipc.RecordBatchFileReader:
+    """Written files never change, so a reader stays good. A forked ``process`` gets readers of its own."""
+    return _open_file(uri)
+
+
 def _documents_in(uri: str, start: int) -> Iterator[pa.RecordBatch]:
     reader, held = _open_file(uri), np.empty(0, "<u4")
     for batch in map(reader.get_batch, range(reader.num_record_batches)):
@@ -233,5 +244,5 @@ class TokenSequences:
         number = range(len(self))[number]
         file = bisect_right(self._starts, number) - 1
         batch_number, row = divmod(number - self._starts[file], self.layout.batch_sequences)
-        batch = _open_file(f"{self._folder}/{self._files[file]['name']}").get_batch(batch_number)
+        batch = _kept_open(f"{self._folder}/{self._files[file]['name']}", os.getpid()).get_batch(batch_number)
         return batch["ids"][row].values.to_numpy(zero_copy_only=True), batch["mask"][row].values

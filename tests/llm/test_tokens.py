@@ -49,6 +49,13 @@ def test_documents_read_back_in_order_with_their_ids(spark, rows, tmp_path, monk
     assert np.array_equal(np.concatenate(unpadded), np.concatenate(ids))
 
 
+def test_the_repeats_of_one_row_are_divided_among_files(spark, tmp_path, large_scale):
+    repeats = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    write_token_files(repeats, str(tmp_path), vocabulary_file(TOKENIZER), end_id=2)
+    assert len(list(tmp_path.glob("*.arrow"))) > 2
+    assert sorted(row["start"] for row in records(read_token_files(spark, str(tmp_path)))) == list(range(0, 1_200, 3))
+
+
 def test_an_empty_corpus_has_no_sequences_and_is_not_written_over(spark, no_documents, tmp_path):
     write_token_files(no_documents, str(tmp_path), vocabulary_file(TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
