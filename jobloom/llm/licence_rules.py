@@ -32,6 +32,7 @@ _PUBLISHER = r"(?: as published by the free software foundation)?(?: either)?"
 
 # The elements of Creative Commons licences: abbreviation and wording.
 _CC_ELEMENTS = {"BY": "attribution", "NC": "non ?commercial", "ND": "no ?deriv(?:ative)?s", "SA": "share ?alike"}
+_CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0", "1.0")
 _CC_KINDS = {
     "BY-NC-ND": "non-commercial",
     "BY-NC-SA": "non-commercial",
@@ -49,16 +50,31 @@ def _creative_commons(kind: str) -> str:
 
 # Licences that a notice grants by name: family, terms, wording and versions. A longer name precedes its beginning.
 _NAMED = (
-    *((f"CC-{kind}", terms, _creative_commons(kind), ("4.0", "3.0")) for kind, terms in _CC_KINDS.items()),
+    *((f"CC-{kind}", terms, _creative_commons(kind), _CC_VERSIONS) for kind, terms in _CC_KINDS.items()),
     ("AGPL", "copyleft", rf"(?:gnu )?(?:affero general public license|agpl){_PUBLISHER}", ("3.0",)),
-    ("LGPL", "copyleft", rf"(?:gnu )?(?:lesser general public license|lgpl){_PUBLISHER}", ("3.0", "2.1", "2.0")),
+    (
+        "LGPL",
+        "copyleft",
+        rf"(?:gnu )?(?:(?:lesser|library) general public license|lgpl){_PUBLISHER}",
+        ("3.0", "2.1", "2.0"),
+    ),
     ("GPL", "copyleft", rf"(?:gnu )?(?:general public license|gpl){_PUBLISHER}", ("3.0", "2.0")),
     ("GFDL", "copyleft", r"(?:gnu )?(?:free documentation license|gfdl)", ("1.3", "1.2")),
     ("MPL", "copyleft", r"(?:mozilla public license|mpl)", ("2.0", "1.1")),
     ("EPL", "copyleft", r"(?:eclipse public license|epl)", ("2.0", "1.0")),
+    ("EUPL", "copyleft", r"(?:european union public license|eupl)", ("1.2", "1.1")),
+    ("CDDL", "copyleft", r"(?:common development and distribution license|cddl)", ("1.1", "1.0")),
+    ("ODbL", "copyleft", r"(?:(?:open data commons )?open database license(?: odbl)?|odbl)", ("1.0",)),
+    ("OFL", "copyleft", r"(?:sil )?(?:open font license|ofl)", ("1.1",)),
+    ("Artistic", "permissive", r"artistic(?: license)?", ("2.0", "1.0")),
+    ("BSL-1.0", "permissive", r"(?:boost software license|bsl 1 0)", ()),
+    ("Zlib", "permissive", r"zlib", ()),
     ("Apache", "permissive", r"apache(?: software)?(?: license)?", ("2.0", "1.1")),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)", ()),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)", ()),
+    ("BSD-4-Clause", "permissive", r"(?:bsd 4 clause|(?:4 clause|original) bsd)", ()),
+    ("0BSD", "permissive", r"(?:0bsd|bsd zero clause|zero clause bsd)", ()),
+    ("MIT-0", "permissive", r"mit (?:0|no attribution)", ()),
     ("MIT", "permissive", r"mit", ()),
     ("ISC", "permissive", r"isc", ()),
     ("CC0-1.0", "public-domain", r"(?:cc ?0|creative commons (?:zero|cc0))", ()),
@@ -72,8 +88,13 @@ _QUOTED = {
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
     "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
+    "bsd-advertise": r"all advertising materials mentioning features or use of this software must display .*",
     "bsd-endorse": r"(?:neither )?the names? of .* used to endorse or promote products derived from this software.*",
     "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or .*",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial .*",
+    "zlib-origin": r"the origin of this software must not be misrepresented.*",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy .*",
+    "boost-notice": r"the copyright notices in the software and this entire statement .*",
     "as-is": r"th(?:e|is) software is provided (?:by .* )?as is\b.*",
     "no-liability": r"in no event shall .* be liable for any .*",
     "dedication": r"this is free and unencumbered software released into the public domain",
@@ -81,11 +102,14 @@ _QUOTED = {
 }
 
 _QUOTED_RULES = (
+    LicenceRule("BSD-4-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertise")),
     LicenceRule("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     LicenceRule("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "as-is")),
     LicenceRule("MIT", "permissive", ("mit-grant", "mit-notice")),
     LicenceRule("MIT-0", "permissive", ("mit-grant", "as-is")),
     LicenceRule("ISC", "permissive", ("isc-grant", "as-is")),
+    LicenceRule("Zlib", "permissive", ("zlib-grant", "zlib-origin")),
+    LicenceRule("BSL-1.0", "permissive", ("boost-grant", "boost-notice")),
     LicenceRule("Unlicense", "public-domain", ("dedication",)),
     LicenceRule("All-Rights-Reserved", "reserved", ("rights-reserved",)),
 )

@@ -20,7 +20,8 @@ _FIRST_WORDS = (
     "Licen[cs]ed|Released|Distributed|Published|Available|This "
     "|Permission|Redistribution|Neither|Copyright|All [Rr]ights"
 )
-_SENTENCE_END = rf"""[.!?](?<!\b[vV]\.)["')]*+(?=\s|$)|:(?<=conditions:|met:)|\n{_MARGIN}(?=\n|{_FIRST_WORDS})"""
+_LIST_OPENING = r":(?<=conditions:|met:|restrictions:|following:)"
+_SENTENCE_END = rf"""[.!?](?<!\b[vV]\.)["')]*+(?=\s|$)|{_LIST_OPENING}|\n{_MARGIN}(?=\n|{_FIRST_WORDS})"""
 _TAG_LINE = r"(?m)(?:SPDX-License-Identifier|^Licen[cs]e):.*"
 
 

@@ -17,6 +17,14 @@ BSD = """/* Copyright (c) 2001 Example Inc. All rights reserved.
  * AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. */"""
 ENDORSEMENT = """3. Neither the name of the holder nor the names of its contributors may be
  *    used to endorse or promote products derived from this software."""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement: This product includes software by Example."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software to use it, all subject to the following:
+The copyright notices in the Software and this entire statement, including the above license grant, must stay."""
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 # of this software to deal in it."""
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
@@ -40,6 +48,13 @@ NOTICES = {
     ],
     BSD.format(""): ["BSD-2-Clause"],
     BSD.format(ENDORSEMENT): ["BSD-3-Clause"],
+    BSD.format(ADVERTISING): ["BSD-4-Clause"],
+    ZLIB: ["Zlib"],
+    BOOST: ["BSL-1.0"],
+    "// Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "The data is made available under the Open Database License (ODbL) v1.0.": ["ODbL-1.0"],
+    "Licensed under the EUPL, Version 1.2. The photo is licensed under CC BY 2.5.": ["EUPL-1.2", "CC-BY-2.5"],
     f"# {MIT_GRANT}\n#\n# {MIT_NOTICE}": ["MIT"],
     f"{MIT_NOTICE} {MIT_GRANT}": [],
     f"{MIT_GRANT} But pay first. {MIT_NOTICE}": [],
