@@ -60,12 +60,17 @@ def suffix_dedup(spark: SparkSession, data_dir: str, length: int = 50) -> DataFr
     )
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, and the verdict of the base test and of rules learned from the quality labels."""
+def quality_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's statistics, and the verdict of the base test and of rules learned from the quality labels.
+
+    The rules are saved to the new file ``output``, if one is named.
+    """
     statistics = F.col("statistics")
     measured = store(_documents(spark, data_dir).select("doc_id", text_statistics("text").alias("statistics")))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     rules = learn_decision_list(measured.join(labels, "doc_id"), text_features(statistics))
+    if output:
+        rules.save(spark, output)
     counts = [f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     judged = measured.withColumn("verdict", verdict(statistics, rules))
     return judged.select("doc_id", *counts, "verdict.base_failed", "verdict.kept", "verdict.rejected_by")
@@ -90,10 +95,17 @@ def substring_dedup(spark: SparkSession, data_dir: str, length: int = 35) -> Dat
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = GOOD_SCORE) -> DataFrame:
-    """Each document's quality score, from a classifier that never sees the labels of a held-out quarter."""
+def quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = GOOD_SCORE, output: str | None = None
+) -> DataFrame:
+    """Each document's quality score, from a classifier that never sees the labels of a held-out quarter.
+
+    The classifier is saved to the new folder ``output``, if one is named.
+    """
     documents = _documents(spark, data_dir)
     model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~_held_out()))
+    if output:
+        model.save(spark, output)
     return score_documents(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

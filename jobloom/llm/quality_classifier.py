@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Ragged, Words, mix, offsets_of
-from jobloom.llm.columns import as_unicode, batch_function, or_empty
+from jobloom.llm.columns import as_unicode, batch_function, or_empty, store
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,19 @@ class QualityModel:
     bias: np.ndarray
     examples: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet folder as one row, so that later corpora are scored alike."""
+        arrays = {"embeddings": self.embeddings, "weights": self.weights, "bias": self.bias}
+        columns = {name: [values.ravel()] for name, values in arrays.items()} | {"examples": [self.examples]}
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        row = spark.read.parquet(folder).toArrow()
+        embeddings, weights, bias = (row[name][0].values.to_numpy() for name in ("embeddings", "weights", "bias"))
+        return cls(embeddings.reshape(1 << BUCKET_BITS, -1), weights.reshape(-1, 2), bias, row["examples"][0].as_py())
+
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null or empty text gets the share of good examples."""
         # The output layer is linear, so it can be applied to the vectors before they are averaged.
@@ -106,13 +119,15 @@ def _descend(texts: pa.Array, labels: np.ndarray, dimensions: int, steps: int, r
 
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     """The labelled texts whose ids have the least hashes. If they are too many bytes, the longest are left out."""
-    labelled = labels.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
+    labelled = labels.distinct().join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     examples = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    size = F.octet_length("text")
-    examples = examples.withColumn("bytes", F.sum(size).over(Window.orderBy(size, "doc_id", "label")))
-    within = examples.where(F.col("bytes") <= max_bytes).select(as_unicode("text").alias("text"), "label")
+    key = ["doc_id", "label"]
+    examples = store(examples.groupBy(key).agg(F.max("text").alias("text")))
+    sizes = examples.select(*key, F.octet_length("text").alias("size"))
+    totals = sizes.withColumn("bytes", F.sum("size").over(Window.orderBy("size", *key)))
+    fitting = F.broadcast(totals.where(F.col("bytes") <= max_bytes))
+    within = examples.join(fitting, key, "left_semi").select(as_unicode("text").alias("text"), "label")
     return within.toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
 
 

@@ -6,6 +6,7 @@ rule is learned from the rest. Each step is one aggregation over all labelled ro
 only a histogram with a fixed number of bins is collected.
 """
 
+import json
 import logging
 import math
 from collections import Counter
@@ -16,11 +17,12 @@ from itertools import accumulate
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.columns import let, record, store_with
 from jobloom.llm.text_statistics import fails_base, text_features, text_statistics
+from jobloom.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +75,19 @@ class DecisionList:
     def __str__(self) -> str:
         return "\n".join([*(f"reject if {_wording(rule)}" for rule in self.rules), "otherwise keep"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a new JSON file, where they can be read, amended and kept under version control."""
+        if storage.exists(spark, path):
+            raise FileExistsError(path)
+        rules = [[condition._asdict() for condition in rule] for rule in self.rules]
+        storage.write_note(spark, path, json.dumps({"reject_if": rules}, indent=1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DecisionList":
+        """The rules in a file like those that ``save`` writes."""
+        rules = json.loads(storage.read_note(spark, path))["reject_if"]
+        return cls(tuple(tuple(Condition(**condition) for condition in rule) for rule in rules))
+
     def rejection(self, features: Features) -> Column:
         """One CASE expression: the wording of the rule that rejects a row, or null."""
         cases = F.when(F.lit(False), F.lit(""))

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.llm.quality_classifier import drop_poor_documents, score_documents, train_quality_model
-from jobloom.llm.quality_rules import DecisionList, judge_documents, learn_decision_list
+from jobloom.llm.quality_classifier import QualityModel, drop_poor_documents, score_documents, train_quality_model
+from jobloom.llm.quality_rules import Condition, DecisionList, judge_documents, learn_decision_list
 from jobloom.llm.text_statistics import text_features, text_statistics
 from tests.llm import brute_force
 from tests.llm.corpus import frame, keeps_extras, labelled_documents, prose, records
@@ -47,6 +47,15 @@ def test_without_labels_only_the_base_test_rejects(spark, documents, rows):
         assert row["verdict"]["kept"] == passes
 
 
+def test_saved_rules_come_back_in_order_and_are_not_written_over(spark, tmp_path):
+    rules = DecisionList(((Condition("y", True, 0.039), Condition("x", False, 22.0)), (Condition("x", True, 1.5),)))
+    path = str(tmp_path / "rules.json")
+    rules.save(spark, path)
+    with pytest.raises(FileExistsError):
+        DecisionList().save(spark, path)
+    assert DecisionList.load(spark, path) == rules
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "x", 0), (900, None, 1), (901, "y", None), (902, "z", 7), *labelled_documents(0, 2)]
@@ -67,6 +76,18 @@ def test_a_score_depends_on_the_text_alone(documents, rows, model):
     assert all(0 <= row["score"] == by_text[row["text"] or ""] <= 1 for row in found)
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, documents, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded.examples == model.examples
+    assert documents.where(loaded.score("text") != model.score("text")).isEmpty()
+
+
+def test_the_longest_examples_are_left_out_beyond_the_byte_bound(spark):
+    training = spark.createDataFrame([(size, "x" * size, size % 2) for size in (40, 11, 900, 20, 31)], LABELLED)
+    assert train_quality_model(training, training, max_bytes=100, steps=10).examples == 3
+
+
 def test_a_model_without_examples_is_undecided_and_rejects_nothing(spark, documents, no_documents, rows):
     untrained = train_quality_model(no_documents, spark.createDataFrame([], LABELLED))
     assert {row["score"] for row in records(score_documents(documents, untrained))} == {0.5}
