@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.operators.pruning import prune_partners
-from jobloom.operators.skew import is_small
 from jobloom.sources import storage
 from jobloom.sources.catalog import declare_table, derived_name
+from jobloom.sources.key_buckets import BUCKET, in_bucket_order, in_buckets_of
 
 BATCH = "batch"
 
-# Each file is sorted by the hash of its keys, in this many buckets, so that a lookup of few keys skips most pages.
-BUCKETS = 4_096
-_BUCKET = "key_bucket"
-
 
 class BatchLog:
     """Rows that are looked up by ``keys``. A batch counts once it is completely written, and never changes."""
@@ -26,7 +21,7 @@ class BatchLog:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self._stored_schema = self.schema.toNullable().add(_BUCKET, "long").add(BATCH, "long")
+        self._stored_schema = self.schema.toNullable().add(BUCKET, "long").add(BATCH, "long")
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches."""
@@ -37,21 +32,18 @@ class BatchLog:
         batches = self.batches()
         batch = max(batches, default=-1) + 1 if batch is None else batch
         if batch not in batches:
-            bucketed = rows.select(*self.schema.names, self._bucket().alias(_BUCKET)).sortWithinPartitions(_BUCKET)
+            bucketed = in_bucket_order(rows.select(self.schema.names), self.keys)
             storage.overwrite(bucketed, f"{self.folder}/{BATCH}={batch}")
         return self._scan([batch]).select(self.schema.names)
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch``."""
-        return self._scan(self.batches()).drop(_BUCKET)
+        return self._scan(self.batches()).drop(BUCKET)
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """At least the rows that share their keys with a row of ``wanted``. The others are dropped in the scan."""
-        rows = self._scan(self.batches())
-        if not is_small(rows):
-            buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
-            rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})")
-        return prune_partners(wanted, [rows.drop(_BUCKET)], self.keys)[0]
+        rows = in_buckets_of(self._scan(self.batches()), wanted, self.keys)
+        return prune_partners(wanted, [rows], self.keys)[0]
 
     def declare(self) -> str:
         """Make the complete batches known to the catalog, and return the name of their table."""
@@ -62,9 +54,6 @@ class BatchLog:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS))
-
     def _scan(self, batches: list[int]) -> DataFrame:
         if not batches:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from jobloom.operators.pruning import restrict
 from jobloom.operators.ranking import last_per_key
 from jobloom.sources import storage
+from jobloom.sources.key_buckets import BUCKET, in_bucket_order, in_buckets_of
 
 VERSION = "_version"
 _CHANGES = "changes"
@@ -21,6 +22,8 @@ class KeyedTable:
     A version costs as much as the rows it changes, and counts only once it is completely written,
     so a stop at any point leaves the previous state readable. Every ``compact_every`` versions are
     folded into a snapshot. There may be one writer at a time.
+
+    Rows are stored in buckets of their first key, and a lookup, which must name that key, reads only its own buckets.
     """
 
     def __init__(
@@ -73,12 +76,15 @@ class KeyedTable:
 
         Superseded rows may be among them. A merge aggregates by key anyway, so this spares a shuffle.
         """
-        rows = self._scan(self._live_paths()).drop(VERSION)
-        return rows if wanted is None else restrict(rows, wanted, wanted.columns)
+        return (self._scan(self._live_paths()) if wanted is None else self._look_up(wanted)).drop(VERSION)
 
     def current(self, wanted: DataFrame) -> DataFrame:
         """At least the current rows that agree with a row of ``wanted``, a frame of key columns."""
-        return self._combine(restrict(self._scan(self._live_paths()), wanted, wanted.columns)).select(self.schema.names)
+        return self._combine(self._look_up(wanted)).select(self.schema.names)
+
+    def _look_up(self, wanted: DataFrame) -> DataFrame:
+        rows = in_buckets_of(self._stored(self._live_paths()), wanted, self.keys[:1])
+        return restrict(rows, wanted, wanted.columns)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [VERSION])
@@ -104,7 +110,10 @@ class KeyedTable:
         return later if folded < 0 else [self._path(_SNAPSHOT, folded), *later]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(VERSION, "long")
+        return self._stored(paths).drop(BUCKET)
+
+    def _stored(self, paths: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(VERSION, "long").add(BUCKET, "long")
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -112,7 +121,7 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("long").alias(VERSION))
-        storage.overwrite(stamped, self._path(kind, version))
+        storage.overwrite(in_bucket_order(stamped, self.keys[:1], gather=kind == _SNAPSHOT), self._path(kind, version))
 
 
 class CounterTable(KeyedTable):

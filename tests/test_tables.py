@@ -18,7 +18,7 @@ from jobloom.schemas import SERVED_COLUMNS, string_schema
 from jobloom.sources.catalog import read_table, register_table, to_served_schema, write_table
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
 from jobloom.sources.raw_tables import RawTables
-from tests.support import assert_same_rows, expected_by_sql, rows_of
+from tests.support import assert_same_rows, expected_by_sql, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -114,6 +114,18 @@ def test_a_keyed_table_keeps_the_last_row_through_replays_and_compaction(spark,
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+def test_a_lookup_pushes_its_buckets_into_the_scan_and_misses_no_row(spark, tmp_path, large_scale):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"], compact_every=3)
+    unbucketed = spark.range(-5, 0).selectExpr("id", "0L AS value", "0L AS _version")
+    unbucketed.write.parquet(str(tmp_path / "changes-0000000000"))
+    wanted = spark.createDataFrame([(-2,), (None,), (300,), (10**6,)], "id long")
+    for value in (1, 2, 3):
+        table.write(spark.range(1_000).selectExpr("nullif(id, 0) AS id", f"{value}L AS value"))
+        assert_same_rows(table.current(wanted), [(-2, 0), (None, value), (300, value)])
+    assert "In(key_bucket" in physical_plan(table.written(wanted))
+    assert table.written(wanted.limit(0)).isEmpty()
+
+
 def test_a_failed_write_leaves_the_previous_state_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.write(spark.range(2))
