@@ -21,25 +21,29 @@ def _large_baskets(items: DataFrame, tile_items: int) -> DataFrame:
     return sizes.where(F.col("size") > tile_items)
 
 
+def _pair_in_arrays(items: DataFrame) -> DataFrame:
+    """Pair each item with those after it in its basket's sorted array. The baskets must be of bounded size."""
+    baskets = items.repartition("basket").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("held"))
+    firsts = baskets.select("held", F.posexplode("held").alias("index", "a"))
+    return firsts.select("a", F.explode(F.slice("held", F.col("index") + 2, F.size("held"))).alias("b"))
+
+
+def _pair_in_tiles(items: DataFrame, tile_items: int) -> DataFrame:
+    """Join the items to themselves, given their basket's ``size``. Each fills one row and one column of its tiles."""
+    tiles = F.ceil(F.col("size") / tile_items)
+    own, each = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    placed = items.select("basket", "item", own, each)
+    left, right = placed.toDF("basket", "a", "row", "column"), placed.toDF("basket", "b", "column", "row")
+    return left.join(right.hint("merge"), ["basket", "row", "column"]).where(F.col("a") < F.col("b")).select("a", "b")
+
+
 def _pair_up(items: DataFrame, large: DataFrame | None, tile_items: int) -> DataFrame:
-    """Join the items to themselves. An item of a large basket fills one row and one column of its tiles."""
-    keys = ["basket"]
-    left = right = items
-    if large is not None:
-        tiles = F.coalesce(F.ceil(F.col("size") / tile_items), F.lit(1))
-        left = join_lookup(items, materialize(large), keys, "left").select(
-            *items.columns,
-            F.pmod(F.xxhash64("item"), tiles).alias("row"),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("column"),
-        )
-        right = left.toDF(*items.columns, "column", "row")
-        keys += ["row", "column"]
-    return (
-        left.withColumnRenamed("item", "a")
-        .join(right.withColumnRenamed("item", "b").hint("merge"), keys)
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-    )
+    items = items.dropna(subset="basket")
+    if large is None:
+        return _pair_in_arrays(items)
+    sized = join_lookup(items, materialize(large), ["basket"], "left")
+    is_large = F.col("size").isNotNull()
+    return _pair_in_arrays(sized.where(~is_large)).union(_pair_in_tiles(sized.where(is_large), tile_items))
 
 
 def pairs_within(items: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
