@@ -128,15 +128,17 @@ def _passages(texts: Ragged, windows: Windows) -> tuple[Ragged, np.ndarray, np.n
     return Ragged(anchors, per_text), firsts, firsts - borders[rows], stops - firsts
 
 
-def _cut_repeated(batch: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
-    """The passages whose anchors are among their text's ``tags``."""
-    texts, tags = Ragged.of_texts(batch["text"]), Ragged.of_lists(batch["tags"])
+def _cut_batch(batch: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    texts = Ragged.of_texts(batch["text"])
     anchors, firsts, starts, sizes = _passages(texts, windows)
     rows = anchors.rows
-    repeated = np.flatnonzero(np.isin(rows << 32 | tags_of(anchors.values), tags.rows << 32 | tags.values))
-    contents = windows.cut(texts, firsts[repeated], (firsts + sizes + windows.length - 1)[repeated])
-    for done in range(0, len(repeated), _OUTPUT_PASSAGES):
-        part = repeated[done : done + _OUTPUT_PASSAGES]
+    chosen = np.arange(len(rows))
+    if "tags" in batch.schema.names:
+        tags = Ragged.of_lists(batch["tags"])
+        chosen = chosen[np.isin(rows << 32 | tags_of(anchors.values), tags.rows << 32 | tags.values)]
+    contents = windows.cut(texts, firsts[chosen], (firsts + sizes + windows.length - 1)[chosen])
+    for done in range(0, len(chosen), _OUTPUT_PASSAGES):
+        part = chosen[done : done + _OUTPUT_PASSAGES]
         yield pa.record_batch(
             {name: batch[name].take(rows[part]) for name in ("text_id", "first_id", "copies")}
             | {"start": starts[part], "n_windows": sizes[part], "anchor": anchors.values[part].view(np.int64)}
@@ -144,10 +146,25 @@ def _cut_repeated(batch: pa.RecordBatch, windows: Windows) -> Iterator[pa.Record
         )
 
 
-def _split_crowded(passages: DataFrame, windows: Windows) -> DataFrame:
-    """Break the passages of crowded anchors into single windows, each of which is its own anchor."""
+def cut_passages(texts: DataFrame, windows: Windows) -> DataFrame:
+    """The passages of some distinct texts. If the texts have ``tags``, only those whose anchors are among them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _cut_batch(batch, windows)
+
+    return texts.mapInArrow(cut, _PASSAGE)
+
+
+def crowded_anchors(passages: DataFrame) -> DataFrame:
+    """Each ``anchor`` whose ``variety`` of passages is too great for one shard."""
     variety = passages.groupBy("anchor").agg(F.count_distinct(F.xxhash64("passage")).alias("variety"))
-    marked = join_lookup(passages, store(variety.where(F.col("variety") > CROWDED_PASSAGES)), ["anchor"], "left")
+    return variety.where(F.col("variety") > CROWDED_PASSAGES)
+
+
+def deal_passages(passages: DataFrame, windows: Windows, crowded: DataFrame, shards: int) -> DataFrame:
+    """Give each passage a ``shard``. Those of crowded anchors break into single windows, each its own anchor."""
+    marked = join_lookup(passages, crowded, ["anchor"], "left")
     whole = F.col("variety").isNull()
     skipped = F.explode(F.sequence(F.lit(0), F.when(whole, 0).otherwise(F.col("n_windows") - 1).cast("int")))
     window = windows.window(F.col("passage"), F.col("skipped"))
@@ -157,7 +174,7 @@ def _split_crowded(passages: DataFrame, windows: Windows) -> DataFrame:
         .withColumn("anchor", F.when(whole, F.col("anchor")).otherwise(F.xxhash64("anchor", "passage")))
         .withColumn("n_windows", F.when(whole, F.col("n_windows")).otherwise(1))
         .withColumn("start", F.col("start") + F.col("skipped"))
-        .select(*passages.columns, (~whole).alias("alone"))
+        .select(*passages.columns, (~whole).alias("alone"), F.pmod("anchor", F.lit(shards)).alias("shard"))
     )
 
 
@@ -173,16 +190,12 @@ def shared_passages(texts: DistinctTexts, windows: Windows, shard_windows: int,
         found = _passages(batch, windows)[0]
         return found if within_texts else found.distinct()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _cut_repeated(batch, windows)
-
     # An anchor lasts for about a quarter of a window's length.
     expected = 4 * texts.total_bytes // (windows.length * windows.usual_unit_bytes)
     wanted = store(texts.index.join(repeated_fingerprints(texts.rows, anchors, expected), "owner"))
-    passages, (n_windows,) = store_with(texts.fetch(wanted).mapInArrow(cut, _PASSAGE), F.sum("n_windows"))
+    passages, (n_windows,) = store_with(cut_passages(texts.fetch(wanted), windows), F.sum("n_windows"))
     shards = math.ceil((n_windows or 1) / shard_windows)
-    return _split_crowded(passages, windows).withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    return deal_passages(passages, windows, store(crowded_anchors(passages)), shards)
 
 
 def covered_spans(flags: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

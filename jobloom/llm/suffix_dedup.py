@@ -3,7 +3,7 @@
 Suffixes are sharded by content, so that every long match lies within one shard. Each shard takes its
 text in batches, in the order of the documents. A new batch gets a suffix array, which is merge-scanned
 against the existing levels and then becomes a level itself; two levels of equally many batches merge
-into one (Bentley and Saxe, 1980).
+into one (Bentley and Saxe, 1980). ``suffix_index`` keeps such levels on storage, from one delivery to the next.
 """
 
 from typing import NamedTuple
@@ -20,6 +20,7 @@ from jobloom.llm.passages import SPANS, ByteWindows, covered_spans, merge_spans,
 from jobloom.operators.skew import join_lookup
 
 SHARD_SUFFIXES = 250_000
+SHARD_BATCHES = 8
 
 
 class Level(NamedTuple):
@@ -57,42 +58,57 @@ class SuffixFamily:
         before = merged[np.maximum(places - 1, 0)]
         return np.where(self._prefixes[before] == self._prefixes[suffixes], before, suffixes)
 
-    def add(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index some suffixes. Returns them in sorted order, and for each the leftmost suffix that it matches."""
+    def search(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some suffixes in sorted order, and for each the leftmost one that it matches, among them or in a level."""
         suffixes = self._sort(batch)
         first = changes(self._prefixes[suffixes])
         leftmost = distinct = np.minimum.reduceat(suffixes, np.flatnonzero(first))
         for level in self.levels:
             leftmost = np.minimum(leftmost, self._scan(level, distinct))
-        level = Level(distinct[leftmost == distinct], 1)
+        return suffixes, leftmost[np.cumsum(first) - 1]
+
+    def add(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``search``, but also index the suffixes that are new."""
+        suffixes, leftmost = self.search(batch)
+        level = Level(suffixes[leftmost == suffixes], 1)
         while self.levels and self.levels[-1].batches == level.batches:
             level = Level(self._merge(self.levels.pop().suffixes, level.suffixes)[0], 2 * level.batches)
         self.levels.append(level)
-        return suffixes, leftmost[np.cumsum(first) - 1]
+        return suffixes, leftmost
+
+
+def window_starts(text: Ragged, length: int) -> Ragged:
+    """For each passage, the positions in ``text`` at which its strings of ``length`` bytes start."""
+    sizes = text.sizes - length + 1
+    return Ragged(ranges(text.offsets[:-1], sizes), offsets_of(sizes))
+
+
+def matched_spans(starts: Ragged, seen: np.ndarray, length: int) -> pa.ListArray:
+    """For each passage, the spans of its strings that start at a ``seen`` position."""
+    rows, firsts, stops = covered_spans(Ragged(seen[starts.values], starts.offsets), length)
+    offsets = offsets_of(np.bincount(rows, minlength=len(starts.sizes)))
+    spans = pa.StructArray.from_arrays([firsts, stops], ["start", "stop"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
 
 def _earlier_matches(shard: pa.Table, length: int, batches: int) -> pa.Table:
     """The stretches of a shard's distinct passages that a document before their ``earliest`` one holds."""
     shard = shard.sort_by("earliest")
     text = Ragged.of_texts(shard["passage"].combine_chunks())
-    sizes = text.sizes - length + 1
-    starts = ranges(text.offsets[:-1], sizes)
+    starts = window_starts(text, length)
     ids = shard["earliest"]
     ranks = np.cumsum(changes(ids.fill_null(0).to_numpy()) | changes(ids.is_null().to_numpy()), dtype=np.int32)
     document_at, seen = np.repeat(ranks, text.sizes), np.zeros(len(text.values), bool)
     family = SuffixFamily(text.values, length)
-    for batch in np.array_split(starts, min(batches, len(starts))):
+    for batch in np.array_split(starts.values, min(batches, len(starts.values))):
         suffixes, leftmost = family.add(batch)
         seen[suffixes] = document_at[leftmost] < document_at[suffixes]
-    rows, firsts, stops = covered_spans(Ragged(seen[starts], offsets_of(sizes)), length)
-    counts = np.bincount(rows, minlength=len(shard))
-    spans = pa.StructArray.from_arrays([firsts, stops], ["start", "stop"])
-    matches = pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), spans)
+    matches = matched_spans(starts, seen, length)
     found = shard.select(["shard", "passage", "earliest"]).append_column("matches", matches)
-    return found.filter((counts > 0) | (shard["places"].to_numpy() > 1))
+    return found.filter((matches.value_lengths().to_numpy() > 0) | (shard["places"].to_numpy() > 1))
 
 
-def _seen_spans(texts: DistinctTexts, length: int, batches: int) -> DataFrame:
+def seen_spans(texts: DistinctTexts, length: int, batches: int = SHARD_BATCHES) -> DataFrame:
     """The ``spans`` to remove from the first document of each ``text_id``. Equal passages are indexed once."""
 
     def search(shard: pa.Table) -> pa.Table:
@@ -127,7 +143,20 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return content.without(origins + starts.values, origins + stops.values).to_texts(pa.binary())
 
 
-def remove_seen_bytes(documents: DataFrame, length: int = 50, batches: int = 8, output: str = "dedup") -> DataFrame:
+def remove_spans(texts: DistinctTexts, seen: DataFrame, length: int, output: str) -> DataFrame:
+    """Cut the ``spans`` of each ``text_id`` out of its first document, and the whole text out of later copies."""
+    affected = texts.index.join(seen, "text_id", "left")
+    affected = affected.where(F.col("spans").isNotNull() | (F.col("copies") > 1)).select("digest", "first_id", "spans")
+    found, size = F.col(output), F.octet_length(or_empty("text"))
+    later_copy = found.isNotNull() & ~found["first_id"].eqNullSafe(F.col("doc_id")) & (size >= length)
+    spans = F.when(later_copy, _whole(size)).otherwise(F.coalesce(found["spans"], F.array().cast(SPANS)))
+    kept = batch_function(_without_spans, "binary")(or_empty("text"), spans)
+    return texts.attach(affected, output).withColumn(output, record(spans=spans, kept=kept))
+
+
+def remove_seen_bytes(
+    documents: DataFrame, length: int = 50, batches: int = SHARD_BATCHES, output: str = "dedup"
+) -> DataFrame:
     """Remove each UTF-8 byte within a string of ``length`` bytes that a document with a smaller id also holds.
 
     Adds a struct ``output``, replacing a column of that name: the maximal removed ``spans`` (``start`` from 0,
@@ -140,10 +169,4 @@ def remove_seen_bytes(documents: DataFrame, length: int = 50, batches: int = 8,
     if length < ByteWindows.value_units:
         raise ValueError(f"length must be at least {ByteWindows.value_units}")
     texts = DistinctTexts(documents)
-    affected = texts.index.join(_seen_spans(texts, length, batches), "text_id", "left")
-    affected = affected.where(F.col("spans").isNotNull() | (F.col("copies") > 1)).select("digest", "first_id", "spans")
-    found, size = F.col(output), F.octet_length(or_empty("text"))
-    later_copy = found.isNotNull() & ~found["first_id"].eqNullSafe(F.col("doc_id")) & (size >= length)
-    spans = F.when(later_copy, _whole(size)).otherwise(F.coalesce(found["spans"], F.array().cast(SPANS)))
-    kept = batch_function(_without_spans, "binary")(or_empty("text"), spans)
-    return texts.attach(affected, output).withColumn(output, record(spans=spans, kept=kept))
+    return remove_spans(texts, seen_spans(texts, length, batches), length, output)
