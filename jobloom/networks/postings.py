@@ -10,6 +10,7 @@ from jobloom.operators.ranking import top_k_per_group
 from jobloom.operators.routes import shortest_routes
 from jobloom.operators.similar_sets import overlapping_sets, similar_sets
 from jobloom.operators.skew import join_lookup
+from jobloom.operators.task_sizes import small_tasks
 from jobloom.plans.links import longest_per_link
 from jobloom.plans.skill_sets import SkillSets, with_skills
 from jobloom.schemas import LINK
@@ -57,7 +58,8 @@ def similar_postings(skills: DataFrame, threshold: float = 0.8, min_skills: int
     """
     sets = SkillSets(skills)
     whole = sets.gathered(lambda hot: hot.where(~F.col("job_link").isin(_outsized_links(sets, threshold))))
-    pairs = similar_sets(whole.select(*LINK, "skills").toDF("id", "members"), threshold, min_skills)
+    with small_tasks(skills):
+        pairs = similar_sets(whole.select(*LINK, "skills").toDF("id", "members"), threshold, min_skills)
     return pairs.toDF("link_a", "link_b", "similarity")
 
 

@@ -1,25 +1,78 @@
 """Pairs of sets that overlap, found without comparing all pairs."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.pairs import pairs_within
+from jobloom.operators.pairs import TILE_ITEMS, pairs_within
 from jobloom.operators.skew import join_lookup, join_many, spread
-from jobloom.workspace import materialize
+from jobloom.session import task_count
+from jobloom.workspace import materialize, materialize_with
 
 # Longer signatures collide by chance less often. They are as long as lets similar sets agree this often.
 MIN_AGREEMENT = 0.125
 
+# A task pairs about this many signatures.
+TASK_SIGNATURES = 1_000_000
+# One set in this many is enough to count the signatures. The counts only steer how work is divided.
+_SAMPLE_STEP = 32
 
-def _with_overlap(sets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The sets ``a`` < ``b`` that share a signature, with their ``shared`` and ``either`` sizes."""
-    pairs = materialize(pairs_within(signatures).distinct())
+# Gives a set's row once for each of its signatures, as ``basket``.
+Signer = Callable[[DataFrame], DataFrame]
+
+
+def _sketch(members: str) -> Column:
+    """64 bits, of which each member flips one. Two sets differ in at least as many members as their sketches do."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    return F.aggregate(members, none, lambda bits, new: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(new))))
+
+
+def _meetings(sets: DataFrame, sign: Signer) -> DataFrame:
+    """The ``number``, ``size`` and ``sketch`` of sets ``a`` < ``b``, for each signature that they share.
+
+    The sets of a crowded signature are cut into slices, and every two slices meet in a tile of their own.
+    """
+    sampled = sign(sets.where(F.pmod(F.hash("number"), F.lit(_SAMPLE_STEP)) == 0)).groupBy("basket")
+    counts, (total,) = materialize_with(sampled.agg((F.count("*") * _SAMPLE_STEP).alias("sets")), F.sum("sets"))
+    crowded = counts.select("basket", F.ceil(F.col("sets") / TILE_ITEMS).alias("slices")).where(F.col("slices") > 1)
+    slices, own, other = F.coalesce("slices", F.lit(1)), F.col("slice"), F.col("other")
+    tile = {"low": F.least(own, other), "high": F.greatest(own, other)}
+    tiles = (
+        sign(spread(sets))
+        .join(materialize(crowded), "basket", "left")
+        .withColumn("slice", F.pmod(F.xxhash64("number"), slices))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumns(tile)
+        .repartition(max(task_count(sets.sparkSession), math.ceil((total or 0) / TASK_SIGNATURES)), "basket", *tile)
+        .groupBy("basket", *tile)
+        .agg(F.collect_list(F.struct("number", "size", "sketch", "slice")).alias("held"))
+        .where(F.size("held") > 1)
+    )
+    pairs = tiles.withColumn("a", F.explode("held")).withColumn("b", F.explode("held"))
+    return pairs.where("a.number < b.number AND (low = high OR a.slice != b.slice)").select("a", "b")
+
+
+def _with_overlap(sets: DataFrame, sign: Signer, enough: Column) -> DataFrame:
+    """The sets ``a`` < ``b`` that share a signature and whose ``shared`` and ``either`` sizes are ``enough``.
+
+    Common members make ever more sets meet by chance. The sketches rule out such pairs in the task that finds them,
+    so only those that could have enough in common are shuffled and compared.
+    """
+    described = {"number": F.monotonically_increasing_id(), "size": F.size("members"), "sketch": _sketch("members")}
+    sets = materialize(sets.select("id", "members").withColumns(described))
+    sizes, differing = F.col("a.size") + F.col("b.size"), F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    at_best = _meetings(sets, sign).withColumns({"shared": (sizes - differing) / 2, "either": (sizes + differing) / 2})
+    pairs = materialize(at_best.where(enough).select("a.number", "b.number").toDF("a", "b").distinct())
     for side in ("a", "b"):
-        pairs = join_lookup(pairs, sets.select("id", "members").toDF(side, f"of_{side}"), [side])
+        whole = sets.select("number", "id", "members").toDF(side, f"id_{side}", f"of_{side}")
+        pairs = join_lookup(pairs, whole, [side])
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either"))
+    exact = pairs.select(
+        F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), shared, F.size("of_a") + F.size("of_b") - shared
+    )
+    return exact.toDF("a", "b", "shared", "either").where(enough)
 
 
 def overlapping_sets(sets: DataFrame, min_shared: int) -> DataFrame:
@@ -29,8 +82,8 @@ def overlapping_sets(sets: DataFrame, min_shared: int) -> DataFrame:
     ``min_shared - 1`` members. Putting the commonest last keeps them from pairing everything.
     """
     leading = F.slice("members", 1, F.greatest(F.size("members") - min_shared + 1, F.lit(0)))
-    signatures = sets.select(F.explode(leading).alias("basket"), F.col("id").alias("item"))
-    return _with_overlap(sets, signatures).where(F.col("shared") >= min_shared).select("a", "b")
+    enough = F.col("shared") >= min_shared
+    return _with_overlap(sets, lambda rows: rows.withColumn("basket", F.explode(leading)), enough).select("a", "b")
 
 
 def _agreement(members: int, threshold: float, min_size: int) -> float:
@@ -41,21 +94,15 @@ def _agreement(members: int, threshold: float, min_size: int) -> float:
     )
 
 
-def _shared_signatures(sets: DataFrame, threshold: float, min_size: int, miss_rate: float) -> DataFrame:
-    """The signatures that several sets have. Each set gets enough to meet the ``miss_rate``."""
+def _min_hashes(threshold: float, min_size: int, miss_rate: float) -> Signer:
+    """Each set gets enough signatures to meet the ``miss_rate``."""
     usable = [n for n in range(1, min_size + 1) if _agreement(n, threshold, min_size) >= MIN_AGREEMENT]
     members = max(usable, default=1)
     disagreement = 1 - _agreement(members, threshold, min_size)
     bands = math.ceil(math.log(miss_rate, disagreement)) if disagreement else 1
     shuffled = F.sort_array(F.transform("members", lambda member: F.xxhash64("band", member)))
-    signatures = (
-        spread(sets)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(F.xxhash64(F.slice(shuffled, 1, members)).alias("basket"), F.col("id").alias("item"))
-    )
-    stored = materialize(signatures)
-    shared = stored.groupBy("basket").count().where(F.col("count") > 1).select("basket")
-    return materialize(join_lookup(stored, materialize(shared), ["basket"], "left_semi"))
+    band, signature = F.explode(F.sequence(F.lit(1), F.lit(bands))), F.xxhash64(F.slice(shuffled, 1, members))
+    return lambda sets: sets.withColumn("band", band).withColumn("basket", signature)
 
 
 def similar_sets(sets: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01) -> DataFrame:
@@ -71,12 +118,10 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int, miss_rate: fl
         .withColumn("members", hashed)
         .withColumn("digest", F.unhex(F.md5(F.col("members").cast("string"))))
     )
-    distinct = materialize(holders.select(F.col("digest").alias("id"), "members").distinct())
-    close = materialize(
-        _with_overlap(distinct, _shared_signatures(distinct, threshold, min_size, miss_rate))
-        .select("a", "b", (F.col("shared") / F.col("either")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    distinct = holders.select(F.col("digest").alias("id"), "members").distinct()
+    similarity = F.col("shared") / F.col("either")
+    close = _with_overlap(distinct, _min_hashes(threshold, min_size, miss_rate), similarity >= threshold)
+    close = materialize(close.select("a", "b", similarity.alias("similarity")))
     for side in ("a", "b"):
         close = join_many([close, holders.select("digest", "id").toDF(side, f"id_{side}")], [side])
     equal = pairs_within(holders.select("digest", "id").toDF("basket", "item"))

@@ -33,7 +33,7 @@ SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_FRACTION = 30 / MAX_SLICE_ROWS
 MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1_024
-_UNKNOWN_BYTES = 2**63 - 1
+UNKNOWN_BYTES = 2**63 - 1
 
 # The hash of each hot key, with the number of slices to cut its rows into.
 HotKeys = dict[int, int]
@@ -54,12 +54,17 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= _setting(df, SMALL_INPUT_SETTING, SMALL_INPUT_BYTES)
 
 
+def may_broadcast(df: DataFrame) -> bool:
+    """Whether the session of ``df`` allows broadcast joins."""
+    return not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _measure(df: DataFrame, keys: Sequence[str], with_nulls: bool = False) -> tuple[dict[int, float], float]:
     """The estimated rows of the ``MAX_HOT_KEYS`` heaviest keys by hash, and the rows that make a slice."""
     if is_small(df):
         return {}, MAX_SLICE_ROWS
     size = input_bytes(df)
-    fraction = max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION) if SAMPLE_BYTES < size < _UNKNOWN_BYTES else 1.0
+    fraction = max(SAMPLE_BYTES / size, MIN_SAMPLE_FRACTION) if SAMPLE_BYTES < size < UNKNOWN_BYTES else 1.0
     keyed = df.select(*keys) if with_nulls else df.select(*keys).dropna()
     hashes = keyed.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
@@ -137,8 +142,8 @@ def join_many(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a frame with few rows per key, which Spark broadcasts if it is small."""
-    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    hot = {} if may_broadcast and is_small(lookup) else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))
+    is_sent = may_broadcast(lookup) and is_small(lookup)
+    hot = {} if is_sent else hot_keys(facts, keys, with_nulls=how in ("left", "left_anti"))
     return salted_join([(facts, hot), (lookup, {})], keys, how)
 
 

@@ -3,7 +3,8 @@
 The jobs give the same results in any session; nothing here is needed for correctness.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,19 @@ def task_count(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(setting, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some settings for the work done within this context, and then put them back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
