@@ -1,31 +1,40 @@
 """Predicting a posting's level from its words and its position from its skills.
 
 Both use naive Bayes with the model held as two tables and applied by joins, so that every token and
-every label counts, however many there are.
+every label counts, however many there are. A link's scores are added up in the task that holds its tokens.
 """
 
+import math
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions.skills import names_a_skill
 from jobloom.learning.features import link_words, split_links
 from jobloom.learning.models import report
 from jobloom.operators.ranking import leader
-from jobloom.operators.skew import join_lookup
-from jobloom.plans.skill_sets import link_skills
+from jobloom.operators.set_rows import SetRows
+from jobloom.operators.task_sizes import small_tasks
+from jobloom.plans.skill_sets import SkillSets
 from jobloom.schemas import LINK
+from jobloom.session import task_count
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize, materialize_with
 
 # Each token counts this much for every label before any link is seen.
 SMOOTHING = 0.1
 
+# A task adds up about this many scores at most, one per link and label.
+TASK_SCORES = 400_000
+
+_MILLIONTHS = 1_000_000
+
 
 def _fixed(logarithm: Column) -> Column:
     """Whole millionths add up to the same in any order, so equal tokens always give equal predictions."""
-    return (logarithm * 1_000_000).cast("bigint")
+    return (logarithm * _MILLIONTHS).cast("bigint")
 
 
 class CountModel(NamedTuple):
@@ -43,8 +52,8 @@ class CountModel(NamedTuple):
 
     @classmethod
     def train(cls, tokens: DataFrame, labelled: DataFrame, folder: str) -> "CountModel":
-        """Count the ``token`` rows of the links that have a ``label``, and save the model in ``folder``."""
-        counts = materialize(join_lookup(tokens, labelled, LINK).groupBy("token", "label").count())
+        """Count the ``token`` and ``label`` rows of the ``labelled`` links, and save the model in ``folder``."""
+        counts = materialize(tokens.groupBy("token", "label").count())
         known = counts.select("token").distinct()
         weights = counts.select("token", "label", _fixed(F.log1p(F.col("count") / SMOOTHING)).alias("weight"))
         store(weights.union(known.select("token", F.lit(None), F.lit(1))), f"{folder}/model/weights")
@@ -55,27 +64,38 @@ class CountModel(NamedTuple):
         store(labels.drop("tokens"), f"{folder}/model/labels")
         return cls.load(tokens.sparkSession, folder)
 
-    def predict(self, tokens: DataFrame) -> DataFrame:
+    def predict(self, tokens: SetRows) -> DataFrame:
         """For each link with a known token, the likeliest ``predicted`` label of those seen with any of its tokens."""
-        sums = join_lookup(tokens, self.weights, ["token"]).groupBy(*LINK, "label").agg(F.sum("weight").alias("sum"))
-        known = F.max(F.when(F.col("label").isNull(), F.col("sum"))).over(Window.partitionBy(*LINK))
-        scores = join_lookup(materialize(sums.withColumn("known", known)), self.labels, ["label"])
+        per_token = self.weights.groupBy(F.col("token").alias("item")).agg(
+            F.collect_list(F.struct("label", "weight")).alias("entries"),
+            F.sum(F.expm1(F.col("weight") / _MILLIONTHS) * SMOOTHING).alias("uses"),
+        )
+        scores = tokens.ordinary.count() * (self.labels.count() + 1)
+        tasks = max(task_count(self.labels.sparkSession), math.ceil(scores / TASK_SCORES))
+        return tokens.partitioned(tasks).look_up(materialize(per_token), entry_bytes=56).map(self._likeliest).rows()
+
+    def _likeliest(self, heard: DataFrame) -> DataFrame:
+        sums = heard.select("set", F.inline("entries")).groupBy("set", "label").agg(F.sum("weight").alias("sum"))
+        known = F.max(F.when(F.col("label").isNull(), F.col("sum"))).over(Window.partitionBy("set"))
+        scores = sums.withColumn("known", known).join(F.broadcast(self.labels), "label")
         scores = scores.withColumn("score", F.col("prior") + F.col("known") * F.col("per_token") + F.col("sum"))
-        return scores.groupBy(*LINK).agg(leader("label", "score").alias("predicted"))
+        return scores.groupBy("set").agg(leader("label", "score")).toDF(*LINK, "predicted")
 
 
-def classify(links: DataFrame, tokens: DataFrame, folder: str) -> DataFrame:
+def classify(links: DataFrame, tokens: SetRows, folder: str) -> DataFrame:
     """The links that are ``held_out`` or lack an ``actual`` label, with a ``predicted`` one.
 
-    The model learns from the stored ``tokens`` of the other links, and is saved in ``folder`` with its held-out
+    The model learns from the ``tokens`` of the other links, and is saved in ``folder`` with its held-out
     accuracy. A link without a known token gets the commonest label, or null if no training link has one.
     """
     links = materialize(links)
-    training = links.where(~F.col("held_out")).select(*LINK, F.col("actual").alias("label")).dropna()
-    unseen = links.where(F.col("held_out") | F.col("actual").isNull())
-    model = CountModel.train(tokens, training, folder)
+    is_unseen = F.col("held_out") | F.col("actual").isNull()
+    training, unseen = links.where(~is_unseen).select(*LINK, F.col("actual").alias("label")), links.where(is_unseen)
+    tokens = tokens.join(links.withColumnRenamed("job_link", "set").hint("merge")).map(materialize)
+    examples = tokens.members().where(~is_unseen).select("item", "actual").toDF("token", "label")
+    model = CountModel.train(examples, training, folder)
     commonest = F.lit(model.labels.agg(leader("label", "links")).first()[0]).cast("string")
-    predicted = model.predict(materialize(join_lookup(tokens, unseen, LINK, "left_semi")))
+    predicted = model.predict(tokens.map(lambda rows: rows.where(is_unseen)))
     predictions = unseen.join(predicted, "job_link", "left").withColumn("predicted", F.coalesce("predicted", commonest))
     metrics = {
         "held_out_links": F.count("actual"),
@@ -91,20 +111,19 @@ def predict_job_level(postings: DataFrame, summaries: DataFrame, held_out_from:
     """The level that all its titles and texts suggest, for each link that is held out or has none."""
     links = split_links(postings, held_out_from, F.min("job_level").alias("actual"))
     in_titles = link_words(postings, "job_title").withColumn("word", F.concat(F.lit("title "), "word"))
-    tokens = materialize(in_titles.union(link_words(summaries, "job_summary")).toDF(*LINK, "token"))
-    return classify(links, tokens, folder).select(
-        *LINK, F.col("actual").alias("actual_level"), F.col("predicted").alias("predicted_level")
-    )
+    tokens = materialize(in_titles.union(link_words(summaries, "job_summary")))
+    with small_tasks(postings, summaries):
+        scored = classify(links, SetRows.gather(tokens, F.array), folder)
+    return scored.select(*LINK, F.col("actual").alias("actual_level"), F.col("predicted").alias("predicted_level"))
 
 
 def classify_position(postings: DataFrame, skills: DataFrame, held_out_from: date, folder: str) -> DataFrame:
     """The position that the skills point to, for each held-out link that has skills."""
     links = split_links(postings, held_out_from, F.min("search_position").alias("actual"))
-    tokens = materialize(link_skills(skills).toDF(*LINK, "token"))
-    skilled = tokens.select(*LINK, F.lit(True).alias("skilled")).distinct()
+    skilled = skills.where(names_a_skill("job_skills")).select(*LINK, F.lit(True).alias("skilled")).distinct()
     links = links.join(skilled.hint("merge"), "job_link", "left").where(F.col("skilled") | ~F.col("held_out"))
-    return (
-        classify(links, tokens, folder)
-        .where("held_out")
-        .select(*LINK, F.col("actual").alias("actual_position"), F.col("predicted").alias("predicted_position"))
+    with small_tasks(postings, skills):
+        scored = classify(links, SkillSets(skills).as_sets(), folder)
+    return scored.where("held_out").select(
+        *LINK, F.col("actual").alias("actual_position"), F.col("predicted").alias("predicted_position")
     )

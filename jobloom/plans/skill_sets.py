@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.skills import clean_skills, names_a_skill
+from jobloom.operators.set_rows import SetRows
 from jobloom.operators.skew import hot_keys, is_hot, join_lookup, salted_join
 from jobloom.schemas import LINK, SKILL_COLUMNS
 from jobloom.workspace import materialize, materialize_with
@@ -44,6 +45,11 @@ class SkillSets:
             rows = (rows if hot else rows.dropna(subset="job_link").repartition(*LINK)).distinct()
         return salted_join([(rows, hot), (self.rows.hint("merge"), self.hot)], LINK)
 
+    def as_sets(self) -> SetRows:
+        """Each link as a ``set`` whose ``items`` are its skills."""
+        crowded = self._scattered.select(*LINK, F.array("skill")) if self.hot else None
+        return SetRows(self._ordinary, crowded, self.hot).map(lambda rows: rows.toDF("set", "items"))
+
     def gathered(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """One row per link with its ``skills`` and ``skill_count``, for work on whole sets.
 
