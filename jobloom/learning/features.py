@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.text import words
 from jobloom.functions.times import parse_date
+from jobloom.operators.set_rows import SetRows
 from jobloom.schemas import LINK
 
 # Links first seen on or after this day are kept out of training, to measure the models by.
@@ -23,3 +24,15 @@ def link_words(feed: DataFrame, column: str) -> DataFrame:
     """One row per link and distinct ``word`` of all its values in a column."""
     linked = feed.dropna(subset="job_link")
     return linked.select(*LINK, F.explode(F.array_distinct(words(column))).alias("word")).distinct()
+
+
+def title_and_text_words(postings: DataFrame, summaries: DataFrame) -> SetRows:
+    """Each link as a ``set`` of the words of all its texts and, marked as such, of all its titles."""
+    titles = postings.select(*LINK, F.col("job_title").alias("title"), F.lit("").alias("text"))
+    both = titles.union(summaries.select(*LINK, F.lit(""), "job_summary")).dropna()
+
+    def marked(source: Column) -> Column:
+        in_title = F.transform(words(source["title"]), lambda word: F.concat(F.lit("title "), word))
+        return F.concat(in_title, words(source["text"]))
+
+    return SetRows.gather(both.select(*LINK, F.struct("title", "text")), marked)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.skills import names_a_skill
-from jobloom.learning.features import link_words, split_links
+from jobloom.learning.features import split_links, title_and_text_words
 from jobloom.learning.models import report
 from jobloom.operators.ranking import leader
 from jobloom.operators.set_rows import SetRows
@@ -110,10 +110,8 @@ def classify(links: DataFrame, tokens: SetRows, folder: str) -> DataFrame:
 def predict_job_level(postings: DataFrame, summaries: DataFrame, held_out_from: date, folder: str) -> DataFrame:
     """The level that all its titles and texts suggest, for each link that is held out or has none."""
     links = split_links(postings, held_out_from, F.min("job_level").alias("actual"))
-    in_titles = link_words(postings, "job_title").withColumn("word", F.concat(F.lit("title "), "word"))
-    tokens = materialize(in_titles.union(link_words(summaries, "job_summary")))
     with small_tasks(postings, summaries):
-        scored = classify(links, SetRows.gather(tokens, F.array), folder)
+        scored = classify(links, title_and_text_words(postings, summaries), folder)
     return scored.select(*LINK, F.col("actual").alias("actual_level"), F.col("predicted").alias("predicted_level"))
 
 
