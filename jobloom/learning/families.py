@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import top_k_list
 from jobloom.operators.set_clusters import SetClusters
-from jobloom.plans.skill_sets import link_skills
+from jobloom.operators.task_sizes import small_tasks
+from jobloom.plans.skill_sets import SkillSets
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize
 
@@ -24,9 +25,9 @@ def cluster_postings(skills: DataFrame, folder: str, families: int = 20) -> Data
     ``folder`` gets the ``model``, a table of each skill's links per family, and under ``families`` each
     family's size and leading skills.
     """
-    clusters = SetClusters(materialize(link_skills(skills).toDF("set", "item")), families)
-    model = store(clusters.fit(), f"{folder}/model")
-    clustered = materialize(clusters.assign(model))
+    with small_tasks(skills), SetClusters(SkillSets(skills).as_sets().map(materialize), families) as clusters:
+        model = store(clusters.fit(), f"{folder}/model")
+        clustered = materialize(clusters.assign(model))
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("link_count"))
     store(sizes.join(leading_items(model, "leading_skills"), "cluster_id", "left"), f"{folder}/families")
     return clustered.selectExpr("set AS job_link", "int(size) AS skill_count", "cluster_id")

@@ -20,10 +20,9 @@ def split_links(postings: DataFrame, held_out_from: date, *aggregates: Column) -
     return postings.dropna(subset="job_link").groupBy(*LINK).agg(held_out.alias("held_out"), *aggregates)
 
 
-def link_words(feed: DataFrame, column: str) -> DataFrame:
-    """One row per link and distinct ``word`` of all its values in a column."""
-    linked = feed.dropna(subset="job_link")
-    return linked.select(*LINK, F.explode(F.array_distinct(words(column))).alias("word")).distinct()
+def link_words(feed: DataFrame, column: str) -> SetRows:
+    """Each link as a ``set`` whose ``items`` are the words of all its values in a column."""
+    return SetRows.gather(feed.select(*LINK, column), words)
 
 
 def title_and_text_words(postings: DataFrame, summaries: DataFrame) -> SetRows:

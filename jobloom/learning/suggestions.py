@@ -29,7 +29,7 @@ PRIOR_LINKS = 5
 def _cues(links: DataFrame, postings: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     texts = summaries.distinct().select(*LINK, F.xxhash64("job_summary").alias("text_hash"), "job_summary")
     mentions = phrase_join(texts, vocabulary).select(*LINK, F.concat(F.lit("names "), "skill")).distinct()
-    shown = materialize(link_words(postings, "job_title").union(mentions).toDF(*LINK, "cue"))
+    shown = materialize(link_words(postings, "job_title").members().union(mentions).toDF(*LINK, "cue"))
     return join_lookup(shown, links, LINK).unionByName(links.withColumn("cue", F.lit(ANY_POSTING)))
 
 

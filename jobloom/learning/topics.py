@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from jobloom.learning.families import leading_items
 from jobloom.learning.features import link_words
-from jobloom.operators.set_clusters import SetClusters
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.set_clusters import SetClusters, with_counts
+from jobloom.operators.set_rows import SetRows
+from jobloom.operators.task_sizes import small_tasks
 from jobloom.schemas import LINK
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize, materialize_with
@@ -20,13 +21,14 @@ from jobloom.workspace import materialize, materialize_with
 BOILERPLATE_SHARE = 0.1
 
 
-def _telling_words(summaries: DataFrame, total: int) -> DataFrame:
+def _telling_words(summaries: DataFrame, total: int) -> SetRows:
     """Each link's words that are neither numbers, stop words nor boilerplate."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
-    used = materialize(link_words(summaries, "job_summary").toDF(*LINK, "item"))
-    counts = used.groupBy("item").count()
-    empty = F.col("item").rlike(rf"\A(?:\d+|{stop_words})\z") | (F.col("count") > max(BOILERPLATE_SHARE * total, 1))
-    return join_lookup(used, materialize(counts.where(empty)), ["item"], "left_anti").select(*LINK, "item")
+    used = link_words(summaries, "job_summary").map(materialize)
+    # However many texts there are, these are at most the words of an average one divided by the share.
+    boilerplate = used.members().groupBy("item").count().where(F.col("count") > max(BOILERPLATE_SHARE * total, 1))
+    empty = [*StopWordsRemover.loadDefaultStopWords("english"), *(row.item for row in boilerplate.collect())]
+    telling = F.filter("items", lambda word: ~word.isin(empty) & ~word.rlike(r"\A\d+\z"))
+    return used.map(lambda rows: rows.withColumn("items", telling))
 
 
 def summary_topics(summaries: DataFrame, folder: str, topics: int = 10) -> DataFrame:
@@ -35,15 +37,17 @@ def summary_topics(summaries: DataFrame, folder: str, topics: int = 10) -> DataF
     A link's weights add up to 1, and are even if its texts have no telling word. ``folder`` gets the ``model``, a
     table of each word's texts per theme.
     """
-    links, (total,) = materialize_with(summaries.dropna().select(*LINK).distinct(), F.count("*"))
-    telling = materialize(_telling_words(summaries, total))
-    model = store(SetClusters(telling.toDF("set", "item"), topics).fit(), f"{folder}/model")
+    uses = " + ".join(f"counts[{topic}]" for topic in range(topics))
+    shares = F.array(*(F.avg(F.col("counts")[topic] / F.col("uses")) for topic in range(topics))).alias("mix")
+    with small_tasks(summaries):
+        links, (total,) = materialize_with(summaries.dropna().select(*LINK).distinct(), F.count("*"))
+        with SetClusters(_telling_words(summaries, total), topics) as clusters:
+            model = store(clusters.fit(), f"{folder}/model")
+            counted = with_counts(clusters.sets, model).map(lambda rows: rows.withColumn("uses", F.expr(uses)))
+            mixes = materialize(counted.map(lambda rows: rows.groupBy("set").agg(shares)).rows().toDF(*LINK, "mix"))
     leading = dict(leading_items(model, "words").collect())
     described = F.lit([",".join(leading.get(topic, ())) for topic in range(topics)])
 
-    uses = model.withColumn("uses", F.expr("aggregate(counts, 0L, (so_far, count) -> so_far + count)"))
-    shares = F.array(*(F.avg(F.col("counts")[topic] / F.col("uses")) for topic in range(topics)))
-    mixes = join_lookup(telling, uses, ["item"]).groupBy(*LINK).agg(shares.alias("mix"))
     mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
     weights = links.join(mixes, "job_link", "left").select(*LINK, F.posexplode(mix).alias("topic_id", "weight"))
     return weights.select(*LINK, "topic_id", described[F.col("topic_id")].alias("topic_words"), "weight")

@@ -1,16 +1,18 @@
 """Spherical k-means on sets, with the centres held as a table.
 
-Sets are rows of ``set`` and ``item``. The centres have one row per item, with the ``counts`` of the sets in each
-cluster that hold it. Sets meet the centres in a join, so every item takes part however many there are.
+The centres have one row per item, with the ``counts`` of the sets in each cluster that hold it. Sets meet the centres
+in a join, so every item takes part however many there are. The sets stay in their partitions from pass to pass.
 """
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import top_k
-from jobloom.operators.skew import hot_keys, salted_join
+from jobloom.operators.set_rows import SetRows
+from jobloom.session import task_count
 from jobloom.workspace import materialize_with
 
 # Fitting ends when a pass improves the summed similarity by less than this share.
@@ -19,40 +21,49 @@ TOLERANCE = 0.002
 MAX_PASSES = 200
 
 
+def with_counts(sets: SetRows, centres: DataFrame) -> SetRows:
+    """One row per ``set`` and ``item`` with its ``counts`` in the stored centres, null if it is in none."""
+    uses = F.expr("aggregate(counts, 0L, (so_far, count) -> so_far + count)")
+    found = sets.look_up(centres.select("item", F.col("counts").alias("entries"), uses.alias("uses")))
+    return found.map(lambda rows: rows.withColumnRenamed("entries", "counts"))
+
+
 class SetClusters:
-    """Clusters the stored rows of ``members`` into at most ``k`` clusters."""
+    """Clusters ``sets`` into at most ``k`` clusters. Used as a context, it keeps them on the executors' disks."""
+
+    def __init__(self, sets: SetRows, k: int):
+        self.sets, self._k = sets.partitioned(task_count(sets.ordinary.sparkSession)), k
 
-    def __init__(self, members: DataFrame, k: int):
-        self._members, self._k = members, k
-        self._hot = {key: hot_keys(members, [key]) for key in ("set", "item")}
+    def __enter__(self) -> "SetClusters":
+        # The planner knows how a cached frame is partitioned only once it has been computed.
+        self.sets.ordinary.persist(StorageLevel.DISK_ONLY).count()
+        return self
 
-    def _join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return salted_join([(self._members, self._hot[key]), (lookup, {})], [key], how)
+    def __exit__(self, *error) -> None:
+        self.sets.ordinary.unpersist()
 
     def _squared_lengths(self) -> list[Column]:
         return [F.expr(f"coalesce(sum(pow(counts[{cluster}], 2)), 0)") for cluster in range(self._k)]
 
-    def _centres(self, assigned: DataFrame) -> tuple[DataFrame, list[float]]:
+    def _centres(self, assigned: SetRows | DataFrame) -> tuple[DataFrame, list[float]]:
         counts = ", ".join(f"count_if(cluster_id = {cluster})" for cluster in range(self._k))
-        centres = self._join(assigned, "set").groupBy("item").agg(F.expr(f"array({counts}) AS counts"))
+        centres = self.sets.join(assigned).members().groupBy("item").agg(F.expr(f"array({counts}) AS counts"))
         centres, squares = materialize_with(centres, *self._squared_lengths())
         return centres, list(map(math.sqrt, squares))
 
-    def _nearest(self, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    def _nearest(self, centres: DataFrame, lengths: list[float]) -> SetRows:
         """Sums of counts are exact, so equal sets always choose alike. A set that meets no centre goes by its hash."""
         cosines = ", ".join(f"try_divide(sum(counts[{cluster}]), {length}D)" for cluster, length in enumerate(lengths))
         used = max(sum(map(bool, lengths)), 1)
-        sums = (
-            self._join(centres, "item", "left")
-            .groupBy("set")
-            .agg(F.expr("count(*) AS size"), F.expr(f"array({cosines}) AS cosines"), F.expr("min(hash(item)) AS lot"))
-        )
+        sums = F.expr("count(*) AS size"), F.expr(f"array({cosines}) AS cosines"), F.expr("min(hash(item)) AS lot")
         nearest = F.coalesce(F.array_position("cosines", F.array_max("cosines")) - 1, F.pmod("lot", F.lit(used)))
-        return sums.select("set", "size", nearest.cast("int").alias("cluster_id"))
+        return with_counts(self.sets, centres).map(
+            lambda rows: rows.groupBy("set").agg(*sums).select("set", "size", nearest.cast("int").alias("cluster_id"))
+        )
 
     def fit(self) -> DataFrame:
         """The centres, from passes over all sets until they settle. They start from ``k`` different sets."""
-        contents = self._members.groupBy("set").agg(F.bit_xor(F.xxhash64("item")).alias("content"))
+        contents = self.sets.members().groupBy("set").agg(F.bit_xor(F.xxhash64("item")).alias("content"))
         seeds = top_k(contents.groupBy("content").agg(F.min("set").alias("set")), ["content"], self._k)
         centres, lengths = self._centres(F.broadcast(seeds.withColumn("cluster_id", F.col("place") - 1)))
         for _ in range(MAX_PASSES):
@@ -65,4 +76,4 @@ class SetClusters:
 
     def assign(self, centres: DataFrame) -> DataFrame:
         """Each ``set`` with its ``size`` and the ``cluster_id`` of the nearest of these centres."""
-        return self._nearest(centres, list(map(math.sqrt, centres.agg(*self._squared_lengths()).first())))
+        return self._nearest(centres, list(map(math.sqrt, centres.agg(*self._squared_lengths()).first()))).rows()
