@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from jobloom.learning.features import link_words, split_links
 from jobloom.learning.models import report
 from jobloom.operators.ranking import top_k_per_group
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.set_rows import SetRows
+from jobloom.operators.task_sizes import small_tasks
 from jobloom.operators.text_joins import phrase_join
 from jobloom.plans.skill_sets import SkillSets, skill_demand
 from jobloom.schemas import LINK
+from jobloom.session import task_count
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize
 
@@ -26,11 +28,12 @@ ANY_POSTING = ""
 PRIOR_LINKS = 5
 
 
-def _cues(links: DataFrame, postings: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    texts = summaries.distinct().select(*LINK, F.xxhash64("job_summary").alias("text_hash"), "job_summary")
-    mentions = phrase_join(texts, vocabulary).select(*LINK, F.concat(F.lit("names "), "skill")).distinct()
-    shown = materialize(link_words(postings, "job_title").members().union(mentions).toDF(*LINK, "cue"))
-    return join_lookup(shown, links, LINK).unionByName(links.withColumn("cue", F.lit(ANY_POSTING)))
+def _cues(links: DataFrame, postings: DataFrame, summaries: DataFrame, vocabulary: DataFrame) -> SetRows:
+    texts = summaries.select(*LINK, F.monotonically_increasing_id().alias("text_number"), "job_summary")
+    mentions = phrase_join(texts, vocabulary).select(*LINK, F.array(F.concat(F.lit("names "), "skill")).alias("items"))
+    shown = materialize(link_words(postings, "job_title").rows().union(mentions))
+    cues = SetRows.gather(shown.union(links.select(*LINK, F.array(F.lit(ANY_POSTING)))), lambda items: items)
+    return cues.join(links.withColumnRenamed("job_link", "set").hint("merge"))
 
 
 def train(cues: DataFrame, skills: DataFrame, k: int) -> DataFrame:
@@ -43,10 +46,17 @@ def train(cues: DataFrame, skills: DataFrame, k: int) -> DataFrame:
     )
 
 
-def score(cues: DataFrame, model: DataFrame, k: int) -> DataFrame:
+def score(cues: SetRows, model: DataFrame, k: int) -> DataFrame:
     """Each link's ``k`` skills with the best chance under any of its cues."""
-    chances = join_lookup(cues, model, ["cue"]).groupBy(*LINK, "skill").agg(F.max("chance").alias("chance"))
-    return top_k_per_group(chances, LINK, [F.desc("chance"), "skill"], k).select(*LINK, "place", "skill")
+    entries = model.groupBy("cue").agg(F.collect_list(F.struct("skill", "chance"))).toDF("item", "entries")
+    per_cue = materialize(cues.members().groupBy("item").agg(F.count("*").alias("uses")).join(entries, "item"))
+
+    def best(heard: DataFrame) -> DataFrame:
+        chances = heard.select("set", F.inline("entries")).groupBy("set", "skill").agg(F.max("chance").alias("chance"))
+        return top_k_per_group(chances, ["set"], [F.desc("chance"), "skill"], k)
+
+    heard = cues.partitioned(task_count(model.sparkSession)).look_up(per_cue, entry_bytes=56)
+    return heard.map(best).rows().select(F.col("set").alias("job_link"), "place", "skill")
 
 
 def suggest_skills(
@@ -62,19 +72,21 @@ def suggest_skills(
     The model is saved in ``folder`` with its held-out hits and those of the commonest skills.
     """
     held_out = F.col("held_out")
-    links = materialize(split_links(postings, held_out_from))
-    owned = materialize(SkillSets(skills).attach(links, one_per_link=True))
-    known = owned.where(~held_out).select(F.explode("skills").alias("skill")).distinct()
-    cues = materialize(_cues(links, postings, summaries, store(known, f"{folder}/vocabulary")))
-    model = store(train(cues.where(~held_out), skills, k), f"{folder}/model")
-
-    trained_on = owned.where(~held_out & F.col("head"))
-    suggestions = materialize(score(cues.join(trained_on.hint("merge"), "job_link", "left_anti"), model, k))
-    truth = owned.where(held_out).select(*LINK, F.explode("skills").alias("skill"))
-    commonest = F.broadcast(model.where(F.col("cue") == ANY_POSTING))
-    metrics = {
-        "held_out_hits": truth.join(suggestions.hint("merge"), [*LINK, "skill"]).count(),
-        "commonest_skill_hits": truth.join(commonest, "skill").count(),
-    }
+    with small_tasks(postings, skills, summaries):
+        links = materialize(split_links(postings, held_out_from))
+        owned = materialize(SkillSets(skills).attach(links, one_per_link=True))
+        known = owned.where(~held_out).select(F.explode("skills").alias("skill")).distinct()
+        cues = _cues(links, postings, summaries, store(known, f"{folder}/vocabulary")).map(materialize)
+        examples = cues.members().where(~held_out).select("set", "item").toDF(*LINK, "cue")
+        model = store(train(examples, skills, k), f"{folder}/model")
+
+        trained_on = owned.where(~held_out & F.col("head")).select(F.col("job_link").alias("set"))
+        suggestions = materialize(score(cues.join(trained_on.hint("merge"), "left_anti").map(materialize), model, k))
+        truth = owned.where(held_out).select(*LINK, F.explode("skills").alias("skill"))
+        commonest = F.broadcast(model.where(F.col("cue") == ANY_POSTING))
+        metrics = {
+            "held_out_hits": truth.join(suggestions.hint("merge"), [*LINK, "skill"]).count(),
+            "commonest_skill_hits": truth.join(commonest, "skill").count(),
+        }
     report(postings.sparkSession, folder, metrics)
     return suggestions

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.literals import array_literal
 from jobloom.functions.text import WORD_CHARACTERS, contains_pattern, substrings, words
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.pruning import prune_partners
+from jobloom.operators.set_rows import split_common
+from jobloom.operators.skew import SAMPLE_BYTES, input_bytes, join_lookup
+from jobloom.operators.stacking import stack
 from jobloom.workspace import materialize, materialize_with
 
 # Anchor lengths, longest first. A pattern uses the longest that fits between its wildcards, so one
@@ -83,7 +86,8 @@ def phrase_join(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """A text's key with each phrase that has no letter or digit next to it in the lower-cased text.
 
     ``texts`` has the columns of a unique key and then a text. ``phrases`` is a stored column of distinct, non-empty
-    phrases in lower case. They are anchored on two neighbouring words, and only a text's key travels with its anchors.
+    phrases in lower case. They are anchored on two neighbouring words. Those with the commonest anchors are sent to
+    the texts and tested there. For the others, a text's key travels with just the anchors that they have.
     """
     (*key, text), (phrase,) = texts.columns, phrases.columns
     texts = materialize(texts.dropna().withColumn(text, F.lower(text)))
@@ -91,10 +95,23 @@ def phrase_join(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     anchors = F.when(F.size(own) > 1, _pair_hashes(own)).when(F.size(own) == 1, own).otherwise(wordless)
     needles = materialize(_anchored(phrases.withColumn("_phrase", _mark_edges(phrase)), anchors))
     offered = F.array_distinct(F.concat("_words", _pair_hashes(F.col("_words")), wordless))
-    parts = texts.withColumn("_words", _word_hashes(text)).select(*key, F.explode(offered).alias("_anchor"))
-    return (
-        join_lookup(parts, needles, ["_anchor"])
-        .join(texts.select(*key, _mark_edges(text).alias("_text")).hint("merge"), key)
-        .where(F.contains("_text", "_phrase"))
-        .select(*key, phrase)
-    )
+
+    def taken_apart(rows: DataFrame, *kept: Column | str) -> DataFrame:
+        rows = rows.withColumn("_words", _word_hashes(text)).select(*kept, offered.alias("_offered"))
+        # Unlike a plain explode, an outer one does not make the optimizer compute the array twice.
+        return rows.withColumn("_anchor", F.explode_outer("_offered")).drop("_offered")
+
+    # The sample only decides which way a phrase meets the texts.
+    sample = texts.sample(SAMPLE_BYTES / max(input_bytes(texts), SAMPLE_BYTES), seed=0)
+    uses = taken_apart(sample).groupBy("_anchor").agg(F.count("*").alias("uses"))
+    needles = materialize(join_lookup(needles, uses, ["_anchor"], "left").fillna(0, "uses"))
+    common, rare = split_common(needles, 2 * F.octet_length("_phrase"))
+    found, marked = [], _mark_edges(text).alias("_text")
+    if common is not None:
+        found.append(taken_apart(texts, *key, marked).join(F.broadcast(common), "_anchor"))
+    if rare is not None:
+        (parts,) = prune_partners(rare, [taken_apart(texts, *key)], ["_anchor"])
+        met = materialize(join_lookup(materialize(parts), rare, ["_anchor"]).select(*key, phrase, "_phrase"))
+        (wanted,) = prune_partners(met, [texts], key)
+        found.append(met.join(wanted.select(*key, marked).hint("merge"), key))
+    return stack(*(pairs.where(F.contains("_text", "_phrase")).select(*key, phrase) for pairs in found))
