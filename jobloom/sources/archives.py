@@ -10,6 +10,7 @@ from jobloom.operators.ranking import last_per_key
 from jobloom.sources import storage
 from jobloom.sources.file_tasks import inspect_archive, map_files, unpack_members
 from jobloom.sources.keyed_table import KeyedTable
+from jobloom.sources.listings import find_files
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,7 @@ def describe_archives(found: DataFrame) -> DataFrame:
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The zip files under ``path``. Only their paths are read here, so an archive may be of any size."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.zip")
-    return describe_archives(reader.load(path))
+    return describe_archives(find_files(spark, spark.read, path, "*.zip"))
 
 
 class LandingArea:

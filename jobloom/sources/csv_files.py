@@ -17,6 +17,7 @@ from jobloom.functions.csv import rejoin_records, split_cells, split_records
 from jobloom.schemas import POSTING_COLUMNS, SKILL_COLUMNS, SUMMARY_COLUMNS
 from jobloom.session import task_count
 from jobloom.sources.file_tasks import map_files, read_csv_range
+from jobloom.sources.listings import find_files
 
 RANGE_BYTES = 32 << 20
 CHUNK_RECORDS = 500
@@ -132,7 +133,7 @@ def describe_files(found: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The ``file_id``, ``file_name``, ``path`` and ``size_bytes`` of the files under a folder that have any bytes."""
-    return describe_files(spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter=pattern))
+    return describe_files(find_files(spark, spark.read, path, pattern))
 
 
 def file_texts(files: DataFrame, feed: Feed | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -19,6 +19,7 @@ from jobloom.sources import storage
 from jobloom.sources.archives import describe_archives
 from jobloom.sources.csv_files import describe_files
 from jobloom.sources.keyed_table import KeyedTable
+from jobloom.sources.listings import few_listing_tasks, find_files
 from jobloom.sources.raw_tables import SCHEMAS, RawTables
 from jobloom.workspace import new_folder
 
@@ -52,9 +53,9 @@ class WatchedFolder:
 
     def stream(self) -> DataFrame:
         """A listing of the files that match the pattern, as a stream that sees each once. None is read here."""
-        reader = _new_files(self.spark, self.max_bytes_per_batch).format("binaryFile")
+        reader = _new_files(self.spark, self.max_bytes_per_batch)
         reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        return self.describe(reader.load(self.folder, recursiveFileLookup=True, pathGlobFilter=self.pattern))
+        return self.describe(find_files(self.spark, reader, self.folder, self.pattern))
 
 
 def zip_files(spark: SparkSession, folder: str) -> WatchedFolder:
@@ -104,12 +105,13 @@ def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Resume a stream from its checkpoint in ``folder``, process what has arrived and stop."""
     partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    with _session_defaults(spark, STATE_DEFAULTS | partitions):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with few_listing_tasks(spark):
+        with _session_defaults(spark, STATE_DEFAULTS | partitions):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], object], folder: str) -> None:

@@ -82,6 +82,7 @@ def serve_archives(archives: WatchedFolder | Inbox, table: str, folder: str) ->
         register_view(spark, table, f"SELECT {columns} FROM {join.wide.declare()} {without} WHERE {done}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         area.land(batch)
         winners = area.files().join(batch, "archive_id", "left_semi")
         files = taken.write(winners.withColumn("origin", F.concat_ws("/", F.lit(batch_id), *file_key)), batch_id)
