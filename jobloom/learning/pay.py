@@ -5,7 +5,7 @@ import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ MAX_ITERATIONS = 1_000
 # What is predicted when no training link states any pay.
 FALLBACK_PAY = 50_000.0
 
+# The indices of a sparse vector, which reads "(size,[indices],[values])".
+_SLOTS = r"SELECT *, split(regexp_extract(string(hashed), r'\[([\d,]*)'), ',') AS slots FROM __THIS__"
+
 
 def _log_in_right_unit(pay: Column, median: float) -> Column:
     """The logarithm of the pay. A wage stated per year or a salary per hour is far from the median, and put right."""
@@ -42,12 +45,14 @@ def _fit(examples: DataFrame, median: float | None) -> PipelineModel:
     if median is None:
         log.warning("no training link states any pay, so every link is given %.0f", FALLBACK_PAY)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, ln({FALLBACK_PAY}) AS prediction FROM __THIS__")])
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WEIGHTS, binary=True)
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_WEIGHTS, binary=True)
+    # Every pass sends the driver a dense gradient, so only the weights that some example uses get a place in it.
+    packing = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=HASHED_WEIGHTS)
     regression = LinearRegression(
-        weightCol="share", regParam=0.001, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        weightCol="share", regParam=0.001, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs"
     )
     labelled = examples.withColumn("label", _log_in_right_unit(F.col("stated_pay"), median))
-    model = Pipeline(stages=[hashing, regression]).fit(labelled)
+    model = Pipeline(stages=[hashing, SQLTransformer(statement=_SLOTS), packing, regression]).fit(labelled)
     if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"the pay model has not converged after {MAX_ITERATIONS} iterations")
     return model
