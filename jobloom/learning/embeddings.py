@@ -2,16 +2,22 @@
 
 A skill is described by its positive pointwise mutual information with every skill that it meets, which
 is what word2vec approximates (Levy and Goldberg, 2014). That table is reduced to short vectors by a hashed
-random projection, and one step of power iteration brings out its main directions. All of it is joins and
-aggregations, so no machine holds all the vectors.
+random projection, and one step of power iteration brings out its main directions. All of it is joins,
+aggregations and products of tiles, so no machine holds all the vectors.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.neighbours import nearest_neighbours
 from jobloom.operators.pairs import frequent_pairs
-from jobloom.operators.skew import join_lookup
+from jobloom.operators.pruning import MAX_BROADCAST_KEYS
+from jobloom.operators.skew import join_lookup, may_broadcast
+from jobloom.operators.task_sizes import small_tasks
 from jobloom.plans.skill_sets import Baskets
 from jobloom.sources.catalog import store
 from jobloom.workspace import materialize, materialize_with
@@ -19,6 +25,17 @@ from jobloom.workspace import materialize, materialize_with
 # One for each bit of a context's hash.
 DIMENSIONS = 64
 
+# A tile of the table has about this many weights, and this many items and contexts, at most.
+TILE_WEIGHTS = 4_000_000
+TILE_SIDE = 200_000
+
+
+def _with_number(rows: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
+    """Join rows to one stored number per skill. While those are few enough to broadcast, the rows stay in place."""
+    if may_broadcast(numbers) and numbers.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(numbers), key)
+    return join_lookup(rows, numbers, [key])
+
 
 def _information(items: DataFrame) -> DataFrame:
     """Each ``item`` and ``context`` that meet more often than by chance. The ``weight`` grows with the evidence."""
@@ -26,14 +43,37 @@ def _information(items: DataFrame) -> DataFrame:
     meetings = pairs.toDF("item", "context", "count").unionByName(pairs.toDF("context", "item", "count"))
     totals, (total,) = materialize_with(meetings.groupBy("item").agg(F.sum("count").alias("all")), F.sum("all"))
     for side in ("item", "context"):
-        meetings = join_lookup(meetings, totals.toDF(side, f"all_{side}"), [side])
+        meetings = _with_number(meetings, totals.toDF(side, f"all_{side}"), side)
     surprise = F.log(F.col("count") / F.col("all_item") * (total or 0) / F.col("all_context"))
     return meetings.where(surprise > 0).select("item", "context", (surprise * F.log1p("count")).alias("weight"))
 
 
-def _weighted_sums(rows: DataFrame, coordinate: str) -> DataFrame:
-    """Each item's weighted sum of rows, as a unit ``vector``. ``coordinate`` is SQL with a gap for the axis."""
-    sums = ", ".join(f"sum(weight * {coordinate.format(axis)})" for axis in range(DIMENSIONS))
+def _tile_products(information: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Each ``item`` with parts that add up to the weighted sum of its contexts' vectors, a ``part`` per tile.
+
+    Vectors move once per row or column of tiles. After a join, nearly every weight would send one.
+    """
+    side = math.ceil(max(math.sqrt(information.count() / TILE_WEIGHTS), contexts.count() / TILE_SIDE, 1))
+    row, column = (F.pmod(F.hash(name), F.lit(side)) for name in ("item", "context"))
+    weights = information.withColumns({"row": row, "column": column})
+    vectors = contexts.withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(side - 1)))).withColumn("column", column)
+
+    def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        left = left[left["context"].isin(right["context"])]
+        if left.empty:
+            return pd.DataFrame()
+        (owners, items), weight = pd.factorize(left["item"]), left["weight"].to_numpy()
+        places = pd.Index(right["context"]).get_indexer(left["context"])
+        sums = [np.bincount(owners, weight * axis[places]) for axis in np.stack(right["vector"], axis=1)]
+        return pd.DataFrame({"item": items, "part": list(np.column_stack(sums))})
+
+    tiles = weights.groupBy("row", "column").cogroup(vectors.groupBy("row", "column"))
+    return tiles.applyInPandas(multiply, "item bigint, part array<double>")
+
+
+def _unit_sums(rows: DataFrame, coordinate: str) -> DataFrame:
+    """Each item's sum of rows, as a unit ``vector``. ``coordinate`` is SQL with a gap for the axis."""
+    sums = ", ".join(f"sum({coordinate.format(axis)})" for axis in range(DIMENSIONS))
     length = F.expr("greatest(sqrt(aggregate(sums, 0D, (squares, value) -> squares + value * value)), 1e-300)")
     vectors = rows.groupBy("item").agg(F.expr(f"array({sums}) AS sums"))
     unit = F.zip_with("sums", F.array_repeat(length, DIMENSIONS), lambda value, divisor: value / divisor)
@@ -42,13 +82,15 @@ def _weighted_sums(rows: DataFrame, coordinate: str) -> DataFrame:
 
 def skill_vectors(skills: DataFrame, folder: str) -> DataFrame:
     """Store and return the ``link_count`` and unit ``vector`` of each skill that shares a list with another."""
-    baskets = Baskets(skills)
-    information = materialize(_information(baskets.items))
-    signs = baskets.vocabulary.select(F.col("item").alias("context"), F.xxhash64("skill").alias("signs"))
-    projected = _weighted_sums(join_lookup(information, signs, ["context"]), "(2 * getbit(signs, {}) - 1)")
-    contexts = materialize(projected.withColumnRenamed("item", "context"))
-    vectors = _weighted_sums(join_lookup(information, contexts, ["context"]), "vector[{}]")
-    return store(vectors.join(baskets.vocabulary, "item").select("skill", "link_count", "vector"), f"{folder}/vectors")
+    with small_tasks(skills):
+        baskets = Baskets(skills)
+        # With an item's weights stored together, its projection is added up before any shuffle.
+        information = materialize(_information(baskets.items).hint("rebalance", "item"))
+        signs = baskets.vocabulary.select(F.col("item").alias("context"), F.xxhash64("skill").alias("signs"))
+        projected = _unit_sums(_with_number(information, signs, "context"), "weight * (2 * getbit(signs, {}) - 1)")
+        contexts = materialize(projected.withColumnRenamed("item", "context"))
+        vectors = _unit_sums(_tile_products(information, contexts), "part[{}]").join(baskets.vocabulary, "item")
+        return store(vectors.select("skill", "link_count", "vector"), f"{folder}/vectors")
 
 
 def skill_substitutes(vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import top_k_per_group
-from jobloom.operators.skew import join_lookup
+from jobloom.session import task_count
 from jobloom.workspace import materialize
 
-# Vectors are compared with the pivots this many at a time.
+# Vectors are compared with the pivots, or with a tile's candidates, this many at a time.
 _BLOCK_VECTORS = 512
+# A task sorts about this many vectors into their tiles.
+_TASK_VECTORS = 100_000
 
 
 def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
@@ -22,50 +24,60 @@ def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
         cells = [np.argpartition(-block @ pivots.T, count - 1, axis=1)[:, :count].astype("int32") for block in blocks]
         return pd.Series(list(np.concatenate(cells)))
 
-    return F.explode(nearest("vector"))
+    return nearest("vector")
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, cell_size: int = 1_024, probes: int = 12
+    queries: DataFrame, candidates: DataFrame, k: int, cell_size: int = 8_192, probes: int = 12
 ) -> DataFrame:
     """For each query ``id``, the ``k`` other candidates with the greatest cosine ``similarity``.
 
     Both stored frames have a string ``id`` and a unit ``vector``. Of ``n`` candidates, the square root of ``n`` are
     pivots, and each candidate belongs to the cell of its nearest pivot. A query looks into its ``probes`` nearest
     cells, so a neighbour is occasionally missed. A crowded cell is cut into tiles of about ``cell_size`` on both sides.
+    Each cut copies the other side's vectors, so tiles are large and a task works through them block by block.
     """
     schema = "id string, neighbour string, similarity double"
     cells = math.ceil(math.sqrt(candidates.count()))
     if not cells:
         return queries.sparkSession.createDataFrame([], f"{schema}, place int")
     pivots = np.array([row.vector for row in candidates.orderBy(F.xxhash64("id")).limit(cells).collect()])
-    asking = materialize(queries.withColumn("cell", _nearest_cells(pivots, min(probes, cells))))
-    offered = materialize(candidates.withColumn("cell", _nearest_cells(pivots, 1)))
+
+    def in_cells(rows: DataFrame, count: int) -> DataFrame:
+        stored = materialize(rows.withColumn("cell", _nearest_cells(pivots, count)))
+        return stored.withColumn("cell", F.explode("cell"))
 
     def tile_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias(name))
 
-    grid = materialize(tile_counts(asking, "row").join(tile_counts(offered, "column"), "cell"))
+    asking, offered = in_cells(queries, min(probes, cells)), in_cells(candidates, 1)
+    grid = F.broadcast(materialize(tile_counts(asking, "row").join(tile_counts(offered, "column"), "cell")))
+    tasks = max(task_count(queries.sparkSession), math.ceil((asking.count() + offered.count()) / _TASK_VECTORS))
 
     def tiled(rows: DataFrame, own: str, other: str):
-        placed = join_lookup(rows, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+        placed = rows.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.groupBy("cell", "row", "column")
+        return copied.repartition(tasks, "cell", "row", "column").groupBy("cell", "row", "column")
 
-    def closest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        right = right.sort_values("id")
-        cosines = np.round(np.stack(left.vector) @ np.stack(right.vector).T, 9)
-        best = np.argpartition(-cosines, min(k, len(right) - 1), axis=1)[:, : k + 1]
+    def closest_of_block(block: pd.DataFrame, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+        cosines = np.round(np.stack(block.vector) @ vectors.T, 9)
+        best = np.argpartition(-cosines, min(k, len(ids) - 1), axis=1)[:, : k + 1]
         return pd.DataFrame(
             {
-                "id": left.id.to_numpy().repeat(best.shape[1]),
-                "neighbour": right.id.to_numpy()[best].ravel(),
+                "id": block.id.to_numpy().repeat(best.shape[1]),
+                "neighbour": ids[best].ravel(),
                 "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
 
+    def closest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame()
+        right = right.sort_values("id")
+        ids, vectors = right.id.to_numpy(), np.stack(right.vector)
+        blocks = (left.iloc[start : start + _BLOCK_VECTORS] for start in range(0, len(left), _BLOCK_VECTORS))
+        return pd.concat([closest_of_block(block, ids, vectors) for block in blocks], ignore_index=True)
+
     found = tiled(asking, "row", "column").cogroup(tiled(offered, "column", "row")).applyInPandas(closest, schema)
     others = found.where(F.col("id") != F.col("neighbour"))
     return top_k_per_group(others, ["id"], [F.desc("similarity"), "neighbour"], k)
