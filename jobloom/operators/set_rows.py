@@ -49,6 +49,7 @@ class SetRows:
     ordinary: DataFrame
     crowded: DataFrame | None
     hot: HotKeys
+    tasks: int | None = None
 
     @classmethod
     def gather(cls, sources: DataFrame, items: Callable[[Column], Column]) -> "SetRows":
@@ -83,7 +84,7 @@ class SetRows:
 
     def partitioned(self, tasks: int) -> "SetRows":
         """Deal the ordinary sets over some tasks. Joining and grouping them by ``set`` then moves them no more."""
-        return SetRows(self.ordinary.repartition(tasks, "set"), self.crowded, self.hot)
+        return SetRows(self.ordinary.repartition(tasks, "set"), self.crowded, self.hot, tasks)
 
     def look_up(self, table: DataFrame, entry_bytes: int = 8) -> "SetRows":
         """One row per ``set`` and ``item`` with its ``entries``, null if it has none. The sets' partitioning is kept.
@@ -95,8 +96,11 @@ class SetRows:
         found = _members(sets.ordinary)
         if rare is not None:
             away = found if common is None else found.join(F.broadcast(common.select("item")), "item", "left_anti")
-            fetched = join_lookup(away, rare, ["item"]).groupBy("set")
-            fetched = fetched.agg(F.collect_list(F.struct("item", "entries")).alias("fetched"))
+            fetched = join_lookup(away, rare, ["item"])
+            if self.tasks:
+                # Otherwise the join below deals the sets anew, over the session's shuffle partitions.
+                fetched = fetched.repartition(self.tasks, "set")
+            fetched = fetched.groupBy("set").agg(F.collect_list(F.struct("item", "entries")).alias("fetched"))
             # The fetched items come first, so that zipping puts each beside its entries.
             items = F.coalesce(F.array_union("fetched.item", "items"), "items")
             zipped = F.arrays_zip(items, F.coalesce("fetched.entries", F.array()))

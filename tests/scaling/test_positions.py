@@ -35,3 +35,6 @@ def test_every_item_finds_its_entries_however_few_are_broadcast(spark, large_sca
     assert sets.hot
     expected = {(name, item, entries.get(item)) for name, items in rows if name for item in items or ()}
     assert_same_rows(sets.look_up(table).rows(), expected)
+    found = sets.partitioned(9).look_up(table)
+    assert_same_rows(found.rows(), expected)
+    assert found.ordinary.rdd.getNumPartitions() == 9
