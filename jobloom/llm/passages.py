Shuffle each repeated passage once in suffix_dedup

Symptom: suffix_dedup shuffled eight times as many bytes as it read.
Evidence: on 0.51 GB it wrote and read 4,050 MB of shuffle. Over half of that was the same passages moving again and again: to count their variety, to merge equal ones, to reach their shard and to be joined back to their places.
Fix: a passage now goes to its shard once, with its place, and is settled there by the same suffix arrays. A shard with too many places is dealt into parts; only what those leave undecided takes the longer way. The number of tasks follows the number of places.
Effect: at 0.6 GB of input CPU 1448 -> 956 s, shuffle 7.38 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.43 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 503 -> 136 MB; at 6 GB of input CPU 12384 -> 10330 s, shuffle 103.52 -> 56.80 GB, spill 30.90 -> 4.34 GB, read 48.71 -> 37.44 GB, longest task 79 -> 108 s, peak JVM execution memory of a task 1377 -> 872 MB; with hot keys, at 0.6 GB of input CPU 852 -> 575 s, shuffle 2.44 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.07 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 508 -> 153 MB.

@@ -20,9 +20,12 @@ from jobloom.llm.columns import let, store, store_with
 from jobloom.llm.copies import DistinctTexts
 from jobloom.llm.fingerprints import repeated_fingerprints, tags_of
 from jobloom.operators.skew import join_lookup
+from jobloom.session import task_count
 
 # An anchor with more different passages than this is crowded: its windows are sharded one by one instead.
 CROWDED_PASSAGES = 500
+# Where shards are gathered with all their places, there is a task for every so many places.
+TASK_PLACES = 200_000
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
 # Anchors are chosen for this many windows at a time, which keeps the arrays in the processor's cache.
@@ -178,12 +181,27 @@ def deal_passages(passages: DataFrame, windows: Windows, crowded: DataFrame, sha
     )
 
 
-def shared_passages(texts: DistinctTexts, windows: Windows, shard_windows: int, within_texts: bool) -> DataFrame:
+def _gather_parts(passages: DataFrame, shards: int, max_windows: int, tasks: int) -> DataFrame:
+    """Bring passages together by ``shard`` and ``part``. The part is null unless the shard is too large for one."""
+    placed = passages.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    loads = placed.groupBy("shard").agg(F.ceil(F.sum("n_windows") / max_windows).alias("parts"))
+    marked = join_lookup(placed, store(loads.where(F.col("parts") > 1)), ["shard"], "left")
+    part = F.pmod(F.xxhash64("text_id", "start"), F.col("parts"))
+    return marked.withColumn("part", part).drop("parts").repartition(tasks, "shard", "part")
+
+
+def shared_passages(
+    texts: DistinctTexts, windows: Windows, shard_windows: int, within_texts: bool, max_windows: int | None = None
+) -> DataFrame:
     """Passages that together hold every repeated window, each in a ``shard`` of about ``shard_windows`` windows.
 
     A row is one place of a ``passage``: its text (``text_id``, ``first_id``, ``copies``), its ``start`` there, its
     ``n_windows``, and whether it is ``alone``: a single window that no different passage holds. ``within_texts``
     says whether a repeat inside one document matters.
+
+    That bounds a shard's distinct passages, but not their places. With ``max_windows``, passages stay whole instead
+    and have a ``part`` in place of ``alone``. It is null, except in a shard whose places have more windows than that:
+    they are dealt evenly into parts of about that size at most, so equal windows may lie in different parts.
     """
 
     def anchors(batch: Ragged) -> Ragged:
@@ -193,9 +211,14 @@ def shared_passages(texts: DistinctTexts, windows: Windows, shard_windows: int,
     # An anchor lasts for about a quarter of a window's length.
     expected = 4 * texts.total_bytes // (windows.length * windows.usual_unit_bytes)
     wanted = store(texts.index.join(repeated_fingerprints(texts.rows, anchors, expected), "owner"))
-    passages, (n_windows,) = store_with(cut_passages(texts.fetch(wanted), windows), F.sum("n_windows"))
+    passages, (n_windows, n_places) = store_with(
+        cut_passages(texts.fetch(wanted), windows), F.sum("n_windows"), F.count("*")
+    )
     shards = math.ceil((n_windows or 1) / shard_windows)
-    return deal_passages(passages, windows, store(crowded_anchors(passages)), shards)
+    if max_windows is None:
+        return deal_passages(passages, windows, store(crowded_anchors(passages)), shards)
+    tasks = max(min(shards, task_count(passages.sparkSession)), math.ceil(n_places / TASK_PLACES))
+    return _gather_parts(passages, shards, max_windows, tasks)
 
 
 def covered_spans(flags: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,24 +4,43 @@ Suffixes are sharded by content, so that every long match lies within one shard.
 text in batches, in the order of the documents. A new batch gets a suffix array, which is merge-scanned
 against the existing levels and then becomes a level itself; two levels of equally many batches merge
 into one (Bentley and Saxe, 1980). ``suffix_index`` keeps such levels on storage, from one delivery to the next.
+
+A passage travels to its shard together with its place, so one shuffle settles it. A shard with too many places for
+that is split into parts. They settle the later places of equal passages, and leave the rest to a second search.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Ragged, changes, offsets_of, overlapping, ranges
-from jobloom.llm.columns import batch_function, or_empty, record, store
+from jobloom.llm.columns import batch_function, or_empty, record, store, store_with
 from jobloom.llm.copies import DistinctTexts
-from jobloom.llm.passages import SPANS, ByteWindows, covered_spans, merge_spans, shared_passages
+from jobloom.llm.passages import (
+    SPANS,
+    ByteWindows,
+    covered_spans,
+    crowded_anchors,
+    deal_passages,
+    merge_spans,
+    shared_passages,
+)
 from jobloom.operators.skew import join_lookup
 
 SHARD_SUFFIXES = 250_000
 SHARD_BATCHES = 8
 
+_SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+_MATCHED_PLACE = (
+    "text_id bigint, first_id bigint, start bigint, anchor bigint, n_windows bigint,"
+    f" earliest bigint, matches {SPANS}, passage binary"
+)
+
 
 class Level(NamedTuple):
     """The suffix array of some consecutive batches."""
@@ -108,13 +127,64 @@ def _earlier_matches(shard: pa.Table, length: int, batches: int) -> pa.Table:
     return found.filter((matches.value_lengths().to_numpy() > 0) | (shard["places"].to_numpy() > 1))
 
 
-def seen_spans(texts: DistinctTexts, length: int, batches: int = SHARD_BATCHES) -> DataFrame:
-    """The ``spans`` to remove from the first document of each ``text_id``. Equal passages are indexed once."""
+def _match_places(places: pa.Table, length: int, batches: int) -> pa.Table:
+    """The places of a shard that may lose bytes, each with its passage's ``earliest`` document and ``matches``.
+
+    A mere part of a shard cannot tell the matches, and hands back the ``passage`` instead.
+    """
+    places = places.sort_by("first_id")
+    passages = places["passage"].combine_chunks()
+    _, firsts, counts = np.unique(passages.dictionary_encode().indices, return_index=True, return_counts=True)
+    distinct = pa.table({"shard": places["shard"], "passage": passages, "earliest": places["first_id"]}).take(firsts)
+    if places["part"][0].is_valid:
+        found = {"matches": pa.nulls(len(distinct), _SPAN_LISTS), "passage": distinct["passage"]}
+    else:
+        distinct = _earlier_matches(distinct.append_column("places", pa.array(counts)), length, batches)
+        found = {"matches": distinct["matches"], "passage": pa.nulls(len(distinct), passages.type)}
+    rows = pc.index_in(passages, distinct["passage"])
+    places, rows = places.filter(rows.is_valid()), rows.drop_null()
+    return pa.table(
+        {name: places[name] for name in ("text_id", "first_id", "start", "anchor")}
+        | {"n_windows": Ragged.of_texts(places["passage"].combine_chunks()).sizes - length + 1}
+        | {name: column.take(rows) for name, column in {"earliest": distinct["earliest"], **found}.items()}
+    )
+
+
+def _is_earliest() -> Column:
+    return F.col("first_id").eqNullSafe(F.col("earliest"))
+
+
+def _runs(matched: DataFrame, length: int, *others: Column) -> DataFrame:
+    """The ``start`` and ``stop`` in each ``text_id``: of the matches at an earliest place, else of the passage."""
+    matches = F.coalesce(F.when(_is_earliest(), F.col("matches")), _whole(F.col("n_windows") + length - 1))
+    ends = [(F.col("start") + F.col("match")[end]).alias(end) for end in ("start", "stop")]
+    return matched.withColumn("match", F.explode(matches)).select("text_id", *ends, *others)
+
+
+def _search_with_places(places: DataFrame, length: int, batches: int) -> tuple[DataFrame, DataFrame]:
+    """The runs that each shard or part finds among its own places, and the places that parts leave undecided."""
+
+    def search(part: pa.Table) -> pa.Table:
+        return _match_places(part, length, batches)
+
+    # Only a place that may stay undecided needs its anchor again.
+    anchor = F.when(F.col("part").isNotNull(), F.col("anchor")).alias("anchor")
+    parts = places.select("shard", "part", anchor, "text_id", "first_id", "start", "passage").groupBy("shard", "part")
+    rest = F.when(_is_earliest() & F.col("matches").isNull(), F.struct("first_id", "n_windows", "anchor", "passage"))
+    runs = store(_runs(parts.applyInArrow(search, _MATCHED_PLACE), length, rest.alias("undecided")))
+    decided = F.col("undecided").isNull()
+    return runs.where(decided).drop("undecided"), runs.where(~decided).select("text_id", "start", "undecided.*")
+
+
+def _search_without_places(passages: DataFrame, length: int, batches: int) -> DataFrame:
+    """The runs among passages of any variety and with any number of places. Only distinct ones meet in a shard."""
 
     def search(shard: pa.Table) -> pa.Table:
         return _earlier_matches(shard, length, batches)
 
-    places = shared_passages(texts, ByteWindows(length), SHARD_SUFFIXES, within_texts=False)
+    passages, (n_windows,) = store_with(passages, F.sum("n_windows"))
+    shards = math.ceil((n_windows or 1) / SHARD_SUFFIXES)
+    places = deal_passages(passages, ByteWindows(length), store(crowded_anchors(passages)), shards)
     found = (
         places.groupBy("shard", "passage", "alone")
         .agg(F.min("first_id").alias("earliest"), F.count("*").alias("places"))
@@ -125,11 +195,17 @@ def seen_spans(texts: DistinctTexts, length: int, batches: int = SHARD_BATCHES)
     # On the way back to its places, a passage is known by its shard and 96 bits of hash.
     hashes = {"long_hash": F.xxhash64("passage"), "short_hash": F.hash("passage")}
     found = store(found.withColumns(hashes).drop("passage"))
-    matches = F.when(F.col("first_id").eqNullSafe(F.col("earliest")), F.col("matches"))
-    match = F.explode(matches.otherwise(_whole(F.col("n_windows") + length - 1)))
-    spans = join_lookup(places.withColumns(hashes), found, [*hashes, "shard"]).withColumn("match", match)
-    ends = [(F.col("start") + F.col("match")[end]).alias(end) for end in ("start", "stop")]
-    return merge_spans(spans.select("text_id", *ends))
+    return _runs(join_lookup(places.withColumns(hashes), found, [*hashes, "shard"]), length)
+
+
+def seen_spans(texts: DistinctTexts, length: int, batches: int = SHARD_BATCHES) -> DataFrame:
+    """The ``spans`` to remove from the first document of each ``text_id``. Equal passages are indexed once."""
+    # Shards are half full on average, so only one with a very common anchor is split.
+    places = shared_passages(
+        texts, ByteWindows(length), SHARD_SUFFIXES // 2, within_texts=False, max_windows=SHARD_SUFFIXES
+    )
+    runs, undecided = _search_with_places(places, length, batches)
+    return merge_spans(runs.unionByName(_search_without_places(undecided, length, batches)))
 
 
 def _whole(size: Column) -> Column:

@@ -7,10 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobloom.llm import suffix_dedup
+from jobloom.llm.copies import DistinctTexts
+from jobloom.llm.passages import ByteWindows, shared_passages
 from jobloom.llm.phrase_dedup import recurring_phrases, remove_recurring_phrases, strip_recurring_phrases
 from jobloom.llm.suffix_dedup import SuffixFamily, remove_seen_bytes
 from tests.llm import brute_force
-from tests.llm.corpus import frame, keeps_extras, records
+from tests.llm.corpus import frame, keeps_extras, prose, records
 from tests.support import assert_same_rows
 
 
@@ -34,6 +37,35 @@ def test_bytes_of_earlier_documents_are_removed_exactly(documents, rows, tiny_sh
     assert keeps_extras(found)
 
 
+def kept_bytes(spark, rows) -> Counter:
+    found = records(remove_seen_bytes(frame(spark, rows)))
+    return Counter((row["doc_id"], len(row["dedup"]["spans"]), row["dedup"]["kept"]) for row in found)
+
+
+@pytest.mark.parametrize("shard_suffixes", [2, 100, 100_000], ids=["all split", "some split", "none split"])
+def test_odd_rows_lose_the_same_bytes_whether_or_not_their_shards_are_split(spark, monkeypatch, shard_suffixes):
+    monkeypatch.setattr(suffix_dedup, "SHARD_SUFFIXES", shard_suffixes)
+    common, tied, nameless = (prose(seed, 25) for seed in range(3))
+    rows = [(3, common), (3, common), (1, f"a {common} b {common}"), (None, f"c {common}"), (2, common[20:90])]
+    rows += [(4, f"d {tied}"), (4, f"{tied} e"), (None, f"f {nameless}"), (None, f"{nameless} g")]
+    rows += [(5, None), (None, None), (6, ""), (7, "short"), (8, "short")]
+    assert kept_bytes(spark, rows) == Counter(brute_force.unseen_bytes(rows, 50))
+
+
+def test_texts_that_share_anchors_but_no_window_stay_whole(spark):
+    shared = [prose(seed, 20).encode("ascii", "ignore").decode()[:49] for seed in range(5)]
+    rows = [(doc_id, (str(doc_id) * 30).join(shared)) for doc_id in (1, 2)]
+    assert kept_bytes(spark, rows) == Counter((doc_id, 0, text.encode()) for doc_id, text in rows)
+
+
+def test_the_places_of_a_very_common_passage_are_dealt_into_parts(spark):
+    rows = [(seed, f"{seed} {prose(seed // 2, 60)} {prose(1_000, 15)}") for seed in range(200)]
+    texts = DistinctTexts(frame(spark, rows))
+    places = shared_passages(texts, ByteWindows(50), 500, within_texts=False, max_windows=1_000)
+    assert max(load for _, load in places.groupBy("shard").sum("n_windows").collect()) > 4_000
+    assert max(load for _, _, load in places.groupBy("shard", "part").sum("n_windows").collect()) < 2_000
+
+
 def test_recurring_words_are_removed_exactly(documents, rows, tiny_shards):
     found = records(remove_recurring_phrases(documents))
     results = Counter(
