@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 from jobloom.operators.pruning import prune_partners
 from jobloom.sources import storage
 from jobloom.sources.catalog import declare_table, derived_name
-from jobloom.sources.key_buckets import BUCKET, in_bucket_order, in_buckets_of
+from jobloom.sources.key_buckets import BUCKET, BUCKETS, in_bucket_order, in_buckets_of
 
 BATCH = "batch"
+# So many distinct keys leave hardly a bucket untouched.
+KEYS_IN_ALL_BUCKETS = 8 * BUCKETS
 
 
 class BatchLog:
@@ -40,9 +42,13 @@ class BatchLog:
         """All rows, each with its ``batch``."""
         return self._scan(self.batches()).drop(BUCKET)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """At least the rows that share their keys with a row of ``wanted``. The others are dropped in the scan."""
-        rows = in_buckets_of(self._scan(self.batches()), wanted, self.keys)
+    def matching(self, wanted: DataFrame, n_keys: int = 0) -> DataFrame:
+        """At least the rows that share their keys with a row of ``wanted``. The others are dropped in the scan.
+
+        An estimate ``n_keys`` of the distinct wanted keys spares reading them for a filter that could drop nothing.
+        """
+        stored = self._scan(self.batches())
+        rows = stored.drop(BUCKET) if n_keys > KEYS_IN_ALL_BUCKETS else in_buckets_of(stored, wanted, self.keys)
         return prune_partners(wanted, [rows], self.keys)[0]
 
     def declare(self) -> str:

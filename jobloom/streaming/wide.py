@@ -16,7 +16,7 @@ from jobloom.sources.batch_log import BATCH, BatchLog
 from jobloom.sources.catalog import read_table, register_view, to_served_schema
 from jobloom.sources.csv_files import FEEDS, parse_files
 from jobloom.streaming.runtime import Inbox, WatchedFolder, each_batch
-from jobloom.workspace import materialize
+from jobloom.workspace import materialize, materialize_with
 
 # The files that a wide row's posting, skill list and summary came from.
 _ORIGINS = tuple(f"origin_{feed}" for feed in range(len(FEEDS)))
@@ -40,15 +40,22 @@ class _GrowingJoin:
         """Take in a batch. Parts whose ``origin`` has been ``withdrawn`` make no more rows."""
         if batch_id in self.wide.batches():
             return
-        links, sides = self._parts.write(parts, batch_id), []
-        for number, (feed, origin) in enumerate(zip(FEEDS, _ORIGINS)):
-            rows = self._parts.matching(links).where(F.col("feed") == number).select(*feed.columns, "origin", BATCH)
+
+        def of_feed(stored: DataFrame, number: int) -> DataFrame:
+            rows = stored.where(F.col("feed") == number).select(*FEEDS[number].columns, "origin", BATCH)
             if withdrawn is not None:
                 rows = join_lookup(rows, withdrawn, ["origin"], "left_anti")
-            if not sides:
-                # Links without a posting go no further, however many summaries they have.
-                links = rows = materialize(prepare_postings(rows))
-            sides.append(rows.withColumnsRenamed({"origin": origin, BATCH: f"{origin}_batch"}))
+            return rows.withColumnsRenamed({"origin": _ORIGINS[number], BATCH: f"{_ORIGINS[number]}_batch"})
+
+        touched = new = self._parts.write(parts, batch_id).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if self._parts.batches() != [batch_id]:
+            # An earlier posting makes new rows only with a new skill list or summary.
+            earlier = self._parts.matching(new.where(F.col("feed") > 0)).where(F.col(BATCH) < batch_id)
+            touched = new.unionByName(earlier)
+        # Links without a posting go no further, however many summaries they have.
+        postings, (n_links,) = materialize_with(prepare_postings(of_feed(touched, 0)), F.approx_count_distinct(*LINK))
+        partners = self._parts.matching(postings, n_links)
+        sides = [postings, of_feed(partners, 1), of_feed(partners, 2)]
         last_part = F.greatest(*(f"{origin}_batch" for origin in _ORIGINS))
         self.wide.write(join_many(sides, LINK).where(last_part == batch_id), batch_id)
 

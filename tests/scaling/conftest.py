@@ -19,6 +19,7 @@ class Work(NamedTuple):
     written_rows: int
     driver_bytes: int
     widest_stage: int
+    read_rows: int
 
     @property
     def moved_rows(self) -> int:
@@ -51,6 +52,7 @@ def measure(spark, tmp_path_factory) -> Callable[[Callable[[], DataFrame]], Work
             sum(task["Output Metrics"]["Records Written"] for task in tasks),
             sum(task["Result Size"] for task in tasks),
             max(Counter(end["Stage ID"] for end in ends).values()),
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
         )
 
     return run
