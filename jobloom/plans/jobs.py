@@ -177,8 +177,8 @@ def incremental_skill_counts(spark: SparkSession, data_dir: str, output: str | N
     tables = RawTables(spark, data_dir)
     folder = output or new_folder(spark, "skill-counts")
     counts = skill_tables.LiveSkillCounts(spark, folder, tables.skills)
-    for delivery in (tables.postings, *rescrapes.deliveries(tables.rescrapes)):
-        counts.apply(delivery)
+    counts.apply(tables.postings)
+    counts.apply_all(rescrapes.deliveries(tables.rescrapes))
     return counts.read()
 
 

@@ -1,17 +1,23 @@
 """Tables of skills that spare later queries from reading and splitting the lists."""
 
+from collections.abc import Iterable, Sequence
+from itertools import batched
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.skills import split_skills
 from jobloom.functions.text import fold
-from jobloom.operators.pruning import restrict
+from jobloom.operators.pruning import MAX_BROADCAST_KEYS, restrict
+from jobloom.operators.skew import join_lookup
 from jobloom.operators.stacking import stack
 from jobloom.plans.links import with_processed_at
 from jobloom.plans.skill_sets import with_skills
 from jobloom.plans.wide import copies
 from jobloom.schemas import LINK
 from jobloom.sources.keyed_table import CounterTable, KeyedTable
+from jobloom.workspace import materialize, materialize_with
 
 
 def posting_skill_rows(skills: DataFrame) -> DataFrame:
@@ -35,6 +41,13 @@ def title_skill_counts(wide: DataFrame) -> DataFrame:
     )
 
 
+class _Excerpt(NamedTuple):
+    """The stored titles and the skill lists of some links."""
+
+    titles: DataFrame
+    skills: DataFrame
+
+
 class LiveSkillCounts:
     """Stored counts of links per current title and skill, adjusted delivery by delivery.
 
@@ -58,20 +71,44 @@ class LiveSkillCounts:
             ["job_title", "skill"],
         )
 
-    def apply(self, delivery: DataFrame) -> None:
-        """Count the links that a delivery of postings adds or retitles. A replay moves none."""
-        self.titles.write(self._moves(delivery))
+    def apply(self, delivery: DataFrame, excerpt: _Excerpt | None = None) -> int:
+        """Count the links that a delivery of postings adds or retitles, and return its version. A replay moves none.
+
+        An up-to-date ``excerpt`` that covers the delivery's links is read in place of the whole tables.
+        """
+        links = delivery.select(*LINK)
+        stored = restrict(excerpt.titles, links, LINK) if excerpt else self.titles.written(links)
+        latest = self.titles.write(self._moves(delivery, stored))
         for version in sorted(set(self.titles.versions()) - set(self.counts.versions())):
-            self.counts.write(self._adjustments(self.titles.changes(version)), version)
+            # A version that an interrupted call left behind may have moved other links.
+            skills = excerpt.skills if excerpt and version == latest else self.skills
+            self.counts.write(self._adjustments(version, skills), version)
+        return latest
+
+    def apply_all(self, deliveries: Iterable[DataFrame]) -> None:
+        """Apply deliveries one by one, but scan the stored titles and the skill lists only once for many of them."""
+        for group in batched(deliveries, self.titles.compact_every):
+            titles, skills = self._excerpt(group)
+            for delivery in group:
+                version = self.apply(delivery, _Excerpt(titles, skills))
+                titles = titles.unionByName(self.titles.changes(version))
 
     def read(self) -> DataFrame:
         """``job_title``, ``skill`` and ``link_count``."""
         return self.counts.read()
 
-    def _moves(self, delivery: DataFrame) -> DataFrame:
+    def _excerpt(self, deliveries: Sequence[DataFrame]) -> _Excerpt:
+        delivered = stack(*(delivery.select(*LINK) for delivery in deliveries))
+        links, (n_links,) = materialize_with(delivered.dropna().distinct(), F.count("*"))
+        tables = [self.titles.written(links), restrict(self.skills, links, LINK)]
+        if n_links > MAX_BROADCAST_KEYS:
+            # So many links thin out no scan.
+            tables = [join_lookup(rows, links, LINK, "left_semi") for rows in tables]
+        return _Excerpt(*map(materialize, tables))
+
+    def _moves(self, delivery: DataFrame, stored: DataFrame) -> DataFrame:
         sighting = F.struct("processed_at", "job_title")
         offered = with_processed_at(delivery).select(*LINK, sighting.alias("new"))
-        stored = self.titles.written(delivery.select(*LINK))
         return (
             stack(offered, stored.select(*LINK, sighting.alias("old")))
             .groupBy(*LINK)
@@ -80,9 +117,10 @@ class LiveSkillCounts:
             .select(*LINK, "new.*", F.col("old.job_title").alias("former_title"))
         )
 
-    def _adjustments(self, moves: DataFrame) -> DataFrame:
-        retitled = moves.where(~F.col("job_title").eqNullSafe(F.col("former_title")))
-        touched = restrict(self.skills, retitled, LINK)
+    def _adjustments(self, version: int, skills: DataFrame) -> DataFrame:
+        retitled = self.titles.changes(version).where(~F.col("job_title").eqNullSafe(F.col("former_title")))
+        # The first version loads all postings, which leaves hardly a list to thin out.
+        touched = restrict(skills, retitled, LINK) if version else skills
         steps = F.stack(F.lit(2), "job_title", F.lit(1), "former_title", F.lit(-1))
         return (
             with_skills(retitled.drop("processed_at"), touched, one_per_link=True)
